@@ -46,3 +46,9 @@ def filled(value: str) -> str:
 def each(template: str, names: tuple[str, ...]) -> str:
     """A comma-separated list with each name in place of ``{0}``."""
     return ", ".join(template.format(name) for name in names)
+
+
+def shown_number(value: str, decimals: int, grouped: bool = False) -> str:
+    """A number as display text. Only whole numbers are grouped."""
+    rounded = f"round(({value})::DECIMAL(38, 6), {decimals})"
+    return f"printf('%,d', {rounded}::HUGEINT)" if grouped else f"{rounded}::VARCHAR"

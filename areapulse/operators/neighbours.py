@@ -143,13 +143,14 @@ def _heights(ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray) -> np
 
 
 def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
-    """Pair each query with its nearest other points: ``k`` of them, and one spare if it is not among the points."""
+    """Pair each query with its ``k`` nearest other points: a matrix product makes a shortlist, true distances decide."""
     centre = vectors.mean(axis=0)
     # Squared distance without the term that is the same for all points of one query.
     ranking = ((vectors - centre) ** 2).sum(axis=1) - 2 * (queries - centre) @ (vectors - centre).T
-    taken = min(k + 1, len(ids))
-    near = np.argpartition(ranking, taken - 1, axis=1)[:, :taken].ravel()
-    asking = np.repeat(np.arange(len(queries)), taken)
-    distances = np.linalg.norm(queries[asking] - vectors[near], axis=1)
-    pairs = pa.record_batch({"id": query_ids[asking], "neighbour_id": ids[near], "distance": distances})
-    return pairs.filter(query_ids[asking] != ids[near])
+    listed = min(2 * (k + 1), len(ids))
+    near = np.argpartition(ranking, listed - 1, axis=1)[:, :listed]
+    distances = np.linalg.norm(queries[:, None] - vectors[near], axis=2)
+    distances[ids[near] == query_ids[:, None]] = np.inf
+    places = np.lexsort((ids[near], distances)).argsort(axis=1)
+    chosen = np.nonzero((places < k) & np.isfinite(distances))
+    return pa.record_batch({"id": query_ids[chosen[0]], "neighbour_id": ids[near][chosen], "distance": distances[chosen]})

@@ -3,10 +3,12 @@
 from areapulse.functions.expressions_sql import full_sum
 from areapulse.sources.tables_sql import latest_deliveries
 
+IS_ARRIVAL = "measure_name = 'Border crossings - arrivals' AND label1 = 'Total'"
 SMOOTHED = f"round_even({full_sum('obs_value', 7)} / 7, 0)"
 
 
-def _overlay(keys: str, condition: str, value: str) -> str:
+def overlay(keys: str, condition: str, value: str) -> str:
+    """The overlay of ``value``, an expression over the current deliveries that meet a condition."""
     return f"""
     WITH days AS (
         SELECT {keys}, struct_pack({keys}) AS series, obs_date, {value} AS shown,
@@ -23,8 +25,6 @@ def _overlay(keys: str, condition: str, value: str) -> str:
 
 
 _COUNTER = "economy_id, geo, label2"
-LIGHT_TRAFFIC_OVERLAY_SQL = _overlay(_COUNTER, "resource_id = 'CPTRA5' AND label1 = 'Light vehicles'", SMOOTHED)
-HEAVY_TRAFFIC_OVERLAY_SQL = _overlay(_COUNTER, "resource_id = 'CPTRA5' AND label1 = 'Heavy vehicles'", SMOOTHED)
-ARRIVALS_OVERLAY_SQL = _overlay(
-    "economy_id", "measure_name = 'Border crossings - arrivals' AND label1 = 'Total'", "obs_value"
-)
+LIGHT_TRAFFIC_OVERLAY_SQL = overlay(_COUNTER, "resource_id = 'CPTRA5' AND label1 = 'Light vehicles'", SMOOTHED)
+HEAVY_TRAFFIC_OVERLAY_SQL = overlay(_COUNTER, "resource_id = 'CPTRA5' AND label1 = 'Heavy vehicles'", SMOOTHED)
+ARRIVALS_OVERLAY_SQL = overlay("economy_id", IS_ARRIVAL, "obs_value")

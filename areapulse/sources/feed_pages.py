@@ -32,11 +32,6 @@ def parsed_page() -> Column:
     return F.get(F.filter(F.array(outer), lambda parsed: parsed["end"]), 0)["page"]
 
 
-def parse_record(text: Column) -> Column:
-    """One element of a page's ``value`` array, with ``Status`` still as JSON text."""
-    return F.from_json(text, RECORD_SCHEMA, _STRICT_JSON)
-
-
 def is_first_page() -> Column:
     return ~F.col("request_url").contains("$skiptoken")
 
@@ -129,31 +124,36 @@ class Pulls:
         return self._responses.dropDuplicates(["page_id"])
 
 
+def page_elements(pages: DataFrame) -> DataFrame:
+    """One row per element of each page's ``value`` array, as a nested ``record`` of text fields."""
+    details = ["page_id", "pull_id", "economy_id", "fetched_at"]
+    with_status = F.col("fields").withField("Status", F.col("status"))
+    return (
+        pages.select(*details, F.posexplode(parsed_page()["value"]).alias("index", "text"))
+        .withColumn("fields", evaluate_once(F.from_json("text", RECORD_SCHEMA)))
+        .withColumn("status", evaluate_once(F.from_json("fields.Status", STATUS_SCHEMA)))
+        .select(*details, (F.col("index") + 1).alias("record_no"), with_status.alias("record"))
+    )
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One typed row per element of each page's ``value`` array."""
-    elements = pages.select(
-        "page_id", "pull_id", "economy_id", "fetched_at", F.posexplode(parsed_page()["value"]).alias("index", "text")
-    )
-    return (
-        elements.withColumn("record", evaluate_once(parse_record(F.col("text"))))
-        .withColumn("status", evaluate_once(F.from_json("record.Status", STATUS_SCHEMA)))
-        .select(
-            "page_id",
-            (F.col("index") + 1).alias("record_no"),
-            "pull_id",
-            "economy_id",
-            F.col("record.ResourceID").alias("resource_id"),
-            F.col("record.Geo").alias("geo"),
-            F.col("record.Label1").alias("label1"),
-            F.col("record.Label2").alias("label2"),
-            F.col("record.Measure").alias("measure_name"),
-            F.col("record.Period").alias("period_text"),
-            parse_day("record.Period").alias("obs_date"),
-            to_number("record.Value").alias("obs_value"),
-            F.col("status.Code").alias("status_code"),
-            F.col("status.Revision").try_cast("int").alias("status_revision"),
-            "fetched_at",
-        )
+    return page_elements(pages).select(
+        "page_id",
+        "record_no",
+        "pull_id",
+        "economy_id",
+        F.col("record.ResourceID").alias("resource_id"),
+        F.col("record.Geo").alias("geo"),
+        F.col("record.Label1").alias("label1"),
+        F.col("record.Label2").alias("label2"),
+        F.col("record.Measure").alias("measure_name"),
+        F.col("record.Period").alias("period_text"),
+        parse_day("record.Period").alias("obs_date"),
+        to_number("record.Value").alias("obs_value"),
+        F.col("record.Status.Code").alias("status_code"),
+        F.col("record.Status.Revision").try_cast("int").alias("status_revision"),
+        "fetched_at",
     )
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.dates import parse_iso_date, parse_month_first_date
 from areapulse.functions.numbers import to_number
+from areapulse.sources.csv_files import read_csv_typed
 from areapulse.sources.csv_text import csv_columns
 from areapulse.sources.tables import read_table
 
@@ -14,7 +15,7 @@ PLACE = ("economy_id", "sub_region_1")
 PLACE_DAY = (*PLACE, "report_date")
 INVALID_DATE = "invalid date"
 
-# The columns of a downloaded report. Its header adds the suffix to each measure.
+# The columns of a downloaded report, and the headers of those that the file names differently.
 TEXT_COLUMNS = (
     "country_region_code",
     "country_region",
@@ -25,7 +26,7 @@ TEXT_COLUMNS = (
     "place_id",
 )
 MEASURES = ("retail_and_recreation", "grocery_and_pharmacy", "parks", "transit_stations", "workplaces", "residential")
-MEASURE_SUFFIX = "_percent_change_from_baseline"
+FILE_HEADERS = {"report_date": "date"} | {name: f"{name}_percent_change_from_baseline" for name in MEASURES}
 
 
 def read_reports(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,23 +57,33 @@ def with_area_id(places: DataFrame, areas: DataFrame) -> DataFrame:
     return names.join(places, list(PLACE)).drop(*PLACE)
 
 
+def _parse_report_date(text: Column) -> Column:
+    return F.coalesce(parse_iso_date(text), parse_month_first_date(text))
+
+
+_PARSERS = {"census_fips_code": to_number, "report_date": _parse_report_date} | dict.fromkeys(MEASURES, to_number)
+
+
 def parse_reports(downloads: DataFrame) -> DataFrame:
     """The typed records of every downloaded mobility file. Those without a real date have a ``problem``."""
     files = downloads.where(F.col("file_kind") == "mobility").select("file_id", "economy_id", "body")
-    headers = {name: name for name in (*TEXT_COLUMNS, "census_fips_code")}
-    headers |= {"date_text": "date"} | {name: name + MEASURE_SUFFIX for name in MEASURES}
     return (
-        csv_columns(files, headers)
+        csv_columns(files, {name: FILE_HEADERS.get(name, name) for name in (*TEXT_COLUMNS, *_PARSERS)})
         .where(F.col("record_no").isNotNull())
         .select(
             "file_id",
             "record_no",
             "economy_id",
             *TEXT_COLUMNS,
-            to_number("census_fips_code").alias("census_fips_code"),
-            F.coalesce(parse_iso_date("date_text"), parse_month_first_date("date_text")).alias("report_date"),
-            *(to_number(name).alias(name) for name in MEASURES),
-            "date_text",
+            *(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()),
+            F.col("report_date").alias("date_text"),
         )
         .withColumn("problem", F.when(F.col("report_date").isNull(), INVALID_DATE))
     )
+
+
+def read_report_files(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Typed reports from CSV files in a folder, for a worldwide file that is too large to be one row of a table."""
+    parsers = {FILE_HEADERS.get(name, name): parse for name, parse in _PARSERS.items()}
+    names = {header: name for name, header in FILE_HEADERS.items()}
+    return read_csv_typed(spark, path, parsers, **options).withColumnsRenamed(names)

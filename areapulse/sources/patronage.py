@@ -12,22 +12,21 @@ HEADER_ROW = 5
 HEADERS = {"day": "Business Date", "total": "Total"}
 
 
-def patronage_rows(workbooks: DataFrame) -> DataFrame:
-    """The sheet rows of every patronage workbook, with each workbook's rows in one partition."""
-    files = workbooks.where(F.col("book_kind") == "patronage").select("file_id", "area_id", "fetched_at", "file_bytes")
-    return sheet_rows(files).repartition("file_id")
-
-
-def daily_boardings(workbooks: DataFrame) -> DataFrame:
-    """Stack the dated rows of each workbook's sheets, numbered from the oldest in ``row_pos``.
+def stacked_boardings(workbooks: DataFrame) -> DataFrame:
+    """The dated rows of all sheets of every patronage workbook. An unreadable workbook gives one with a ``problem``.
 
-    The order is that of the file reversed, whatever the dates say. An unreadable workbook has a ``problem``.
+    The result is partitioned by file, which serves both the search for headers and any later numbering.
     """
-    stacked = (
-        stack_sheets(patronage_rows(workbooks), HEADER_ROW, HEADERS)
+    files = workbooks.where(F.col("book_kind") == "patronage").select("file_id", "area_id", "fetched_at", "file_bytes")
+    return (
+        stack_sheets(sheet_rows(files).repartition("file_id"), HEADER_ROW, HEADERS)
         .withColumn("business_date", evaluate_once(cell_date("day")))
         .withColumn("boardings", F.col("total.number_value"))
         .where(F.col("business_date").isNotNull() | F.col("problem").isNotNull())
         .drop(*HEADERS)
     )
-    return reverse_rows(stacked, ["file_id"], ["sheet_no", "row_no"])
+
+
+def daily_boardings(workbooks: DataFrame) -> DataFrame:
+    """The stacked rows numbered from the oldest in ``row_pos``: the file's order reversed, whatever the dates say."""
+    return reverse_rows(stacked_boardings(workbooks), ["file_id"], ["sheet_no", "row_no"])

@@ -49,9 +49,13 @@ def empty_files(downloads: DataFrame) -> DataFrame:
 
 
 def matrix_lines(files: DataFrame) -> DataFrame:
-    """One row per line of ``matrix_files``, with its ``line_no``, ``series_name`` and ``fields``."""
-    lines = explode_records(files).withColumnRenamed("record_no", "line_no")
-    return lines.withColumn("series_name", F.nullif(F.get("fields", 0), F.lit("")))
+    """One row per line of ``matrix_files``, with its ``line_no``, ``series_name`` and ``fields`` under the header."""
+    return (
+        explode_records(files)
+        .withColumnRenamed("record_no", "line_no")
+        .withColumn("series_name", F.nullif(F.get("fields", 0), F.lit("")))
+        .withColumn("fields", F.slice("fields", 1, F.size("weeks") + _LEADING_FIELDS))
+    )
 
 
 def week_points(fields: str) -> Column:

@@ -1,7 +1,7 @@
 """Comparing results regardless of row order, with a tolerance for floating point."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -51,7 +51,16 @@ def run_sql(sql: str, input_dir: str, **replacements: pa.Table) -> pa.Table:
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, input_dir: str) -> None:
-    """Check column names, types and rows against a SQL definition."""
+    """Check column names, types and rows against a SQL definition, which must give some rows."""
     result, expected = actual.toArrow(), run_sql(sql, input_dir)
     assert [(each.name, each.type) for each in result.schema] == [(each.name, each.type) for each in expected.schema]
+    assert expected.num_rows, "nothing to compare with"
     assert_same_rows(result, expected)
+
+
+def assert_has_records(actual: DataFrame, expected: Iterable[Mapping]) -> None:
+    """Check a result against records, of which there must be some, on the result's own columns."""
+    columns = actual.columns
+    rows = [tuple(record.get(name) for name in columns) for record in expected]
+    assert rows, "nothing to compare with"
+    assert_same_rows(actual, rows)
