@@ -145,7 +145,8 @@ def lagged_correlations(
     timeline = series_window(PLACE, "day_no")
     partners = F.array(*(value_at("obs_value", lag, timeline) for lag in range(-max_lag, max_lag + 1)))
     both_vary = (F.min("workplaces") < F.max("workplaces")) & (F.min("traffic") < F.max("traffic"))
-    correlation = F.try_divide(F.covar_pop("workplaces", "traffic"), F.stddev_pop("workplaces") * F.stddev_pop("traffic"))
+    spreads = F.stddev_pop("workplaces") * F.stddev_pop("traffic")
+    correlation = F.try_divide(F.covar_pop("workplaces", "traffic"), spreads)
     places = (
         union_by_name([area_days(reports, ["workplaces"]), traffic])
         .repartition(*PLACE)

@@ -17,7 +17,8 @@ FROM neighbours WHERE missing_periods > 0
 """
 
 SERIES_FRESHNESS_SQL = f"""
-SELECT d.*, last_day, latest_value, ((SELECT max(fetched_at) FROM observations)::DATE - last_day)::INTEGER AS days_behind
+SELECT d.*, last_day, latest_value,
+       ((SELECT max(fetched_at) FROM observations)::DATE - last_day)::INTEGER AS days_behind
 FROM (
     SELECT {SERIES}, count(DISTINCT obs_id) AS delivery_count, max(fetched_at) AS last_fetched_at
     FROM observations GROUP BY ALL

@@ -58,7 +58,8 @@ def roll_up_months(days: DataFrame) -> DataFrame:
         *(F.count(name).alias(f"{name}_days") for name in MEASURES),
     )
     levels = [["month_start", *PLACE], ["month_start", "economy_id"], ["month_start"]]
-    level = F.when(F.grouping("economy_id") == 1, "all").when(F.grouping("sub_region_1") == 1, "economy").otherwise("area")
+    over_economies, over_areas = (F.grouping(name) == 1 for name in PLACE)
+    level = F.when(over_economies, "all").when(over_areas, "economy").otherwise("area")
     return (
         area_months.groupingSets(levels, *levels[0])
         .agg(

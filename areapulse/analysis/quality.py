@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from areapulse.functions.columns import any_of, evaluate_once
 from areapulse.functions.dates import parse_day, parse_year_month
 from areapulse.functions.numbers import to_number
+from areapulse.operators.align import join_null_safe
 from areapulse.operators.reshape import union_by_name
 from areapulse.run import Run
-from areapulse.session import run_together
+from areapulse.session import materialize, run_together, stage
 from areapulse.sources.mobility import MEASURES
 from areapulse.sources.observations import SERIES
 from areapulse.sources.releases import CODED_SERIES
@@ -45,32 +46,38 @@ def source_rules() -> dict[str, Rules]:
 def offending_rows(table: DataFrame, rules: Rules) -> DataFrame:
     """Each distinct faulty row, with its ``period``, its number of ``copies`` and a flag for each reason.
 
-    Only a key that occurs more than once can repeat or conflict, so whole rows are compared just for those keys.
+    Only a key that occurs more than once can repeat or conflict. Hashes find those keys cheaply, and whole rows are
+    then compared just for them, so a hash collision costs a comparison and nothing more.
     """
+    key = [*rules.series, "period"]
     rows = (
         table.withColumn("period", evaluate_once(rules.period))
-        .withColumn("_value", evaluate_once(rules.value))
-        .withColumn("_key", F.struct(*rules.series, "period"))
-    )
-    shared_keys = (
-        rows.groupBy(*rules.series, "period")
-        .agg(F.count("*").alias("_rows"), (F.min("_value") < F.max("_value")).alias("_differs"))
-        .where((F.col("_rows") > 1) & F.col("period").isNotNull())
-        .select(F.struct(*rules.series, "period").alias("_key"), "_rows", "_differs")
+        .withColumn("_hash", F.xxhash64(*key))
+        .withColumn("_value", rules.value)
     )
+    shared = stage(rows.dropna(subset=["period"]).groupBy("_hash").count().where(F.col("count") > 1))
     flags = {
         "bad_period": F.col("period").isNull(),
         "missing_value": any_of(F.col(name).isNull() for name in ("_value", *rules.also_required)),
-        "conflicting": F.coalesce("_differs", F.lit(False)),
     }
-    return (
-        rows.join(shared_keys, "_key", "left")
+    suspects = materialize(
+        rows.join(shared, "_hash", "left")
         .withColumns(flags)
-        .where(F.col("_rows").isNotNull() | F.col("bad_period") | F.col("missing_value"))
-        .groupBy(*table.columns, "period", *flags)
+        .where(F.col("count").isNotNull() | F.col("bad_period") | F.col("missing_value"))
+        .groupBy(*table.columns, "period", "_value", *flags)
         .agg(F.count("*").alias("copies"))
+    )
+    conflicts = (
+        suspects.groupBy(key)
+        .agg((F.min("_value") < F.max("_value")).alias("conflicting"))
+        .where(F.col("conflicting") & F.col("period").isNotNull())
+    )
+    return (
+        join_null_safe(suspects, conflicts, key, "left")
+        .fillna({"conflicting": False})
         .withColumn("repeated", F.col("copies") > 1)
         .where(any_of(map(F.col, REASONS)))
+        .drop("_value")
     )
 
 

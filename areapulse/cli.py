@@ -76,7 +76,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs, metavar="JOB", help="a name shown by the list command")
     run.add_argument("--input", required=True, help="folder that holds the source tables")
     run.add_argument("--output", required=True, help="folder to publish into; reuse it from run to run")
-    run.add_argument("--run-id", help="for dashboard jobs: repeat an id to resume that run, or give a new one to rebuild")
+    run.add_argument("--run-id", help="dashboard jobs only: repeat an id to resume, or give a new one to rebuild")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
     return parser

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class ClusterPath:
     """A file or folder reached through the session's Hadoop configuration."""
@@ -11,7 +13,7 @@ class ClusterPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.text = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.text)
+        self._path = getattr(spark._jvm, _PATH_CLASS)(self.text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.files import ClusterPath
-from areapulse.functions.numbers import row_total, subtotal
 from areapulse.operators.reshape import union_by_name
 from areapulse.plans import (
     benefits,
@@ -26,7 +25,7 @@ from areapulse.plans import (
     youth,
 )
 from areapulse.run import Run
-from areapulse.session import run_together
+from areapulse.session import run_together, small_frame
 from areapulse.sinks.tables import Step
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.mobility import undated_reports
@@ -120,37 +119,29 @@ def run_dashboard(
 
 def summarize(run: Run, sheets: Sequence[Sheet]) -> DataFrame:
     """Control totals of each sheet as read back: its rows, its filled numeric cells, and their absolute sum."""
-    labels = [
-        F.struct(
-            F.lit(sheet.workbook).alias("workbook"),
-            F.lit(sheet.slot).alias("slot"),
-            F.lit(sheet.name).alias("table_name"),
-        )
-        for sheet in sheets
-    ]
 
     def tallies(sheet: Sheet, sheet_no: int) -> DataFrame:
         rows = run.slot(sheet).read().where(sheet.fresh_rows)
-        numbers = [F.col(name) for name, kind in rows.dtypes if kind == "double"]
-        return rows.select(
-            F.lit(sheet_no).alias("sheet_no"),
-            subtotal(*(number.isNotNull().cast("int") for number in numbers)).alias("filled"),
-            row_total(*map(F.abs, numbers)).alias("magnitude"),
-        )
+        numbers = [name for name, kind in rows.dtypes if kind == "double"]
+        filled = " + ".join(f"int({name} IS NOT NULL)" for name in numbers)
+        magnitude = " + ".join(f"coalesce(abs({name}), 0)" for name in numbers)
+        return rows.selectExpr(f"{sheet_no} AS sheet_no", f"{filled} AS filled", f"{magnitude} AS magnitude")
 
-    # A row without tallies for each sheet keeps the empty ones in the summary.
-    every_sheet = run.spark.range(len(sheets), numPartitions=1).select(F.col("id").cast("int").alias("sheet_no"))
-    return (
-        union_by_name([*(tallies(sheet, sheet_no) for sheet_no, sheet in enumerate(sheets)), every_sheet])
+    totals = (
+        union_by_name([tallies(sheet, sheet_no) for sheet_no, sheet in enumerate(sheets)])
         .groupBy("sheet_no")
         .agg(
-            F.count("filled").alias("row_count"),
-            F.coalesce(F.sum("filled"), F.lit(0)).alias("filled_cells"),
-            F.coalesce(F.sum("magnitude"), F.lit(0.0)).alias("abs_sum"),
+            F.count("*").alias("row_count"),
+            F.sum("filled").alias("filled_cells"),
+            F.sum("magnitude").alias("abs_sum"),
         )
-        .withColumn("sheet", F.get(F.array(*labels), "sheet_no"))
-        .select("sheet.*", "row_count", "filled_cells", "abs_sum")
     )
+    slots = small_frame(
+        run.spark,
+        [(sheet_no, sheet.workbook, sheet.slot, sheet.name) for sheet_no, sheet in enumerate(sheets)],
+        "sheet_no int, workbook string, slot int, table_name string",
+    )
+    return slots.join(totals, "sheet_no", "left").drop("sheet_no").fillna(0)
 
 
 def _fingerprint(spark: SparkSession, input_dir: str, sources: Sequence[str]) -> str:

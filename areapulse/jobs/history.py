@@ -35,7 +35,8 @@ def monthly_snapshots(observations: DataFrame, first: date = FIRST_CUTOFF, last:
     """
     cutoffs = (last.year - first.year) * 12 + last.month - first.month + 1
     next_cutoff = month_number("fetched_at") + 1 - month_number(F.lit(first))
-    deliveries = dated(observations).withColumn("known_from", F.least(F.greatest(next_cutoff, F.lit(0)), F.lit(cutoffs)))
+    known_from = F.least(F.greatest(next_cutoff, F.lit(0)), F.lit(cutoffs))
+    deliveries = dated(observations).withColumn("known_from", known_from)
     revisions = series_window(SERIES_DAY, "known_from")
     spans = (
         latest_deliveries(deliveries, [*SERIES_DAY, "known_from"])

@@ -1,5 +1,7 @@
 """Merging late, revised and repeated data into stored tables."""
 
+from datetime import MAXYEAR, date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from areapulse.session import run_together
 from areapulse.sinks.tables import MergedTable, Step
 from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.feed_pages import Pulls, current_records
-from areapulse.sources.observations import SERIES_DAY, current, latest_deliveries, undated
+from areapulse.sources.observations import SERIES_DAY, current, fetched_between, latest_deliveries, undated
 from areapulse.sources.releases import CODED_SERIES, LABOUR_RELEASE, quarterly_means, read_labour, unpack_release
 
 # A released mean that is no further than this from the stored one is not a revision.
@@ -18,39 +20,30 @@ REVISION_TOLERANCE = 1e-6
 
 
 def current_table(run: Run) -> MergedTable:
-    """The stored table of current observations."""
+    """The stored current observations. The later delivery always wins, so batches may come in any order or overlap."""
     return MergedTable(run.table("current_observations"), latest_deliveries)
 
 
-def upsert_deliveries(run: Run, deliveries: DataFrame, step: Step) -> None:
-    """Merge a batch into the current observations, and quarantine its rows without a day.
-
-    The later delivery wins wherever it is stored, so batches may come in any order and may overlap.
-    """
+def feed_current_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep a table of the current value of every observation, merging one batch per year of fetching."""
+    run = Run(spark, input_dir, output_dir)
+    observations, table = run.source("observations"), current_table(run)
     run_together(
-        run.spark,
-        lambda: current_table(run).merge(current(deliveries), step),
-        lambda: run.table("undated_deliveries", "quarantine").append(undated(deliveries), step),
+        spark,
+        lambda: _merge_year_by_year(observations, table),
+        lambda: run.quarantine("observations", undated(observations)),
     )
+    return table.read()
 
 
-def feed_current_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of the current value of every observation, merging one batch per year of fetching.
-
-    A year's step is numbered by its count of deliveries, so a rerun merges only the years that have grown.
-    """
-    run = Run(spark, input_dir, output_dir)
-    observations = run.source("observations")
-    batches = observations.groupBy(F.year("fetched_at").alias("year")).agg(
-        F.count("*"), F.min("fetched_at").cast("string"), F.max("fetched_at").cast("string")
-    )
-    for year, deliveries, first, last in sorted(batches.collect()):
-        fetched = F.col("fetched_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
-        upsert_deliveries(run, observations.where(fetched), Step(f"fetched in {year}", deliveries))
-    merged = current_table(run)
-    if not merged.table.exists():
-        merged.merge(current(observations))
-    return merged.read()
+def _merge_year_by_year(observations: DataFrame, table: MergedTable) -> None:
+    """A year's step is numbered by its count of deliveries, so a rerun merges only the years that have grown."""
+    years = observations.groupBy(F.year("fetched_at")).count().collect()
+    if not years:
+        table.merge(current(observations))
+    for year, deliveries in sorted(years):
+        batch = observations.where(fetched_between(date(year, 1, 1), date(year + 1, 1, 1) if year < MAXYEAR else None))
+        table.merge(current(batch), Step(f"fetched in {year}", deliveries))
 
 
 def merge_pulled(stored: DataFrame, pulled: DataFrame) -> DataFrame:
@@ -91,7 +84,8 @@ def feed_pages_merge(spark: SparkSession, input_dir: str, output_dir: str | None
     run = Run(spark, input_dir, output_dir)
     pulled = current_records(Pulls(run.source("feed_pages")).records())
     merged = run.table("merged_observations").replace(merge_pulled(current(run.source("observations")), pulled)).read()
-    return merged.where(F.col("change_kind") != "kept").withColumnRenamed("obs_value", "merged_value").drop("fetched_at")
+    changes = merged.where(F.col("change_kind") != "kept")
+    return changes.withColumnRenamed("obs_value", "merged_value").drop("fetched_at")
 
 
 def merge_releases(stored: DataFrame, released: DataFrame) -> DataFrame:
@@ -119,5 +113,6 @@ def merge_releases(stored: DataFrame, released: DataFrame) -> DataFrame:
 def labour_release_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge downloaded labour releases into the stored series, adding new quarters and marking revised ones."""
     run = Run(spark, input_dir, output_dir)
-    merged = merge_releases(read_labour(spark, input_dir), unpack_release(run.source("release_archives"), LABOUR_RELEASE))
+    released = unpack_release(run.source("release_archives"), LABOUR_RELEASE)
+    merged = merge_releases(read_labour(spark, input_dir), released)
     return run.table("merged_labour_series").replace(merged).read()

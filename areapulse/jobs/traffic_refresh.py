@@ -4,15 +4,17 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.operators.incremental import ChangedTails
 from areapulse.operators.reshape import union_by_name
 from areapulse.operators.series import series_window
-from areapulse.plans.overlays import smoothed_count
+from areapulse.plans.overlays import SMOOTHING_ROWS, smoothed_count
 from areapulse.run import Run
+from areapulse.session import materialize
 from areapulse.sinks.tables import Step, StoredTable, UpsertedTable
-from areapulse.sources.observations import SERIES, SERIES_DAY, TRAFFIC, current, dated, latest_deliveries
+from areapulse.sources.observations import SERIES, SERIES_DAY, TRAFFIC, current, fetched_between, latest_deliveries
 
 # The first build takes what was fetched before the first of these days, and each one starts a refresh.
 REFRESH_STARTS = (date(2022, 8, 1), date(2022, 9, 1))
@@ -27,7 +29,7 @@ class SmoothedTraffic:
     def refresh(self, deliveries: DataFrame, refresh_no: int) -> None:
         """Apply new deliveries, unless the table records that this refresh or a later one is done.
 
-        Only the series that received deliveries are smoothed again, and only the rows that changed are written.
+        A series is smoothed again only from its earliest delivered day, and only the rows that changed are written.
         """
         step = Step("refresh", refresh_no)
         if not self._days.table.has(step):
@@ -38,25 +40,20 @@ class SmoothedTraffic:
         return self._days.read().select(*SERIES_DAY, "obs_value", "smoothed")
 
     def _changes(self, deliveries: DataFrame) -> DataFrame:
-        new = dated(deliveries, TRAFFIC)
-        stored = self._days.read(matching=new.select(*SERIES))
-        before = stored.withColumns({"stored_id": F.col("obs_id"), "stored_mean": F.col("smoothed")})
-        remembered = [F.max(name).alias(name) for name in ("stored_id", "stored_mean")]
-        unchanged = F.col("obs_id").eqNullSafe(F.col("stored_id")) & F.col("smoothed").eqNullSafe(F.col("stored_mean"))
-        merged = latest_deliveries(union_by_name([before, new]), SERIES_DAY, *remembered)
-        return _smooth(merged).where(~unchanged).drop("stored_id", "stored_mean")
+        new = materialize(current(deliveries, TRAFFIC))
+        tails = ChangedTails(new, SERIES, "obs_date", SMOOTHING_ROWS)
+        before = {"old_id": F.col("obs_id"), "old_mean": F.col("smoothed")}
+        stored = self._days.read(tails.with_run_up).withColumns(before)
+        remembered = [F.max(name).alias(name) for name in before]
+        merged = latest_deliveries(union_by_name([stored, new]).repartition(*SERIES), SERIES_DAY, *remembered)
+        unchanged = F.col("obs_id").eqNullSafe(F.col("old_id")) & F.col("smoothed").eqNullSafe(F.col("old_mean"))
+        return tails.without_run_up(_smooth(merged).where(~unchanged)).drop(*before)
 
 
 def _smooth(counts: DataFrame) -> DataFrame:
     return counts.withColumn("smoothed", smoothed_count("obs_value", series_window(SERIES, "obs_date")))
 
 
-def _fetched_between(start: date | None, end: date | None) -> Column:
-    fetched_at = F.col("fetched_at")
-    after = fetched_at >= F.lit(start).cast("timestamp_ntz") if start else F.lit(True)
-    return after & (fetched_at < F.lit(end).cast("timestamp_ntz") if end else F.lit(True))
-
-
 def traffic_incremental_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, starts: Sequence[date] = REFRESH_STARTS
 ) -> DataFrame:
@@ -64,5 +61,5 @@ def traffic_incremental_refresh(
     run = Run(spark, input_dir, output_dir)
     traffic, observations = SmoothedTraffic(run.table("smoothed_traffic")), run.source("observations")
     for refresh_no, (start, end) in enumerate(pairwise([None, *starts, None])):
-        traffic.refresh(observations.where(_fetched_between(start, end)), refresh_no)
+        traffic.refresh(observations.where(fetched_between(start, end)), refresh_no)
     return traffic.read()

@@ -57,8 +57,8 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _nearest(centres: Column) -> Column:
-    candidates = F.transform(centres, lambda centre, number: F.struct(_squared_distance(centre), number.alias("number")))
-    return F.array_min(candidates)["number"]
+    distances = F.transform(centres, lambda centre, n: F.struct(_squared_distance(centre), n.alias("cluster_no")))
+    return F.array_min(distances)["cluster_no"]
 
 
 def _seed_starts(profiles: DataFrame, clusters: int) -> np.ndarray:

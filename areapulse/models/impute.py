@@ -36,7 +36,7 @@ def impute_transit(days: DataFrame) -> DataFrame:
             "spread": F.regr_syy,
             "shared": F.regr_sxy,
         }
-        return F.struct(*(statistic("known", predictor).over(whole).alias(name) for name, statistic in statistics.items()))
+        return F.struct(*(each("known", predictor).over(whole).alias(name) for name, each in statistics.items()))
 
     def prediction(predictor: str) -> Column:
         line = F.col(f"{predictor}_fit")

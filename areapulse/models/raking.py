@@ -62,7 +62,8 @@ def _apply_factors(regions: DataFrame) -> DataFrame:
     """Weigh each region's figures by its table's ``factors``, then fit their sum to its share of the total."""
     weighed = [F.col(name) * F.col("factors")[index] for index, name in enumerate(FIGURES)]
     scale = F.col("population") * F.col("coverage") / subtotal(*weighed)
-    return regions.select(*TABLE, "region_name", *((value * scale).alias(name) for value, name in zip(weighed, FIGURES)))
+    fitted = [(value * scale).alias(name) for value, name in zip(weighed, FIGURES)]
+    return regions.select(*TABLE, "region_name", *fitted)
 
 
 def _table_targets() -> list[Column]:

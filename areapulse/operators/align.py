@@ -94,8 +94,8 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
     )
 
 
-def matching_rows(frame: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows that equal some row of ``wanted`` in all of its columns. Nulls match each other."""
-    keys = wanted.columns
-    probe = wanted.distinct().toDF(*(f"_wanted_{key}" for key in keys))
-    return frame.join(probe, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], "left_semi")
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys in which nulls match each other, keeping the left side's copy of the keys."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -30,6 +30,8 @@ MAX_CELLS = 4_096
 SAMPLES_PER_CELL = 32
 
 _PAIRS = "id bigint, neighbour_id bigint, distance double"
+# The ids of some points, and their vectors as the rows of a matrix.
+_Points = tuple[np.ndarray, np.ndarray]
 
 
 class Tree(NamedTuple):
@@ -109,8 +111,9 @@ def _search_cells(placed: DataFrame, k: int, leaf_size: int) -> DataFrame:
         ids, vectors = _unpack(cell.sort_by("id"))
         depth = max(0, math.ceil(math.log2(len(ids) / leaf_size)))
         leaves = Tree.grow(ids, vectors, depth, cell["cell"][0].as_py()).leaves(ids, vectors)
-        groups = np.split(np.argsort(leaves, kind="stable"), np.unique(np.sort(leaves), return_index=True)[1][1:])
-        return pa.Table.from_batches([_nearest(ids[rows], vectors[rows], ids[rows], vectors[rows], k) for rows in groups])
+        members = np.split(np.argsort(leaves, kind="stable"), np.unique(np.sort(leaves), return_index=True)[1][1:])
+        leaf_points = ((ids[rows], vectors[rows]) for rows in members)
+        return pa.Table.from_batches([_nearest(points, points, k) for points in leaf_points])
 
     return placed.repartition(full_width(placed.sparkSession), "cell").groupBy("cell").applyInArrow(search, _PAIRS)
 
@@ -118,7 +121,7 @@ def _search_cells(placed: DataFrame, k: int, leaf_size: int) -> DataFrame:
 def _true_reach(points: DataFrame, probes: pa.Table, k: int) -> dict[int, float]:
     """The exact distance from each probe to its kth neighbour, from one scan of the points."""
     queries = _unpack(probes)
-    pairs = points.mapInArrow(lambda batches: (_nearest(*queries, *_unpack(batch), k) for batch in batches), _PAIRS)
+    pairs = points.mapInArrow(lambda batches: (_nearest(queries, _unpack(batch), k) for batch in batches), _PAIRS)
     return dict(_closest(pairs, k).groupBy("id").max("distance").collect())
 
 
@@ -131,7 +134,7 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(rows: pa.Table | pa.RecordBatch) -> _Points:
     return rows["id"].to_numpy(), pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
@@ -142,8 +145,9 @@ def _heights(ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray) -> np
     return heights + scattered * 1e-6 * (1 + np.abs(heights))
 
 
-def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
-    """Pair each query with its ``k`` nearest other points: a matrix product makes a shortlist, true distances decide."""
+def _nearest(asking: _Points, among: _Points, k: int) -> pa.RecordBatch:
+    """Pair each asking point with its ``k`` nearest others. A matrix product shortlists, and true distances decide."""
+    (query_ids, queries), (ids, vectors) = asking, among
     centre = vectors.mean(axis=0)
     # Squared distance without the term that is the same for all points of one query.
     ranking = ((vectors - centre) ** 2).sum(axis=1) - 2 * (queries - centre) @ (vectors - centre).T
@@ -153,4 +157,5 @@ def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
     distances[ids[near] == query_ids[:, None]] = np.inf
     places = np.lexsort((ids[near], distances)).argsort(axis=1)
     chosen = np.nonzero((places < k) & np.isfinite(distances))
-    return pa.record_batch({"id": query_ids[chosen[0]], "neighbour_id": ids[near][chosen], "distance": distances[chosen]})
+    columns = [query_ids[chosen[0]], ids[near][chosen], distances[chosen]]
+    return pa.record_batch(columns, names=["id", "neighbour_id", "distance"])

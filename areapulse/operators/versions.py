@@ -71,11 +71,11 @@ def _versions_by_chunk(statements: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("_before", F.coalesce(F.lag("_stated").over(in_chunk), "_inherited"))
         .where(~F.col("_stated").eqNullSafe(F.col("_before")))
     )
-    so_far = F.sum("_count").over(across_chunks.rowsBetween(Window.unboundedPreceding, 0))
+    earlier = F.sum("_count").over(across_chunks.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_count")
     neighbours = (
         openings.groupBy(chunk)
         .agg(F.count("*").alias("_count"), F.min("valid_from").alias("_start"))
-        .select(*chunk, (so_far - F.col("_count")).alias("_earlier"), F.lead("_start").over(across_chunks).alias("_next"))
+        .select(*chunk, earlier.alias("_earlier"), F.lead("_start").over(across_chunks).alias("_next"))
     )
     return openings.join(neighbours, chunk).select(
         "_key.*",

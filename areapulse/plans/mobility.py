@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.numbers import from_points, snap_to_zero
 from areapulse.operators.series import rolling_mean, series_window
 from areapulse.run import Run
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.mobility import area_days, with_area_id
+from areapulse.sources.mobility import PLACE, area_days, with_area_id
 
 TREND_MEASURES = ("retail_and_recreation", "workplaces", "residential")
 TREND_ROWS = 7
@@ -31,21 +31,16 @@ TREND = Sheet(
 SHEETS = (TREND,)
 
 
-def by_area() -> WindowSpec:
-    """Each area's reported days in order."""
-    return series_window(["area_id"], "report_date")
-
-
 def smooth_days(days: DataFrame, first_shown: date = FIRST_SHOWN) -> DataFrame:
-    """Turn one row per area and day into trailing means, as fractions. Earlier days only fill the first means."""
-    areas = by_area()
-    means = {name: snap_to_zero(from_points(rolling_mean(name, TREND_ROWS, areas))) for name in TREND_MEASURES}
+    """Turn one row per place and day into trailing means, as fractions. Earlier days only fill the first means."""
+    places = series_window(PLACE, "report_date")
+    means = {name: snap_to_zero(from_points(rolling_mean(name, TREND_ROWS, places))) for name in TREND_MEASURES}
     return days.withColumns(means).where(F.col("report_date") >= first_shown)
 
 
 def trend(reports: DataFrame, areas: DataFrame, first_shown: date = FIRST_SHOWN) -> DataFrame:
-    """The trend of every area, from raw reports."""
-    return smooth_days(with_area_id(area_days(reports, TREND_MEASURES), areas), first_shown)
+    """The trend of every area, from raw reports. The windows and the join to areas share one shuffle by place."""
+    return with_area_id(smooth_days(area_days(reports, TREND_MEASURES), first_shown), areas)
 
 
 def publish(run: Run) -> DataFrame:

@@ -62,7 +62,8 @@ def rates_by_age(series: DataFrame, first_shown: date = FIRST_SHOWN) -> DataFram
     """Each region's rate for each age group."""
     rates = _rates(series, first_shown, *AGE_DIGITS.values())
     means = regional_means(rates, "regional_council", "youth_age_group", AGE_LABELS)
-    return means.withColumns({"quarter_label": quarter_label("quarter")} | {age: from_points(age) for age in AGE_LABELS})
+    fractions = {age: from_points(age) for age in AGE_LABELS}
+    return means.withColumns({"quarter_label": quarter_label("quarter"), **fractions})
 
 
 def publish(run: Run) -> None:

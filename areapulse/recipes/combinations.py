@@ -81,8 +81,9 @@ def consent_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def national_spending_by_week(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every national card-spending file turned on its side: a row per week and a column per line."""
-    cells = matrix_cells(matrix_files(read_table(spark, input_dir, "csv_downloads").where(F.col("file_kind") == NATIONAL)))
-    return transpose_matrix(cells, ["file_id", "week_no", "week_label"], "series_name", "line_no", "points", NATIONAL_LINES)
+    files = matrix_files(read_table(spark, input_dir, "csv_downloads").where(F.col("file_kind") == NATIONAL))
+    week = ["file_id", "week_no", "week_label"]
+    return transpose_matrix(matrix_cells(files), week, "series_name", "line_no", "points", NATIONAL_LINES)
 
 
 def all_quarterly_rows(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ def cross_tab_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 def labour_member_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """The untyped codes, periods and values in every labour archive, or the problem that it has instead."""
     archives = read_table(spark, input_dir, "release_archives").where(F.col("url").contains(RELEASE_LINKS["labour"]))
-    release = LABOUR_RELEASE
-    records = read_zip_member(archives.select("file_id", "file_bytes"), release.member, COMMON_HEADERS, release.encoding)
+    contents = archives.select("file_id", "file_bytes")
+    records = read_zip_member(contents, LABOUR_RELEASE.member, COMMON_HEADERS, LABOUR_RELEASE.encoding)
     return records.select("file_id", "record_no", *COMMON_HEADERS, "problem")
 
 

@@ -38,7 +38,8 @@ def patronage_dates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def delivery_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """The period of each feed delivery as a date, in either of the feed's forms. A bad one spoils no other."""
-    return read_observations(spark, input_dir).select("obs_id", "period_text", parse_day("period_text").alias("obs_date"))
+    deliveries = read_observations(spark, input_dir)
+    return deliveries.select("obs_id", "period_text", parse_day("period_text").alias("obs_date"))
 
 
 def report_quarters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def patronage_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
 def labour_in_plain_units(spark: SparkSession, input_dir: str) -> DataFrame:
     """The labour force figures of every region and quarter as people and as a fraction."""
     people = {name: from_thousands(name) for name in ("active", "inactive", "population")}
-    return status_means(read_labour(spark, input_dir)).withColumns(people | {"participation": from_points("participation")})
+    means = status_means(read_labour(spark, input_dir))
+    return means.withColumns({**people, "participation": from_points("participation")})
 
 
 def monthly_port_split(spark: SparkSession, input_dir: str) -> DataFrame:

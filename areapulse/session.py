@@ -63,7 +63,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, from which Spark learns the true size.
 
-    Loops need this: a checkpoint keeps the size estimate of its plan, which every further join multiplies.
+    That lets it choose a join before shuffling the other side. Loops need it too: a checkpoint keeps the size
+    estimate of its plan, which every further join multiplies.
     """
     folder = fresh_folder(frame.sparkSession)
     frame.write.parquet(folder)

@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from areapulse.functions.columns import named
 from areapulse.functions.display import display_text, format_type
@@ -25,9 +25,16 @@ def format_columns(frame: DataFrame, formats: Mapping[str, str], keys: Sequence[
             raise ValueError(f"not a column range: {column_range!r}")
         covered = shown[column_number(ends[1]) - 1 : column_number(ends[2] or ends[1])]
         attached |= dict.fromkeys(covered, {"format_type": format_type(pattern), "format_pattern": pattern})
-    return frame.select(
-        [named(each.name).alias(each.name, metadata=each.metadata | attached.get(each.name, {})) for each in frame.schema]
-    )
+    return with_metadata(frame, attached)
+
+
+def with_metadata(frame: DataFrame, added: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Add entries to the metadata of the named columns."""
+    fields = [
+        StructField(field.name, field.dataType, metadata={**field.metadata, **added.get(field.name, {})})
+        for field in frame.schema
+    ]
+    return frame.to(StructType(fields))
 
 
 def pattern_of(field: StructField) -> str | None:

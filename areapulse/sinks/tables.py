@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from areapulse.files import ClusterPath
-from areapulse.operators.align import matching_rows
 from areapulse.operators.reshape import latest
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Step(NamedTuple):
     """A piece of work that must be applied only once. Steps of one name, like a stream's batches, count upwards."""
@@ -82,10 +87,11 @@ class StoredTable:
             base = self._current()
             partitions = [partition_by] if partition_by else []
             steps = base.steps | dict([step] if step else [])
-            self._write(base, rows.write.partitionBy(partitions).parquet, rows.drop(*partitions).schema, base.folders, steps)
+            writer = rows.write.partitionBy(partitions)
+            self._write(base, writer.parquet, rows.drop(*partitions).schema, base.folders, steps)
         return self
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame], skip: int = 0) -> None:
+    def rewrite(self, transform: Transform, skip: int = 0) -> None:
         """Rewrite all but the first ``skip`` folders as one, keeping the record of steps."""
         base = self._current()
         rows = transform(self.read(skip=skip))
@@ -116,31 +122,37 @@ class MergedTable:
     """A table with one row per key, into which batches are merged at a cost that follows the batch, not the table.
 
     ``combine`` reduces any rows to one per key, with the same columns, and must not care how they were batched.
-    A batch is stored beside the earlier ones and combined with them on reading. When more than ``max_pending`` have
+    A batch is stored beside the earlier ones and combined with them on reading. When ``max_pending`` of them have
     piled up they are combined for good; the large first folder joins in only once the others have outgrown it.
     """
 
-    def __init__(self, table: StoredTable, combine: Callable[[DataFrame], DataFrame], max_pending: int = 8):
+    def __init__(self, table: StoredTable, combine: Transform, max_pending: int = 8):
         self.table = table
         self._combine = combine
         self._max_pending = max_pending
 
     def merge(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert new keys and update known ones. ``rows`` holds each key at most once."""
-        self.table.append(rows, step)
-        first, *pending = self.table.folders()
-        if len(pending) > self._max_pending:
-            first_size, *sizes = (ClusterPath(self.table.spark, folder).size() for folder in (first, *pending))
+        if self.table.has(step):
+            return
+        folders = self.table.folders()
+        if len(folders) > self._max_pending:
+            first_size, *sizes = (ClusterPath(self.table.spark, folder).size() for folder in folders)
             self.table.rewrite(self._combine, skip=1 if sum(sizes) < first_size else 0)
+        self.table.append(rows, step)
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the most recent merge, which need not be computed again."""
+        return self.table.read(skip=len(self.table.folders()) - 1)
 
     def compact(self) -> None:
         """Leave the table as a single folder with one row per key, for readers that use plain Parquet."""
         self.table.rewrite(self._combine)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key. ``matching`` holds values of some key columns, and only their rows are combined."""
-        rows = self.table.read()
-        return self._combine(rows if matching is None else matching_rows(rows, matching))
+    def read(self, select_keys: Transform = _unchanged) -> DataFrame:
+        """One row per key. ``select_keys`` narrows the rows before they are combined, and must keep keys whole."""
+        rows = select_keys(self.table.read())
+        return self._combine(rows) if len(self.table.folders()) > 1 else rows
 
 
 class UpsertedTable:
@@ -154,6 +166,6 @@ class UpsertedTable:
         """Insert or replace rows, which hold each key at most once."""
         self._merged.merge(rows.withColumn("step_no", F.lit(step.number).cast("bigint")), step)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, select_keys: Transform = _unchanged) -> DataFrame:
         """One row per key, as in ``MergedTable.read``."""
-        return self._merged.read(matching).drop("step_no")
+        return self._merged.read(select_keys).drop("step_no")

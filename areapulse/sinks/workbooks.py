@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areapulse.session import run_together
-from areapulse.sinks.formats import format_columns
+from areapulse.sinks.formats import format_columns, with_metadata
 from areapulse.sinks.tables import Step, StoredTable
 
 
@@ -36,8 +35,9 @@ class Sheet:
 
     def lay_out(self, frame: DataFrame) -> DataFrame:
         """Cut this sheet's rows and columns from a frame and attach its headings and formats."""
-        shown = [F.col(name).alias(name, metadata={"heading": heading}) for name, heading in self.headings.items()]
-        return format_columns(frame.where(self.rows).select(*self.keys, *shown), self.formats, self.keys)
+        table = frame.where(self.rows).select(self.columns)
+        headed = with_metadata(table, {name: {"heading": heading} for name, heading in self.headings.items()})
+        return format_columns(headed, self.formats, self.keys)
 
 
 class Workbook:
@@ -64,4 +64,4 @@ class Workbook:
 
     def clear(self, slots: Sequence[int] = (0,)) -> None:
         """Empty the slots. They stay readable, with their columns and formats."""
-        self.publish([self.read(slot).where(F.lit(False)) for slot in slots], slots)
+        self.publish([self.read(slot).where("false") for slot in slots], slots)

@@ -124,7 +124,9 @@ def _package(tabs: Mapping[str, Sequence[str]], patterns: Sequence[str]) -> byte
 
 
 def _content_types(parts: Mapping[str, str]) -> str:
-    overrides = (f'<Override PartName="/xl/{part}" ContentType="{_CONTENT}.{kind}+xml"/>' for part, kind in parts.items())
+    overrides = (
+        f'<Override PartName="/xl/{part}" ContentType="{_CONTENT}.{kind}+xml"/>' for part, kind in parts.items()
+    )
     return (
         f'<Types xmlns="{_PACKAGE}/content-types">'
         '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'

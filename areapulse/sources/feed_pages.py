@@ -69,7 +69,7 @@ def summarize_requests(summaries: DataFrame, *totals: Column) -> DataFrame:
 
 def follow_links(requests: DataFrame) -> DataFrame:
     """Add ``next_page_id``: the counted page of the same pull that a page's link leads to."""
-    targets = requests.select("pull_id", F.col("request_url").alias("link"), F.col("page.page_id").alias("next_page_id"))
+    targets = requests.select("pull_id", "request_url", "page.page_id").toDF("pull_id", "link", "next_page_id")
     return requests.withColumn("link", F.col("page.link")).join(targets, ["pull_id", "link"], "left")
 
 

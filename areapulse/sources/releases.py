@@ -49,7 +49,7 @@ CONSENTS_RELEASE = Release(
 
 
 def typed_series(series: DataFrame) -> DataFrame:
-    """Add ``period_date`` and its ``quarter`` (the first day), and make ``data_value`` a number. Bad text gives null."""
+    """Add ``period_date`` and its ``quarter``'s first day, and make ``data_value`` a number. Bad text gives null."""
     return (
         series.withColumn("period_date", evaluate_once(parse_year_month("period_text")))
         .withColumn("data_value", evaluate_once(to_number("data_value")))

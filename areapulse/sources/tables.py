@@ -3,7 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from areapulse.files import ClusterPath
 from areapulse.functions.numbers import finite
@@ -69,7 +69,7 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def finite_values(table: DataFrame) -> DataFrame:
     """Treat NaN and the infinities as missing in every double column."""
-    return table.withColumns({field.name: finite(field.name) for field in table.schema if field.dataType == DoubleType()})
+    return table.withColumns({name: finite(name) for name, kind in table.dtypes if kind == "double"})
 
 
 def check_schema(spark: SparkSession, input_dir: str, name: str) -> None:

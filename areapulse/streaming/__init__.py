@@ -1,4 +1,5 @@
 """Tables that Structured Streaming keeps current as files land in an inbox.
 
-Statistics are revised years after the fact, so no row is too late and nothing here uses a watermark.
+Statistics are revised years after the fact, so no row is too late and no watermark could ever evict state.
+What must be remembered is therefore kept in stored Parquet tables, not in the executors' state stores.
 """

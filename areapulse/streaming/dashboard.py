@@ -7,8 +7,10 @@ and a batch applies the ordinary plan to just the series that it touched.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.operators.incremental import ChangedTails
+from areapulse.operators.reshape import sum_by
 from areapulse.plans.benefits import RECIPIENTS, combine_benefits
-from areapulse.plans.mobility import TREND, TREND_MEASURES, TREND_ROWS, by_area, smooth_days
+from areapulse.plans.mobility import TREND, TREND_MEASURES, TREND_ROWS, smooth_days
 from areapulse.run import Run
 from areapulse.sinks.tables import Step
 from areapulse.sources.mobility import PLACE, PLACE_DAY, area_rows, with_area_id
@@ -17,41 +19,31 @@ from areapulse.streaming.live_table import LiveTable
 
 
 class MobilityTrend(LiveTable):
-    """Each area's seven-day mobility trend. Only the means that a batch's rows enter are written again."""
+    """Each area's seven-day mobility trend, from running sums and counts of each day's reports."""
 
     name = "mobility_trend"
     source = "mobility_reports"
+    arrival_column = "report_date"
 
     def __init__(self, run: Run):
         super().__init__(run)
-        self._days = self.merged_table("days", self._add_up)
+        self._days = self.merged_table("days", lambda days: sum_by(days, PLACE_DAY))
         self._trend = self.upserted_table("published", ["area_id", "report_date"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        counts = (F.col(name).isNotNull().cast("bigint").alias(f"{name}_count") for name in TREND_MEASURES)
-        return area_rows(stream).select(*PLACE_DAY, *TREND_MEASURES, *counts)
-
     def apply(self, batch: DataFrame, step: Step) -> None:
-        self._days.merge(self._add_up(batch.withColumn("batch_no", F.lit(step.number))), step)
-        days = (
-            with_area_id(self._days.read(matching=batch.select(*PLACE)), self.run.source("areas"))
-            .withColumns({name: F.try_divide(name, f"{name}_count") for name in TREND_MEASURES})
-            .withColumn("batch_no", F.max("batch_no").over(by_area().rowsBetween(1 - TREND_ROWS, 0)))
-        )
-        self._trend.upsert(TREND.lay_out(smooth_days(days).where(F.col("batch_no") == step.number)), step)
+        counts = (F.col(name).isNotNull().cast("bigint").alias(f"{name}_count") for name in TREND_MEASURES)
+        self._days.merge(sum_by(area_rows(batch).select(*PLACE_DAY, *TREND_MEASURES, *counts), PLACE_DAY), step)
+        tails = ChangedTails(self._days.last_batch(), PLACE, "report_date", TREND_ROWS)
+        means = {name: F.try_divide(name, f"{name}_count") for name in TREND_MEASURES}
+        smoothed = tails.without_run_up(smooth_days(self._days.read(tails.with_run_up).withColumns(means)))
+        self._trend.upsert(TREND.lay_out(with_area_id(smoothed, self.run.source("areas"))), step)
 
     def read(self) -> DataFrame:
         return TREND.lay_out(self._trend.read())
 
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        """The sums and counts of each place and day, and the last batch that added to them."""
-        summed = [name for name in rows.columns if name not in (*PLACE_DAY, "batch_no")]
-        return rows.groupBy(*PLACE_DAY).agg(*(F.sum(name).alias(name) for name in summed), F.max("batch_no").alias("batch_no"))
-
 
 class BenefitRecipients(LiveTable):
-    """Each area's benefit table.
+    """Each area's benefit table, from the current jobseeker and relief counts.
 
     A batch writes an economy's rows again from the earliest day that it touched: a late relief day renumbers the later
     ones, which may move them to another band.
@@ -65,18 +57,22 @@ class BenefitRecipients(LiveTable):
         self._counts = self.merged_table("counts", self._keep_current)
         self._recipients = self.upserted_table("published", ["area_id", "obs_date"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, step: Step) -> None:
         is_relief = EXTRACTS["relief"].matches()
-        deliveries = dated(stream).where(EXTRACTS["jobseekers"].matches() | is_relief)
-        return deliveries.withColumns({"is_relief": is_relief, "geo": F.when(~is_relief, F.col("geo"))})
+        deliveries = (
+            dated(batch)
+            .where(EXTRACTS["jobseekers"].matches() | is_relief)
+            .withColumns({"is_relief": is_relief, "geo": F.when(~is_relief, F.col("geo"))})
+        )
+        self._counts.merge(self._keep_current(deliveries), step)
+        touched = self._counts.last_batch().groupBy("economy_id").agg(F.min("obs_date").alias("first_touched"))
 
-    def apply(self, batch: DataFrame, step: Step) -> None:
-        self._counts.merge(self._keep_current(batch), step)
-        touched = batch.groupBy("economy_id").agg(F.min("obs_date").alias("first_touched"))
-        counts = self._counts.read(matching=touched.select("economy_id"))
-        recipients = combine_benefits(counts.where("NOT is_relief"), counts.where("is_relief"), self.run.source("areas"))
-        affected = recipients.join(touched, "economy_id").where(F.col("obs_date") >= F.col("first_touched"))
-        self._recipients.upsert(RECIPIENTS.lay_out(affected), step)
+        def counts_where(condition: str) -> DataFrame:
+            return self._counts.read(lambda rows: rows.join(touched, "economy_id").where(condition))
+
+        jobseekers, relief = counts_where("NOT is_relief AND obs_date >= first_touched"), counts_where("is_relief")
+        recipients = combine_benefits(jobseekers, relief, self.run.source("areas"))
+        self._recipients.upsert(RECIPIENTS.lay_out(recipients), step)
 
     def read(self) -> DataFrame:
         return RECIPIENTS.lay_out(self._recipients.read())

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.columns import evaluate_once
-from areapulse.jobs.merges import current_table, upsert_deliveries
+from areapulse.jobs.merges import current_table
 from areapulse.operators.reshape import sum_by
 from areapulse.run import Run
-from areapulse.session import materialize
+from areapulse.session import run_together, stage
 from areapulse.sinks.tables import Step
 from areapulse.sources.feed_pages import pull_states, summarize_requests, summarize_responses
-from areapulse.sources.observations import SERIES_DAY, dated, delivery_order, with_day
+from areapulse.sources.observations import SERIES_DAY, current, dated, delivery_order, undated, with_day
 from areapulse.streaming.live_table import LiveTable
 
 OLD_AFTER_DAYS = 60
@@ -19,20 +19,27 @@ ALERT_DIVISOR = 20
 
 
 class CurrentObservations(LiveTable):
-    """The current value of every observation. The stored table is the only state."""
+    """The current value of every observation. A batch is merged without reading anything that came before it."""
 
     name = "current_observations"
     source = "observations"
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        upsert_deliveries(self.run, batch, step)
+        run_together(
+            self.run.spark,
+            lambda: current_table(self.run).merge(current(batch), step),
+            lambda: self.run.table("streamed_observations", "quarantine").append(undated(batch), step),
+        )
 
     def read(self) -> DataFrame:
         return current_table(self.run).read()
 
 
 class DeliveryCounts(LiveTable):
-    """Weekly counts of deliveries, in which a delivery counts once however often it comes."""
+    """Weekly counts of deliveries, in which a delivery counts once however often it comes.
+
+    Copies share their fetch time, so a batch looks for them only among the deliveries of its own span of time.
+    """
 
     name = "delivery_counts"
     source = "observations"
@@ -40,71 +47,80 @@ class DeliveryCounts(LiveTable):
 
     def __init__(self, run: Run):
         super().__init__(run)
+        self._seen = self.merged_table("seen", lambda deliveries: deliveries.sortWithinPartitions("fetched_at"))
         self._counts = self.merged_table("counts", lambda counts: sum_by(counts, self._WEEK))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Pass each delivery on only in the batch that first sees it.
-
-        ``dropDuplicates`` would send every copy of a delivery to one task. Aggregating the batch's timestamp
-        combines copies before the shuffle, and a delivery is new while its first sighting is also its last.
-        """
+    def apply(self, batch: DataFrame, step: Step) -> None:
         flags = {
-            "delivery_count": F.lit(True),
             "null_values": F.col("obs_value").isNull(),
             "invalid_days": F.col("obs_date").isNull(),
-            "old_days": F.coalesce(F.datediff("fetched_at", "obs_date") > OLD_AFTER_DAYS, F.lit(False)),
+            "old_days": F.datediff("fetched_at", "obs_date") > OLD_AFTER_DAYS,
         }
-        return (
-            with_day(stream)
-            .withColumns({"week_start": F.trunc("fetched_at", "week"), "seen_at": F.current_timestamp(), **flags})
-            .groupBy("obs_id", *self._WEEK, *flags)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-            .where("is_new")
-            .select(*self._WEEK, *(F.col(name).cast("bigint") for name in flags))
-        )
-
-    def apply(self, batch: DataFrame, step: Step) -> None:
-        self._counts.merge(materialize(sum_by(batch, self._WEEK)), step)
+        flagged = with_day(batch).withColumns(flags)
+        new = flagged.select("obs_id", "economy_id", "resource_id", "fetched_at", *flags).distinct()
+        if self._seen.table.exists():
+            first, last = (batch.select(end("fetched_at")).scalar() for end in (F.min, F.max))
+            seen = self._seen.table.read().where(F.col("fetched_at").between(first, last))
+            new = new.join(seen, "obs_id", "left_anti")
+        self._seen.merge(new, step)
+        weeks = self._seen.last_batch().withColumn("week_start", F.trunc("fetched_at", "week")).groupBy(*self._WEEK)
+        counts = weeks.agg(F.count("*").alias("delivery_count"), *(F.count_if(name).alias(name) for name in flags))
+        self._counts.merge(counts, step)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
 
 class RevisionAlerts(LiveTable):
-    """The observations whose latest value is far from the first that was delivered."""
+    """The observations whose latest value is far from the first that was delivered.
+
+    Only an observation that has had two different values can open or close an alert. A batch finds those by a hash
+    of the key and judges just them again; a collision merely adds an observation to be judged.
+    """
 
     name = "revision_alerts"
     source = "observations"
 
     def __init__(self, run: Run):
         super().__init__(run)
+        self._ends = self.merged_table("ends", self._outermost)
         self._alerts = self.upserted_table("alerts", SERIES_DAY)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Track each observation's first and last value. Only one that has had two values can open or close an alert."""
-        is_open = ALERT_DIVISOR * F.abs(F.col("latest_value") - F.col("initial_value")) > F.abs("initial_value")
-        return (
-            dated(stream)
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        deliveries = (
+            dated(batch)
             .where(F.col("obs_value").isNotNull())
-            .withColumn("order", evaluate_once(delivery_order()))
-            .groupBy(*SERIES_DAY)
-            .agg(
-                F.min_by("obs_value", "order").alias("initial_value"),
-                F.max_by("obs_value", "order").alias("latest_value"),
-                F.max("fetched_at").alias("revised_at"),
-                (F.min("obs_value") < F.max("obs_value")).alias("has_varied"),
-            )
+            .withColumn("first_order", evaluate_once(delivery_order()))
+            .withColumns(dict.fromkeys(["initial_value", "latest_value", "lowest", "highest"], F.col("obs_value")))
+            .withColumns({"last_order": F.col("first_order"), "revised_at": F.col("fetched_at")})
+        )
+        self._ends.merge(self._outermost(deliveries), step)
+        varied = stage(
+            self._ends.table.read()
+            .join(self._ends.last_batch(), "key_hash", "left_semi")
+            .groupBy("key_hash")
+            .agg((F.min("lowest") < F.max("highest")).alias("has_varied"))
             .where("has_varied")
-            .withColumn("is_open", is_open)
-            .drop("has_varied")
         )
-
-    def apply(self, batch: DataFrame, step: Step) -> None:
-        self._alerts.upsert(materialize(batch), step)
+        is_open = ALERT_DIVISOR * F.abs(F.col("latest_value") - F.col("initial_value")) > F.abs("initial_value")
+        ends = self._ends.read(lambda rows: rows.join(varied, "key_hash", "left_semi"))
+        alerts = ends.select(*SERIES_DAY, "initial_value", "latest_value", "revised_at", is_open.alias("is_open"))
+        self._alerts.upsert(alerts, step)
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("is_open").drop("is_open")
 
+    @staticmethod
+    def _outermost(rows: DataFrame) -> DataFrame:
+        """The first, last, lowest and highest value of each observation."""
+        ends = rows.groupBy(*SERIES_DAY).agg(
+            F.min_by("initial_value", "first_order").alias("initial_value"),
+            F.max_by("latest_value", "last_order").alias("latest_value"),
+            *(F.min(name).alias(name) for name in ("first_order", "lowest")),
+            *(F.max(name).alias(name) for name in ("last_order", "highest", "revised_at")),
+        )
+        return ends.withColumn("key_hash", F.xxhash64(*SERIES_DAY))
+
 
 class PullStates(LiveTable):
     """The state of every pull. A batch's pages are parsed once, and only the pulls that it touches are judged again."""
@@ -117,12 +133,11 @@ class PullStates(LiveTable):
         self._requests = self.merged_table("requests", summarize_requests)
         self._states = self.upserted_table("states", ["pull_id"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return summarize_responses(stream)
-
     def apply(self, batch: DataFrame, step: Step) -> None:
-        self._requests.merge(summarize_requests(batch), step)
-        self._states.upsert(pull_states(self._requests.read(matching=batch.select("pull_id"))), step)
+        self._requests.merge(summarize_requests(summarize_responses(batch)), step)
+        touched = self._requests.last_batch().select("pull_id").distinct()
+        requests = self._requests.read(lambda rows: rows.join(touched, "pull_id", "left_semi"))
+        self._states.upsert(pull_states(requests), step)
 
     def read(self) -> DataFrame:
         return self._states.read()

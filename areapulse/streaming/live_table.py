@@ -1,29 +1,21 @@
 """What all live tables share: an inbox, saved progress, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from areapulse.files import ClusterPath
+from areapulse.functions.numbers import subtotal
 from areapulse.run import Run
-from areapulse.sinks.tables import MergedTable, Step, StoredTable, UpsertedTable
+from areapulse.sinks.tables import MergedTable, Step, StoredTable, Transform, UpsertedTable
 from areapulse.sources.tables import SCHEMAS, finite_values
 
 INSTALMENTS = 3
 BATCH_BYTES_PER_CORE = 256 << 20
 
-# State is never evicted, so it is kept on disk and saved as changes rather than whole.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class LiveTable(ABC):
     """A result that is updated from Parquet files, with the schema of ``source``, as they land in ``inbox``.
@@ -34,19 +26,16 @@ class LiveTable(ABC):
 
     name: str
     source: str
+    arrival_column = "fetched_at"
 
     def __init__(self, run: Run):
         self.run = run
         self.folder = f"{run.output_dir}/live/{self.name}"
         self.inbox = f"{self.folder}/inbox"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the work. An aggregation here passes on the keys that each batch touched."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, step: Step) -> None:
-        """Store the effect of one transformed batch."""
+        """Store the effect of one batch, whose rows may be late, repeated and in any order."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -55,38 +44,40 @@ class LiveTable(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Follow the inbox from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
         spark = self.run.spark
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        files = spark.readStream.schema(SCHEMAS[self.source]).option("maxBytesPerTrigger", batch_bytes)
-        stream = self.transform(finite_values(files.parquet(self.inbox, recursiveFileLookup=True)))
-        writer = stream.writeStream.outputMode("update").foreachBatch(self._take_batch).trigger(**trigger)
-        with _default_settings(spark):
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+        ClusterPath(spark, self.inbox).make_folder()
+        stream = (
+            spark.readStream.schema(SCHEMAS[self.source])
+            .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+            .parquet(self.inbox, recursiveFileLookup=True)
+        )
+        return (
+            finite_values(stream)
+            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Step(self.name, number)))
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{self.folder}/progress")
+        )
 
     def catch_up(self) -> None:
         """Take in everything that has landed, then stop."""
         self.start(availableNow=True).awaitTermination()
 
     def backfill(self, instalments: int = INSTALMENTS) -> DataFrame:
-        """Feed the run's stored source table through the inbox, and return the result.
+        """Replay the run's stored source table through the inbox, and return the result.
 
-        Rows land unchanged and in no particular order, in instalments, and the stream restarts for each.
+        Rows land unchanged, in instalments from the oldest, and the stream stops and restarts between them.
         An output folder is backfilled once: calling again only finishes an interrupted backfill and catches up.
         """
-        rows = self.run.source(self.source)
-        dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), instalments))
-        staged = self._stored("backfill").replace_files(dealt.write.partitionBy("instalment").parquet, step=Step("dealt"))
+        spark = self.run.spark
+        staged = self._stored("backfill").replace_files(lambda folder: self._cut(folder, instalments), step=Step("cut"))
+        ClusterPath(spark, self.inbox).make_folder()
         for number in range(instalments):
-            waiting = ClusterPath(self.run.spark, f"{staged.folders()[0]}/instalment={number}")
-            landed = f"{self.inbox}/backfill-{number}"
+            waiting = ClusterPath(spark, f"{staged.folders()[0]}/instalment={number}")
             if waiting.exists():
-                ClusterPath(self.run.spark, self.inbox).make_folder()
-                waiting.move_to(landed)
-            else:
-                rows.where(F.lit(False)).write.mode("ignore").parquet(landed)
+                waiting.move_to(f"{self.inbox}/backfill-{number}")
             self.catch_up()
         return self.read()
 
-    def merged_table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+    def merged_table(self, name: str, combine: Transform) -> MergedTable:
         """A table of this stream whose batches are reduced to one row per key by ``combine``."""
         return MergedTable(self._stored(name), combine)
 
@@ -97,18 +88,14 @@ class LiveTable(ABC):
     def _stored(self, name: str) -> StoredTable:
         return StoredTable(self.run.spark, f"{self.folder}/{name}")
 
-    def _take_batch(self, batch: DataFrame, number: int) -> None:
-        self.apply(batch, Step(self.name, number))
-
-
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just long enough for a starting query to copy them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    def _cut(self, folder: str, instalments: int) -> None:
+        """Write the source table as instalments of about equal size. One with nothing to cut by is written whole."""
+        rows = self.run.source(self.source)
+        time = F.unix_seconds(F.col(self.arrival_column).cast("timestamp"))
+        shares = [number / instalments for number in range(1, instalments + 1)]
+        ends = rows.select(F.percentile_approx(time, shares, 100)).first()[0]
+        if ends:
+            instalment = subtotal(F.lit(0), *(F.when(time > end, 1).otherwise(0) for end in ends[:-1]))
+            rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(folder)
+        else:
+            rows.write.parquet(f"{folder}/instalment=0")

@@ -93,7 +93,9 @@ def sheet_xml(rows: Mapping[int, Sequence[float | str | None]]) -> str:
         return f'<c r="{address}"><v>{value}</v></c>'
 
     def cells(number: int) -> str:
-        return "".join(cell(f"{letter}{number}", each) for letter, each in zip("ABCDEF", rows[number]) if each is not None)
+        return "".join(
+            cell(f"{letter}{number}", each) for letter, each in zip("ABCDEF", rows[number]) if each is not None
+        )
 
     return "".join(f'<row r="{number}">{cells(number)}</row>' for number in rows)
 
@@ -110,5 +112,6 @@ def workbook(sheets: Mapping[str, str], strings: str = "", styles: str = "") ->
         "xl/styles.xml": f"<styleSheet {_SHEETS}>{styles}</styleSheet>",
     }
     for number, name in numbered:
-        parts[f"xl/worksheets/sheet{number}.xml"] = f"<worksheet {_SHEETS}><sheetData>{sheets[name]}</sheetData></worksheet>"
+        data = f"<sheetData>{sheets[name]}</sheetData>"
+        parts[f"xl/worksheets/sheet{number}.xml"] = f"<worksheet {_SHEETS}>{data}</worksheet>"
     return zipped(parts)

@@ -167,7 +167,7 @@ def cell_number(value: float | str | None) -> float | None:
 
 
 def sheets(input_dir: str) -> Iterator[dict]:
-    """Every sheet of the readable sample workbooks, with ``cells`` by (row, column). Their style 1 is the date style."""
+    """Every sheet of the readable sample workbooks, with ``cells`` by (row, column). Their style 1 shows dates."""
     for file in table_rows(input_dir, "workbook_files"):
         content = io.BytesIO(file["file_bytes"] or b"")
         if not zipfile.is_zipfile(content):

@@ -12,7 +12,16 @@ _IDS = {"area_id", "economy_id", "obs_id", "page_id", "pull_id", "snapshot_id",
 _NEVER_NULL = _IDS | {"area_name", "fetched_at", "request_url", "url", "book_kind", "file_kind", "row_no"}
 _MAY_REPEAT = {"observations", "feed_pages", "labour_series", "consent_series", "mobility_reports"}
 _ODD_TEXT = {
-    "period_text": ["0000-01-01", "0000.03", "2020-01/05", "2020-1-5", "2020.09\n", "2020-01-05 ", "2020.00", "٢٠٢٠.09"],
+    "period_text": [
+        "0000-01-01",
+        "0000.03",
+        "2020-01/05",
+        "2020-1-5",
+        "2020.09\n",
+        "2020-01-05 ",
+        "2020.00",
+        "٢٠٢٠.09",
+    ],
     "data_value": ["1e999", "Infinity", "5\n", "\t5", "0x10", "+.5e1", "0", "-3"],
 }
 

@@ -61,7 +61,9 @@ def test_a_run_publishes_formats_and_measures_every_table(spark, rough_dir, tmp_
     for name, (book, slot, patterns) in LAYOUT[job].items():
         published, rows = run.workbook(book).read(slot), expected_table(name, rough_dir)
         assert [pattern_of(field) for field in published.schema if pattern_of(field)] == patterns
-        assert_has_records(published.where("refreshed").drop("refreshed") if "refreshed" in published.columns else published, rows)
+        assert_has_records(
+            published.where("refreshed").drop("refreshed") if name == "patronage_overlay" else published, rows
+        )
         numbers = [abs(value) for row in rows for value in row.values() if isinstance(value, float)]
         expected_summary.append((book, slot, name, len(rows), len(numbers), sum(numbers)))
     assert_same_rows(summary, expected_summary)
@@ -80,7 +82,9 @@ def test_a_restart_does_only_what_is_left(spark, tiny_dir, sample_dir, tmp_path)
     construction = Run(spark, tiny_dir, tmp_path).workbook("construction")
     construction.publish([spark.range(3)], [0])
     with pytest.raises(RuntimeError, match="stopped"):
-        run_dashboard(replace(dashboard, sections=[Section(consents.SHEETS, stop), sections[0]]), spark, tiny_dir, tmp_path)
+        run_dashboard(
+            replace(dashboard, sections=[Section(consents.SHEETS, stop), sections[0]]), spark, tiny_dir, tmp_path
+        )
     assert (versions("labour"), versions("construction")) == (3, 1)
 
     assert_same_rows(run_dashboard(dashboard, spark, tiny_dir, tmp_path), run_dashboard(dashboard, spark, tiny_dir))
@@ -115,7 +119,13 @@ def test_a_table_from_files_can_be_published_alone(spark, sample_dir, job):
 
 
 def test_a_damaged_workbook_is_passed_over_but_one_without_the_tab_is_not(spark, inputs, tmp_path):
-    rows = {4: [44805, 9, 9], 5: [44805.7, 0.04, 0.05], 6: ["2022-12-31", 0.03, "n/a"], 8: ["2021-01-01", 0, 0], 9: ["x", 1, 1]}
+    rows = {
+        4: [44805, 9, 9],
+        5: [44805.7, 0.04, 0.05],
+        6: ["2022-12-31", 0.03, "n/a"],
+        8: ["2021-01-01", 0, 0],
+        9: ["x", 1, 1],
+    }
     good = workbook({"Unemployment": sheet_xml(rows)})
     editions = [(1, good), (1, good[:99]), (2, good), (2, workbook({"Notes": ""}))]
     files = [
@@ -136,7 +146,10 @@ def test_patronage_history_lives_in_the_slot_and_survives_every_refresh(spark, i
         url = "https://transit.example/daily-patronage-for-at.xlsx"
         details = {"economy_id": 1, "area_id": 1, "url": url, "fetched_at": hour(0)}
         book = {"file_id": 1, "book_kind": "patronage", "file_bytes": workbook({"2021-22": sheet_xml(rows)})}
-        return {"landing_pages": [details | {"snapshot_id": 1, "html": f'<a href="{url}">'}], "workbook_files": [details | book]}
+        return {
+            "landing_pages": [details | {"snapshot_id": 1, "html": f'<a href="{url}">'}],
+            "workbook_files": [details | book],
+        }
 
     saved = {"date_text": "05-Mar", "y2019": "1,000", "y2020": " 7 ", "y2022": "2,000"}
     history = [saved | {"area_id": area_id, "row_no": row_no} for area_id, row_no in [(1, 2), (1, 5), (1, 6), (2, 2)]]
@@ -144,7 +157,9 @@ def test_patronage_history_lives_in_the_slot_and_survives_every_refresh(spark, i
     later = inputs(**sources(20))
     for _ in range(2):
         refreshed = patronage.patronage_overlay(spark, later, tmp_path)
-        assert_same_rows(refreshed, [(1, row, None, 1000.0, " 7 ", None, mean) for row, mean in [(2, 20.0), (5, 20.0), (6, None)]])
+        assert_same_rows(
+            refreshed, [(1, row, None, 1000.0, " 7 ", None, mean) for row, mean in [(2, 20.0), (5, 20.0), (6, None)]]
+        )
     untouched = Run(spark, later, tmp_path).slot(patronage.PATRONAGE).read().where("area_id = 2")
     assert rows_of(untouched.select("date_text", "y2019", "y2022")) == [("05-Mar", 1000.0, 2000.0)]
 
@@ -162,4 +177,6 @@ def test_spending_pairs_weeks_by_position_and_reports_missing_areas(spark, input
     folder = inputs(csv_downloads=files, areas=[area(1, "North", peer_name="South"), area(2, "West")])
     published = spending.card_spending(spark, folder, tmp_path).drop("week_date")
     assert_same_rows(published, [(1, 0, 0.1, 0.3, 0.5), (1, 1, None, 0.4, None)])
-    assert_same_rows(Run(spark, folder, tmp_path).table("areas_without_spending", "reports").read().select("area_id"), [(2,)])
+    assert_same_rows(
+        Run(spark, folder, tmp_path).table("areas_without_spending", "reports").read().select("area_id"), [(2,)]
+    )

@@ -13,7 +13,13 @@ def test_every_state_of_a_pull(spark, inputs):
     top = "https://feed.example/o?$top=5"
     retried = response(3, 1, None, [{}, {}], fetched_at=hour(1))
     pulls = [
-        [response(1, 0, 1, [{}]), response(2, 1, 7), retried, retried, response(4, 1, None, http_status=503, fetched_at=hour(2))],
+        [
+            response(1, 0, 1, [{}]),
+            response(2, 1, 7),
+            retried,
+            retried,
+            response(4, 1, None, http_status=503, fetched_at=hour(2)),
+        ],
         [response(5, 1, None)],
         [response(6, 0, 1), response(7, 1, None, http_status=None, body=None)],
         [response(8, 0, 1), response(9, 1, 0)],
@@ -33,7 +39,11 @@ def test_every_state_of_a_pull(spark, inputs):
 
 
 def test_a_good_body_is_exactly_one_object_with_a_value_array(spark, inputs):
-    good = [' {"value": []}\n', '{"value": [1, null, [2]], "@odata.nextLink": null}', '{"x": {"value": 1}, "value": []}']
+    good = [
+        ' {"value": []}\n',
+        '{"value": [1, null, [2]], "@odata.nextLink": null}',
+        '{"x": {"value": 1}, "value": []}',
+    ]
     bad = [
         '{"value": [{"Geo": "x"}',
         '{"value": []',
@@ -80,5 +90,7 @@ def test_one_bad_field_spoils_nothing_else_and_incomplete_pulls_are_quarantined(
     )
     run = Run(spark, folder, tmp_path)
     quarantined = run.table("feed_pages", "quarantine").read()
-    assert_same_rows(quarantined.select("request_url", "body", "pull_state"), [(page_url(0), broken["body"], "truncated")])
+    assert_same_rows(
+        quarantined.select("request_url", "body", "pull_state"), [(page_url(0), broken["body"], "truncated")]
+    )
     assert_same_rows(run.table("feed_records", "reports").read(), [(6, 5)])

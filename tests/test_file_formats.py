@@ -37,7 +37,7 @@ def test_any_text_splits_as_the_csv_module_splits_it(spark, bodies):
 
 
 def test_columns_are_found_by_header_in_each_file(spark):
-    bodies = ['﻿a,"b, c",a\r\n1,"x\r\n""y""",9,surplus\r\n\r\n2\r\n', '"b, d",z\n ,\n', "a\n", "", None]
+    bodies = ['\ufeffa,"b, c",a\r\n1,"x\r\n""y""",9,surplus\r\n\r\n2\r\n', '"b, d",z\n ,\n', "a\n", "", None]
     files = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
     records = csv_columns(files, {"a": "a", "b": re.compile("^b,")}).dropna(subset=["record_no"])
     assert_same_rows(records, [(0, 1, "1", 'x\r\n"y"'), (0, 2, "2", None), (1, 1, None, " ")])
@@ -69,7 +69,9 @@ def test_loose_mobility_files_are_typed_by_column_name(spark, tmp_path):
 def test_the_first_matching_member_is_read_and_bad_archives_are_named(spark):
     good = zipped({"DATA.csv": "a\n0", "z/data-1.csv": "a\nø", "a/data-2.csv": "a\n2"})
     not_utf8 = zipped({"data.csv": "a\nø".encode("latin-1")})
-    files = files_of(spark, good, zipped({"other.csv": "a\n1"}), good[:-30], b"<html>", None, not_utf8, zipped({"data": ""}))
+    files = files_of(
+        spark, good, zipped({"other.csv": "a\n1"}), good[:-30], b"<html>", None, not_utf8, zipped({"data": ""})
+    )
     assert_same_rows(
         read_zip_member(files, "data", {"a": "a"}).select("file_id", "a", "problem"),
         [(0, "ø", None), (1, None, MISSING_MEMBER), *((n, None, UNREADABLE) for n in (2, 3, 4, 5))],
@@ -83,7 +85,9 @@ def test_a_large_member_is_cut_only_between_records(spark, block_size):
     text = "a,b\r\n" + "".join(f"{n},{chance.choice(fields)}\r\n" + "\r\n" * (n % 3 == 0) for n in range(80))
     good = zipped({"data.csv": text})
     fails_checksum = good.replace(b"\n78,", b"\n87,")
-    records = read_zip_member(files_of(spark, good, fails_checksum), "data", {"a": "a", "b": "b"}, block_size=block_size)
+    records = read_zip_member(
+        files_of(spark, good, fails_checksum), "data", {"a": "a", "b": "b"}, block_size=block_size
+    )
     expected = [(0, None, n, a, b or None) for n, (a, b) in enumerate(csv_lines(text)[1:], 1)]
     assert_same_rows(records, [*expected, (1, UNREADABLE, None, None, None)])
 
@@ -91,7 +95,9 @@ def test_a_large_member_is_cut_only_between_records(spark, block_size):
 def test_files_in_a_folder_can_stand_in_for_a_table(spark, tmp_path):
     (tmp_path / "release.zip").write_bytes(zipped({"data.csv": "a\n1"}))
     (tmp_path / "notes.txt").write_text("not an archive")
-    assert_same_rows(read_zip_member(landed_files(spark, str(tmp_path), "*.zip"), "data", {"a": "a"}).select("a"), [("1",)])
+    assert_same_rows(
+        read_zip_member(landed_files(spark, str(tmp_path), "*.zip"), "data", {"a": "a"}).select("a"), [("1",)]
+    )
 
 
 def test_every_kind_of_cell(spark):
@@ -130,7 +136,9 @@ def test_sheets_are_stacked_by_their_own_headers(spark):
         "other": sheet_xml({2: ["total"], 3: [5]}),
     }
     stacked = stack_sheets(sheet_rows(files_of(spark, workbook(tabs))), 2, {"total": "Total"})
-    assert_same_rows(stacked.select("sheet_no", "row_no", "total.number_value"), [(0, 3, 2.0), (1, 4, 4.0), (2, 3, None)])
+    assert_same_rows(
+        stacked.select("sheet_no", "row_no", "total.number_value"), [(0, 3, 2.0), (1, 4, 4.0), (2, 3, None)]
+    )
 
 
 def test_only_real_anchors_are_links(spark):
@@ -155,5 +163,7 @@ def test_only_real_anchors_are_links(spark):
 
 def test_links_hang_from_the_root_of_the_site(spark):
     urls = {"f": "https://a.example:8/f", "//f": "https://a.example:8/f", "http://b.example/f": "http://b.example/f"}
-    frame = spark.createDataFrame([(href, "https://a.example:8/deep/page?q") for href in urls], "href string, page string")
+    frame = spark.createDataFrame(
+        [(href, "https://a.example:8/deep/page?q") for href in urls], "href string, page string"
+    )
     assert_same_rows(frame.select("href", absolute_url("href", "page")), urls.items())

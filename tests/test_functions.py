@@ -36,7 +36,12 @@ def test_dust_becomes_zero_and_zero_becomes_blank(spark):
 
 def test_a_row_total_skips_missing_parts_but_a_subtotal_does_not(spark):
     frame = spark.createDataFrame([(5.0, None, 9.0)], "a double, b double, c double")
-    sums = [numbers.row_total("a", "b"), numbers.subtotal("a", "b"), numbers.residual("c", "a"), numbers.residual("c", "b")]
+    sums = [
+        numbers.row_total("a", "b"),
+        numbers.subtotal("a", "b"),
+        numbers.residual("c", "a"),
+        numbers.residual("c", "b"),
+    ]
     assert tuple(frame.select(sums).first()) == (5.0, None, 4.0, None)
 
 
@@ -49,7 +54,12 @@ def test_bands_start_at_their_first_position(spark):
 def test_periods_are_read_as_text(spark):
     accepted = {"2020.09": "2020 Q3", "2020.10": "2020 Q4", "2020.1": "2020 Q1"}
     refused = ["2020.13", "2020.0", "2020.001", "0000.03", "20.03", "2020", " 2020.03", "2020.03\n", "2020-03", None]
-    check(spark, lambda text: dates.quarter_label(dates.parse_year_month(text)), "string", accepted | dict.fromkeys(refused))
+    check(
+        spark,
+        lambda text: dates.quarter_label(dates.parse_year_month(text)),
+        "string",
+        accepted | dict.fromkeys(refused),
+    )
 
 
 def test_feed_days_have_two_exact_forms(spark):
@@ -65,7 +75,12 @@ def test_other_date_layouts(spark):
 
 
 def test_strict_parsing_fails_on_bad_text_but_not_on_null(spark):
-    check(spark, lambda text: dates.parse_year_month(text, strict=True), "string", {"2020.3": date(2020, 3, 1), None: None})
+    check(
+        spark,
+        lambda text: dates.parse_year_month(text, strict=True),
+        "string",
+        {"2020.3": date(2020, 3, 1), None: None},
+    )
     with pytest.raises(SparkRuntimeException, match="not a valid date: n/a"):
         check(spark, lambda text: dates.parse_year_month(text, strict=True), "string", {"n/a": None})
 
@@ -85,7 +100,11 @@ def test_day_serials_drop_their_time_and_stay_in_the_calendar(spark):
 @pytest.mark.parametrize(
     ("pattern", "kind", "cases"),
     [
-        ("0.0", "double", {101.25: "101.3", 1101.34: "1101.3", -0.04: "0.0", -0.05: "-0.1", 12.349999999999998: "12.4"}),
+        (
+            "0.0",
+            "double",
+            {101.25: "101.3", 1101.34: "1101.3", -0.04: "0.0", -0.05: "-0.1", 12.349999999999998: "12.4"},
+        ),
         ("#,##0", "double", {12345.5: "12,346", 2.5: "3", -1234.0: "-1,234", None: ""}),
         ("$#,###", "double", {1234567.0: "$1,234,567", 0.2: "$0", -5.0: "-$5", -0.4: "$0", 1e15: "$1" + ",000" * 5}),
         ("0%", "double", {-0.001: "0%", 0.125: "13%", -0.285: "-29%", 12.0: "1200%"}),

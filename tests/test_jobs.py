@@ -44,7 +44,9 @@ def test_a_release_gives_the_tables_that_its_rows_would_give_if_stored(
     offered = {(link["economy_id"], link["link_url"]) for link in plain.links(rough_dir)}
     linked = [row for row in plain.archive_records(rough_dir, kind) if (row["economy_id"], row["url"]) in offered]
     chosen = of_newest_file((row for row in linked if row["period_date"]), "economy_id")
-    as_stored = inputs(**{stored_as: [row | {"data_value": row["value_text"]} for rows in chosen.values() for row in rows]})
+    as_stored = inputs(
+        **{stored_as: [row | {"data_value": row["value_text"]} for rows in chosen.values() for row in rows]}
+    )
 
     result, run, side_by_side = job(spark, rough_dir, tmp_path), Run(spark, rough_dir, tmp_path), {}
     for sheet in sheets:
@@ -61,7 +63,9 @@ def test_a_release_gives_the_tables_that_its_rows_would_give_if_stored(
 def test_releases_are_merged_into_the_stored_series(spark, rough_dir):
     def by_quarter(rows):
         usable = (row for row in rows if None not in (row["series_reference"], row["period_date"], row["data_value"]))
-        return grouped(usable, lambda row: (row["economy_id"], row["series_reference"], plain.label(row["period_date"])))
+        return grouped(
+            usable, lambda row: (row["economy_id"], row["series_reference"], plain.label(row["period_date"]))
+        )
 
     stored = by_quarter(run_sql(LABOUR_SQL, rough_dir).to_pylist())
     released, expected = by_quarter(plain.archive_records(rough_dir, "labour")), []
@@ -84,24 +88,29 @@ def test_batches_of_deliveries_merge_in_any_order_and_any_number_of_times(spark,
     older = [delivery(2**63 - 1, day, 5.0), delivery(2, "2022/01/02", 6.0, geo=None)]
     for name, rows in [("newer", newer), ("older", older), ("newer", newer), ("older again", older)]:
         run = Run(spark, inputs(observations=rows), tmp_path)
-        merges.upsert_deliveries(run, run.source("observations"), Step(name))
+        merges.current_table(run).merge(current(run.source("observations")), Step(name))
     assert_matches_sql(merges.current_table(run).read(), FEED_CURRENT_UPSERT_SQL, inputs(observations=newer + older))
-    assert rows_of(run.table("undated_deliveries", "quarantine").read().select("obs_id")) == [(3,)]
 
 
 def test_a_rerun_of_the_upsert_takes_in_a_year_that_has_grown(spark, inputs, tmp_path):
-    rows = [delivery(1, "2021-01-01", 1.0, fetched_at=datetime(2021, 12, 31, 23, 59, 59, 999999)), delivery(2, "2022-01-01", 2.0)]
+    rows = [
+        delivery(1, "2021-01-01", 1.0, fetched_at=datetime(2021, 12, 31, 23, 59, 59, 999999)),
+        delivery(2, "2022-01-01", 2.0),
+    ]
     merges.feed_current_upsert(spark, inputs(observations=rows), tmp_path)
-    grown = inputs(observations=[*rows, delivery(3, "2021-01-01", 3.0)])
+    grown = inputs(observations=[*rows, delivery(3, "2021-01-01", 3.0), delivery(4, "Week 5", 1.0)])
     assert_matches_sql(merges.feed_current_upsert(spark, grown, tmp_path), FEED_CURRENT_UPSERT_SQL, grown)
-    assert len(merges.current_table(Run(spark, grown, tmp_path)).table.folders()) == 3
+    run = Run(spark, grown, tmp_path)
+    assert len(merges.current_table(run).table.folders()) == 3
+    assert rows_of(run.table("observations", "quarantine").read().select("obs_id")) == [(4,)]
 
 
 def test_merging_the_same_pulls_again_changes_no_value(spark, tiny_dir, tmp_path):
     changes = merges.feed_pages_merge(spark, tiny_dir, tmp_path)
     run = Run(spark, tiny_dir, tmp_path)
     merged = run.table("merged_observations").read()
-    assert merged.count() == current(run.source("observations")).count() + changes.where("change_kind = 'inserted'").count()
+    inserted = changes.where("change_kind = 'inserted'").count()
+    assert merged.count() == current(run.source("observations")).count() + inserted
     again = merges.merge_pulled(merged, current_records(Pulls(run.source("feed_pages")).records()))
     assert_same_rows(again.drop("change_kind", "old_value"), merged.drop("change_kind", "old_value"))
 
@@ -114,7 +123,9 @@ def test_a_traffic_refresh_writes_only_the_rows_that_change_and_runs_once(spark,
     rows += [delivery(200, days[-2], None, geo=None, fetched_at=september)]
     folder = inputs(observations=rows)
     for _ in range(2):
-        assert_matches_sql(traffic_incremental_refresh(spark, folder, tmp_path), TRAFFIC_INCREMENTAL_REFRESH_SQL, folder)
+        assert_matches_sql(
+            traffic_incremental_refresh(spark, folder, tmp_path), TRAFFIC_INCREMENTAL_REFRESH_SQL, folder
+        )
     written = Run(spark, folder, tmp_path).table("smoothed_traffic").folders()
     assert [spark.read.parquet(each).count() for each in written] == [79, 7, 2]
 
@@ -135,7 +146,9 @@ def test_a_snapshot_knows_only_what_was_fetched_before_it(spark, inputs):
 
 def test_one_source_of_the_store_is_rebuilt_alone(spark, inputs, tmp_path):
     def sources(value):
-        return inputs(observations=[delivery(1, "2022-01-01", value)], mobility_reports=[report(date(2022, 1, 1), parks=value)])
+        return inputs(
+            observations=[delivery(1, "2022-01-01", value)], mobility_reports=[report(date(2022, 1, 1), parks=value)]
+        )
 
     indicator_store_build(spark, sources(1.0), tmp_path)
     store = indicator_store_build(spark, sources(2.0), tmp_path, sources=["feed"])
@@ -194,7 +207,9 @@ def test_display_text(spark, rough_dir, tmp_path):
                         expected.append((table, area_id, row_pos, name, value.strftime(date_styles[table, name])))
                     elif value is None or isinstance(value, float):
                         style = number_styles.get(table) or number_styles[name]
-                        expected.append((table, area_id, row_pos, name, "" if value is None else shown_number(value, **style)))
+                        expected.append(
+                            (table, area_id, row_pos, name, "" if value is None else shown_number(value, **style))
+                        )
     assert_same_rows(cells, expected)
 
 
@@ -210,7 +225,10 @@ def test_every_trading_area_gets_a_workbook(spark, rough_dir, tmp_path):
 
 def test_the_scorecard_takes_each_figure_from_its_own_table(spark, rough_dir):
     def regional(table, column):
-        return {(row["economy_id"], row["region_name"], row["quarter_label"]): row[column] for row in expected_table(table, rough_dir)}
+        return {
+            (row["economy_id"], row["region_name"], row["quarter_label"]): row[column]
+            for row in expected_table(table, rough_dir)
+        }
 
     others = [
         regional("employment_growth", "region_growth"),
@@ -234,7 +252,9 @@ def test_the_scorecard_takes_each_figure_from_its_own_table(spark, rough_dir):
 
 def test_spending_meets_the_visits_of_its_own_week(spark, rough_dir):
     days = run_sql(AREA_DAYS_SQL, rough_dir).to_pylist()
-    visits = {(day["economy_id"], day["sub_region_1"], day["report_date"]): day["retail_and_recreation"] for day in days}
+    visits = {
+        (day["economy_id"], day["sub_region_1"], day["report_date"]): day["retail_and_recreation"] for day in days
+    }
     places = {area["area_id"]: (area["economy_id"], area["area_name"]) for area in plain.table_rows(rough_dir, "areas")}
     expected = []
     for area_id, week_no, week_date, change, *_ in map(dict.values, expected_table("card_spending", rough_dir)):

@@ -106,7 +106,12 @@ def test_each_archive_is_loaded_once_and_its_rejects_are_kept(spark, inputs, tmp
     rejects = LoadTable(Run(spark, later, tmp_path).table("labour_records")).rejects()
     assert_same_rows(
         rejects.select("file_id", "period_text", "problem"),
-        [(1, "soon", "invalid period"), (2, None, "unreadable file"), (3, None, "missing member"), (4, "soon", "invalid period")],
+        [
+            (1, "soon", "invalid period"),
+            (2, None, "unreadable file"),
+            (3, None, "missing member"),
+            (4, "soon", "invalid period"),
+        ],
     )
 
 
@@ -116,4 +121,6 @@ def test_spending_labels_without_a_date_are_reported_and_their_cells_kept(spark,
     folder = inputs(csv_downloads=[file])
     cells = loads.spending_matrix_load(spark, folder, tmp_path)
     assert_has_records(cells, plain.spending_cells(folder))
-    assert_same_rows(Run(spark, folder, tmp_path).table("undated_spending_labels", "reports").read(), [(1, 1, "Feb-30")])
+    assert_same_rows(
+        Run(spark, folder, tmp_path).table("undated_spending_labels", "reports").read(), [(1, 1, "Feb-30")]
+    )

@@ -123,7 +123,9 @@ def test_level_shifts_equal_a_search_without_pruning(spark, tiny_dir):
             best.append(costs.min())
             splits.append([*splits[np.argmax(costs <= costs.min() + 1e-6)], end])
         for start, end in pairwise(splits[-1]):
-            expected.append((int(place[0]), place[1], dates[start], dates[end - 1], end - start, float(values[start:end].mean())))
+            expected.append(
+                (int(place[0]), place[1], dates[start], dates[end - 1], end - start, float(values[start:end].mean()))
+            )
     assert_same_rows(mobility_level_shifts(spark, tiny_dir), expected)
 
 
@@ -135,7 +137,9 @@ def test_the_traffic_forecast_beats_the_recent_mean(spark, rough_dir, tmp_path):
         recent = [values[day] for day in days_from(date(2022, 8, 6), 28) if day in values]
         if len(recent) >= 14:
             key = next(plain_rows(rows))[:6]
-            expected += [(*key, day, values.get(day), sum(recent) / len(recent)) for day in days_from(date(2022, 9, 3), 28)]
+            expected += [
+                (*key, day, values.get(day), sum(recent) / len(recent)) for day in days_from(date(2022, 9, 3), 28)
+            ]
     assert_same_rows(plain_rows(found.drop(columns="forecast")), expected)
     assert (found["forecast"] >= 0).all() and error_ratio(found, "forecast") <= 0.7
     errors = Run(spark, rough_dir, tmp_path).table("traffic_forecast_errors", "reports").read().first()
@@ -163,7 +167,9 @@ def test_the_nowcast_beats_the_past_mean(spark, sample_dir):
     series = series[series["series_reference"].str.startswith("HLFQ.S2B3")]
     actual = 1000 * series.groupby(["area_id", series["quarter"].map(label)])["data_value"].mean()
     figures = jobseekers.to_frame().join(actual).reset_index()
-    figures["baseline"] = figures["area_id"].map(figures.query("quarter < '2021'").groupby("area_id")["data_value"].mean())
+    figures["baseline"] = figures["area_id"].map(
+        figures.query("quarter < '2021'").groupby("area_id")["data_value"].mean()
+    )
     found = unemployment_nowcast(spark, sample_dir).toPandas()
     assert_same_rows(plain_rows(found.drop(columns="estimate")), plain_rows(figures.query("quarter > '2021'")))
     assert (found["estimate"] >= 0).all() and error_ratio(found, "estimate") <= 0.7
@@ -172,14 +178,26 @@ def test_the_nowcast_beats_the_past_mean(spark, sample_dir):
 def test_the_nowcast_ignores_held_out_quarters_and_borrows_a_ratio_where_it_must(spark, inputs):
     areas = [area(1, "North"), area(2, "South"), area(3, "North", economy_id=2)]
     weeks = [
-        delivery(10 * each["area_id"] + n, day, count, resource_id="CPBEN7", geo=each["metro_name"], economy_id=each["economy_id"])
+        delivery(
+            10 * each["area_id"] + n,
+            day,
+            count,
+            resource_id="CPBEN7",
+            geo=each["metro_name"],
+            economy_id=each["economy_id"],
+        )
         for each in areas
         for n, (day, count) in enumerate([("2020-11-06", 1000.0), ("2021-02-05", 1500.0)])
     ]
     unemployed = {"economy_id": 1, "series_reference": "HLFQ.S2B3QB", "regional_council": "North"}
-    series = [unemployed | {"period_text": period, "data_value": value} for period, value in [("2020.12", "2"), ("2021.03", "99")]]
+    series = [
+        unemployed | {"period_text": period, "data_value": value}
+        for period, value in [("2020.12", "2"), ("2021.03", "99")]
+    ]
     found = unemployment_nowcast(spark, inputs(areas=areas, observations=weeks, labour_series=series))
-    assert_same_rows(found.select("area_id", "baseline", "estimate"), [(1, 2000.0, 3000.0), (2, None, 3000.0), (3, None, 3000.0)])
+    assert_same_rows(
+        found.select("area_id", "baseline", "estimate"), [(1, 2000.0, 3000.0), (2, None, 3000.0), (3, None, 3000.0)]
+    )
 
 
 def test_imputed_transit_beats_the_area_mean(spark, rough_dir):
@@ -195,7 +213,12 @@ def test_imputed_transit_beats_the_area_mean(spark, rough_dir):
 def test_imputation_never_sees_held_out_values_and_always_answers(spark, inputs):
     def estimates(held_out_value):
         rows = [
-            report(day, parks=float(n % 5), residential=1.0, transit_stations=2.0 * (n % 5) if day.day % 10 else held_out_value)
+            report(
+                day,
+                parks=float(n % 5),
+                residential=1.0,
+                transit_stations=2.0 * (n % 5) if day.day % 10 else held_out_value,
+            )
             for n, day in enumerate(days_from(date(2021, 1, 1), 31))
         ]
         rows.append(report(date(2021, 1, 1), sub_region_1="Silent"))
@@ -215,7 +238,9 @@ def test_clusters_are_tight_and_settled(spark, rough_dir, tmp_path):
     assert means.index.tolist() == [0, 1, 2, 3] and (distances.argmin(axis=1) == found["cluster_no"]).all()
     assert found["distance"].to_numpy() == pytest.approx(distances.min(axis=1))
     assert (found["distance"] ** 2).sum() <= 0.35 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    assert_same_rows(Run(spark, rough_dir, tmp_path).table("cluster_profiles", "models").read(), plain_rows(means.reset_index()))
+    assert_same_rows(
+        Run(spark, rough_dir, tmp_path).table("cluster_profiles", "models").read(), plain_rows(means.reset_index())
+    )
 
 
 def test_few_distinct_profiles_get_a_cluster_each(spark, inputs):

@@ -24,7 +24,8 @@ def test_growth_fills_forward_but_change_does_not(spark):
 
 def test_trailing_windows_must_be_full(spark):
     values = [1.0, 2.0, 3.0, 4.0, None, 6.0, 7.0, 8.0, 9.0]
-    assert along(spark, values, lambda window: series.rolling_sum("v", 4, window)) == [None] * 3 + [10] + [None] * 4 + [30]
+    sums = along(spark, values, lambda window: series.rolling_sum("v", 4, window))
+    assert sums == [None] * 3 + [10] + [None] * 4 + [30]
     steps = [float(n) for n in range(1, 9)]
     assert along(spark, steps, lambda window: series.rolling_mean("v", 7, window)) == [None] * 6 + [4, 5]
 
@@ -40,7 +41,11 @@ def test_many_shuffled_series_each_behave_as_they_would_alone_in_pandas(spark):
         expected += [(key, n, *(None if pd.isna(x) else x for x in result)) for n, result in enumerate(results)]
     chance.shuffle(rows)
     window = series.series_window(["key"], "n")
-    calculations = [series.pct_change("v", 4, window), series.lag_diff("v", 4, window), series.rolling_mean("v", 3, window)]
+    calculations = [
+        series.pct_change("v", 4, window),
+        series.lag_diff("v", 4, window),
+        series.rolling_mean("v", 3, window),
+    ]
     frame = spark.createDataFrame(rows, "key string, n int, v double")
     assert_same_rows(frame.select("key", series.row_position(window), *calculations), expected)
 
@@ -72,7 +77,14 @@ def test_reversing_and_sorting(spark):
 
 
 def test_pivot_averages_repeats_and_drops_empty_rows(spark):
-    rows = [("Q1", "a", 1.0), ("Q1", "a", 3.0), ("Q1", "b", 5.0), ("Q2", "a", None), ("Q3", "c", 1.0), ("Q4", None, 1.0)]
+    rows = [
+        ("Q1", "a", 1.0),
+        ("Q1", "a", 3.0),
+        ("Q1", "b", 5.0),
+        ("Q2", "a", None),
+        ("Q3", "c", 1.0),
+        ("Q4", None, 1.0),
+    ]
     frame = spark.createDataFrame(rows, "quarter string, label string, v double")
     pivoted = reshape.pivot_mean(frame, ["quarter"], "label", "v", {"first": "a", "second": "b"})
     assert_same_rows(pivoted, [("Q1", 2.0, 5.0), ("Q3", None, None)])
@@ -80,16 +92,22 @@ def test_pivot_averages_repeats_and_drops_empty_rows(spark):
 
 def test_two_pivot_labels_are_not_confused_when_their_text_runs_together(spark):
     frame = spark.createDataFrame([(1, "ab", "c", 1.0), (1, "a", "bc", 2.0)], "i int, x string, y string, v double")
-    assert_same_rows(reshape.pivot_mean(frame, ["i"], ["x", "y"], "v", {"p": ("ab", "c"), "q": ("a", "bc")}), [(1, 1.0, 2.0)])
+    assert_same_rows(
+        reshape.pivot_mean(frame, ["i"], ["x", "y"], "v", {"p": ("ab", "c"), "q": ("a", "bc")}), [(1, 1.0, 2.0)]
+    )
 
 
 def test_transposing_takes_the_first_of_repeated_lines_even_if_it_is_empty(spark):
-    cells = spark.createDataFrame([(0, "x", 1, None), (0, "x", 2, 5.0), (1, "x", 1, 7.0)], "w int, name string, l int, v double")
+    cells = spark.createDataFrame(
+        [(0, "x", 1, None), (0, "x", 2, 5.0), (1, "x", 1, 7.0)], "w int, name string, l int, v double"
+    )
     assert_same_rows(reshape.transpose_matrix(cells, ["w"], "name", "l", "v", {"x": "x"}), [(0, None), (1, 7.0)])
 
 
 def test_stacking_aligns_by_name_and_keeps_repeats(spark):
-    first, second = spark.createDataFrame([(1, "x")] * 2, "a int, b string"), spark.createDataFrame([("y",)], "b string")
+    first, second = spark.createDataFrame([(1, "x")] * 2, "a int, b string"), spark.createDataFrame(
+        [("y",)], "b string"
+    )
     assert_same_rows(reshape.union_by_name([first, second], "source"), [(1, "x", 0), (1, "x", 0), (None, "y", 1)])
 
 
@@ -101,7 +119,9 @@ def test_nested_objects_become_dotted_columns(spark):
 
 
 def test_the_latest_row_wins_with_its_nulls(spark):
-    frame = spark.createDataFrame([(None, 1, 9, 5.0), (None, 2, 1, 6.0), (None, 2, 2, None)], "k int, t int, i int, v double")
+    frame = spark.createDataFrame(
+        [(None, 1, 9, 5.0), (None, 2, 1, 6.0), (None, 2, 2, None)], "k int, t int, i int, v double"
+    )
     assert_same_rows(reshape.latest(frame, ["k"], ["t", "i"]), [(None, 2, 2, None)])
 
 

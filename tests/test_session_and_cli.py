@@ -46,6 +46,8 @@ def test_the_command_line_stores_the_result_of_a_query(spark, tiny_dir, tmp_path
         cli.main(["run", "feed_pull_audit", "--input", tiny_dir, "--output", str(tmp_path), "--run-id", "x"])
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__.split(".")[1] not in ("recipes", "plans")])
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if job.__module__.split(".")[1] not in ("recipes", "plans")]
+)
 def test_empty_sources_give_an_empty_result(spark, inputs, name):
     assert len(rows_of(JOBS[name](spark, inputs()))) == SUMMARY_ROWS.get(name, 0)

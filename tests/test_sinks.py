@@ -19,7 +19,9 @@ from tests.support.compare import assert_same_rows
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, tmp_path).replace(spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
     with pytest.raises(Exception, match="stop"):
         table.replace(failing, Step("second"))
     assert_same_rows(table.read(), [(0,), (1,)])
@@ -53,7 +55,7 @@ def test_merged_batches_are_compacted_without_rewriting_a_large_first_folder(spa
         merged.merge(spark.range(size, numPartitions=1).withColumn("n", F.lit(1).cast("bigint")), Step("batch", number))
     first, *pending = merged.table.folders()
     assert Path(first).name.startswith("data-1-") and len(pending) == 2
-    assert_same_rows(merged.read(matching=spark.range(4)), [(0, 5), (1, 4), (2, 3), (3, 1)])
+    assert_same_rows(merged.read(lambda rows: rows.where("id < 4")), [(0, 5), (1, 4), (2, 3), (3, 1)])
     merged.compact()
     assert merged.table.has(Step("batch", 4))
     assert spark.read.parquet(*merged.table.folders()).count() == 50_000
@@ -95,7 +97,11 @@ def test_formats_go_by_shown_column_and_leave_values_alone(spark):
 
 def test_exported_workbooks_hold_their_rows_exactly_and_a_rerun_replaces_them(spark, tmp_path):
     sheet = Sheet("t", "w", 0, ["id"], {"day": "Day", "note": "A & B", "v": "Value"}, {"A": "dd-mmm", "C": "$#,###"})
-    rows = [("x/1", date(2021, 3, 8), None, 0.1 + 0.2), ("x/1", date(2021, 3, 7), " <é> & ", None), ("y", date.max, "", 1.0)]
+    rows = [
+        ("x/1", date(2021, 3, 8), None, 0.1 + 0.2),
+        ("x/1", date(2021, 3, 7), " <é> & ", None),
+        ("y", date.max, "", 1.0),
+    ]
     table = sheet.lay_out(spark.createDataFrame(rows, "id string, day date, note string, v double"))
     assert headings(table) == ["id", "Day", "A & B", "Value"]
     target = StoredTable(spark, tmp_path / "with space")
@@ -105,7 +111,8 @@ def test_exported_workbooks_hold_their_rows_exactly_and_a_rerun_replaces_them(sp
     assert 'formatCode="$#,###"' in zipfile.ZipFile(file).read("xl/styles.xml").decode()
     cells = all_cells(sheet_rows(landed_files(spark, folder))).collect()
     assert {cell.sheet_no for cell in cells} == {1}
-    assert {(cell.row_no, cell.column_no): cell.date_value or cell.number_value or cell.text_value for cell in cells} == {
+    held = {(cell.row_no, cell.column_no): cell.date_value or cell.number_value or cell.text_value for cell in cells}
+    assert held == {
         (1, 1): "Day",
         (1, 2): "A & B",
         (1, 3): "Value",

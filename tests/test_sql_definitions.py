@@ -30,8 +30,9 @@ SHARED_DEFINITIONS = {
 def definition_of(name: str) -> str | None:
     """The constant ``<NAME>_SQL`` in the ``_sql`` module beside the query's own."""
     module = f"{JOBS[name].__module__}_sql"
-    own = getattr(importlib.import_module(module), f"{name.upper()}_SQL", None) if importlib.util.find_spec(module) else None
-    return own or SHARED_DEFINITIONS.get(name)
+    if name in SHARED_DEFINITIONS or not importlib.util.find_spec(module):
+        return SHARED_DEFINITIONS.get(name)
+    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if definition_of(name)])

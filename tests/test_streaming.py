@@ -45,7 +45,11 @@ PAGES = [
 # A missing day arrives late, one day is restated, and one report comes twice.
 REPORTS = [
     [report(day, workplaces=float(n * n), residential=1.0) for n, day in enumerate(DAYS) if n != 3],
-    [report(DAYS[3], workplaces=5.0), report(DAYS[18], workplaces=0.0), report(DAYS[18], workplaces=324.0, residential=1.0)],
+    [
+        report(DAYS[3], workplaces=5.0),
+        report(DAYS[18], workplaces=0.0),
+        report(DAYS[18], workplaces=324.0, residential=1.0),
+    ],
 ]
 # The first relief week arrives last, which pushes later weeks into other bands.
 BENEFITS = [
