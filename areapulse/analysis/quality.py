@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from areapulse.functions.columns import any_of, evaluate_once
 from areapulse.functions.dates import parse_day, parse_year_month
 from areapulse.functions.numbers import to_number
-from areapulse.operators.align import join_null_safe
 from areapulse.operators.reshape import union_by_name
+from areapulse.operators.skew import join_shared
 from areapulse.run import Run
-from areapulse.session import materialize, run_together, stage
+from areapulse.session import run_together, stage
 from areapulse.sources.mobility import MEASURES
 from areapulse.sources.observations import SERIES
 from areapulse.sources.releases import CODED_SERIES
@@ -44,40 +44,33 @@ def source_rules() -> dict[str, Rules]:
 
 
 def offending_rows(table: DataFrame, rules: Rules) -> DataFrame:
-    """Each distinct faulty row, with its ``period``, its number of ``copies`` and a flag for each reason.
-
-    Only a key that occurs more than once can repeat or conflict. Hashes find those keys cheaply, and whole rows are
-    then compared just for them, so a hash collision costs a comparison and nothing more.
-    """
-    key = [*rules.series, "period"]
-    rows = (
+    """Each distinct faulty row, with its ``period``, its number of ``copies`` and a flag for each reason."""
+    key = F.struct(*rules.series, "period")
+    conflicts = stage(
         table.withColumn("period", evaluate_once(rules.period))
-        .withColumn("_hash", F.xxhash64(*key))
-        .withColumn("_value", rules.value)
+        .withColumn("_value", evaluate_once(rules.value))
+        .groupBy(*rules.series, "period")
+        .agg((F.min("_value") < F.max("_value")).alias("conflicting"), F.count("*").alias("count"))
+        .where(F.col("conflicting") & F.col("period").isNotNull())
+        .select(key.alias("_key"), "conflicting", "count")
+    )
+    distinct = (
+        table.groupBy(table.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("period", evaluate_once(rules.period))
+        .withColumn("_key", key)
     )
-    shared = stage(rows.dropna(subset=["period"]).groupBy("_hash").count().where(F.col("count") > 1))
     flags = {
+        "repeated": F.col("copies") > 1,
         "bad_period": F.col("period").isNull(),
-        "missing_value": any_of(F.col(name).isNull() for name in ("_value", *rules.also_required)),
+        "missing_value": any_of(map(F.isnull, [rules.value, *rules.also_required])),
+        "conflicting": F.col("conflicting").isNotNull(),
     }
-    suspects = materialize(
-        rows.join(shared, "_hash", "left")
-        .withColumns(flags)
-        .where(F.col("count").isNotNull() | F.col("bad_period") | F.col("missing_value"))
-        .groupBy(*table.columns, "period", "_value", *flags)
-        .agg(F.count("*").alias("copies"))
-    )
-    conflicts = (
-        suspects.groupBy(key)
-        .agg((F.min("_value") < F.max("_value")).alias("conflicting"))
-        .where(F.col("conflicting") & F.col("period").isNotNull())
-    )
     return (
-        join_null_safe(suspects, conflicts, key, "left")
-        .fillna({"conflicting": False})
-        .withColumn("repeated", F.col("copies") > 1)
+        join_shared(distinct, conflicts, ["_key"], F.struct(table.columns), "left", group_sizes=conflicts)
+        .withColumns(flags)
         .where(any_of(map(F.col, REASONS)))
-        .drop("_value")
+        .select(*table.columns, "period", "copies", *REASONS)
     )
 
 

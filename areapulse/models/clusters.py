@@ -1,5 +1,7 @@
 """Grouping areas into types by their mean mobility, with k-means."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +31,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[Dat
     A pass returns only the means of each start's clusters. The worse half of the starts is dropped each time.
     """
     profiles = materialize(profiles)
-    starts = _seed_starts(profiles, clusters)
+    seeds = _Seeds(profiles)
+    starts = np.array([seeds.complete([], clusters) for _ in range(STARTS)])
     for _ in range(MAX_PASSES):
-        means, errors, gains = _refine(profiles, starts)
+        means, errors, gains = _refine(profiles, starts, seeds)
         ranking = np.argsort(errors, kind="stable")
         centres, best_means = starts[ranking[0]], means[ranking[0]]
         if np.all(gains <= SETTLED_GAIN * errors):
@@ -61,22 +64,24 @@ def _nearest(centres: Column) -> Column:
     return F.array_min(distances)["cluster_no"]
 
 
-def _seed_starts(profiles: DataFrame, clusters: int) -> np.ndarray:
-    """Starting centres (start × cluster × measure), drawn far apart by k-means++ from a few distinct profiles."""
-    drawn = profiles.select(*MEASURES).distinct().orderBy(F.xxhash64(*MEASURES)).limit(SEED_CANDIDATES).collect()
-    points, random = np.array(drawn or [[0.0] * len(MEASURES)]), np.random.default_rng(0)
+class _Seeds:
+    """A few distinct profiles from which centres are drawn, far apart, by k-means++."""
 
-    def seed() -> list[np.ndarray]:
-        centres = [random.choice(points)]
-        while len(centres) < min(clusters, len(points)):
-            gaps = ((points[:, None] - np.array(centres)) ** 2).sum(axis=2).min(axis=1)
-            centres.append(random.choice(points, p=gaps / gaps.sum()))
-        return centres
+    def __init__(self, profiles: DataFrame):
+        drawn = profiles.select(*MEASURES).distinct().orderBy(F.xxhash64(*MEASURES)).limit(SEED_CANDIDATES).collect()
+        self._points = np.array(drawn or [[0.0] * len(MEASURES)])
+        self._random = np.random.default_rng(0)
 
-    return np.array([seed() for _ in range(STARTS)])
+    def complete(self, centres: Sequence[np.ndarray], clusters: int) -> list[np.ndarray]:
+        """Add centres until there are enough, or until every distinct profile is one."""
+        centres = list(centres) or [self._random.choice(self._points)]
+        while len(centres) < min(clusters, len(self._points)):
+            gaps = ((self._points[:, None] - np.array(centres)) ** 2).sum(axis=2).min(axis=1)
+            centres.append(self._random.choice(self._points, p=gaps / gaps.sum()))
+        return centres
 
 
-def _refine(profiles: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _refine(profiles: DataFrame, starts: np.ndarray, seeds: _Seeds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass of every start: its new means, the squared error around them, and how much moving to them gained."""
     all_centres = F.from_json(F.lit(str(starts.tolist())), "array<array<array<double>>>")
     summaries = (
@@ -88,5 +93,8 @@ def _refine(profiles: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     for start, cluster_no, size, mean, variance in summaries.collect():
         means[start, cluster_no], sizes[start, cluster_no] = mean, size
         errors[start] += size * variance
-    errors[(sizes == 0).any(axis=1)] = np.inf
-    return means, errors, (sizes * ((means - starts) ** 2).sum(axis=2)).sum(axis=1)
+    gains = (sizes * ((means - starts) ** 2).sum(axis=2)).sum(axis=1)
+    # A start that lost a cluster draws a new centre and is not settled.
+    for start in np.flatnonzero(sizes.any(axis=1) & ~sizes.all(axis=1)):
+        means[start], gains[start] = seeds.complete(means[start][sizes[start] > 0], starts.shape[1]), np.inf
+    return means, errors, gains

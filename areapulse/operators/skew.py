@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areapulse.functions.columns import ColumnOrName
 from areapulse.session import materialize
 
 MAX_BROADCAST_ROWS = 100_000
@@ -19,32 +20,35 @@ def join_shared(
     members: DataFrame,
     shared: DataFrame,
     on: Sequence[str],
-    member_id: str,
+    member_id: ColumnOrName,
     how: str = "inner",
+    group_sizes: DataFrame | None = None,
     members_per_split: int = MEMBERS_PER_SPLIT,
 ) -> DataFrame:
     """Give every member the rows that its whole group shares, such as each area its economy's totals.
 
-    The result is that of ``members.join(shared, on, how)`` for an inner or left join. Such a join reads little and
-    writes much, so Spark's own skew handling, which goes by input size, would leave a large group in one task.
-    Here large groups are salted by ``member_id``, and only their shared rows are copied.
+    The result is that of ``members.join(shared, on, how)`` for an inner or left join, but large groups are salted
+    by ``member_id`` and only their shared rows are copied. Spark's own skew handling is no help here: it goes by
+    input size, where such a join reads little and writes much, and it skips a side that was just aggregated.
+
+    Pass ``group_sizes``, with the ``on`` columns and a ``count``, if it is at hand; otherwise members are counted.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"copied rows would show in a {how} join")
     group = F.xxhash64(*on)
+    sizes = members.withColumn("count", F.lit(1)) if group_sizes is None else group_sizes
     large_groups = (
-        members.groupBy(group.alias("_group"))
-        .count()
-        .where(F.col("count") > members_per_split)
-        .orderBy(F.desc("count"), "_group")
+        sizes.groupBy(group.alias("_group"))
+        .agg(F.least(F.ceil(F.sum("count") / members_per_split), F.lit(MAX_SPLITS)).alias("_splits"))
+        .where(F.col("_splits") > 1)
+        .orderBy(F.desc("_splits"), "_group")
         .limit(MAX_SPLIT_KEYS)
-        .select("_group", F.least(F.ceil(F.col("count") / members_per_split), F.lit(MAX_SPLITS)).alias("_splits"))
     )
     splits = F.coalesce("_splits", F.lit(1))
 
-    def salted(frame: DataFrame, salt) -> DataFrame:
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
         marked = frame.join(F.broadcast(large_groups), group == F.col("_group"), "left")
-        return marked.select(*frame.columns, salt.alias("_salt"))
+        return marked.withColumn("_salt", salt).drop("_group", "_splits")
 
     spread = salted(members, F.pmod(F.xxhash64(member_id), splits))
     copied = salted(shared, F.explode(F.sequence(F.lit(0), splits - 1)))

@@ -42,10 +42,11 @@ def spending(lines: DataFrame, areas: DataFrame) -> DataFrame:
     totals = lines.where((F.col("file_kind") == NATIONAL) & (F.col("series_name") == NATIONAL_TOTAL)).select(
         "economy_id", F.col("fields").alias("total")
     )
+    with_total = join_shared(areas, totals, ["economy_id"], "area_id", "left")
+    peer = ["economy_id", "peer_name"]
     return (
-        join_shared(areas, totals, ["economy_id"], "area_id", "left")
+        join_shared(with_total, peers, peer, "area_id", "left", group_sizes=areas.groupBy(peer).count())
         .join(own, ["economy_id", "area_name"])
-        .join(peers, ["economy_id", "peer_name"], "left")
         .select("area_id", "fields", "peer", "total", F.posexplode("week_dates").alias("week_no", "week_date"))
         .select(
             "area_id",

@@ -7,6 +7,7 @@ from areapulse.functions.columns import evaluate_once
 from areapulse.functions.dates import parse_day
 from areapulse.functions.numbers import to_number
 from areapulse.operators.reshape import latest
+from areapulse.operators.skew import join_shared
 from areapulse.session import materialize
 from areapulse.sources.observations import SERIES_DAY
 from areapulse.sources.tables import read_table
@@ -110,14 +111,15 @@ class Pulls:
     def unusable_responses(self) -> DataFrame:
         """The responses of incomplete pulls, each with its pull's state."""
         pulls = self.incomplete().select("pull_id", "pull_state")
-        pages = self._responses.select("pull_id", "page_id").distinct().join(pulls, "pull_id")
+        pages = join_shared(self._responses.select("pull_id", "page_id").distinct(), pulls, ["pull_id"], "page_id")
         return self._bodies().join(pages.drop("pull_id"), "page_id")
 
     def records(self) -> DataFrame:
         """The typed records of the counted pages of complete pulls, numbered from 1 within their page."""
-        complete = self.states.where(F.col("pull_state") == "complete")
-        counted = self._requests.where(F.col("page").isNotNull()).join(complete, "pull_id", "left_semi")
-        return page_records(self._bodies().join(counted.select("page.page_id"), "page_id", "left_semi"))
+        complete = self.states.where(F.col("pull_state") == "complete").select("pull_id")
+        counted = self._requests.where(F.col("page").isNotNull()).select("pull_id", "page.page_id")
+        usable = join_shared(counted, complete, ["pull_id"], "page_id")
+        return page_records(self._bodies().join(usable, "page_id", "left_semi"))
 
     def _bodies(self) -> DataFrame:
         """One copy of each response. Bodies move by page and never by pull, since one pull may be very large."""

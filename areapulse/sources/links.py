@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.columns import ColumnOrName, as_column, evaluate_once
+from areapulse.operators.skew import join_shared
 from areapulse.sources.tables import read_table
 
 # The text by which the address of each kind of release is recognised.
@@ -84,7 +85,7 @@ def find_links(pages: DataFrame, patterns: Mapping[str, str] = RELEASE_LINKS) ->
 def linked_files(files: DataFrame, pages: DataFrame, *also_on: str) -> DataFrame:
     """Keep the files whose ``url`` some page offers as a release link, leaving out drafts and stray downloads."""
     offered = find_links(pages).select(F.col("link_url").alias("url"), *also_on).distinct()
-    return files.join(offered, ["url", *also_on], "left_semi")
+    return join_shared(files, offered, ["url", *also_on], "file_id")
 
 
 def release_links(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from areapulse.operators.incremental import ChangedTails
 from areapulse.operators.reshape import sum_by
+from areapulse.operators.skew import join_shared
 from areapulse.plans.benefits import RECIPIENTS, combine_benefits
 from areapulse.plans.mobility import TREND, TREND_MEASURES, TREND_ROWS, smooth_days
 from areapulse.run import Run
+from areapulse.session import materialize
 from areapulse.sinks.tables import Step
 from areapulse.sources.mobility import PLACE, PLACE_DAY, area_rows, with_area_id
 from areapulse.sources.observations import EXTRACTS, dated, latest_deliveries
@@ -67,10 +69,12 @@ class BenefitRecipients(LiveTable):
         self._counts.merge(self._keep_current(deliveries), step)
         touched = self._counts.last_batch().groupBy("economy_id").agg(F.min("obs_date").alias("first_touched"))
 
-        def counts_where(condition: str) -> DataFrame:
-            return self._counts.read(lambda rows: rows.join(touched, "economy_id").where(condition))
+        def affected(rows: DataFrame) -> DataFrame:
+            of_touched = join_shared(rows, touched, ["economy_id"], "geo")
+            return of_touched.where("is_relief OR obs_date >= first_touched")
 
-        jobseekers, relief = counts_where("NOT is_relief AND obs_date >= first_touched"), counts_where("is_relief")
+        counts = materialize(self._counts.read(affected))
+        jobseekers, relief = counts.where("NOT is_relief"), counts.where("is_relief")
         recipients = combine_benefits(jobseekers, relief, self.run.source("areas"))
         self._recipients.upsert(RECIPIENTS.lay_out(recipients), step)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from areapulse.functions.columns import evaluate_once
 from areapulse.jobs.merges import current_table
 from areapulse.operators.reshape import sum_by
+from areapulse.operators.skew import join_shared
 from areapulse.run import Run
-from areapulse.session import run_together, stage
+from areapulse.session import materialize, run_together, stage
 from areapulse.sinks.tables import Step
 from areapulse.sources.feed_pages import pull_states, summarize_requests, summarize_responses
 from areapulse.sources.observations import SERIES_DAY, current, dated, delivery_order, undated, with_day
@@ -136,8 +137,8 @@ class PullStates(LiveTable):
     def apply(self, batch: DataFrame, step: Step) -> None:
         self._requests.merge(summarize_requests(summarize_responses(batch)), step)
         touched = self._requests.last_batch().select("pull_id").distinct()
-        requests = self._requests.read(lambda rows: rows.join(touched, "pull_id", "left_semi"))
-        self._states.upsert(pull_states(requests), step)
+        requests = self._requests.read(lambda rows: join_shared(rows, touched, ["pull_id"], "request_url"))
+        self._states.upsert(pull_states(materialize(requests)), step)
 
     def read(self) -> DataFrame:
         return self._states.read()

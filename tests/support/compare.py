@@ -55,7 +55,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, input_dir: str) -> None:
     result, expected = actual.toArrow(), run_sql(sql, input_dir)
     assert [(each.name, each.type) for each in result.schema] == [(each.name, each.type) for each in expected.schema]
     assert expected.num_rows, "nothing to compare with"
-    assert_same_rows(result, expected)
+    every_column = [(name, "ascending") for name in map(str, range(result.num_columns))]
+    ordered = [table.rename_columns(list(dict(every_column))).sort_by(every_column) for table in (result, expected)]
+    if ordered[0].columns != ordered[1].columns:
+        assert_same_rows(result, expected)
 
 
 def assert_has_records(actual: DataFrame, expected: Iterable[Mapping]) -> None:

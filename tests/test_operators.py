@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from areapulse.operators import align, reshape, series
+from areapulse.operators.incremental import ChangedTails
+from tests.support.build import days_from
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -158,3 +160,14 @@ def test_as_of_join_takes_the_last_row_at_or_before(spark):
         align.as_of_join(left, right, ["key"], "t", "since"),
         [("a", 1, None, None), ("a", 5, 5, "x"), ("a", 7, 5, "x"), ("a", 9, 8, None), ("b", 9, None, None)],
     )
+
+
+def test_a_tail_reads_little_history_unless_a_gap_hides_its_run_up(spark):
+    days = days_from(date(2022, 1, 1), 100)
+    history = {None: days, "gappy": days[:10] + days[-2:], "stopped": days[:10], "untouched": days}
+    stored = spark.createDataFrame([(key, day) for key in history for day in history[key]], "key string, day date")
+    changes = spark.createDataFrame([(key, days[-1]) for key in (None, "gappy", "stopped", "new")], stored.schema)
+    tails = ChangedTails(changes, ["key"], "day", window_rows=3)
+    needed = tails.with_run_up(stored)
+    assert dict(needed.groupBy("key").count().collect()) == {None: 7, "gappy": 12, "stopped": 10}
+    assert_same_rows(tails.without_run_up(needed), [(None, days[-1]), ("gappy", days[-1])])

@@ -8,6 +8,7 @@ from areapulse import cli
 from areapulse.run import Run
 from areapulse.session import SHARED_FOLDER_SETTING, run_together, shared_folder
 from tests.support.compare import rows_of
+from tests.support.parallel import check_alongside
 
 JOBS = cli.find_jobs()
 # These describe published slots, which exist even when they are empty.
@@ -46,8 +47,11 @@ def test_the_command_line_stores_the_result_of_a_query(spark, tiny_dir, tmp_path
         cli.main(["run", "feed_pull_audit", "--input", tiny_dir, "--output", str(tmp_path), "--run-id", "x"])
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, job in JOBS.items() if job.__module__.split(".")[1] not in ("recipes", "plans")]
-)
-def test_empty_sources_give_an_empty_result(spark, inputs, name):
-    assert len(rows_of(JOBS[name](spark, inputs()))) == SUMMARY_ROWS.get(name, 0)
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_sources_give_an_empty_result(request, spark, inputs, name):
+    empty_dir = inputs()
+
+    def check(name):
+        assert len(rows_of(JOBS[name](spark, empty_dir))) == SUMMARY_ROWS.get(name, 0)
+
+    check_alongside(request, check)

@@ -12,6 +12,7 @@ from areapulse.plans.consents_sql import QUARTERLY_CONSENTS_SQL
 from areapulse.plans.mobility_sql import MOBILITY_TREND_SQL
 from areapulse.sources.feed_pages_sql import PULLED_RECORDS_SQL
 from tests.support.compare import assert_matches_sql
+from tests.support.parallel import check_alongside
 
 JOBS = find_jobs()
 
@@ -36,5 +37,8 @@ def definition_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if definition_of(name)])
-def test_query_matches_its_definition(spark, rough_dir, name):
-    assert_matches_sql(JOBS[name](spark, rough_dir), definition_of(name), rough_dir)
+def test_query_matches_its_definition(request, spark, rough_dir, name):
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, rough_dir), definition_of(name), rough_dir)
+
+    check_alongside(request, check)
