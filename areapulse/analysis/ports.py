@@ -1,20 +1,19 @@
 """The yearly trade of every port."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.columns import any_of
 from areapulse.functions.numbers import from_thousands
-from areapulse.plans.trade import DIRECTIONS
+from areapulse.operators.skew import join_shared
+from areapulse.plans.trade import DIRECTIONS, direction_matches
 from areapulse.session import materialize
-from areapulse.sources.observations import ALL_CARGO, CARGO, EXTRACTS, current_values, read_observations
+from areapulse.sources.observations import ALL_CARGO, CARGO, current_values, read_observations
 
 
 def trade_balances(cargo: DataFrame) -> DataFrame:
     """Each port's exports, imports and balance per calendar year, and its share of the economy's exports."""
-    matches = {direction: replace(EXTRACTS[direction], since=None).matches() for direction in DIRECTIONS}
+    matches = direction_matches(DIRECTIONS, since=None)
     yearly = materialize(
         cargo.where(any_of(matches.values()))
         .groupBy("economy_id", "label2", "obs_date")
@@ -24,14 +23,10 @@ def trade_balances(cargo: DataFrame) -> DataFrame:
     )
     is_total = F.col("port_name") == ALL_CARGO
     totals = yearly.where(is_total).select("economy_id", "trade_year", F.col("exports").alias("all_exports"))
-    return (
-        yearly.where(~is_total)
-        .join(totals, ["economy_id", "trade_year"], "left")
-        .select(
-            *yearly.columns,
-            (F.col("exports") - F.col("imports")).alias("balance"),
-            F.try_divide("exports", "all_exports").alias("export_share"),
-        )
+    return join_shared(yearly.where(~is_total), totals, ["economy_id", "trade_year"], "port_name", "left").select(
+        *yearly.columns,
+        (F.col("exports") - F.col("imports")).alias("balance"),
+        F.try_divide("exports", "all_exports").alias("export_share"),
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import areapulse
 from areapulse.run import Run
-from areapulse.session import build_session
+from areapulse.session import build_session, size_shuffles
+from areapulse.sources.tables import largest_table_bytes
 
 log = logging.getLogger(__name__)
 
@@ -19,15 +20,13 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the package that needs only ``(spark, input_dir)``, apart from the plain readers."""
+    """All jobs of the package by name."""
     modules = (importlib.import_module(each.name) for each in pkgutil.walk_packages(areapulse.__path__, "areapulse."))
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith(("_", "read_"))
-        and _required_parameters(function) == ["spark", "input_dir"]
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
@@ -55,7 +54,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(areapulse.__name__).setLevel(logging.INFO)
     try:
-        result = run_job(job, build_session(arguments.master), arguments.input, arguments.output, **options)
+        spark = build_session(arguments.master)
+        size_shuffles(spark, largest_table_bytes(spark, arguments.input))
+        result = run_job(job, spark, arguments.input, arguments.output, **options)
         if arguments.show:
             result.show(arguments.show)
     except Exception:
@@ -64,8 +65,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _required_parameters(function: Callable) -> list[str]:
-    return [name for name, each in inspect.signature(function).parameters.items() if each.default is each.empty]
+def _is_job(function: Callable) -> bool:
+    """A job is a public function, other than a plain reader, from ``(spark, input_dir)`` to a DataFrame."""
+    signature = inspect.signature(function)
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    is_public = not function.__name__.startswith(("_", "read_"))
+    return is_public and required == ["spark", "input_dir"] and signature.return_annotation is DataFrame
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Handing data to people and tools outside Spark: feed extracts, display text, spreadsheets and emptied slots."""
+"""Handing data to people and tools outside Spark: feed extracts, display text and emptied slots."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -15,11 +15,8 @@ from areapulse.session import materialize, run_together
 from areapulse.sinks.csv_files import export_csv
 from areapulse.sinks.formats import headings, pattern_of, rendered
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sinks.xlsx import export_workbooks
-from areapulse.sources.downloads import landed_files
 from areapulse.sources.observations import EXTRACTS, SERIES, SERIES_DAY, current, undated
 from areapulse.sources.releases import read_labour
-from areapulse.sources.workbooks import cell_at, sheet_rows
 
 
 def cut_extracts(observations: DataFrame) -> DataFrame:
@@ -52,13 +49,12 @@ def feed_extracts(spark: SparkSession, input_dir: str, output_dir: str | None =
 def export_display_text(run: Run, sheet: Sheet, frame: DataFrame) -> DataFrame:
     """Export a sheet of areas as the CSV that a reader would see, and return a row for each formatted cell."""
     table = sheet.lay_out(frame)
-    area, order = sheet.columns[:2]
-    text = materialize(rendered(table.withColumn("row_pos", row_position(series_window([area], order)))))
-    in_order = text.sortWithinPartitions(area, "row_pos").drop("row_pos")
+    text = materialize(rendered(table.withColumn("row_pos", row_position(series_window(["area_id"], sheet.order)))))
+    in_order = text.sortWithinPartitions("area_id", "row_pos").drop("row_pos")
     export_csv(in_order.toDF(*headings(table)), run.table(sheet.name, "exports"))
     formatted = [field.name for field in table.schema if pattern_of(field)]
     cells = text.withColumn("table_name", F.lit(sheet.name))
-    return cells.unpivot(["table_name", area, "row_pos"], formatted, "column_name", "shown")
+    return cells.unpivot(["table_name", "area_id", "row_pos"], formatted, "column_name", "shown")
 
 
 def display_text_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,29 +71,6 @@ def display_text_export(spark: SparkSession, input_dir: str, output_dir: str | N
     return union_by_name(cells)
 
 
-def read_trade_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The data rows of exported trade workbooks, so that an export can be checked by what its files hold."""
-    area_id = F.regexp_extract("url", r"(-?[0-9]+)\.xlsx\z", 1).cast("bigint")
-    rows = sheet_rows(landed_files(spark, folder, "*.xlsx").select(area_id.alias("area_id"), "file_bytes"))
-    return rows.where(F.col("row_no") > 1).select(
-        "area_id",
-        F.col("sheet_no").alias("slot"),
-        "row_no",
-        cell_at(1)["text_value"].alias("quarter_label"),
-        *(cell_at(number)["number_value"].alias(f"value_{letter}") for number, letter in enumerate("bcdef", 2)),
-    )
-
-
-def area_workbook_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every area its own formatted trade spreadsheet, and return what the files hold when read back."""
-    run = Run(spark, input_dir, output_dir)
-    tables = materialize(trade.stored_trade(run))
-    by_slot = {sheet.slot: (sheet.name, sheet.lay_out(tables)) for sheet in trade.SHEETS}
-    tabs = dict(by_slot.get(slot, (f"slot_{slot}", None)) for slot in range(max(by_slot) + 1))
-    folder = export_workbooks(tabs, "area_id", "obs_date", run.table("trade_workbooks", "exports"), hidden=["obs_date"])
-    return read_trade_workbooks(spark, folder)
-
-
 def published_slots_clear(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cleared: Sequence[int] = (0,)
 ) -> DataFrame:

@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.dates import quarter_label
 from areapulse.operators.reshape import latest, union_by_name
+from areapulse.plans.mobility import TREND, smooth_days
 from areapulse.run import Run
 from areapulse.session import run_together
 from areapulse.sinks.tables import MergedTable, Step
 from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.feed_pages import Pulls, current_records
+from areapulse.sources.mobility import PLACE_DAY, area_days, parse_reports, with_area_id
 from areapulse.sources.observations import SERIES_DAY, current, fetched_between, latest_deliveries, undated
-from areapulse.sources.releases import CODED_SERIES, LABOUR_RELEASE, quarterly_means, read_labour, unpack_release
+from areapulse.sources.releases import (
+    CODED_SERIES,
+    CONSENTS_RELEASE,
+    LABOUR_RELEASE,
+    Release,
+    quarterly_means,
+    typed_series,
+    unpack_release,
+)
 
 # A released mean that is no further than this from the stored one is not a revision.
 REVISION_TOLERANCE = 1e-6
@@ -110,9 +120,32 @@ def merge_releases(stored: DataFrame, released: DataFrame) -> DataFrame:
     )
 
 
+def _store_merged_series(run: Run, source: str, release: Release) -> DataFrame:
+    merged = merge_releases(typed_series(run.source(source)), unpack_release(run.source("release_archives"), release))
+    return run.table(f"merged_{source}").replace(merged).read()
+
+
 def labour_release_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge downloaded labour releases into the stored series, adding new quarters and marking revised ones."""
+    return _store_merged_series(Run(spark, input_dir, output_dir), "labour_series", LABOUR_RELEASE)
+
+
+def consents_release_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge downloaded consent releases into the stored series, adding new quarters and marking revised ones."""
+    return _store_merged_series(Run(spark, input_dir, output_dir), "consent_series", CONSENTS_RELEASE)
+
+
+def merge_reports(stored: DataFrame, downloads: DataFrame) -> DataFrame:
+    """One row per place and day: from the newest downloaded file that has it, else stored, with a null ``file_id``."""
+    records = parse_reports(downloads).join(downloads.select(*EDITION_ORDER), "file_id")
+    editions = union_by_name([area_days(stored), area_days(records, also_by=EDITION_ORDER)])
+    return latest(editions, PLACE_DAY, EDITION_ORDER).drop("fetched_at")
+
+
+def mobility_csv_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the days in downloaded mobility files into the stored ones, and publish the trend from the result."""
     run = Run(spark, input_dir, output_dir)
-    released = unpack_release(run.source("release_archives"), LABOUR_RELEASE)
-    merged = merge_releases(read_labour(spark, input_dir), released)
-    return run.table("merged_labour_series").replace(merged).read()
+    merged = merge_reports(run.source("mobility_reports"), run.source("csv_downloads"))
+    days = run.table("merged_mobility_days").replace(merged).read()
+    run.publish(with_area_id(smooth_days(days), run.source("areas")), TREND)
+    return days

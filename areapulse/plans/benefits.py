@@ -27,6 +27,7 @@ RECIPIENTS = Sheet(
         "total_recipients": "Total",
     },
     formats={"A": "yyyy-mm-dd", "B:D": "#,##0"},
+    order="obs_date",
 )
 SHEETS = (RECIPIENTS,)
 
@@ -54,11 +55,13 @@ def area_jobseekers(jobseekers: DataFrame, areas: DataFrame) -> DataFrame:
     return join_shared(metros, counts, ["economy_id", "geo"], "area_id")
 
 
-def combine_benefits(jobseekers: DataFrame, relief: DataFrame, areas: DataFrame) -> DataFrame:
+def combine_benefits(
+    jobseekers: DataFrame, relief: DataFrame, areas: DataFrame, shares: Mapping[int, float] = RELIEF_SHARES
+) -> DataFrame:
     """One row per area and jobseeker day, from current counts. Relief is blank, not zero, outside the scheme."""
     return (
         area_jobseekers(jobseekers, areas)
-        .join(apportion_relief(relief), ["economy_id", "obs_date"], "left")
+        .join(apportion_relief(relief, shares), ["economy_id", "obs_date"], "left")
         .fillna({"jobseekers": 0.0})
         .select(
             "area_id",
@@ -71,9 +74,9 @@ def combine_benefits(jobseekers: DataFrame, relief: DataFrame, areas: DataFrame)
     )
 
 
-def benefits(observations: DataFrame, areas: DataFrame) -> DataFrame:
+def benefits(observations: DataFrame, areas: DataFrame, shares: Mapping[int, float] = RELIEF_SHARES) -> DataFrame:
     """The benefit table of every area, from raw deliveries."""
-    return combine_benefits(current_jobseekers(observations), current_relief(observations), areas)
+    return combine_benefits(current_jobseekers(observations), current_relief(observations), areas, shares)
 
 
 def publish(run: Run) -> DataFrame:

@@ -27,6 +27,7 @@ UNEMPLOYMENT = Sheet(
     keys=["area_id", "row_no"],
     headings={"quarter_label": "Quarter", "area_rate": "Area", "rest_rate": "Rest of the economy"},
     formats={"B:C": "0.0%"},
+    order="row_no",
 )
 _confidence_sheet = partial(
     Sheet,
@@ -38,6 +39,7 @@ _confidence_sheet = partial(
         "business_confidence": "Business confidence (RHS, %)",
     },
     formats={"B": "0.0", "C": "0.0%"},
+    order="row_no",
 )
 CONFIDENCE_HISTORY = _confidence_sheet("confidence_history", workbook="confidence")
 CONFIDENCE_RECENT = _confidence_sheet("confidence_recent", workbook="recent_confidence")

@@ -27,6 +27,7 @@ TREND = Sheet(
         "residential": "Residential",
     },
     formats={"A": "dd-mmm-yy", "B:D": "0%"},
+    order="report_date",
 )
 SHEETS = (TREND,)
 

@@ -19,7 +19,7 @@ COUNTER = ("economy_id", "geo", "label2")
 
 def _sheet(name: str, workbook: str, slot: int, keys: Sequence[str]) -> Sheet:
     years = {f"y{year}": str(year) for year in (BASE_YEAR, CURRENT_YEAR)}
-    return Sheet(name, workbook, slot, keys, headings={"obs_date": "Date", **years}, formats={"A": "dd-mmm"})
+    return Sheet(name, workbook, slot, keys, {"obs_date": "Date", **years}, formats={"A": "dd-mmm"}, order="obs_date")
 
 
 LIGHT_TRAFFIC = _sheet("light_traffic_overlay", "transport", 0, COUNTER)

@@ -27,6 +27,7 @@ PATRONAGE = Sheet(
     keys=["area_id", "row_no", "date_text", "refreshed"],
     headings={"base_date": "Date", "y2019": "2019", "y2020": "2020", "y2021": "2021", "y2022": "2022"},
     formats={"A": "dd-mmm"},
+    order="row_no",
     fresh_rows="refreshed",
 )
 SHEETS = (PATRONAGE,)

@@ -22,6 +22,7 @@ SPENDING = Sheet(
     keys=["area_id", "week_no"],
     headings={"week_date": "Date", "area_change": "Area", "peer_change": "Peer", "economy_change": "Whole economy"},
     formats={"A": "dd-mmm-yy", "B:D": "0.0%"},
+    order="week_no",
 )
 SHEETS = (SPENDING,)
 

@@ -1,8 +1,10 @@
 """Trailing annual exports and imports through each area's seaport and airport, beside all other ports."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.columns import any_of
@@ -14,7 +16,7 @@ from areapulse.operators.skew import join_shared
 from areapulse.plans.regions import QUARTERS_PER_YEAR
 from areapulse.run import Run
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.observations import ALL_CARGO, CARGO, EXTRACTS, current
+from areapulse.sources.observations import ALL_CARGO, CARGO, EXTRACTS, FIRST_TRADE_MONTH, current
 
 DIRECTIONS = ("exports", "imports")
 MONTHS_PER_YEAR = 12
@@ -33,6 +35,7 @@ def _sheet(direction: str, figure: str, slot: int, columns: Sequence[str], patte
         keys=["area_id", "obs_date"],
         headings={"quarter_label": "Quarter", **dict(zip(columns, _HEADINGS))},
         formats={"B:F": pattern},
+        order="obs_date",
         rows=f"direction = '{direction}' AND {columns[0]} IS NOT NULL",
     )
 
@@ -44,12 +47,19 @@ IMPORTS_GROWTH = _sheet("imports", "growth", 4, GROWTHS, "#0.0%")
 SHEETS = (EXPORTS_ANNUAL, EXPORTS_GROWTH, IMPORTS_ANNUAL, IMPORTS_GROWTH)
 
 
-def monthly_trade(cargo: DataFrame, areas: DataFrame, directions: Sequence[str] = DIRECTIONS) -> DataFrame:
+def direction_matches(directions: Sequence[str], since: date | None) -> dict[str, Column]:
+    """For each direction, the condition that picks its values from the cargo observations."""
+    return {direction: replace(EXTRACTS[direction], since=since).matches() for direction in directions}
+
+
+def monthly_trade(
+    cargo: DataFrame, areas: DataFrame, directions: Sequence[str] = DIRECTIONS, since: date = FIRST_TRADE_MONTH
+) -> DataFrame:
     """Each area's ``sea``, ``air`` and economy-wide ``total`` cargo per direction and day, from current observations.
 
     The result is partitioned by area.
     """
-    matches = {direction: EXTRACTS[direction].matches() for direction in directions}
+    matches = direction_matches(directions, since)
     port_values = (
         cargo.where(any_of(matches.values()) & F.col("obs_value").isNotNull())
         .withColumn("direction", F.coalesce(*(F.when(match, direction) for direction, match in matches.items())))
@@ -66,18 +76,20 @@ def monthly_trade(cargo: DataFrame, areas: DataFrame, directions: Sequence[str]
     return pivot_mean(area_values, ["area_id", "direction", "obs_date"], "port", "obs_value", columns)
 
 
-def annual_trade(cargo: DataFrame, areas: DataFrame, directions: Sequence[str] = DIRECTIONS) -> DataFrame:
+def annual_trade(
+    cargo: DataFrame, areas: DataFrame, directions: Sequence[str] = DIRECTIONS, since: date = FIRST_TRADE_MONTH
+) -> DataFrame:
     """The columns of all four sheets, once a quarter. The five growths are either all present or all null.
 
-    Every third complete row is a quarter's end because the extracts start in April. The first year of those rows
-    serves only as the base for growth.
+    Every third complete row is a quarter's end provided that ``since`` starts a quarter and no month is missing.
+    The first year of those rows serves only as the base for growth.
     """
     flows = series_window(["area_id", "direction"], "obs_date")
     sums = {
         name: from_thousands(rolling_sum(port, MONTHS_PER_YEAR, flows))
         for name, port in (("sea_value", "sea"), ("air_value", "air"), ("all_ports", "total"))
     }
-    complete = monthly_trade(cargo, areas, directions).withColumns(sums).dropna(subset=list(sums))
+    complete = monthly_trade(cargo, areas, directions, since).withColumns(sums).dropna(subset=list(sums))
     quarterly = (
         every_nth_row(complete, MONTHS_PER_QUARTER, flows)
         .withColumn("area_ports", subtotal("sea_value", "air_value"))

@@ -47,8 +47,8 @@ class Run:
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Store what someone should look at after this run."""
-        self.table(name, "reports").replace(findings, self.step)
+        self.table(name, "reports").replace(findings.hint("rebalance"), self.step)
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Store the rows that this run could not use."""
-        self.table(name, "quarantine").replace(rows, self.step)
+        """Store the rows that this run could not use. They are few and scattered, so they are gathered into files."""
+        self.table(name, "quarantine").replace(rows.hint("rebalance"), self.step)

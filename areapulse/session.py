@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Source tables repeat their labels on every row, and so grow some twenty times when they are read.
+STORED_BYTES_PER_PARTITION = 16 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 _folder_lock = threading.Lock()
 
 
@@ -32,6 +36,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Fit the number of shuffle partitions to a table of this size, unless the session has set its own."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

@@ -42,9 +42,9 @@ def pattern_of(field: StructField) -> str | None:
     return field.metadata.get("format_pattern")
 
 
-def heading_of(field: StructField) -> str:
-    """The heading that a reader sees over a column."""
-    return field.metadata.get("heading", field.name)
+def heading_of(field: StructField) -> str | None:
+    """The heading that a reader sees over a column, if it has one."""
+    return field.metadata.get("heading")
 
 
 def rendered(frame: DataFrame) -> DataFrame:
@@ -55,5 +55,5 @@ def rendered(frame: DataFrame) -> DataFrame:
 
 
 def headings(frame: DataFrame) -> list[str]:
-    """The headings of all columns, in order."""
-    return [heading_of(field) for field in frame.schema]
+    """The headings of all columns in order, with a column's name standing in where it has none."""
+    return [heading_of(field) or field.name for field in frame.schema]

@@ -15,9 +15,13 @@ from areapulse.sinks.tables import Step, StoredTable
 class Sheet:
     """Where a table is published and how it looks there.
 
-    ``keys`` identify a row without being shown. ``headings`` names the shown columns, in order, and ``formats`` gives
-    their display patterns by column letter. ``rows`` is a SQL condition for sheets cut from a larger frame,
-    and ``fresh_rows`` one that tells the last run's rows from any history that it only carried over.
+    Attributes:
+        keys: The columns that identify a row without being shown.
+        headings: The heading of each shown column, in order.
+        formats: Display patterns by range of shown columns, such as ``B:D``.
+        order: The column that puts one place's rows in order.
+        rows: A SQL condition that picks this sheet's rows from a larger frame.
+        fresh_rows: A SQL condition that tells the last run's rows from history that it only carried over.
     """
 
     name: str
@@ -26,6 +30,7 @@ class Sheet:
     keys: Sequence[str]
     headings: Mapping[str, str]
     formats: Mapping[str, str]
+    order: str = "quarter_label"
     rows: str = "true"
     fresh_rows: str = "true"
 

@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import quote
 from xml.sax.saxutils import escape, quoteattr
 
@@ -32,35 +33,38 @@ _FIRST_CUSTOM_FORMAT = 164
 _TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
 
 
-def export_workbooks(
-    tabs: Mapping[str, DataFrame | None], key: str, order: str, target: StoredTable, hidden: Sequence[str] = ()
-) -> str:
-    """Replace an export with one ``<key>.xlsx`` per key, and return the new folder.
+class Tab(NamedTuple):
+    """A tab that shows a table's headed columns in their display formats, sorted by ``order``, or else is empty."""
 
-    ``tabs`` maps each tab's name, in tab order, to its table, or to None for an empty tab. A table shows its headings
-    and then the key's rows by ``order``, in the columns' display formats. The key and ``hidden`` columns are left out.
-    """
-    shown = [
-        [] if table is None else [field for field in table.schema if field.name not in (key, *hidden)]
-        for table in tabs.values()
+    name: str
+    table: DataFrame | None = None
+    order: str | None = None
+
+    @property
+    def fields(self) -> list[StructField]:
+        return [] if self.table is None else list(filter(heading_of, self.table.schema))
+
+
+def export_workbooks(tabs: Sequence[Tab], key: str, target: StoredTable) -> str:
+    """Replace an export with one ``<key>.xlsx`` per key, holding that key's rows, and return the new folder."""
+    patterns = sorted({pattern_of(field) for tab in tabs for field in tab.fields} - {None})
+    headers = {tab.name: "".join(_TEXT_CELL % escape(heading_of(field)) for field in tab.fields) for tab in tabs}
+    filled = {number: tab for number, tab in enumerate(tabs) if tab.table is not None}
+    rows = [
+        tab.table.select(
+            F.col(key).cast("string").alias("book"),
+            F.lit(number).alias("tab"),
+            F.concat(*(_cell_xml(field, patterns) for field in tab.fields)).alias("cells"),
+            F.col(tab.order).alias(f"order_{number}"),
+        )
+        for number, tab in filled.items()
     ]
-    patterns = sorted({pattern_of(field) for fields in shown for field in fields} - {None})
-    headers = {
-        name: "".join(_TEXT_CELL % escape(heading_of(field)) for field in fields) for name, fields in zip(tabs, shown)
-    }
-    rows = union_by_name(
-        [
-            table.select(
-                F.col(key).cast("string").alias("book"),
-                F.lit(tab).alias("tab"),
-                F.col(order).alias("position"),
-                F.concat(*(_cell_xml(field, patterns) for field in shown[tab])).alias("cells"),
-            )
-            for tab, table in enumerate(tabs.values())
-            if table is not None
-        ]
+    in_order = (
+        union_by_name(rows)
+        .repartition("book")
+        .sortWithinPartitions("book", "tab", *(f"order_{number}" for number in filled))
+        .select("book", "tab", "cells")
     )
-    in_order = rows.repartition("book").sortWithinPartitions("book", "tab", "position").drop("position")
 
     def write(folder: str) -> None:
         destination = ClusterPath(target.spark, folder)

@@ -1,5 +1,6 @@
 """CSV members of ZIP archives. Tasks only inflate the member; Spark expressions parse it."""
 
+import codecs
 import io
 import re
 import zipfile
@@ -29,7 +30,7 @@ def read_zip_member(
     Records are numbered from 1 in ``record_no``. An archive that is damaged or lacks the member gives only one row,
     with a ``problem``. A member is handed on in blocks, so its inflated size is not limited by memory.
     """
-    decoder = partial(_inflate, name_part=name_part, encoding=encoding, block_size=block_size)
+    decoder = partial(_inflate, name_part=name_part, encoding=codecs.lookup(encoding).name, block_size=block_size)
     blocks = decode_files(archives, decoder, "records_before int, body string")
     return (
         csv_columns(blocks, columns)

@@ -46,9 +46,9 @@ def undated_reports(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("report_date").isNull()).withColumn("problem", F.lit(INVALID_DATE))
 
 
-def area_days(reports: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def area_days(reports: DataFrame, measures: Sequence[str] = MEASURES, also_by: Sequence[str] = ()) -> DataFrame:
     """One row per place and reported day, averaging repeated and restated reports."""
-    return area_rows(reports).groupBy(*PLACE_DAY).agg(*(F.avg(name).alias(name) for name in measures))
+    return area_rows(reports).groupBy(*PLACE_DAY, *also_by).agg(*(F.avg(name).alias(name) for name in measures))
 
 
 def with_area_id(places: DataFrame, areas: DataFrame) -> DataFrame:

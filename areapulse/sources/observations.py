@@ -36,13 +36,14 @@ class Extract:
 WHOLE_FEED = Extract()
 
 # The feed's codes and labels for the data behind each chart, and the first day that the chart needs.
+FIRST_TRADE_MONTH = date(2006, 4, 1)
 TRAFFIC = Extract("CPTRA5")
 CARGO = Extract("OSC1.1")
 EXTRACTS = {
     "jobseekers": Extract("CPBEN7"),
     "relief": Extract("CPINC5", "Total number of recipients of CIRP"),
-    "exports": Extract("OSC1.1", "Exports", "Free on board value", since=date(2006, 4, 1)),
-    "imports": Extract("OSC1.1", "Imports", "Cost, insurance and freight value", since=date(2006, 4, 1)),
+    "exports": Extract("OSC1.1", "Exports", "Free on board value", since=FIRST_TRADE_MONTH),
+    "imports": Extract("OSC1.1", "Imports", "Cost, insurance and freight value", since=FIRST_TRADE_MONTH),
     "light_traffic": Extract("CPTRA5", "Light vehicles"),
     "heavy_traffic": Extract("CPTRA5", "Heavy vehicles"),
     "arrivals": Extract(None, "Total", "Border crossings - arrivals", since=date(2019, 1, 1)),

@@ -72,6 +72,12 @@ def finite_values(table: DataFrame) -> DataFrame:
     return table.withColumns({name: finite(name) for name, kind in table.dtypes if kind == "double"})
 
 
+def largest_table_bytes(spark: SparkSession, input_dir: str) -> int:
+    """The stored size of the largest source table that the folder holds."""
+    paths = (ClusterPath(spark, table_path(input_dir, name)) for name in SCHEMAS)
+    return max((path.size() for path in paths if path.exists()), default=0)
+
+
 def check_schema(spark: SparkSession, input_dir: str, name: str) -> None:
     """Fail unless a stored table has its declared columns. Reading alone would fill a renamed column with nulls."""
     stored = dict(spark.read.parquet(table_path(input_dir, name)).dtypes)

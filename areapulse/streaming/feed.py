@@ -26,10 +26,11 @@ class CurrentObservations(LiveTable):
     source = "observations"
 
     def apply(self, batch: DataFrame, step: Step) -> None:
+        quarantine = self.run.table("streamed_observations", "quarantine")
         run_together(
             self.run.spark,
             lambda: current_table(self.run).merge(current(batch), step),
-            lambda: self.run.table("streamed_observations", "quarantine").append(undated(batch), step),
+            lambda: quarantine.append(undated(batch).hint("rebalance"), step),
         )
 
     def read(self) -> DataFrame:
@@ -48,6 +49,7 @@ class DeliveryCounts(LiveTable):
 
     def __init__(self, run: Run):
         super().__init__(run)
+        # Batches never overlap here, so combining only sorts, which lets a scan skip other spans of time.
         self._seen = self.merged_table("seen", lambda deliveries: deliveries.sortWithinPartitions("fetched_at"))
         self._counts = self.merged_table("counts", lambda counts: sum_by(counts, self._WEEK))
 

@@ -11,7 +11,8 @@ import pytest
 
 from areapulse.analysis.across_sources import area_quarterly_scorecard, spending_with_mobility
 from areapulse.analysis.quality import REASONS, source_quality_report
-from areapulse.jobs import exports, merges, releases
+from areapulse.jobs import exports, merges, releases, spreadsheets
+from areapulse.jobs.dashboards import DAILY, WEEKLY
 from areapulse.jobs.history import feed_as_of_snapshot
 from areapulse.jobs.indicator_store import indicator_store_build
 from areapulse.jobs.merges_sql import FEED_CURRENT_UPSERT_SQL
@@ -22,9 +23,9 @@ from areapulse.run import Run
 from areapulse.sinks.tables import Step
 from areapulse.sources.feed_pages import Pulls, current_records
 from areapulse.sources.observations import current
-from areapulse.sources.tables_sql import AREA_DAYS_SQL, LABOUR_SQL
+from areapulse.sources.tables_sql import AREA_DAYS_SQL, CONSENTS_SQL, LABOUR_SQL
 from tests.support import plain_readers as plain
-from tests.support.build import days_from, delivery, hour, report
+from tests.support.build import area, days_from, delivery, hour, report
 from tests.support.compare import assert_has_records, assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.plain_readers import grouped
 from tests.support.plain_tables import expected_table, of_newest_file
@@ -60,15 +61,20 @@ def test_a_release_gives_the_tables_that_its_rows_would_give_if_stored(
     assert run.table(f"{kind}_archives", "reports").read().count() > 0
 
 
-def test_releases_are_merged_into_the_stored_series(spark, rough_dir):
+@pytest.mark.parametrize(
+    ("job", "kind", "stored_sql"),
+    [(merges.labour_release_merge, "labour", LABOUR_SQL), (merges.consents_release_merge, "consents", CONSENTS_SQL)],
+    ids=["labour", "consents"],
+)
+def test_releases_are_merged_into_the_stored_series(spark, rough_dir, job, kind, stored_sql):
     def by_quarter(rows):
         usable = (row for row in rows if None not in (row["series_reference"], row["period_date"], row["data_value"]))
         return grouped(
             usable, lambda row: (row["economy_id"], row["series_reference"], plain.label(row["period_date"]))
         )
 
-    stored = by_quarter(run_sql(LABOUR_SQL, rough_dir).to_pylist())
-    released, expected = by_quarter(plain.archive_records(rough_dir, "labour")), []
+    stored = by_quarter(run_sql(stored_sql, rough_dir).to_pylist())
+    released, expected = by_quarter(plain.archive_records(rough_dir, kind)), []
     for key in stored.keys() | released.keys():
         old = fmean(row["data_value"] for row in stored[key]) if key in stored else None
         if key not in released:
@@ -79,7 +85,26 @@ def test_releases_are_merged_into_the_stored_series(spark, rough_dir):
         kind = "inserted" if old is None else "revised" if abs(new - old) > 1e-6 else "unchanged"
         expected.append((*key, old, new, file_id, kind))
     assert {row[-1] for row in expected} == {"kept", "inserted", "revised", "unchanged"}
-    assert_same_rows(merges.labour_release_merge(spark, rough_dir), expected)
+    assert_same_rows(job(spark, rough_dir), expected)
+
+
+def test_the_newest_download_of_a_day_replaces_the_stored_one(spark, inputs, tmp_path):
+    header = "sub_region_1,date,workplaces_percent_change_from_baseline\n"
+    bodies = [
+        "North,2022-01-06,50\nNorth,2022-01-07,50\n",
+        "North,1/7/2022,10\nNorth,1/7/2022,20\nNorth,soon,1\n",
+        None,
+    ]
+    files = [
+        {"file_id": -n, "economy_id": 1, "file_kind": "mobility", "fetched_at": hour(n), "body": body and header + body}
+        for n, body in enumerate(bodies)
+    ]
+    stored = [report(day, workplaces=1.0) for day in days_from(date(2022, 1, 1), 6)]
+    folder = inputs(mobility_reports=stored, csv_downloads=files, areas=[area()])
+    days = merges.mobility_csv_merge(spark, folder, tmp_path).selectExpr("day(report_date)", "workplaces", "file_id")
+    assert_same_rows(days, [*((n, 1.0, None) for n in range(1, 6)), (6, 50.0, 0), (7, 15.0, -1)])
+    trend = Run(spark, folder, tmp_path).workbook("mobility").read()
+    assert_same_rows(trend.select("workplaces").dropna(), [(0.1,)])
 
 
 def test_batches_of_deliveries_merge_in_any_order_and_any_number_of_times(spark, inputs, tmp_path):
@@ -219,10 +244,23 @@ def test_every_trading_area_gets_a_workbook(spark, rough_dir, tmp_path):
         for area_id, rows in grouped(expected_table(table, rough_dir), itemgetter("area_id")).items():
             in_order = enumerate(sorted(rows, key=itemgetter("obs_date")), 2)
             expected += [(area_id, slot, row_no, *list(row.values())[2:]) for row_no, row in in_order]
-    assert_same_rows(exports.area_workbook_export(spark, rough_dir, tmp_path), expected)
+    assert_same_rows(spreadsheets.area_workbook_export(spark, rough_dir, tmp_path), expected)
     assert {file.name for file in tmp_path.glob("exports/*/data-*/*")} == {f"{row[0]}.xlsx" for row in expected}
 
 
+def test_an_area_gets_its_own_rows_of_every_dashboard_table(spark, tiny_dir):
+    expected = []
+    for each in plain.table_rows(tiny_dir, "areas"):
+        own = each | {"region_name": each["area_name"], "geo": each["area_name"], "label2": None}
+        for sheet in (*WEEKLY.sheets, *DAILY.sheets):
+            table = expected_table(sheet.name, tiny_dir)
+            if rows := [row for row in table if all(row[name] == own[name] for name in row.keys() & own.keys())]:
+                total = sum(abs(value) for row in rows for value in row.values() if isinstance(value, float))
+                expected.append((sheet.workbook, each["area_id"], sheet.slot, sheet.name, len(rows), total))
+    assert len({row[3] for row in expected}) == 23
+    assert_same_rows(spreadsheets.dashboard_workbooks_export(spark, tiny_dir), expected)
+
+
 def test_the_scorecard_takes_each_figure_from_its_own_table(spark, rough_dir):
     def regional(table, column):
         return {

@@ -6,7 +6,7 @@ import pytest
 
 from areapulse import cli
 from areapulse.run import Run
-from areapulse.session import SHARED_FOLDER_SETTING, run_together, shared_folder
+from areapulse.session import SHARED_FOLDER_SETTING, run_together, shared_folder, size_shuffles
 from tests.support.compare import rows_of
 from tests.support.parallel import check_alongside
 
@@ -27,6 +27,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
+def test_shuffles_are_sized_only_if_the_session_leaves_them_open(spark, settings):
+    setting = "spark.sql.shuffle.partitions"
+    settings(setting, 3)
+    size_shuffles(spark, 1 << 40)
+    assert spark.conf.get(setting) == "3"
+    spark.conf.unset(setting)
+    size_shuffles(spark, 1 << 40)
+    assert spark.conf.get(setting) == "65536"
+
+
 def test_one_failing_action_does_not_stop_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

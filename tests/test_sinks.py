@@ -11,7 +11,7 @@ from areapulse.operators.reshape import sum_by
 from areapulse.sinks.formats import format_columns, headings, pattern_of, rendered
 from areapulse.sinks.tables import MergedTable, Step, StoredTable, UpsertedTable
 from areapulse.sinks.workbooks import Sheet, Workbook
-from areapulse.sinks.xlsx import export_workbooks
+from areapulse.sinks.xlsx import Tab, export_workbooks
 from areapulse.sources.downloads import landed_files
 from areapulse.sources.workbooks import all_cells, sheet_rows
 from tests.support.compare import assert_same_rows
@@ -105,8 +105,8 @@ def test_exported_workbooks_hold_their_rows_exactly_and_a_rerun_replaces_them(sp
     table = sheet.lay_out(spark.createDataFrame(rows, "id string, day date, note string, v double"))
     assert headings(table) == ["id", "Day", "A & B", "Value"]
     target = StoredTable(spark, tmp_path / "with space")
-    export_workbooks({"empty": None, "data": table}, "id", "day", target)
-    folder = export_workbooks({"empty": None, "data": table.where("id <> 'y'")}, "id", "day", target)
+    export_workbooks([Tab("empty"), Tab("data", table, "day")], "id", target)
+    folder = export_workbooks([Tab("empty"), Tab("data", table.where("id <> 'y'"), "day")], "id", target)
     (file,) = Path(folder).iterdir()
     assert 'formatCode="$#,###"' in zipfile.ZipFile(file).read("xl/styles.xml").decode()
     cells = all_cells(sheet_rows(landed_files(spark, folder))).collect()
