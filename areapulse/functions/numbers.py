@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -76,6 +76,11 @@ def growth(value: ColumnOrName, base: ColumnOrName) -> Column:
     return snap_to_zero(F.try_divide(value, base) - 1)
 
 
+def band_number(value: Column, starts: Sequence) -> Column:
+    """How many of the starts the value has reached: 0 before the first, and also for null."""
+    return subtotal(F.lit(0), *(F.when(value >= start, 1).otherwise(0) for start in starts))
+
+
 def band_label(position: ColumnOrName, bands: Mapping[int, object]) -> Column:
     """The value of the band that a position falls in. ``bands`` maps each band's first position to its value."""
     position = as_column(position)

@@ -1,20 +1,19 @@
 """Merging late, revised and repeated data into stored tables."""
 
-from datetime import MAXYEAR, date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.dates import quarter_label
+from areapulse.jobs.batches import fetch_batches
 from areapulse.operators.reshape import latest, union_by_name
 from areapulse.plans.mobility import TREND, smooth_days
 from areapulse.run import Run
 from areapulse.session import run_together
-from areapulse.sinks.tables import MergedTable, Step
+from areapulse.sinks.tables import MergedTable
 from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.feed_pages import Pulls, current_records
 from areapulse.sources.mobility import PLACE_DAY, area_days, parse_reports, with_area_id
-from areapulse.sources.observations import SERIES_DAY, current, fetched_between, latest_deliveries, undated
+from areapulse.sources.observations import SERIES_DAY, current, latest_deliveries, undated
 from areapulse.sources.releases import (
     CODED_SERIES,
     CONSENTS_RELEASE,
@@ -38,22 +37,13 @@ def feed_current_upsert(spark: SparkSession, input_dir: str, output_dir: str | N
     """Keep a table of the current value of every observation, merging one batch per year of fetching."""
     run = Run(spark, input_dir, output_dir)
     observations, table = run.source("observations"), current_table(run)
-    run_together(
-        spark,
-        lambda: _merge_year_by_year(observations, table),
-        lambda: run.quarantine("observations", undated(observations)),
-    )
-    return table.read()
 
+    def merge_years() -> None:
+        for batch, step in fetch_batches(observations, F.year("fetched_at")):
+            table.merge(current(batch), step)
 
-def _merge_year_by_year(observations: DataFrame, table: MergedTable) -> None:
-    """A year's step is numbered by its count of deliveries, so a rerun merges only the years that have grown."""
-    years = observations.groupBy(F.year("fetched_at")).count().collect()
-    if not years:
-        table.merge(current(observations))
-    for year, deliveries in sorted(years):
-        batch = observations.where(fetched_between(date(year, 1, 1), date(year + 1, 1, 1) if year < MAXYEAR else None))
-        table.merge(current(batch), Step(f"fetched in {year}", deliveries))
+    run_together(spark, merge_years, lambda: run.quarantine("observations", undated(observations)))
+    return table.read()
 
 
 def merge_pulled(stored: DataFrame, pulled: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.functions.numbers import band_number
+from areapulse.jobs.batches import fetch_batches
 from areapulse.operators.incremental import ChangedTails
 from areapulse.operators.reshape import union_by_name
 from areapulse.operators.series import series_window
@@ -14,7 +15,7 @@ from areapulse.plans.overlays import SMOOTHING_ROWS, smoothed_count
 from areapulse.run import Run
 from areapulse.session import materialize
 from areapulse.sinks.tables import Step, StoredTable, UpsertedTable
-from areapulse.sources.observations import SERIES, SERIES_DAY, TRAFFIC, current, fetched_between, latest_deliveries
+from areapulse.sources.observations import SERIES, SERIES_DAY, TRAFFIC, current, latest_deliveries
 
 # The first build takes what was fetched before the first of these days, and each one starts a refresh.
 REFRESH_STARTS = (date(2022, 8, 1), date(2022, 9, 1))
@@ -26,12 +27,11 @@ class SmoothedTraffic:
     def __init__(self, table: StoredTable):
         self._days = UpsertedTable(table, SERIES_DAY)
 
-    def refresh(self, deliveries: DataFrame, refresh_no: int) -> None:
-        """Apply new deliveries, unless the table records that this refresh or a later one is done.
+    def refresh(self, deliveries: DataFrame, step: Step) -> None:
+        """Apply new deliveries, unless the table records that this refresh is done.
 
         A series is smoothed again only from its earliest delivered day, and only the rows that changed are written.
         """
-        step = Step("refresh", refresh_no)
         if not self._days.table.has(step):
             rows = self._changes(deliveries) if self._days.table.exists() else _smooth(current(deliveries, TRAFFIC))
             self._days.upsert(rows, step)
@@ -43,7 +43,7 @@ class SmoothedTraffic:
         new = materialize(current(deliveries, TRAFFIC))
         tails = ChangedTails(new, SERIES, "obs_date", SMOOTHING_ROWS)
         before = {"old_id": F.col("obs_id"), "old_mean": F.col("smoothed")}
-        stored = self._days.read(tails.with_run_up).withColumns(before)
+        stored = self._days.read(at_least=tails.with_run_up).withColumns(before)
         remembered = [F.max(name).alias(name) for name in before]
         merged = latest_deliveries(union_by_name([stored, new]).repartition(*SERIES), SERIES_DAY, *remembered)
         unchanged = F.col("obs_id").eqNullSafe(F.col("old_id")) & F.col("smoothed").eqNullSafe(F.col("old_mean"))
@@ -59,7 +59,8 @@ def traffic_incremental_refresh(
 ) -> DataFrame:
     """Build smoothed traffic and then refresh it period by period, correcting the means that late days affect."""
     run = Run(spark, input_dir, output_dir)
-    traffic, observations = SmoothedTraffic(run.table("smoothed_traffic")), run.source("observations")
-    for refresh_no, (start, end) in enumerate(pairwise([None, *starts, None])):
-        traffic.refresh(observations.where(fetched_between(start, end)), refresh_no)
+    traffic = SmoothedTraffic(run.table("smoothed_traffic"))
+    deliveries = run.source("observations").where(TRAFFIC.matches())
+    for batch, step in fetch_batches(deliveries, band_number(F.to_date("fetched_at"), starts)):
+        traffic.refresh(batch, step)
     return traffic.read()

@@ -20,9 +20,8 @@ from areapulse.operators.reshape import latest
 
 Transform = Callable[[DataFrame], DataFrame]
 
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+# Picking keys out of a table smaller than this takes longer than working through all of it.
+WORTH_NARROWING_BYTES = 2 << 20
 
 
 class Step(NamedTuple):
@@ -47,8 +46,12 @@ class StoredTable:
         self.spark = spark
         self.path = str(path)
 
+    def version(self) -> int:
+        """The number of writes that have taken effect."""
+        return self._current().number
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
 
     def has(self, step: Step | None) -> bool:
         """Whether the table already holds the work of this step."""
@@ -122,23 +125,25 @@ class MergedTable:
     """A table with one row per key, into which batches are merged at a cost that follows the batch, not the table.
 
     ``combine`` reduces any rows to one per key, with the same columns, and must not care how they were batched.
-    A batch is stored beside the earlier ones and combined with them on reading. When ``max_pending`` of them have
-    piled up they are combined for good; the large first folder joins in only once the others have outgrown it.
+    A batch is stored beside the earlier ones and combined with them on reading. When there are ``max_folders``,
+    the newest are combined for good. An older folder joins in only once those after it have outgrown it, so a row is
+    rewritten about once for each doubling of the table.
     """
 
-    def __init__(self, table: StoredTable, combine: Transform, max_pending: int = 8):
+    def __init__(self, table: StoredTable, combine: Transform, max_folders: int = 16):
         self.table = table
         self._combine = combine
-        self._max_pending = max_pending
+        self._max_folders = max_folders
 
     def merge(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert new keys and update known ones. ``rows`` holds each key at most once."""
         if self.table.has(step):
             return
         folders = self.table.folders()
-        if len(folders) > self._max_pending:
-            first_size, *sizes = (ClusterPath(self.table.spark, folder).size() for folder in folders)
-            self.table.rewrite(self._combine, skip=1 if sum(sizes) < first_size else 0)
+        if len(folders) >= self._max_folders:
+            sizes = self._sizes(folders)
+            outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+            self.table.rewrite(self._combine, skip=next(outgrown, len(folders) - 2))
         self.table.append(rows, step)
 
     def last_batch(self) -> DataFrame:
@@ -149,23 +154,32 @@ class MergedTable:
         """Leave the table as a single folder with one row per key, for readers that use plain Parquet."""
         self.table.rewrite(self._combine)
 
-    def read(self, select_keys: Transform = _unchanged) -> DataFrame:
-        """One row per key. ``select_keys`` narrows the rows before they are combined, and must keep keys whole."""
-        rows = select_keys(self.table.read())
-        return self._combine(rows) if len(self.table.folders()) > 1 else rows
+    def read(self, at_least: Transform | None = None) -> DataFrame:
+        """One row per key.
+
+        ``at_least`` picks, from the stored rows, all rows of the keys that the caller needs, so that only those are
+        combined. A small table is returned whole regardless.
+        """
+        rows, folders = self.table.read(), self.table.folders()
+        if at_least and sum(self._sizes(folders)) >= WORTH_NARROWING_BYTES:
+            rows = at_least(rows)
+        return self._combine(rows) if len(folders) > 1 else rows
+
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [ClusterPath(self.table.spark, folder).size() for folder in folders]
 
 
 class UpsertedTable:
-    """A merged table in which the rows of a later step replace those with the same keys from an earlier one."""
+    """A merged table in which the rows of a later batch replace those with the same keys from an earlier one."""
 
     def __init__(self, table: StoredTable, keys: Sequence[str]):
         self.table = table
-        self._merged = MergedTable(table, partial(latest, keys=keys, order=["step_no"]))
+        self._merged = MergedTable(table, partial(latest, keys=keys, order=["written_after"]))
 
-    def upsert(self, rows: DataFrame, step: Step) -> None:
+    def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert or replace rows, which hold each key at most once."""
-        self._merged.merge(rows.withColumn("step_no", F.lit(step.number).cast("bigint")), step)
+        self._merged.merge(rows.withColumn("written_after", F.lit(self.table.version()).cast("bigint")), step)
 
-    def read(self, select_keys: Transform = _unchanged) -> DataFrame:
+    def read(self, at_least: Transform | None = None) -> DataFrame:
         """One row per key, as in ``MergedTable.read``."""
-        return self._merged.read(select_keys).drop("step_no")
+        return self._merged.read(at_least).drop("written_after")

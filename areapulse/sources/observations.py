@@ -71,13 +71,6 @@ def undated(observations: DataFrame) -> DataFrame:
     return observations.where(parse_day("period_text").isNull()).withColumn("problem", F.lit("invalid day"))
 
 
-def fetched_between(start: date | None, end: date | None) -> Column:
-    """Whether a delivery was fetched from the start of one day up to that of another. None leaves an end open."""
-    after = F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz") if start else F.lit(True)
-    before = F.col("fetched_at") < F.lit(end).cast("timestamp_ntz") if end else F.lit(True)
-    return after & before
-
-
 def delivery_order() -> Column:
     """One number that sorts deliveries by ``fetched_at``, then ``obs_id``.
 

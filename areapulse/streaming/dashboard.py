@@ -37,7 +37,7 @@ class MobilityTrend(LiveTable):
         self._days.merge(sum_by(area_rows(batch).select(*PLACE_DAY, *TREND_MEASURES, *counts), PLACE_DAY), step)
         tails = ChangedTails(self._days.last_batch(), PLACE, "report_date", TREND_ROWS)
         means = {name: F.try_divide(name, f"{name}_count") for name in TREND_MEASURES}
-        smoothed = tails.without_run_up(smooth_days(self._days.read(tails.with_run_up).withColumns(means)))
+        smoothed = tails.without_run_up(smooth_days(self._days.read(at_least=tails.with_run_up).withColumns(means)))
         self._trend.upsert(TREND.lay_out(with_area_id(smoothed, self.run.source("areas"))), step)
 
     def read(self) -> DataFrame:
@@ -67,13 +67,7 @@ class BenefitRecipients(LiveTable):
             .withColumns({"is_relief": is_relief, "geo": F.when(~is_relief, F.col("geo"))})
         )
         self._counts.merge(self._keep_current(deliveries), step)
-        touched = self._counts.last_batch().groupBy("economy_id").agg(F.min("obs_date").alias("first_touched"))
-
-        def affected(rows: DataFrame) -> DataFrame:
-            of_touched = join_shared(rows, touched, ["economy_id"], "geo")
-            return of_touched.where("is_relief OR obs_date >= first_touched")
-
-        counts = materialize(self._counts.read(affected))
+        counts = materialize(self._counts.read(at_least=self._affected))
         jobseekers, relief = counts.where("NOT is_relief"), counts.where("is_relief")
         recipients = combine_benefits(jobseekers, relief, self.run.source("areas"))
         self._recipients.upsert(RECIPIENTS.lay_out(recipients), step)
@@ -81,6 +75,10 @@ class BenefitRecipients(LiveTable):
     def read(self) -> DataFrame:
         return RECIPIENTS.lay_out(self._recipients.read())
 
+    def _affected(self, stored: DataFrame) -> DataFrame:
+        touched = self._counts.last_batch().groupBy("economy_id").agg(F.min("obs_date").alias("first_touched"))
+        return join_shared(stored, touched, ["economy_id"], "geo").where("is_relief OR obs_date >= first_touched")
+
     @staticmethod
     def _keep_current(deliveries: DataFrame) -> DataFrame:
         return latest_deliveries(deliveries, ["economy_id", "is_relief", "geo", "obs_date"])

@@ -98,21 +98,23 @@ class RevisionAlerts(LiveTable):
             .withColumns({"last_order": F.col("first_order"), "revised_at": F.col("fetched_at")})
         )
         self._ends.merge(self._outermost(deliveries), step)
-        varied = stage(
-            self._ends.table.read()
-            .join(self._ends.last_batch(), "key_hash", "left_semi")
-            .groupBy("key_hash")
-            .agg((F.min("lowest") < F.max("highest")).alias("has_varied"))
-            .where("has_varied")
-        )
+        ends = self._ends.read(at_least=self._touched_and_varied).where(F.col("lowest") < F.col("highest"))
         is_open = ALERT_DIVISOR * F.abs(F.col("latest_value") - F.col("initial_value")) > F.abs("initial_value")
-        ends = self._ends.read(lambda rows: rows.join(varied, "key_hash", "left_semi"))
         alerts = ends.select(*SERIES_DAY, "initial_value", "latest_value", "revised_at", is_open.alias("is_open"))
         self._alerts.upsert(alerts, step)
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("is_open").drop("is_open")
 
+    def _touched_and_varied(self, stored: DataFrame) -> DataFrame:
+        varied = (
+            stored.join(self._ends.last_batch(), "key_hash", "left_semi")
+            .groupBy("key_hash")
+            .agg((F.min("lowest") < F.max("highest")).alias("has_varied"))
+            .where("has_varied")
+        )
+        return stored.join(stage(varied), "key_hash", "left_semi")
+
     @staticmethod
     def _outermost(rows: DataFrame) -> DataFrame:
         """The first, last, lowest and highest value of each observation."""
@@ -138,13 +140,15 @@ class PullStates(LiveTable):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         self._requests.merge(summarize_requests(summarize_responses(batch)), step)
-        touched = self._requests.last_batch().select("pull_id").distinct()
-        requests = self._requests.read(lambda rows: join_shared(rows, touched, ["pull_id"], "request_url"))
-        self._states.upsert(pull_states(materialize(requests)), step)
+        self._states.upsert(pull_states(materialize(self._requests.read(at_least=self._of_touched_pulls))), step)
 
     def read(self) -> DataFrame:
         return self._states.read()
 
+    def _of_touched_pulls(self, stored: DataFrame) -> DataFrame:
+        touched = self._requests.last_batch().select("pull_id").distinct()
+        return join_shared(stored, touched, ["pull_id"], "request_url")
+
 
 def stream_feed_current(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the current value of every observation as feed deliveries stream in."""

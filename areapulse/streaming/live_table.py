@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from areapulse.files import ClusterPath
-from areapulse.functions.numbers import subtotal
+from areapulse.functions.numbers import band_number
 from areapulse.run import Run
 from areapulse.sinks.tables import MergedTable, Step, StoredTable, Transform, UpsertedTable
 from areapulse.sources.tables import SCHEMAS, finite_values
@@ -92,10 +92,8 @@ class LiveTable(ABC):
         """Write the source table as instalments of about equal size. One with nothing to cut by is written whole."""
         rows = self.run.source(self.source)
         time = F.unix_seconds(F.col(self.arrival_column).cast("timestamp"))
-        shares = [number / instalments for number in range(1, instalments + 1)]
-        ends = rows.select(F.percentile_approx(time, shares, 100)).first()[0]
-        if ends:
-            instalment = subtotal(F.lit(0), *(F.when(time > end, 1).otherwise(0) for end in ends[:-1]))
-            rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(folder)
+        shares = [number / instalments for number in range(instalments)]
+        if starts := rows.select(F.percentile_approx(time, shares, 100)).first()[0]:
+            rows.withColumn("instalment", band_number(time, starts[1:])).write.partitionBy("instalment").parquet(folder)
         else:
             rows.write.parquet(f"{folder}/instalment=0")

@@ -51,6 +51,12 @@ def inputs(tmp_path: Path) -> Callable[..., str]:
     return lambda **tables: write_inputs(tmp_path / f"input-{next(numbers)}", **tables)
 
 
+@pytest.fixture
+def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes incremental jobs pick out the keys they need, as they would from large stored tables."""
+    monkeypatch.setattr("areapulse.sinks.tables.WORTH_NARROWING_BYTES", 0)
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes session settings for one test."""

@@ -140,6 +140,7 @@ def test_merging_the_same_pulls_again_changes_no_value(spark, tiny_dir, tmp_path
     assert_same_rows(again.drop("change_kind", "old_value"), merged.drop("change_kind", "old_value"))
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_a_traffic_refresh_writes_only_the_rows_that_change_and_runs_once(spark, inputs, tmp_path):
     days = days_from(date(2022, 6, 1), 40)
     july, august, september = datetime(2022, 7, 31, 23), datetime(2022, 8, 1), datetime(2022, 9, 1)
@@ -154,6 +155,10 @@ def test_a_traffic_refresh_writes_only_the_rows_that_change_and_runs_once(spark,
     written = Run(spark, folder, tmp_path).table("smoothed_traffic").folders()
     assert [spark.read.parquet(each).count() for each in written] == [79, 7, 2]
 
+    just_landed = [delivery(201, days[0], 7.0, fetched_at=september)]
+    refreshed = traffic_incremental_refresh(spark, inputs(observations=just_landed), tmp_path)
+    assert_matches_sql(refreshed, TRAFFIC_INCREMENTAL_REFRESH_SQL, inputs(observations=rows + just_landed))
+
 
 def test_a_snapshot_knows_only_what_was_fetched_before_it(spark, inputs):
     rows = [

@@ -49,8 +49,9 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert_same_rows(table.read(), [(0,)])
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_merged_batches_are_compacted_without_rewriting_a_large_first_folder(spark, tmp_path):
-    merged = MergedTable(StoredTable(spark, tmp_path), lambda rows: sum_by(rows, ["id"]), max_pending=2)
+    merged = MergedTable(StoredTable(spark, tmp_path), lambda rows: sum_by(rows, ["id"]), max_folders=3)
     for number, size in enumerate([50_000, 1, 2, 3, 3]):
         merged.merge(spark.range(size, numPartitions=1).withColumn("n", F.lit(1).cast("bigint")), Step("batch", number))
     first, *pending = merged.table.folders()

@@ -64,6 +64,7 @@ BENEFITS = [
 ]
 
 
+@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize(
     ("kind", "batches", "sql"),
     [
