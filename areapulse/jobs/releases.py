@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.operators.reshape import latest
+from areapulse.operators.skew import join_shared
 from areapulse.plans import consents, labour, trade
 from areapulse.plans.regions import REGION
 from areapulse.run import Run
-from areapulse.session import materialize, run_together
+from areapulse.session import materialize, run_together, stage
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.downloads import newest_files
+from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.feed_pages import Pulls, current_records
 from areapulse.sources.links import linked_files
 from areapulse.sources.releases import CONSENTS_RELEASE, INVALID_PERIOD, LABOUR_RELEASE, Release, unpack_release
@@ -26,16 +28,18 @@ def publish_release(
     linked = linked_files(run.source("release_archives"), run.source("landing_pages"), "economy_id")
     entries = materialize(unpack_release(linked, release))
     records = entries.where(F.col("problem").isNull())
-    chosen = materialize(newest_files(records, ["economy_id"]))
+    chosen = stage(latest(records.groupBy("economy_id", *EDITION_ORDER).count(), ["economy_id"], EDITION_ORDER))
+    series = join_shared(records, chosen.select("file_id"), ["file_id"], "record_no", group_sizes=chosen)
     bad_archives = entries.where(F.col("problem") != INVALID_PERIOD).select("file_id", "economy_id", "problem")
     tables, *_ = run_together(
         run.spark,
-        lambda: run.publish_all(plan(records.join(chosen, "file_id", "left_semi")), *sheets),
+        lambda: run.publish_all(plan(series), *sheets),
         lambda: run.report(f"{release.name}_archives", bad_archives),
         lambda: run.quarantine(f"{release.name}_release", entries.where(F.col("problem") == INVALID_PERIOD)),
     )
     figures = [name for sheet in sheets for name in sheet.headings if name != "quarter_label"]
-    return tables.join(chosen, "economy_id").select(*REGION, "quarter_label", "file_id", *figures)
+    traced = join_shared(tables, chosen, ["economy_id"], "region_name", group_sizes=chosen)
+    return traced.select(*REGION, "quarter_label", "file_id", *figures)
 
 
 def labour_release_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Filling suppressed transit station values from an area's other mobility measures."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.numbers import finite, row_total
@@ -10,9 +12,11 @@ from areapulse.run import Run
 from areapulse.sources.mobility import MEASURES, PLACE, PLACE_DAY, area_days
 
 TARGET = "transit_stations"
+PREDICTORS = (*(name for name in MEASURES if name != TARGET), "nearby")
 HELD_OUT_DAYS = (10, 20, 30)
 NEARBY_DAYS = 3
 MIN_TRAINING_DAYS = 5
+_LEAST_VARIANCE = 1e-6
 # Measures that move much as transit does, for places where transit was never reported at all.
 STAND_INS = ("retail_and_recreation", "workplaces")
 
@@ -24,39 +28,21 @@ def impute_transit(days: DataFrame) -> DataFrame:
     A day's estimate blends the predictors that it has, weighted steeply towards those with the least residual
     variance, so any pattern of missing measures is covered.
     """
-    timeline = series_window(PLACE, "day_no")
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    predictors = [*(name for name in MEASURES if name != TARGET), "nearby"]
-
-    def fit(predictor: str) -> Column:
-        statistics = {
-            "days": F.regr_count,
-            "slope": F.regr_slope,
-            "intercept": F.regr_intercept,
-            "spread": F.regr_syy,
-            "shared": F.regr_sxy,
-        }
-        return F.struct(*(each("known", predictor).over(whole).alias(name) for name, each in statistics.items()))
-
-    def prediction(predictor: str) -> Column:
-        line = F.col(f"{predictor}_fit")
-        return line["intercept"] + line["slope"] * F.col(predictor)
-
-    def weight(predictor: str) -> Column:
-        line = F.col(f"{predictor}_fit")
-        residual_variance = F.try_divide(line["spread"] - line["slope"] * line["shared"], line["days"] - 2)
-        usable = (line["days"] >= MIN_TRAINING_DAYS) & prediction(predictor).isNotNull()
-        return F.when(usable, F.pow(F.greatest(residual_variance, F.lit(1e-6)), -2))
-
     held_out = F.dayofmonth("report_date").isin(*HELD_OUT_DAYS)
-    blend = F.try_divide(
-        row_total(*(weight(name) * prediction(name) for name in predictors)), row_total(*map(weight, predictors))
-    )
+    unknown_day = F.when(F.col("known").isNull(), F.struct("report_date", TARGET, *PREDICTORS))
+    predictions = [F.col(f"{name}_line.intercept") + F.col(f"{name}_line.slope") * F.col(name) for name in PREDICTORS]
+    weights = [F.when(F.col(name).isNotNull(), F.col(f"{name}_line.weight")) for name in PREDICTORS]
+    blend = F.try_divide(row_total(*map(operator.mul, weights, predictions)), row_total(*weights))
     return (
-        days.withColumns({"known": F.when(~held_out, F.col(TARGET)), "day_no": F.unix_date("report_date")})
-        .withColumn("nearby", _nearby_mean("known", timeline))
-        .withColumns({"baseline": F.avg("known").over(whole)} | {f"{name}_fit": fit(name) for name in predictors})
-        .where(F.col("known").isNull())
+        days.withColumn("known", F.when(~held_out, F.col(TARGET)))
+        .withColumn("nearby", _nearby_mean("known"))
+        .groupBy(*PLACE)
+        .agg(
+            F.avg("known").alias("baseline"),
+            F.collect_list(unknown_day).alias("unknown_days"),
+            *(_fitted_line("known", name).alias(f"{name}_line") for name in PREDICTORS),
+        )
+        .select("*", F.inline("unknown_days"))
         .select(
             *PLACE_DAY,
             F.col(TARGET).alias("actual"),
@@ -66,9 +52,21 @@ def impute_transit(days: DataFrame) -> DataFrame:
     )
 
 
-def _nearby_mean(value: str, timeline: WindowSpec) -> Column:
+def _fitted_line(target: str, predictor: str) -> Column:
+    """A least-squares line and its weight in the blend, which is null if the line cannot be trusted."""
+    days, slope = F.regr_count(target, predictor), F.regr_slope(target, predictor)
+    residual_variance = F.try_divide(F.regr_syy(target, predictor) - slope * F.regr_sxy(target, predictor), days - 2)
+    weight = F.pow(F.greatest(residual_variance, F.lit(_LEAST_VARIANCE)), -2)
+    return F.struct(
+        slope.alias("slope"),
+        (F.regr_avgy(target, predictor) - slope * F.regr_avgx(target, predictor)).alias("intercept"),
+        F.when((days >= MIN_TRAINING_DAYS) & slope.isNotNull(), weight).alias("weight"),
+    )
+
+
+def _nearby_mean(value: str) -> Column:
     """The mean over the surrounding days, without the day itself."""
-    around = timeline.rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
+    around = series_window(PLACE, F.unix_date("report_date")).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
     others = F.count(value).over(around) - F.col(value).isNotNull().cast("int")
     return F.try_divide(F.sum(value).over(around) - F.coalesce(value, F.lit(0.0)), others)
 

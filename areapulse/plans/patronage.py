@@ -45,21 +45,26 @@ def typed_history(displayed: DataFrame) -> DataFrame:
     )
 
 
+def _newest_workbooks(boardings: DataFrame) -> DataFrame:
+    return newest_files(boardings.where(F.col("problem").isNull() & (F.col("row_pos") == 0)), ["area_id"])
+
+
 def newest_boardings(boardings: DataFrame) -> DataFrame:
     """The rows of each area's newest workbook that has any."""
-    usable = boardings.where(F.col("problem").isNull())
-    return usable.join(newest_files(usable.where(F.col("row_pos") == 0), ["area_id"]), "file_id", "left_semi")
+    return boardings.join(_newest_workbooks(boardings), "file_id", "left_semi")
+
 
+def smoothed_year(boardings: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
+    """Smooth each workbook's boardings, then keep that year's rows and the first row, which stands for the file."""
+    smoothed = boardings.withColumn("smoothed", smoothed_count("boardings", series_window(["file_id"], "row_pos")))
+    return smoothed.where((F.year("business_date") == year) | (F.col("row_pos") == 0))
 
-def refresh_history(history: DataFrame, boardings: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
-    """Replace a year's column, by position, with smoothed boardings. Areas without boardings keep their rows."""
+
+def refresh_history(history: DataFrame, smoothed: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
+    """Replace a year's column, by position, from each area's newest workbook. Areas without one keep their rows."""
     column = f"y{year}"
-    fresh = (
-        newest_boardings(boardings)
-        .withColumn(column, smoothed_count("boardings", series_window(["area_id"], "row_pos")))
-        .where(F.year("business_date") == year)
-    )
-    covered = boardings.where(F.col("problem").isNull() & (F.col("row_pos") == 0)).select("area_id").distinct()
+    fresh = newest_boardings(smoothed).where(F.year("business_date") == year).withColumnRenamed("smoothed", column)
+    covered = _newest_workbooks(smoothed)
     refreshed = refresh_column(
         history.join(covered, "area_id", "left_semi"), fresh, ["area_id"], "row_no", "row_pos", column
     )
@@ -79,7 +84,7 @@ def publish(run: Run) -> DataFrame:
     """Refresh the sheet from the workbooks that a landing page links to, and quarantine the unreadable ones."""
     linked = linked_files(run.source("workbook_files"), run.source("landing_pages"))
     history, boardings = run_together(
-        run.spark, lambda: published_history(run), lambda: materialize(daily_boardings(linked))
+        run.spark, lambda: published_history(run), lambda: materialize(smoothed_year(daily_boardings(linked)))
     )
     unreadable = boardings.where(F.col("problem").isNotNull()).select("file_id", "area_id", "problem")
     published, _ = run_together(

@@ -10,6 +10,7 @@ from areapulse.functions.columns import any_of
 from areapulse.operators.reshape import pivot_mean, union_by_name
 from areapulse.operators.series import series_window
 from areapulse.operators.skew import join_shared
+from areapulse.session import materialize
 
 REGION = ("economy_id", "region_name")
 QUARTERS_PER_YEAR = 4
@@ -49,6 +50,7 @@ def beside_total(means: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     A region gets every quarter in which it or the total has a row. The result is partitioned by region.
     """
+    means = materialize(means)
     is_total = F.col("region_name") == ALL_REGIONS
     total_names = {name: f"total_{name}" for name in measures}
     own = means.where(~is_total)

@@ -1,4 +1,4 @@
-"""Headed CSV files that are held as text in a ``body`` column, parsed with Spark expressions.
+"""Headed CSV files that are held as rows with a ``file_id`` and a text ``body``, parsed with Spark expressions.
 
 Each file has its own header, so columns are found by name whatever their order. Quoted fields may hold commas,
 line breaks and doubled quotes. Blank lines are skipped, and records are numbered from 1 after the header.
@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.functions.columns import evaluate_once
+from areapulse.session import full_width
+
+RECORDS_PER_BUNDLE = 1_000
 
 # Possessive quantifiers never backtrack, so matching is linear and safe on fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -45,12 +48,22 @@ def split_files(files: DataFrame) -> DataFrame:
 def explode_records(files: DataFrame) -> DataFrame:
     """Turn split files into a row per record, with ``record_no`` and ``fields``.
 
+    Records are dealt out over the cluster in bundles, so that a very large file is not parsed by a single task.
     A file without records keeps one row in which both are null, so that it can still be reported.
     """
     kept = [name for name in files.columns if name != "records"]
-    records = files.select(*kept, F.posexplode_outer("records").alias("_index", "_record"))
-    fields = evaluate_once(split_fields(F.col("_record")))
-    return records.select(*kept, (F.col("_index") + 1).alias("record_no"), fields.alias("fields"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_BUNDLE))
+    bundles = F.transform(firsts, lambda first: F.slice("records", first, RECORDS_PER_BUNDLE))
+    return (
+        files.select(*kept, F.posexplode_outer(bundles).alias("_bundle_no", "_bundle"))
+        .repartition(full_width(files.sparkSession), "file_id", "_bundle_no", F.get("_bundle", 0))
+        .select(*kept, "_bundle_no", F.posexplode_outer("_bundle").alias("_index", "_record"))
+        .select(
+            *kept,
+            (F.col("_bundle_no") * RECORDS_PER_BUNDLE + F.col("_index") + 1).alias("record_no"),
+            evaluate_once(split_fields(F.col("_record"))).alias("fields"),
+        )
+    )
 
 
 def csv_columns(files: DataFrame, columns: Mapping[str, str | re.Pattern]) -> DataFrame:

@@ -47,7 +47,8 @@ def decode_characters(text: Column) -> Column:
         character = F.when(code.startswith("#"), by_number).otherwise(F.try_element_at(by_name, code))
         return F.coalesce(F.concat(character, F.substr(piece, F.length(code) + 2)), piece)
 
-    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")).otherwise(text)
+    in_full = F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
+    return F.when(text.rlike("&(?!amp;)"), in_full).otherwise(F.replace(text, F.lit("&amp;"), F.lit("&")))
 
 
 def page_links(page: ColumnOrName) -> Column:

@@ -38,17 +38,24 @@ def test_any_text_splits_as_the_csv_module_splits_it(spark, bodies):
 
 def test_columns_are_found_by_header_in_each_file(spark):
     bodies = ['\ufeffa,"b, c",a\r\n1,"x\r\n""y""",9,surplus\r\n\r\n2\r\n', '"b, d",z\n ,\n', "a\n", "", None]
-    files = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    files = spark.createDataFrame(list(enumerate(bodies)), "file_id int, body string")
     records = csv_columns(files, {"a": "a", "b": re.compile("^b,")}).dropna(subset=["record_no"])
     assert_same_rows(records, [(0, 1, "1", 'x\r\n"y"'), (0, 2, "2", None), (1, 1, None, " ")])
 
 
 def test_very_long_fields_and_lines_are_read_whole(spark):
     body = "a,b\n" + '"' + 'x""' * 200_000 + '",' + "y," * 200_000
-    record = csv_columns(spark.createDataFrame([(body,)], "body string"), {"a": "a", "b": "b"}).first()
+    record = csv_columns(spark.createDataFrame([(1, body)], "file_id int, body string"), {"a": "a", "b": "b"}).first()
     assert (record.a, record.b) == ('x"' * 200_000, "y")
 
 
+def test_a_long_file_is_parsed_by_many_tasks_and_numbered_as_one(spark):
+    body = "\n".join(["a", *map(str, range(1, 20_002))])
+    records = csv_columns(spark.createDataFrame([(1, body)], "file_id int, body string"), {"a": "a"})
+    assert_same_rows(records, [(1, n, str(n)) for n in range(1, 20_002)])
+    assert records.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_a_folder_of_csv_is_read_as_text(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes('Period,n.b.\n2020.10,"Sø, ""x""",\n'.encode("latin-1"))
     (tmp_path / "two.csv").write_bytes(b"Period,n.b.\n..,NA\n")
