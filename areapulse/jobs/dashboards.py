@@ -39,7 +39,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Section:
-    """Sheets that are computed together, and the function that publishes them."""
+    """Sheets that are computed together, and the function that publishes them.
+
+    A section counts as done once its sheets are, so the function writes any reports before them.
+    """
 
     sheets: Sequence[Sheet]
     publish: Callable[[Run], object]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from areapulse.operators.align import join_null_safe
 from areapulse.session import materialize, stage
 
+DAYS_PER_RUN_UP_ROW = 3
+
 
 class ChangedTails:
     """Each changed series from its earliest changed day onwards.
@@ -24,9 +26,9 @@ class ChangedTails:
     def with_run_up(self, stored: DataFrame) -> DataFrame:
         """The stored rows of the tails and of their run-ups.
 
-        A few days nearly always hold a whole run-up. A series with a long gap there gets all of its history instead.
+        The days just before a tail nearly always hold its run-up. A series with a long gap there gets all its history.
         """
-        is_near = self._day >= F.date_sub("_start", 3 * self._run_up_rows)
+        is_near = self._day >= F.date_sub("_start", DAYS_PER_RUN_UP_ROW * self._run_up_rows)
         near = materialize(join_null_safe(stored, self._starts, self._keys).where(is_near))
         run_up_days = F.count_distinct(F.when(self._day < F.col("_start"), self._day))
         short = (

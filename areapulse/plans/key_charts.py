@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from areapulse.functions.columns import evaluate_once
 from areapulse.functions.dates import quarter_label
 from areapulse.run import Run
-from areapulse.session import materialize, run_together
+from areapulse.session import materialize
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.downloads import newest_files
 from areapulse.sources.workbooks import cell_date, sheet_range, sheet_rows
@@ -95,12 +95,8 @@ def publish(run: Run, sheets: Sequence[Sheet]) -> list[DataFrame]:
     """Publish some of the three sheets, and quarantine the workbooks that could not serve them."""
     tabs, builders = zip(*(_CONTENTS[sheet.name] for sheet in sheets))
     charts = KeyCharts(run.source("workbook_files"), sorted(set(tabs)))
-    *published, _ = run_together(
-        run.spark,
-        *(partial(run.publish, build(charts), sheet) for build, sheet in zip(builders, sheets)),
-        lambda: run.quarantine("key_charts", charts.problems()),
-    )
-    return published
+    run.quarantine("key_charts", charts.problems())
+    return [run.publish(build(charts), sheet) for build, sheet in zip(builders, sheets)]
 
 
 def unemployment_rate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

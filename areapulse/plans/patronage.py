@@ -87,12 +87,8 @@ def publish(run: Run) -> DataFrame:
         run.spark, lambda: published_history(run), lambda: materialize(smoothed_year(daily_boardings(linked)))
     )
     unreadable = boardings.where(F.col("problem").isNotNull()).select("file_id", "area_id", "problem")
-    published, _ = run_together(
-        run.spark,
-        lambda: run.publish(refresh_history(history, boardings), PATRONAGE),
-        lambda: run.quarantine("patronage_workbooks", unreadable),
-    )
-    return published
+    run.quarantine("patronage_workbooks", unreadable)
+    return run.publish(refresh_history(history, boardings), PATRONAGE)
 
 
 def patronage_overlay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

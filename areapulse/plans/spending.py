@@ -7,7 +7,7 @@ from areapulse.functions.numbers import from_points
 from areapulse.operators.reshape import latest
 from areapulse.operators.skew import join_shared
 from areapulse.run import Run
-from areapulse.session import materialize, run_together
+from areapulse.session import materialize
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.spending import NATIONAL, REGIONAL, matrix_files, matrix_lines, week_points
@@ -69,12 +69,8 @@ def missing_areas(lines: DataFrame, areas: DataFrame) -> DataFrame:
 def publish(run: Run) -> DataFrame:
     """Publish the sheet, and report the areas that it lacks."""
     lines, areas = materialize(current_lines(run.source("csv_downloads"))), run.source("areas")
-    published, _ = run_together(
-        run.spark,
-        lambda: run.publish(spending(lines, areas), SPENDING),
-        lambda: run.report("areas_without_spending", missing_areas(lines, areas)),
-    )
-    return published
+    run.report("areas_without_spending", missing_areas(lines, areas))
+    return run.publish(spending(lines, areas), SPENDING)
 
 
 def card_spending(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

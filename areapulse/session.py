@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,9 +43,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     """Fit the number of shuffle partitions to a table of this size, unless the session has set its own."""
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if spark.conf.get(_PARTITIONS_SETTING, None) is None:
         needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set("spark.sql.shuffle.partitions", max(needed, spark.sparkContext.defaultParallelism))
+        spark.conf.set(_PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="areapulse-")
         if context.getCheckpointDir() is None:
@@ -88,7 +89,8 @@ def stage(frame: DataFrame) -> DataFrame:
 
 def full_width(spark: SparkSession) -> int:
     """A partition count for work that is heavy for its size, which adaptive execution would otherwise merge."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -108,3 +110,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

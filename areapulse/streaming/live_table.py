@@ -15,6 +15,8 @@ from areapulse.sources.tables import SCHEMAS, finite_values
 
 INSTALMENTS = 3
 BATCH_BYTES_PER_CORE = 256 << 20
+# By default Spark ignores a file that is a week older than the newest one, as a moved or restored file may be.
+MAX_FILE_AGE = "36500d"
 
 
 class LiveTable(ABC):
@@ -48,6 +50,7 @@ class LiveTable(ABC):
         stream = (
             spark.readStream.schema(SCHEMAS[self.source])
             .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+            .option("maxFileAge", MAX_FILE_AGE)
             .parquet(self.inbox, recursiveFileLookup=True)
         )
         return (

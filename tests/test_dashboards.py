@@ -94,6 +94,16 @@ def test_a_restart_does_only_what_is_left(spark, tiny_dir, sample_dir, tmp_path)
     assert (versions("labour"), versions("construction")) == (6, 5)
 
 
+def test_a_restart_also_writes_the_report_that_was_interrupted(spark, inputs, tmp_path, monkeypatch):
+    folder = inputs(areas=[area()])
+    dashboard = replace(DAILY, sections=[Section(spending.SHEETS, spending.publish)], unusable_rows={})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Run, "report", lambda *arguments: 1 / 0)
+        run_dashboard(dashboard, spark, folder, tmp_path)
+    run_dashboard(dashboard, spark, folder, tmp_path)
+    assert Run(spark, folder, tmp_path).table("areas_without_spending", "reports").read().count() == 1
+
+
 def test_a_changed_source_schema_stops_the_run_before_it_writes(spark, inputs, tmp_path):
     folder, output = inputs(), tmp_path / "output"
     pq.write_table(pa.table({"area_id": ["1"]}), Path(folder, "areas.parquet"))

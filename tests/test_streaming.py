@@ -1,6 +1,7 @@
 """Live tables under late, repeated and interrupted batches."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -103,10 +104,12 @@ def test_the_table_is_right_after_each_batch_despite_a_crash(spark, inputs, tmp_
     assert_matches_sql(kind(run).read(), sql, inputs(areas=areas, **{kind.source: batches[0] + batches[1]}))
 
 
-def test_a_second_backfill_takes_in_only_what_has_landed_since(spark, inputs, tmp_path):
+def test_a_second_backfill_takes_in_only_what_has_landed_since_however_old_the_file(spark, inputs, tmp_path):
     folder = inputs(areas=[area()], mobility_reports=REPORTS[0])
     stream_mobility_trend(spark, folder, tmp_path)
     inbox = MobilityTrend(Run(spark, folder, tmp_path)).inbox
     pq.write_table(arrow_table("mobility_reports", REPORTS[1]), Path(inbox, "late.parquet"))
+    years_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(Path(inbox, "late.parquet"), (years_ago, years_ago))
     everything = inputs(areas=[area()], mobility_reports=REPORTS[0] + REPORTS[1])
     assert_matches_sql(stream_mobility_trend(spark, folder, tmp_path), MOBILITY_TREND_SQL, everything)
