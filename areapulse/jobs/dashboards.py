@@ -92,8 +92,7 @@ DAILY = Dashboard(
         Section(patronage.SHEETS, patronage.publish),
         _key_charts_section(key_charts.CONFIDENCE_RECENT),
         Section(spending.SHEETS, spending.publish),
-        Section([overlays.LIGHT_TRAFFIC], overlays.publish_light_traffic),
-        Section([overlays.HEAVY_TRAFFIC], overlays.publish_heavy_traffic),
+        Section(overlays.TRAFFIC_SHEETS, overlays.publish_traffic),
         Section([overlays.ARRIVALS], overlays.publish_arrivals),
         Section(mobility.SHEETS, mobility.publish),
     ],

@@ -9,21 +9,23 @@ from areapulse.operators.align import year_overlay
 from areapulse.operators.series import rolling_mean, series_window
 from areapulse.run import Run
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.observations import EXTRACTS, current
+from areapulse.sources.observations import EXTRACTS, current, tag_extracts
 
 BASE_YEAR = 2019
 CURRENT_YEAR = 2022
 SMOOTHING_ROWS = 7
 COUNTER = ("economy_id", "geo", "label2")
+VEHICLES = ("light", "heavy")
 
 
-def _sheet(name: str, workbook: str, slot: int, keys: Sequence[str]) -> Sheet:
-    years = {f"y{year}": str(year) for year in (BASE_YEAR, CURRENT_YEAR)}
-    return Sheet(name, workbook, slot, keys, {"obs_date": "Date", **years}, formats={"A": "dd-mmm"}, order="obs_date")
+def _sheet(name: str, workbook: str, slot: int, keys: Sequence[str], rows: str = "true") -> Sheet:
+    headings = {"obs_date": "Date"} | {f"y{year}": str(year) for year in (BASE_YEAR, CURRENT_YEAR)}
+    return Sheet(name, workbook, slot, keys, headings, formats={"A": "dd-mmm"}, order="obs_date", rows=rows)
 
 
-LIGHT_TRAFFIC = _sheet("light_traffic_overlay", "transport", 0, COUNTER)
-HEAVY_TRAFFIC = _sheet("heavy_traffic_overlay", "transport", 1, COUNTER)
+LIGHT_TRAFFIC = _sheet("light_traffic_overlay", "transport", 0, COUNTER, "vehicles = 'light'")
+HEAVY_TRAFFIC = _sheet("heavy_traffic_overlay", "transport", 1, COUNTER, "vehicles = 'heavy'")
+TRAFFIC_SHEETS = (LIGHT_TRAFFIC, HEAVY_TRAFFIC)
 ARRIVALS = _sheet("arrivals_overlay", "arrivals", 0, ["economy_id"])
 
 
@@ -32,11 +34,15 @@ def smoothed_count(value: str, series: WindowSpec) -> Column:
     return round_half_even(rolling_mean(value, SMOOTHING_ROWS, series))
 
 
-def traffic(observations: DataFrame, extract: str, base_year: int = BASE_YEAR, year: int = CURRENT_YEAR) -> DataFrame:
-    """The overlay of every counter in a traffic extract. Smoothing runs over the whole history, before the cut."""
-    counts = current(observations, EXTRACTS[extract], COUNTER)
-    smoothed = counts.withColumn("smoothed", smoothed_count("obs_value", series_window(COUNTER, "obs_date")))
-    return year_overlay(smoothed, COUNTER, "obs_date", "smoothed", base_year, [year])
+def traffic(
+    observations: DataFrame, vehicles: Sequence[str] = VEHICLES, base_year: int = BASE_YEAR, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """The overlay of every counter and kind of vehicle. Smoothing runs over the whole history, before the cut."""
+    keys = [*COUNTER, "vehicles"]
+    matches = {kind: EXTRACTS[f"{kind}_traffic"].matches() for kind in vehicles}
+    counts = current(tag_extracts(observations, matches, "vehicles"), series=keys)
+    smoothed = counts.withColumn("smoothed", smoothed_count("obs_value", series_window(keys, "obs_date")))
+    return year_overlay(smoothed, keys, "obs_date", "smoothed", base_year, [year])
 
 
 def arrivals(observations: DataFrame, base_year: int = BASE_YEAR, year: int = CURRENT_YEAR) -> DataFrame:
@@ -45,26 +51,26 @@ def arrivals(observations: DataFrame, base_year: int = BASE_YEAR, year: int = CU
     return year_overlay(counts, ["economy_id"], "obs_date", "obs_value", base_year, [year])
 
 
-def publish_light_traffic(run: Run) -> DataFrame:
-    return run.publish(traffic(run.source("observations"), "light_traffic"), LIGHT_TRAFFIC)
-
-
-def publish_heavy_traffic(run: Run) -> DataFrame:
-    return run.publish(traffic(run.source("observations"), "heavy_traffic"), HEAVY_TRAFFIC)
+def publish_traffic(run: Run) -> None:
+    """Publish both traffic sheets from one pass over the observations."""
+    run.publish_all(traffic(run.source("observations")), *TRAFFIC_SHEETS)
 
 
 def publish_arrivals(run: Run) -> DataFrame:
+    """Publish the arrivals sheet."""
     return run.publish(arrivals(run.source("observations")), ARRIVALS)
 
 
 def light_traffic_overlay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the smoothed light vehicle counts of 2022 beside 2019, for every area and counting site."""
-    return publish_light_traffic(Run(spark, input_dir, output_dir))
+    run = Run(spark, input_dir, output_dir)
+    return run.publish(traffic(run.source("observations"), ["light"]), LIGHT_TRAFFIC)
 
 
 def heavy_traffic_overlay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the smoothed heavy vehicle counts of 2022 beside 2019, for every area and counting site."""
-    return publish_heavy_traffic(Run(spark, input_dir, output_dir))
+    run = Run(spark, input_dir, output_dir)
+    return run.publish(traffic(run.source("observations"), ["heavy"]), HEAVY_TRAFFIC)
 
 
 def arrivals_overlay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

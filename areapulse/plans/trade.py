@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.functions.columns import any_of
 from areapulse.functions.dates import quarter_label
 from areapulse.functions.numbers import from_thousands, growth, residual, subtotal
 from areapulse.operators.reshape import pivot_mean
@@ -16,7 +15,7 @@ from areapulse.operators.skew import join_shared
 from areapulse.plans.regions import QUARTERS_PER_YEAR
 from areapulse.run import Run
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.observations import ALL_CARGO, CARGO, EXTRACTS, FIRST_TRADE_MONTH, current
+from areapulse.sources.observations import ALL_CARGO, CARGO, EXTRACTS, FIRST_TRADE_MONTH, current, tag_extracts
 
 DIRECTIONS = ("exports", "imports")
 MONTHS_PER_YEAR = 12
@@ -59,10 +58,9 @@ def monthly_trade(
 
     The result is partitioned by area.
     """
-    matches = direction_matches(directions, since)
     port_values = (
-        cargo.where(any_of(matches.values()) & F.col("obs_value").isNotNull())
-        .withColumn("direction", F.coalesce(*(F.when(match, direction) for direction, match in matches.items())))
+        tag_extracts(cargo, direction_matches(directions, since), "direction")
+        .where(F.col("obs_value").isNotNull())
         .groupBy("economy_id", "label2", "direction", "obs_date")
         .agg(F.avg("obs_value").alias("obs_value"))
     )

@@ -1,13 +1,13 @@
 """The statistics feed: its series, the extracts that dashboards use, and which delivery of a day counts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.functions.columns import evaluate_once
+from areapulse.functions.columns import any_of, evaluate_once
 from areapulse.functions.dates import parse_day
 from areapulse.sources.tables import read_table
 
@@ -66,6 +66,12 @@ def dated(observations: DataFrame, extract: Extract = WHOLE_FEED) -> DataFrame:
     return with_day(observations).where(F.col("obs_date").isNotNull() & extract.matches())
 
 
+def tag_extracts(rows: DataFrame, matches: Mapping[str, Column], tag: str) -> DataFrame:
+    """Keep the rows that meet one of some exclusive conditions, and name it in the column ``tag``."""
+    name = F.coalesce(*(F.when(match, name) for name, match in matches.items()))
+    return rows.where(any_of(matches.values())).withColumn(tag, name)
+
+
 def undated(observations: DataFrame) -> DataFrame:
     """The deliveries that ``dated`` leaves out, with their ``problem``."""
     return observations.where(parse_day("period_text").isNull()).withColumn("problem", F.lit("invalid day"))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from areapulse.session import SHARED_FOLDER_SETTING, build_session
 from tests.support.build import write_inputs
+from tests.support.jumble import write_jumble
 from tests.support.roughen import write_rough_copy
 
 
@@ -44,6 +45,12 @@ def rough_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_rough_copy(sample_dir, tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def jumbled_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Random rows that keep nothing but the tables' schemas and their rule that equal ids are copies."""
+    return write_jumble(tmp_path_factory.mktemp("jumble"))
+
+
 @pytest.fixture
 def inputs(tmp_path: Path) -> Callable[..., str]:
     """Builds an input folder from rows given by table name. The other tables are empty."""

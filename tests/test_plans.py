@@ -25,7 +25,7 @@ PLANS = {
     "benefits": lambda run: benefits.benefits(run.source("observations"), run.source("areas")),
     "trade": trade.stored_trade,
     "mobility": lambda run: mobility.trend(run.source("mobility_reports"), run.source("areas")),
-    "traffic": lambda run: overlays.traffic(run.source("observations"), "light_traffic"),
+    "traffic": lambda run: overlays.traffic(run.source("observations")),
     "arrivals": lambda run: overlays.arrivals(run.source("observations")),
     "spending": lambda run: spending.spending(spending.current_lines(run.source("csv_downloads")), run.source("areas")),
     "links": lambda run: find_links(run.source("landing_pages")),

@@ -27,6 +27,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
+def test_a_local_session_may_leave_its_shared_folder_unset(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen == [*map(str, tmp_path.iterdir())]
+
+
 def test_shuffles_are_sized_only_if_the_session_leaves_them_open(spark, settings):
     setting = "spark.sql.shuffle.partitions"
     settings(setting, 3)

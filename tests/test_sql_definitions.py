@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
@@ -36,9 +37,18 @@ def definition_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if definition_of(name)])
-def test_query_matches_its_definition(request, spark, rough_dir, name):
-    def check(name):
-        assert_matches_sql(JOBS[name](spark, rough_dir), definition_of(name), rough_dir)
+DEFINED = [name for name in JOBS if definition_of(name)]
 
-    check_alongside(request, check)
+
+def check_definition(spark, input_dir, name):
+    assert_matches_sql(JOBS[name](spark, input_dir), definition_of(name), input_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition_on_damaged_samples(request, spark, rough_dir, name):
+    check_alongside(request, partial(check_definition, spark, rough_dir))
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED if ".recipes." not in JOBS[name].__module__])
+def test_query_matches_its_definition_on_random_rows(request, spark, jumbled_dir, name):
+    check_alongside(request, partial(check_definition, spark, jumbled_dir))
