@@ -29,6 +29,8 @@ PROBES = 200
 MAX_CELLS = 4_096
 SAMPLES_PER_CELL = 32
 
+# 2^64 divided by the golden ratio. Its multiples scatter even consecutive ids evenly.
+_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS = "id bigint, neighbour_id bigint, distance double"
 # The ids of some points, and their vectors as the rows of a matrix.
 _Points = tuple[np.ndarray, np.ndarray]
@@ -141,7 +143,7 @@ def _unpack(rows: pa.Table | pa.RecordBatch) -> _Points:
 def _heights(ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """Projections with a tiny offset that depends on the id, so that even identical points can be divided."""
     heights = (vectors * directions).sum(axis=1)
-    scattered = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) / 2.0**64
+    scattered = ids.astype(np.uint64) * _GOLDEN_STEP / 2.0**64
     return heights + scattered * 1e-6 * (1 + np.abs(heights))
 
 

@@ -32,9 +32,12 @@ class MobilityTrend(LiveTable):
         self._days = self.merged_table("days", lambda days: sum_by(days, PLACE_DAY))
         self._trend = self.upserted_table("published", ["area_id", "report_date"])
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return area_rows(rows)
+
     def apply(self, batch: DataFrame, step: Step) -> None:
         counts = (F.col(name).isNotNull().cast("bigint").alias(f"{name}_count") for name in TREND_MEASURES)
-        self._days.merge(sum_by(area_rows(batch).select(*PLACE_DAY, *TREND_MEASURES, *counts), PLACE_DAY), step)
+        self._days.merge(sum_by(batch.select(*PLACE_DAY, *TREND_MEASURES, *counts), PLACE_DAY), step)
         tails = ChangedTails(self._days.last_batch(), PLACE, "report_date", TREND_ROWS)
         means = {name: F.try_divide(name, f"{name}_count") for name in TREND_MEASURES}
         smoothed = tails.without_run_up(smooth_days(self._days.read(at_least=tails.with_run_up).withColumns(means)))
@@ -59,13 +62,12 @@ class BenefitRecipients(LiveTable):
         self._counts = self.merged_table("counts", self._keep_current)
         self._recipients = self.upserted_table("published", ["area_id", "obs_date"])
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(EXTRACTS["jobseekers"].matches() | EXTRACTS["relief"].matches())
+
     def apply(self, batch: DataFrame, step: Step) -> None:
         is_relief = EXTRACTS["relief"].matches()
-        deliveries = (
-            dated(batch)
-            .where(EXTRACTS["jobseekers"].matches() | is_relief)
-            .withColumns({"is_relief": is_relief, "geo": F.when(~is_relief, F.col("geo"))})
-        )
+        deliveries = dated(batch).withColumns({"is_relief": is_relief, "geo": F.when(~is_relief, F.col("geo"))})
         self._counts.merge(self._keep_current(deliveries), step)
         counts = materialize(self._counts.read(at_least=self._affected))
         jobseekers, relief = counts.where("NOT is_relief"), counts.where("is_relief")

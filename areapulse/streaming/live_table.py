@@ -35,9 +35,13 @@ class LiveTable(ABC):
         self.folder = f"{run.output_dir}/live/{self.name}"
         self.inbox = f"{self.folder}/inbox"
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """The source rows that can affect this table. Others are dropped at the scan."""
+        return rows
+
     @abstractmethod
     def apply(self, batch: DataFrame, step: Step) -> None:
-        """Store the effect of one batch, whose rows may be late, repeated and in any order."""
+        """Store the effect of one batch of relevant rows, which may be late, repeated and in any order."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -54,7 +58,7 @@ class LiveTable(ABC):
             .parquet(self.inbox, recursiveFileLookup=True)
         )
         return (
-            finite_values(stream)
+            self.relevant(finite_values(stream))
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Step(self.name, number)))
             .trigger(**trigger)
             .start(checkpointLocation=f"{self.folder}/progress")
@@ -93,7 +97,7 @@ class LiveTable(ABC):
 
     def _cut(self, folder: str, instalments: int) -> None:
         """Write the source table as instalments of about equal size. One with nothing to cut by is written whole."""
-        rows = self.run.source(self.source)
+        rows = self.relevant(self.run.source(self.source))
         time = F.unix_seconds(F.col(self.arrival_column).cast("timestamp"))
         shares = [number / instalments for number in range(instalments)]
         if starts := rows.select(F.percentile_approx(time, shares, 100)).first()[0]:

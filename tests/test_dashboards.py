@@ -61,9 +61,9 @@ def test_a_run_publishes_formats_and_measures_every_table(spark, rough_dir, tmp_
     for name, (book, slot, patterns) in LAYOUT[job].items():
         published, rows = run.workbook(book).read(slot), expected_table(name, rough_dir)
         assert [pattern_of(field) for field in published.schema if pattern_of(field)] == patterns
-        assert_has_records(
-            published.where("refreshed").drop("refreshed") if name == "patronage_overlay" else published, rows
-        )
+        if name == "patronage_overlay":
+            published = published.where("refreshed").drop("refreshed")
+        assert_has_records(published, rows)
         numbers = [abs(value) for row in rows for value in row.values() if isinstance(value, float)]
         expected_summary.append((book, slot, name, len(rows), len(numbers), sum(numbers)))
     assert_same_rows(summary, expected_summary)
