@@ -18,10 +18,17 @@ log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("analysis", "jobs", "models", "plans", "recipes", "sources", "streaming")
+
 
 def find_jobs() -> dict[str, Job]:
-    """All jobs of the package by name."""
-    modules = (importlib.import_module(each.name) for each in pkgutil.walk_packages(areapulse.__path__, "areapulse."))
+    """All indicator jobs by name."""
+    packages = (importlib.import_module(f"areapulse.{name}") for name in JOB_PACKAGES)
+    modules = (
+        importlib.import_module(each.name)
+        for package in packages
+        for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in modules

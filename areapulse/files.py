@@ -1,11 +1,25 @@
 """Paths on whichever file system the cluster uses, for the small records kept beside the data."""
 
 import uuid
+from collections.abc import Callable
+from functools import cached_property, partial
+from urllib.parse import SplitResult, unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
+# PyArrow's S3 options, and the Hadoop settings under "fs.s3a" that mean the same.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
 
 class ClusterPath:
     """A file or folder reached through the session's Hadoop configuration."""
@@ -64,3 +78,53 @@ class ClusterPath:
         finally:
             stream.close()
         draft.move_to(self.text)
+
+
+class TaskFolder:
+    """A folder whose files Python tasks write and read themselves, for formats that Spark has no writer for.
+
+    It is made on the session and sent to the tasks, which reach it through PyArrow with the session's settings.
+    Mounted folders, HDFS and S3 are supported. Any other scheme is refused here, before any work is done.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        address = urlsplit(str(folder))
+        if not address.scheme:
+            address = urlsplit(ClusterPath(spark, folder).uri())
+            address = address._replace(path=unquote(address.path))
+        self._connect, self._root = _connection(spark, address)
+
+    def write(self, name: str, content: bytes) -> None:
+        """Write a file that takes its name only when complete, so that a retried task does no harm."""
+        draft = f"{self._root}/_draft-{uuid.uuid4().hex}"
+        self._system.create_dir(self._root)
+        with self._system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        self._system.move(draft, f"{self._root}/{name}")
+
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any offset."""
+        return self._system.open_input_file(f"{self._root}/{name}")
+
+    @cached_property
+    def _system(self) -> fs.FileSystem:
+        return self._connect()
+
+
+def _connection(spark: SparkSession, address: SplitResult) -> tuple[Callable[[], fs.FileSystem], str]:
+    """How a task connects to the file system of an address, and the path within it."""
+    if address.scheme == "file":
+        return fs.LocalFileSystem, address.path
+    if address.scheme in ("s3", "s3a"):
+        hadoop = spark._jsc.hadoopConfiguration()
+        options = {
+            option: hadoop.get(f"fs.s3a.bucket.{address.netloc}.{setting}") or hadoop.get(f"fs.s3a.{setting}") or None
+            for option, setting in _S3_SETTINGS.items()
+        }
+        return partial(fs.S3FileSystem, **options), address.netloc + address.path
+    if address.scheme in ("hdfs", "viewfs"):
+        prefix, settings = "spark.hadoop.", spark.sparkContext.getConf().getAll()
+        hadoop = {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+        host = f"{address.scheme}://{address.hostname}" if address.hostname else "default"
+        return partial(fs.HadoopFileSystem, host, address.port or 0, extra_conf=hadoop), address.path
+    raise ValueError(f"tasks cannot open {address.scheme}:// folders; use a mounted folder, HDFS or S3")

@@ -86,12 +86,16 @@ class StoredTable:
 
     def append(self, rows: DataFrame, step: Step | None = None, partition_by: str | None = None) -> "StoredTable":
         """Add rows to the table. One that is written with ``partition_by`` is read a partition at a time."""
+        partitions = [partition_by] if partition_by else []
+        return self.append_files(rows.write.partitionBy(partitions).parquet, rows.drop(*partitions).schema, step)
+
+    def append_files(
+        self, write: Callable[[str], object], schema: StructType, step: Step | None = None
+    ) -> "StoredTable":
+        """Add whatever ``write`` puts into a new folder to the table."""
         if not self.has(step):
             base = self._current()
-            partitions = [partition_by] if partition_by else []
-            steps = base.steps | dict([step] if step else [])
-            writer = rows.write.partitionBy(partitions)
-            self._write(base, writer.parquet, rows.drop(*partitions).schema, base.folders, steps)
+            self._write(base, write, schema, base.folders, base.steps | dict([step] if step else []))
         return self
 
     def rewrite(self, transform: Transform, skip: int = 0) -> None:
