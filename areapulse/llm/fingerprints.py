@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.functions.columns import evaluate_once
 from areapulse.llm.frames import text_or_empty
 
 SAMPLES = 64
@@ -16,6 +17,8 @@ SAMPLE_DIGITS = 4
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _QUANTILE_BITS = 16
+# An absent term is given so small a weight that its values exceed this one, which no real term's do.
+_NO_TERM = 1e9
 
 
 def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES) -> DataFrame:
@@ -48,7 +51,7 @@ def fingerprint_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMP
     """
     quantiles = _gamma_quantiles(terms.sparkSession)
     names = [f"key_{number}" for number in range(len(keys))]
-    log_weight = F.coalesce(F.log("weight"), F.lit(-1e15))
+    log_weight = F.coalesce(F.log("weight"), F.lit(-2 * _NO_TERM))
     prepared = terms.select(*keys, F.xxhash64("term"), log_weight, *quantiles)
     prepared = prepared.toDF(*names, "term", "log_weight", "gammas", "log_gammas")
 
@@ -59,18 +62,21 @@ def fingerprint_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMP
         b = f"(shiftrightunsigned({draw}, 32) * {2.0**-32}D)"
         return F.expr(f"min({log_c} - {r} * (floor(log_weight / {r} + {b}) - {b} + 1D))")
 
-    picked = prepared.groupBy(*names).agg(*(least(sample).alias(f"least_{sample}") for sample in range(samples)))
-    digits = (
-        f"right(lpad(hex(xxhash64(least(least_{sample}, 1e9D))), 16, '0'), {SAMPLE_DIGITS})" for sample in range(samples)
-    )
-    return picked.select(*names, F.expr(f"lower(concat({', '.join(digits)}))")).toDF(*keys, "fingerprint")
+    def digits(value: Column) -> Column:
+        return F.substring(F.lpad(F.hex(F.xxhash64(F.least(value, F.lit(_NO_TERM)))), 16, "0"), 1, SAMPLE_DIGITS)
+
+    picked = prepared.groupBy(*names).agg(F.array(*map(least, range(samples))).alias("picks"))
+    # Kept apart from the aggregation, which the lambda would otherwise take out of generated code.
+    apart = picked.withColumn("picks", evaluate_once(F.col("picks")))
+    return apart.select(*names, F.lower(F.array_join(F.transform("picks", digits), ""))).toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of samples in which two fingerprints agree, which estimates their generalised Jaccard similarity."""
+    one, other = one.cast("binary"), other.cast("binary")
 
     def agrees(start: Column) -> Column:
-        return F.substring(one.cast("binary"), start, SAMPLE_DIGITS) == F.substring(other.cast("binary"), start, SAMPLE_DIGITS)
+        return F.substring(one, start, SAMPLE_DIGITS) == F.substring(other, start, SAMPLE_DIGITS)
 
     starts = F.sequence(F.lit(1), F.length(one), F.lit(SAMPLE_DIGITS))
     return F.when(other.isNotNull(), F.array_size(F.filter(starts, agrees)) / F.array_size(starts))
