@@ -16,6 +16,8 @@ from areapulse.sources.mobility import MEASURES, PLACE_DAY, area_days
 INDEX_MEAN = 100
 INDEX_SCALE = 10
 _NEGLIGIBLE_WEIGHT = 1e-12
+# Averaging equal values can move them in the last digits. A measure that deviates by no greater share is constant.
+_ROUNDING_NOISE = 1e-10
 
 
 class Loading(NamedTuple):
@@ -35,6 +37,7 @@ def fit_loadings(days: DataFrame) -> list[Loading]:
     covariance = np.zeros((len(MEASURES), len(MEASURES)))
     covariance[np.triu_indices(len(MEASURES))] = upper_half
     deviations = np.sqrt(covariance.diagonal())
+    deviations[deviations <= _ROUNDING_NOISE * np.abs(means)] = 0
     scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
     weights = np.linalg.eigh(covariance * np.outer(scales, scales), UPLO="U")[1][:, -1]
     weights *= np.sign(weights[np.abs(weights) > _NEGLIGIBLE_WEIGHT][0])

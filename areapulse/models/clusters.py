@@ -40,6 +40,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[Dat
         if np.all(gains <= SETTLED_GAIN * errors):
             break
         starts = means[ranking[: (len(ranking) + 1) // 2]]
+    else:
+        raise ArithmeticError(f"the clusters have not settled after {MAX_PASSES} passes")
     distance = F.sqrt(_squared_distance(F.get(F.lit(best_means.tolist()), "cluster_no")))
     assigned = profiles.withColumn("cluster_no", _nearest(F.lit(centres.tolist())))
     return assigned.select(*PLACE, "cluster_no", distance.alias("distance")), best_means

@@ -13,15 +13,14 @@ from areapulse.sources.observations import SERIES, TRAFFIC, current_values
 LAST_TRAINING_DAY = date(2022, 9, 2)
 HORIZON_DAYS = 28
 LEVEL_DAYS = 28
-RHYTHM_DAYS = 182
 MIN_RECENT_VALUES = 14
 
 
 def forecast_counts(counts: DataFrame, last_day: date = LAST_TRAINING_DAY) -> DataFrame:
     """Forecast the days after ``last_day`` as the series' level times the factor of the weekday.
 
-    A weekday's factor is the median of its ratios to the median day of their week, and the level is the median of
-    recent days once their factors are divided out. Medians keep counter faults out of both.
+    A weekday's factor is the median, over the whole history, of its ratios to the median day of their week. The level
+    is the median of recent days once their factors are divided out. Medians keep counter faults out of both.
     Later days only supply ``actual``; ``baseline`` is the plain mean of the recent days.
     """
     ahead, value = F.col("ahead"), F.col("obs_value")
@@ -29,7 +28,7 @@ def forecast_counts(counts: DataFrame, last_day: date = LAST_TRAINING_DAY) -> Da
     week, weekday = Window.partitionBy(*SERIES, F.ceil(ahead / 7)), Window.partitionBy(*SERIES, "weekday")
     fitted = (
         counts.withColumns({"ahead": F.datediff("obs_date", F.lit(last_day)), "weekday": F.weekday("obs_date")})
-        .where(ahead.between(1 - RHYTHM_DAYS, HORIZON_DAYS))
+        .where(ahead <= HORIZON_DAYS)
         .repartition(*SERIES)
         .withColumn("known", F.when(ahead <= 0, value))
         .withColumn("ratio", F.try_divide("known", F.median("known").over(week)))

@@ -5,7 +5,6 @@ so the work grows as n log n. The upper levels come from a bounded sample and de
 the lower levels are grown inside that task. Trees are added until the recall measured on a few probes is high enough.
 """
 
-import logging
 import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -17,9 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.operators.series import series_window
-from areapulse.session import full_width, materialize
-
-log = logging.getLogger(__name__)
+from areapulse.session import full_width, materialize, small_frame
 
 LEAF_SIZE = 1_024
 TREES_PER_WAVE = 6
@@ -66,13 +63,16 @@ class Tree(NamedTuple):
 
 
 def nearest_neighbours(points: DataFrame, k: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """For each point (``id``, ``vector``), ``k`` near ones as ``neighbour_id``, true ``distance`` and ``rank``."""
+    """For each point (``id``, ``vector``), ``k`` near ones as ``neighbour_id``, true ``distance`` and ``rank``.
+
+    It is an error if the target recall is not reached within ``MAX_WAVES``.
+    """
     if leaf_size < 2 * (k + 1):
         raise ValueError(f"leaves of up to {leaf_size} points cannot be sure to hold {k} neighbours")
     points = materialize(points.select("id", "vector"))
     size = points.count()
-    if size <= leaf_size:
-        return _closest(_search_cells(points.withColumn("cell", F.lit(0).cast("bigint")), k, leaf_size), k)
+    if size < 2:
+        return _closest(small_frame(points.sparkSession, [], _PAIRS), k)
 
     probes = points.orderBy(F.xxhash64("id")).limit(PROBES).toArrow()
     reach = _true_reach(points, probes, k)
@@ -83,10 +83,8 @@ def nearest_neighbours(points: DataFrame, k: int, leaf_size: int = LEAF_SIZE) ->
         probed = found.where(F.col("id").isin(list(reach))).collect()
         recall = np.mean([pair.distance <= reach[pair.id] for pair in probed])
         if recall >= TARGET_RECALL:
-            break
-    else:
-        log.warning("recall is only %.2f after %d trees", recall, MAX_WAVES * TREES_PER_WAVE)
-    return found
+            return found
+    raise ArithmeticError(f"recall is only {recall:.2f} after {MAX_WAVES * TREES_PER_WAVE} trees")
 
 
 def _place_in_cells(points: DataFrame, size: int, k: int, leaf_size: int, wave: int) -> DataFrame:

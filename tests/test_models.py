@@ -20,8 +20,10 @@ from areapulse.models.nowcast import unemployment_nowcast
 from areapulse.models.peers import approx_peer_areas
 from areapulse.models.raking import labour_raking
 from areapulse.models.traffic_forecast import traffic_forecast
+from areapulse.operators.neighbours import nearest_neighbours
 from areapulse.plans.benefits_sql import BENEFIT_RECIPIENTS_SQL
 from areapulse.run import Run
+from areapulse.session import small_frame
 from areapulse.sources.mobility import area_days
 from areapulse.sources.observations import SERIES
 from areapulse.sources.tables_sql import AREA_DAYS_SQL, AREA_ROWS_SQL, LABOUR_SQL
@@ -265,3 +267,28 @@ def test_constant_measures_do_not_enter_the_index(spark, inputs):
     rows = [report(day, **dict.fromkeys(MEASURES, 0.1) | {"parks": parks}) for day, parks in zip(days, [1.0, 5.0])]
     found = mobility_activity_index(spark, inputs(mobility_reports=[*rows, rows[0], rows[0]]))
     assert_same_rows(found.select("report_date", "activity_index"), zip(days, [90.0, 110.0]))
+
+
+def test_rounding_noise_in_a_constant_measure_gets_no_weight(spark, inputs, tmp_path):
+    days = days_from(date(2021, 1, 1), 12)
+    rows = [report(day, **dict.fromkeys(MEASURES, float(n)) | {"parks": 0.1}) for n, day in enumerate(days)]
+    folder = inputs(mobility_reports=rows + rows[10:] * 2)
+    highest = mobility_activity_index(spark, folder, tmp_path).groupBy().max("activity_index").first()[0]
+    assert highest == pytest.approx(100 + 10 * 5**0.5 * 5.5 / np.arange(12).std())
+
+
+def test_unsettled_clusters_and_poor_recall_are_errors(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("areapulse.models.clusters.MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        mobility_area_clusters(spark, sample_dir)
+    monkeypatch.setattr("areapulse.operators.neighbours.MAX_WAVES", 1)
+    scattered = list(enumerate(np.random.default_rng(0).normal(size=(600, 40)).tolist()))
+    with pytest.raises(ArithmeticError, match="recall"):
+        nearest_neighbours(small_frame(spark, scattered, "id bigint, vector array<double>"), 5, leaf_size=12)
+
+
+def test_the_forecast_learns_its_weekly_rhythm_from_all_training_days(spark, inputs):
+    long_ago = [(day, 50.0 if day.weekday() == 6 else 100.0) for day in days_from(date(2019, 1, 5), 28)]
+    lately = [(day, 200.0) for day in days_from(date(2022, 8, 6), 28) if day.weekday() != 6]
+    folder = inputs(observations=[delivery(n, day, count) for n, (day, count) in enumerate(long_ago + lately)])
+    assert_same_rows(traffic_forecast(spark, folder).where("obs_date = '2022-09-04'").select("forecast"), [(100.0,)])
