@@ -1,9 +1,8 @@
 """The order of the pages in each feed pull, recovered from their next links."""
 
-from collections import deque
-from collections.abc import Sequence
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +50,15 @@ def _linked(counted: DataFrame) -> DataFrame:
 
 
 def _walk_pulls(pages: DataFrame) -> DataFrame:
-    """Add ``hop`` and ``next_hop`` by a breadth-first walk of each pull."""
+    """Add ``hop`` and ``next_hop`` by a breadth-first walk, of all pulls of a batch in step."""
 
     @F.arrow_udf("array<struct<hop: int, next_hop: int>>")
     def walk(pulls: pa.Array) -> pa.Array:
-        found = pa.list_(pa.struct({"hop": pa.int32(), "next_hop": pa.int32()}))
-        return pa.array([_walk(pull.as_py()) for pull in pulls], found)
+        page_ids, next_ids, is_first, _ = pulls.flatten().flatten()
+        following = pc.index_in(next_ids, page_ids)
+        hops = _hops(np.flatnonzero(is_first), following.fill_null(-1).to_numpy())
+        found = pa.StructArray.from_arrays([hops, hops.take(following)], ["hop", "next_hop"])
+        return pa.ListArray.from_arrays(pc.subtract(pulls.offsets, pulls.offsets[0]), found)
 
     return (
         pages.groupBy("pull_id")
@@ -67,17 +69,14 @@ def _walk_pulls(pages: DataFrame) -> DataFrame:
     )
 
 
-def _walk(pages: Sequence[dict]) -> list[tuple[int | None, int | None]]:
-    following = {page["page_id"]: page["next_page_id"] for page in pages}
-    hops = {page["page_id"]: 0 for page in pages if page["is_first"]}
-    queue = deque(hops)
-    while queue:
-        page_id = queue.popleft()
-        target = following[page_id]
-        if target is not None and target not in hops:
-            hops[target] = hops[page_id] + 1
-            queue.append(target)
-    return [(hops.get(page["page_id"]), hops.get(page["next_page_id"])) for page in pages]
+def _hops(reached: np.ndarray, following: np.ndarray) -> pa.Array:
+    """The fewest links from any of the ``reached`` pages to each page, null if none leads there."""
+    hops, hop = np.full(len(following), -1, np.int32), 0
+    while len(reached):
+        hops[reached] = hop
+        targets = following[reached]
+        reached, hop = targets[(targets >= 0) & (hops[targets] < 0)], hop + 1
+    return pa.array(hops, mask=hops < 0)
 
 
 def _double_links(pages: DataFrame) -> DataFrame:
