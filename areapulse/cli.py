@@ -20,6 +20,13 @@ Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("analysis", "jobs", "models", "plans", "recipes", "sources", "streaming")
 
+_JOB_OPTIONS = {
+    "run_id": (str, "dashboard and refresh jobs: repeat an id to do only what that run left undone"),
+    "year": (int, "overlay and patronage jobs: the year to publish"),
+    "csv_path": (str, "mobility_file_job: the CSV file, or a folder of them"),
+    "source_dir": (str, "stream jobs: a folder of Parquet files to follow instead of the source table"),
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """All indicator jobs by name."""
@@ -37,7 +44,7 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def run_job(job: Job, spark: SparkSession, input_dir: str, output_dir: str, **options: str) -> DataFrame:
+def run_job(job: Job, spark: SparkSession, input_dir: str, output_dir: str, **options: object) -> DataFrame:
     """Run a job. If it is a query that writes nothing itself, store its result as ``tables/<name>``."""
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, input_dir, output_dir, **options)
@@ -55,9 +62,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     job = jobs[arguments.job]
-    options = {"run_id": arguments.run_id} if arguments.run_id else {}
-    if options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{arguments.job} takes no --run-id")
+    options = {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name) is not None}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(areapulse.__name__).setLevel(logging.INFO)
     try:
@@ -88,7 +95,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs, metavar="JOB", help="a name shown by the list command")
     run.add_argument("--input", required=True, help="folder that holds the source tables")
     run.add_argument("--output", required=True, help="folder to publish into; reuse it from run to run")
-    run.add_argument("--run-id", help="dashboard jobs only: repeat an id to resume, or give a new one to rebuild")
+    for name, (kind, purpose) in _JOB_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=kind, help=purpose)
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
     return parser

@@ -7,7 +7,7 @@ from urllib.parse import SplitResult, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
@@ -37,16 +37,13 @@ class ClusterPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def fingerprint(self) -> str:
-        """A mark that changes when the file is rewritten, or when files under the folder come, go or change size."""
-        summary = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.text}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
-
     def last_match(self) -> str | None:
         """Read this path as a glob and return the name that sorts last, if any matches."""
         matches = self._system.globStatus(self._path)
@@ -68,6 +65,14 @@ class ClusterPath:
         finally:
             stream.close()
 
+    def first_line(self) -> bytes:
+        """The first line of a file that is not blank, as far as it lies within the first 64 KiB."""
+        stream = self._system.open(self._path)
+        try:
+            return next(filter(bytes.strip, bytes(stream.readNBytes(64 << 10)).splitlines()), b"")
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Create a new file that appears whole or not at all."""
         folder = self.text.rpartition("/")[0]
@@ -80,6 +85,16 @@ class ClusterPath:
         draft.move_to(self.text)
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file at or under some paths. None is opened."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A mark that changes whenever a file at or under some paths comes, goes or is rewritten."""
+    return str(list_files(spark, *paths).selectExpr("bit_xor(xxhash64(*))").first()[0])
+
+
 class TaskFolder:
     """A folder whose files Python tasks write and read themselves, for formats that Spark has no writer for.
 

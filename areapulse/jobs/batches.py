@@ -1,24 +1,33 @@
 """Cutting the feed's deliveries into batches that a stored table can recognise when they come again."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areapulse.session import stage
 from areapulse.sinks.tables import Step
+from areapulse.sources.observations import SERIES_DAY, condensed, undated
 
 
-def fetch_batches(deliveries: DataFrame, period: Column) -> list[tuple[DataFrame, Step]]:
+class FetchBatches:
     """One batch per ``period``, a coarse and rising function of ``fetched_at`` such as its year, oldest first.
 
-    A batch's step is named after the deliveries in it. So a rerun skips the periods that are done,
-    but not one whose deliveries have changed since. No deliveries at all make one empty batch.
+    The feed is scanned once, and each period is stored apart, reduced to its last delivery of every series and day.
+    A batch's step is named after those deliveries, so a rerun skips the periods that are done, but not one that has
+    changed since. No deliveries at all make one empty batch.
     """
-    periods = deliveries.groupBy(period).agg(
-        F.min("fetched_at").cast("string"),
-        F.max("fetched_at").cast("string"),
-        F.sum(F.hash("obs_id")),
-    )
-    batches = []
-    for name, first, last, checksum in sorted(periods.collect()):
-        fetched = F.col("fetched_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
-        batches.append((deliveries.where(fetched), Step(f"period {name} up to {last}, checksum {checksum}")))
-    return batches or [(deliveries, Step("no deliveries"))]
+
+    def __init__(self, deliveries: DataFrame, period: Column):
+        self._periods = stage(condensed(deliveries.withColumn("period", period), "period"), partition_by="period")
+
+    def __iter__(self) -> Iterator[tuple[DataFrame, Step]]:
+        dated = self._periods.where(F.col("obs_date").isNotNull())
+        checksums = sorted(dated.groupBy("period").agg(F.bit_xor(F.xxhash64("obs_id"))).collect())
+        for name, checksum in checksums or [(None, None)]:
+            batch = dated.where(F.col("period") == name).select(*SERIES_DAY, "obs_value", "obs_id", "fetched_at")
+            yield batch, Step(f"period {name}, checksum {checksum}")
+
+    def undated(self) -> DataFrame:
+        """The deliveries that are in no batch, with their ``problem``."""
+        return undated(self._periods.where(F.col("obs_date").isNull()).drop("period", "obs_date"))

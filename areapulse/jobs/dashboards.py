@@ -1,15 +1,16 @@
 """The weekly and daily runs, which publish every dashboard table and can be resumed after a stop."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.files import ClusterPath
+from areapulse.files import fingerprint
+from areapulse.functions.columns import evaluate_once, named
+from areapulse.functions.dates import parse_day, parse_year_month
 from areapulse.operators.reshape import union_by_name
 from areapulse.plans import (
     benefits,
@@ -24,18 +25,21 @@ from areapulse.plans import (
     trade,
     youth,
 )
+from areapulse.plans.regions import code_starts_with
 from areapulse.run import Run
-from areapulse.session import run_together, small_frame
+from areapulse.session import run_together, small_frame, stage
 from areapulse.sinks.tables import Step
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.mobility import undated_reports
-from areapulse.sources.observations import undated
-from areapulse.sources.releases import invalid_periods
+from areapulse.sources.mobility import INVALID_DATE, is_about_area
+from areapulse.sources.observations import INVALID_DAY, has_labels_of
+from areapulse.sources.releases import INVALID_PERIOD
 from areapulse.sources.spending import empty_files
 from areapulse.sources.tables import check_schema, table_path
 
 log = logging.getLogger(__name__)
 
+PLACE_LABELS = ("region_name", "geo", "label2")
+
 
 @dataclass(frozen=True)
 class Section:
@@ -48,13 +52,30 @@ class Section:
     publish: Callable[[Run], object]
 
 
+@dataclass(frozen=True)
+class Screen:
+    """One pass over a large source that keeps the rows which sections want, and quarantines all that are unusable."""
+
+    is_wanted: Callable[[], Column]
+    is_unusable: Callable[[], Column]
+    problem: str
+
+    def apply(self, run: Run, name: str, source: DataFrame) -> DataFrame:
+        judged = source.withColumn("problem", evaluate_once(F.when(self.is_unusable(), self.problem)))
+        kept = stage(judged.where(self.is_wanted() | F.col("problem").isNotNull()))
+        run.quarantine(name, kept.where(F.col("problem").isNotNull()))
+        return kept.where(F.col("problem").isNull()).drop("problem")
+
+
 @dataclass(frozen=True)
 class Dashboard:
-    """What a run reads, what it publishes, and how it finds the source rows that it cannot use."""
+    """What a run reads and publishes. A source first passes its function in ``merges``, if any, and then its screen."""
 
+    name: str
     sources: Sequence[str]
     sections: Sequence[Section]
-    unusable_rows: Mapping[str, Callable[[DataFrame], DataFrame]]
+    screens: Mapping[str, Screen]
+    merges: Mapping[str, Callable[[Run, DataFrame], DataFrame]] = field(default_factory=dict)
 
     @property
     def sheets(self) -> list[Sheet]:
@@ -65,7 +86,25 @@ def _key_charts_section(*sheets: Sheet) -> Section:
     return Section(sheets, partial(key_charts.publish, sheets=sheets))
 
 
+def _publish_spending(run: Run) -> None:
+    run.quarantine("csv_downloads", empty_files(run.source("csv_downloads")))
+    spending.publish(run)
+
+
+def _series_screen(is_wanted: Callable[[], Column]) -> Screen:
+    return Screen(is_wanted, lambda: parse_year_month("period_text").isNull(), INVALID_PERIOD)
+
+
+def feed_screen(*extracts: str) -> Screen:
+    """The screen that keeps the deliveries of some extracts."""
+    return Screen(partial(has_labels_of, *extracts), lambda: parse_day("period_text").isNull(), INVALID_DAY)
+
+
+REPORTS_SCREEN = Screen(is_about_area, lambda: F.col("report_date").isNull(), INVALID_DATE)
+_LABOUR_CODES = (*labour.CODES, employment.EMPLOYED_CODE, employment.UNEMPLOYED_CODE, youth.CODE)
+
 WEEKLY = Dashboard(
+    name="weekly",
     sources=["labour_series", "consent_series", "observations", "workbook_files", "areas"],
     sections=[
         Section(trade.SHEETS, trade.publish),
@@ -76,9 +115,14 @@ WEEKLY = Dashboard(
         Section(benefits.SHEETS, benefits.publish),
         Section(consents.SHEETS, consents.publish),
     ],
-    unusable_rows={"labour_series": invalid_periods, "consent_series": invalid_periods, "observations": undated},
+    screens={
+        "labour_series": _series_screen(partial(code_starts_with, *_LABOUR_CODES)),
+        "consent_series": _series_screen(consents.is_count),
+        "observations": feed_screen("exports", "imports", "jobseekers", "relief"),
+    },
 )
 DAILY = Dashboard(
+    name="daily",
     sources=[
         "workbook_files",
         "mobility_reports",
@@ -91,32 +135,72 @@ DAILY = Dashboard(
     sections=[
         Section(patronage.SHEETS, patronage.publish),
         _key_charts_section(key_charts.CONFIDENCE_RECENT),
-        Section(spending.SHEETS, spending.publish),
+        Section(spending.SHEETS, _publish_spending),
         Section(overlays.TRAFFIC_SHEETS, overlays.publish_traffic),
         Section([overlays.ARRIVALS], overlays.publish_arrivals),
         Section(mobility.SHEETS, mobility.publish),
     ],
-    unusable_rows={"observations": undated, "mobility_reports": undated_reports, "csv_downloads": empty_files},
+    screens={
+        "observations": feed_screen("light_traffic", "heavy_traffic", "arrivals"),
+        "mobility_reports": REPORTS_SCREEN,
+    },
 )
 
 
 def run_dashboard(
     dashboard: Dashboard, spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Check the sources, publish all sections side by side, and return a summary of what was published.
+    """Publish a dashboard, and return a summary of what was published."""
+    return summarize(publish_dashboard(dashboard, spark, input_dir, output_dir, run_id), dashboard.sheets)
+
 
-    Each sheet records the ``run_id`` that wrote it, and running with that id again does only what is left.
-    The default id is a fingerprint of the source files, so changed sources start a new run.
+def publish_dashboard(
+    dashboard: Dashboard, spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> Run:
+    """Check the sources, and publish all sections side by side.
+
+    Each sheet records the ``run_id`` that wrote it, and running with that id again does only what is left. Without one,
+    a run resumes the one before only if that did not finish and no source file has changed since.
     A failing section does not hold up the others; its error is raised once they have finished.
     """
-    run_together(spark, *(partial(check_schema, spark, input_dir, name) for name in dashboard.sources))
-    run = Run(spark, input_dir, output_dir, Step(run_id or _fingerprint(spark, input_dir, dashboard.sources)))
-    run_together(
-        spark,
-        *(partial(_publish_section, run, section) for section in dashboard.sections),
-        *(partial(_quarantine_source, run, name, find) for name, find in dashboard.unusable_rows.items()),
-    )
-    return summarize(run, dashboard.sheets)
+    paths = [table_path(input_dir, name) for name in dashboard.sources]
+    checks = (partial(check_schema, spark, input_dir, name) for name in dashboard.sources)
+    *_, mark = run_together(spark, *checks, partial(fingerprint, spark, *paths))
+    run = Run(spark, input_dir, output_dir)
+    finished_runs = run.table(dashboard.name, "runs")
+    run.step = Step(f"{dashboard.name} {run_id or (finished_runs.version(), mark)}")
+    for name, merge in dashboard.merges.items():
+        run.prepare(name, partial(merge, run))
+    for name, screen in dashboard.screens.items():
+        run.prepare(name, partial(screen.apply, run, name))
+    run_together(spark, *(partial(_publish_section, run, section) for section in dashboard.sections))
+    finished_runs.replace_files(lambda folder: None, step=run.step)
+    return run
+
+
+def published_cells(run: Run, sheets: Sequence[Sheet]) -> DataFrame:
+    """Every numeric cell of some sheets as read back, null or not.
+
+    A cell is known by its table, its area or economy (``owner_id``), whichever ``PLACE_LABELS`` the table has, the
+    period or position of its row as text (``row_key``), and its column.
+    """
+
+    def cells(sheet: Sheet) -> DataFrame:
+        rows = run.slot(sheet).read().where(sheet.fresh_rows)
+        numbers = (
+            F.struct(F.lit(name).alias("column_name"), named(name).alias("cell_value"))
+            for name, kind in rows.dtypes
+            if kind == "double"
+        )
+        return rows.select(
+            F.lit(sheet.name).alias("table_name"),
+            F.col(sheet.keys[0]).alias("owner_id"),
+            *((F.col(name) if name in sheet.keys else F.lit(None)).cast("string").alias(name) for name in PLACE_LABELS),
+            F.col(sheet.order).cast("string").alias("row_key"),
+            F.inline(F.array(*numbers)),
+        )
+
+    return union_by_name([cells(sheet) for sheet in sheets])
 
 
 def summarize(run: Run, sheets: Sequence[Sheet]) -> DataFrame:
@@ -124,18 +208,16 @@ def summarize(run: Run, sheets: Sequence[Sheet]) -> DataFrame:
 
     def tallies(sheet: Sheet, sheet_no: int) -> DataFrame:
         rows = run.slot(sheet).read().where(sheet.fresh_rows)
-        numbers = [name for name, kind in rows.dtypes if kind == "double"]
-        filled = " + ".join(f"int({name} IS NOT NULL)" for name in numbers)
-        magnitude = " + ".join(f"coalesce(abs({name}), 0)" for name in numbers)
-        return rows.selectExpr(f"{sheet_no} AS sheet_no", f"{filled} AS filled", f"{magnitude} AS magnitude")
+        numbers = F.array(*(named(name) for name, kind in rows.dtypes if kind == "double"))
+        return rows.select(F.lit(sheet_no).alias("sheet_no"), F.posexplode(numbers).alias("column_no", "value"))
 
     totals = (
         union_by_name([tallies(sheet, sheet_no) for sheet_no, sheet in enumerate(sheets)])
         .groupBy("sheet_no")
         .agg(
-            F.count("*").alias("row_count"),
-            F.sum("filled").alias("filled_cells"),
-            F.sum("magnitude").alias("abs_sum"),
+            F.count_if(F.col("column_no") == 0).alias("row_count"),
+            F.count("value").alias("filled_cells"),
+            F.sum(F.abs("value")).alias("abs_sum"),
         )
     )
     slots = small_frame(
@@ -146,11 +228,6 @@ def summarize(run: Run, sheets: Sequence[Sheet]) -> DataFrame:
     return slots.join(totals, "sheet_no", "left").drop("sheet_no").fillna(0)
 
 
-def _fingerprint(spark: SparkSession, input_dir: str, sources: Sequence[str]) -> str:
-    marks = (ClusterPath(spark, table_path(input_dir, name)).fingerprint() for name in sources)
-    return hashlib.sha256("\n".join(marks).encode()).hexdigest()
-
-
 def _publish_section(run: Run, section: Section) -> None:
     names = ", ".join(sheet.name for sheet in section.sheets)
     if all(run.slot(sheet).has(run.step) for sheet in section.sheets):
@@ -164,10 +241,6 @@ def _publish_section(run: Run, section: Section) -> None:
     log.info("published: %s", names)
 
 
-def _quarantine_source(run: Run, name: str, find: Callable[[DataFrame], DataFrame]) -> None:
-    run.quarantine(name, find(run.source(name)))
-
-
 def weekly_dashboard_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:

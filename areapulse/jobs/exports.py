@@ -15,7 +15,7 @@ from areapulse.session import materialize, run_together
 from areapulse.sinks.csv_files import export_csv
 from areapulse.sinks.formats import headings, pattern_of, rendered
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.observations import EXTRACTS, SERIES, SERIES_DAY, current, undated
+from areapulse.sources.observations import EXTRACTS, SERIES, SERIES_DAY, current, has_labels_of, undated
 from areapulse.sources.releases import read_labour
 
 
@@ -23,7 +23,7 @@ def cut_extracts(observations: DataFrame) -> DataFrame:
     """The current observations once for each extract that they belong to, numbered by day within their series."""
     matches = {name: extract.matches() for name, extract in EXTRACTS.items()}
     return (
-        current(observations)
+        current(observations.where(has_labels_of(*EXTRACTS)))
         .where(any_of(matches.values()))
         .withColumn("extract_name", F.explode(F.array(*(F.when(match, name) for name, match in matches.items()))))
         .where(F.col("extract_name").isNotNull())

@@ -1,23 +1,27 @@
 """Merging late, revised and repeated data into stored tables."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.dates import quarter_label
-from areapulse.jobs.batches import fetch_batches
+from areapulse.jobs.batches import FetchBatches
 from areapulse.operators.reshape import latest, union_by_name
 from areapulse.plans.mobility import TREND, smooth_days
 from areapulse.run import Run
-from areapulse.session import run_together
-from areapulse.sinks.tables import MergedTable
+from areapulse.session import run_together, stage
+from areapulse.sinks.tables import MergedTable, Transform
 from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.feed_pages import Pulls, current_records
 from areapulse.sources.mobility import PLACE_DAY, area_days, parse_reports, with_area_id
-from areapulse.sources.observations import SERIES_DAY, current, latest_deliveries, undated
+from areapulse.sources.observations import SERIES_DAY, current, latest_deliveries
 from areapulse.sources.releases import (
     CODED_SERIES,
     CONSENTS_RELEASE,
     LABOUR_RELEASE,
+    SERIES_QUARTER,
     Release,
     quarterly_means,
     typed_series,
@@ -36,16 +40,28 @@ def current_table(run: Run) -> MergedTable:
 def feed_current_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of the current value of every observation, merging one batch per year of fetching."""
     run = Run(spark, input_dir, output_dir)
-    observations, table = run.source("observations"), current_table(run)
+    table, years = current_table(run), FetchBatches(run.source("observations"), F.year("fetched_at"))
 
     def merge_years() -> None:
-        for batch, step in fetch_batches(observations, F.year("fetched_at")):
-            table.merge(current(batch), step)
+        for batch, step in years:
+            table.merge(batch, step)
 
-    run_together(spark, merge_years, lambda: run.quarantine("observations", undated(observations)))
+    run_together(spark, merge_years, lambda: run.quarantine("observations", years.undated()))
     return table.read()
 
 
+def accumulated(run: Run, name: str, downloaded: DataFrame, keep_winners: Transform) -> DataFrame:
+    """Add this run's downloaded rows to those of all earlier runs, and return the winners among them."""
+    table = MergedTable(run.table(name, "downloads"), keep_winners)
+    table.merge(keep_winners(downloaded), run.step)
+    return table.read()
+
+
+def newest_by(keys: Sequence[str]) -> Transform:
+    """Keeps each key's row from the newest file."""
+    return partial(latest, keys=keys, order=EDITION_ORDER)
+
+
 def merge_pulled(stored: DataFrame, pulled: DataFrame) -> DataFrame:
     """Merge pulled values into stored ones. Both have one ``obs_value`` and ``fetched_at`` per series and day.
 
@@ -82,25 +98,22 @@ def merge_pulled(stored: DataFrame, pulled: DataFrame) -> DataFrame:
 def feed_pages_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the records of complete feed pulls into the stored observations, and return what each one changed."""
     run = Run(spark, input_dir, output_dir)
-    pulled = current_records(Pulls(run.source("feed_pages")).records())
+    pulled = accumulated(run, "pulled_records", Pulls(run.source("feed_pages")).records(), current_records)
     merged = run.table("merged_observations").replace(merge_pulled(current(run.source("observations")), pulled)).read()
     changes = merged.where(F.col("change_kind") != "kept")
     return changes.withColumnRenamed("obs_value", "merged_value").drop("fetched_at")
 
 
 def merge_releases(stored: DataFrame, released: DataFrame) -> DataFrame:
-    """Merge the typed records of release files into typed stored series. A quarter's newest release wins."""
-    keys = [*CODED_SERIES, "quarter"]
-    has_value = F.col("data_value").isNotNull()
-    old = quarterly_means(stored.where(has_value)).withColumnRenamed("mean_value", "old_value")
-    new = latest(quarterly_means(released.where(has_value), *EDITION_ORDER), keys, EDITION_ORDER)
+    """Merge released values, one ``mean_value`` and ``file_id`` per series and quarter, into typed stored series."""
+    old = quarterly_means(stored.dropna(subset=["data_value"])).withColumnRenamed("mean_value", "old_value")
     change_kind = (
         F.when(F.col("old_value").isNull(), "inserted")
         .when(F.col("mean_value").isNull(), "kept")
         .when(F.abs(F.col("mean_value") - F.col("old_value")) > REVISION_TOLERANCE, "revised")
         .otherwise("unchanged")
     )
-    return old.join(new, keys, "full").select(
+    return old.join(released, list(SERIES_QUARTER), "full").select(
         *CODED_SERIES,
         quarter_label("quarter").alias("quarter_label"),
         "old_value",
@@ -111,8 +124,10 @@ def merge_releases(stored: DataFrame, released: DataFrame) -> DataFrame:
 
 
 def _store_merged_series(run: Run, source: str, release: Release) -> DataFrame:
-    merged = merge_releases(typed_series(run.source(source)), unpack_release(run.source("release_archives"), release))
-    return run.table(f"merged_{source}").replace(merged).read()
+    records = unpack_release(run.source("release_archives"), release).dropna(subset=["data_value"])
+    means = quarterly_means(records, *EDITION_ORDER)
+    released = accumulated(run, f"{release.name}_means", means, newest_by(SERIES_QUARTER))
+    return run.table(f"merged_{source}").replace(merge_releases(typed_series(run.source(source)), released)).read()
 
 
 def labour_release_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,17 +140,21 @@ def consents_release_merge(spark: SparkSession, input_dir: str, output_dir: str
     return _store_merged_series(Run(spark, input_dir, output_dir), "consent_series", CONSENTS_RELEASE)
 
 
-def merge_reports(stored: DataFrame, downloads: DataFrame) -> DataFrame:
-    """One row per place and day: from the newest downloaded file that has it, else stored, with a null ``file_id``."""
-    records = parse_reports(downloads).join(downloads.select(*EDITION_ORDER), "file_id")
-    editions = union_by_name([area_days(stored), area_days(records, also_by=EDITION_ORDER)])
-    return latest(editions, PLACE_DAY, EDITION_ORDER).drop("fetched_at")
+def downloaded_reports(run: Run) -> DataFrame:
+    """The dated records of the run's mobility files. The others are quarantined."""
+    records = stage(parse_reports(run.source("csv_downloads"), "fetched_at"))
+    run.quarantine("mobility_downloads", records.where(F.col("problem").isNotNull()))
+    return records.where(F.col("problem").isNull())
 
 
 def mobility_csv_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the days in downloaded mobility files into the stored ones, and publish the trend from the result."""
-    run = Run(spark, input_dir, output_dir)
-    merged = merge_reports(run.source("mobility_reports"), run.source("csv_downloads"))
+    """Merge the days in downloaded mobility files into the stored ones, and publish the trend from the result.
+
+    A day comes from the newest file that has it. One that no file has stays as stored, with a null ``file_id``.
+    """
+    run, newest = Run(spark, input_dir, output_dir), newest_by(PLACE_DAY)
+    downloaded = accumulated(run, "mobility_days", area_days(downloaded_reports(run), also_by=EDITION_ORDER), newest)
+    merged = newest(union_by_name([area_days(run.source("mobility_reports")), downloaded])).drop("fetched_at")
     days = run.table("merged_mobility_days").replace(merged).read()
     run.publish(with_area_id(smooth_days(days), run.source("areas")), TREND)
     return days

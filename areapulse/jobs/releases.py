@@ -1,42 +1,61 @@
 """From raw downloads straight to published tables, without the stored series in between."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.operators.reshape import latest
 from areapulse.operators.skew import join_shared
 from areapulse.plans import consents, labour, trade
-from areapulse.plans.regions import REGION
+from areapulse.plans.regions import REGION, code_starts_with
 from areapulse.run import Run
-from areapulse.session import materialize, run_together, stage
+from areapulse.session import run_together, stage
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.feed_pages import Pulls, current_records
-from areapulse.sources.links import linked_files
+from areapulse.sources.links import linked_file_ids
 from areapulse.sources.releases import CONSENTS_RELEASE, INVALID_PERIOD, LABOUR_RELEASE, Release, unpack_release
 
 
+def linked_records(run: Run, release: Release, wanted: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The valid records of all archives of a release, and the ids of those that their economy's pages link to.
+
+    The faults of linked archives are reported and quarantined. Records that are not ``wanted`` are blanked: they
+    still count for their file, but take up no space.
+    """
+    archives, file_details = run.source("release_archives"), ["economy_id", *EDITION_ORDER]
+    entries = unpack_release(archives, release)
+    if wanted is not None:
+        is_kept = wanted | F.col("problem").isNotNull()
+        contents = entries.drop(*file_details).columns
+        entries = entries.withColumns({name: F.when(is_kept, F.col(name)) for name in contents})
+    linked = linked_file_ids(archives, run.source("landing_pages"), "economy_id")
+    entries, linked = run_together(run.spark, partial(stage, entries), partial(stage, linked))
+
+    faults = entries.where(F.col("problem").isNotNull()).join(linked, "file_id", "left_semi")
+    bad_archives = faults.where(F.col("problem") != INVALID_PERIOD).select("file_id", "economy_id", "problem")
+    run_together(
+        run.spark,
+        lambda: run.report(f"{release.name}_archives", bad_archives),
+        lambda: run.quarantine(f"{release.name}_release", faults.where(F.col("problem") == INVALID_PERIOD)),
+    )
+    return entries.where(F.col("problem").isNull()), linked
+
+
 def publish_release(
-    run: Run, release: Release, plan: Callable[[DataFrame], DataFrame], sheets: Sequence[Sheet]
+    run: Run, release: Release, wanted: Column, plan: Callable[[DataFrame], DataFrame], sheets: Sequence[Sheet]
 ) -> DataFrame:
     """Publish regional sheets from each economy's newest archive that is linked from its pages and has records.
 
     Returns the sheets side by side, with the chosen archive's ``file_id``.
     """
-    linked = linked_files(run.source("release_archives"), run.source("landing_pages"), "economy_id")
-    entries = materialize(unpack_release(linked, release))
-    records = entries.where(F.col("problem").isNull())
-    chosen = stage(latest(records.groupBy("economy_id", *EDITION_ORDER).count(), ["economy_id"], EDITION_ORDER))
-    series = join_shared(records, chosen.select("file_id"), ["file_id"], "record_no", group_sizes=chosen)
-    bad_archives = entries.where(F.col("problem") != INVALID_PERIOD).select("file_id", "economy_id", "problem")
-    tables, *_ = run_together(
-        run.spark,
-        lambda: run.publish_all(plan(series), *sheets),
-        lambda: run.report(f"{release.name}_archives", bad_archives),
-        lambda: run.quarantine(f"{release.name}_release", entries.where(F.col("problem") == INVALID_PERIOD)),
-    )
+    records, linked = linked_records(run, release, wanted)
+    editions = records.groupBy("economy_id", *EDITION_ORDER).agg(F.count("record_no").alias("count"))
+    chosen = stage(latest(editions.join(linked, "file_id", "left_semi"), ["economy_id"], EDITION_ORDER))
+    series = join_shared(records.where(wanted), chosen.select("file_id"), ["file_id"], "record_no", group_sizes=chosen)
+    tables = run.publish_all(plan(series), *sheets)
     figures = [name for sheet in sheets for name in sheet.headings if name != "quarter_label"]
     traced = join_shared(tables, chosen, ["economy_id"], "region_name", group_sizes=chosen)
     return traced.select(*REGION, "quarter_label", "file_id", *figures)
@@ -44,13 +63,14 @@ def publish_release(
 
 def labour_release_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find each economy's labour archive from its download page, unpack it and publish the labour force tables."""
-    return publish_release(Run(spark, input_dir, output_dir), LABOUR_RELEASE, labour.labour_force, labour.SHEETS)
+    run = Run(spark, input_dir, output_dir)
+    return publish_release(run, LABOUR_RELEASE, code_starts_with(*labour.CODES), labour.labour_force, labour.SHEETS)
 
 
 def consents_release_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find each economy's consent archive from its download page, unpack it and publish the construction tables."""
     run = Run(spark, input_dir, output_dir)
-    return publish_release(run, CONSENTS_RELEASE, consents.annual_consents, consents.SHEETS)
+    return publish_release(run, CONSENTS_RELEASE, consents.is_count(), consents.annual_consents, consents.SHEETS)
 
 
 def trade_pages_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

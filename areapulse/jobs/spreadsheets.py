@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from areapulse.jobs.dashboards import DAILY, WEEKLY, run_dashboard
 from areapulse.operators.reshape import union_by_name
 from areapulse.operators.skew import join_shared
-from areapulse.plans import trade
+from areapulse.plans import patronage, trade
 from areapulse.plans.regions import regions_as_areas
 from areapulse.run import Run
-from areapulse.session import materialize, run_together
+from areapulse.session import materialize, run_together, stage
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sinks.xlsx import Tab, export_workbooks
 from areapulse.sources.downloads import landed_files
@@ -31,7 +31,10 @@ def rows_by_area(table: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def export_for_areas(run: Run, workbook: str, tables: Sequence[tuple[Sheet, DataFrame]]) -> DataFrame:
-    """Write one file per area, with each table on the tab of its slot, and return the files' data rows as read back."""
+    """Write one file per area, with each table on the tab of its slot, and return the files' data rows as read back.
+
+    It is an error if any file cannot be read back.
+    """
     areas = run.source("areas")
     by_slot = {sheet.slot: Tab(sheet.name, rows_by_area(table, areas), sheet.order) for sheet, table in tables}
     tabs = [by_slot.get(slot, Tab(f"slot_{slot}")) for slot in range(max(by_slot) + 1)]
@@ -39,7 +42,10 @@ def export_for_areas(run: Run, workbook: str, tables: Sequence[tuple[Sheet, Data
 
     area_id = F.regexp_extract("url", r"(-?[0-9]+)\.xlsx\z", 1).cast("bigint")
     files = landed_files(run.spark, folder, "*.xlsx").select(area_id.alias("area_id"), "file_bytes")
-    return sheet_rows(files).where(F.col("row_no") > 1)
+    rows = stage(sheet_rows(files))
+    if faulty := rows.where(F.col("problem").isNotNull()).first():
+        raise OSError(f"the {workbook} workbook of area {faulty.area_id} cannot be read back: {faulty.problem}")
+    return rows.where(F.col("row_no") > 1)
 
 
 def area_workbook_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,15 +64,19 @@ def area_workbook_export(spark: SparkSession, input_dir: str, output_dir: str |
 def dashboard_workbooks_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every area all of its dashboard workbooks as spreadsheets, and return control totals of each tab.
 
-    Both dashboards are brought up to date first, which costs nothing if they already are.
+    Both dashboards are brought up to date first.
     """
     run = Run(spark, input_dir, output_dir)
     for dashboard in (WEEKLY, DAILY):
         run_dashboard(dashboard, spark, input_dir, run.output_dir)
     sheets = [*WEEKLY.sheets, *DAILY.sheets]
 
+    def charted(sheet: Sheet) -> DataFrame:
+        table = run.slot(sheet).read()
+        return patronage.for_charts(table) if sheet is patronage.PATRONAGE else table
+
     def export(workbook: str) -> DataFrame:
-        tables = [(sheet, run.slot(sheet).read()) for sheet in sheets if sheet.workbook == workbook]
+        tables = [(sheet, charted(sheet)) for sheet in sheets if sheet.workbook == workbook]
         return export_for_areas(run, workbook, tables).withColumn("workbook", F.lit(workbook))
 
     rows = run_together(spark, *(partial(export, name) for name in {sheet.workbook for sheet in sheets}))

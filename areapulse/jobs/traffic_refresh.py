@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.numbers import band_number
-from areapulse.jobs.batches import fetch_batches
+from areapulse.jobs.batches import FetchBatches
 from areapulse.operators.incremental import ChangedTails
 from areapulse.operators.reshape import union_by_name
 from areapulse.operators.series import series_window
 from areapulse.plans.overlays import SMOOTHING_ROWS, smoothed_count
 from areapulse.run import Run
-from areapulse.session import materialize
 from areapulse.sinks.tables import Step, StoredTable, UpsertedTable
-from areapulse.sources.observations import SERIES, SERIES_DAY, TRAFFIC, current, latest_deliveries
+from areapulse.sources.observations import SERIES, TRAFFIC, latest_deliveries
 
 # The first build takes what was fetched before the first of these days, and each one starts a refresh.
 REFRESH_STARTS = (date(2022, 8, 1), date(2022, 9, 1))
@@ -24,34 +23,32 @@ REFRESH_STARTS = (date(2022, 8, 1), date(2022, 9, 1))
 class SmoothedTraffic:
     """A stored table of every traffic series' current counts and their trailing means."""
 
-    def __init__(self, table: StoredTable):
-        self._days = UpsertedTable(table, SERIES_DAY)
+    def __init__(self, table: StoredTable, series: Sequence[str] = SERIES):
+        self._series, self._keys = series, [*series, "obs_date"]
+        self.days = UpsertedTable(table, self._keys, sort_by=["obs_date"])
 
-    def refresh(self, deliveries: DataFrame, step: Step) -> None:
-        """Apply new deliveries, unless the table records that this refresh is done.
+    def refresh(self, new: DataFrame, step: Step) -> None:
+        """Apply a batch's last delivery of each series and day, unless the table records that this refresh is done.
 
         A series is smoothed again only from its earliest delivered day, and only the rows that changed are written.
         """
-        if not self._days.table.has(step):
-            rows = self._changes(deliveries) if self._days.table.exists() else _smooth(current(deliveries, TRAFFIC))
-            self._days.upsert(rows, step)
+        if not self.days.table.has(step):
+            self.days.upsert(self._changes(new) if self.days.table.exists() else self._smooth(new), step)
 
     def read(self) -> DataFrame:
-        return self._days.read().select(*SERIES_DAY, "obs_value", "smoothed")
+        return self.days.read().select(*self._keys, "obs_value", "smoothed")
 
-    def _changes(self, deliveries: DataFrame) -> DataFrame:
-        new = materialize(current(deliveries, TRAFFIC))
-        tails = ChangedTails(new, SERIES, "obs_date", SMOOTHING_ROWS)
+    def _changes(self, new: DataFrame) -> DataFrame:
+        tails = ChangedTails(new, self._series, "obs_date", SMOOTHING_ROWS)
         before = {"old_id": F.col("obs_id"), "old_mean": F.col("smoothed")}
-        stored = self._days.read(at_least=tails.with_run_up).withColumns(before)
+        stored = self.days.read(at_least=tails.with_run_up).withColumns(before)
         remembered = [F.max(name).alias(name) for name in before]
-        merged = latest_deliveries(union_by_name([stored, new]).repartition(*SERIES), SERIES_DAY, *remembered)
+        merged = latest_deliveries(union_by_name([stored, new]).repartition(*self._series), self._keys, *remembered)
         unchanged = F.col("obs_id").eqNullSafe(F.col("old_id")) & F.col("smoothed").eqNullSafe(F.col("old_mean"))
-        return tails.without_run_up(_smooth(merged).where(~unchanged)).drop(*before)
+        return tails.without_run_up(self._smooth(merged).where(~unchanged)).drop(*before)
 
-
-def _smooth(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("smoothed", smoothed_count("obs_value", series_window(SERIES, "obs_date")))
+    def _smooth(self, counts: DataFrame) -> DataFrame:
+        return counts.withColumn("smoothed", smoothed_count("obs_value", series_window(self._series, "obs_date")))
 
 
 def traffic_incremental_refresh(
@@ -61,6 +58,6 @@ def traffic_incremental_refresh(
     run = Run(spark, input_dir, output_dir)
     traffic = SmoothedTraffic(run.table("smoothed_traffic"))
     deliveries = run.source("observations").where(TRAFFIC.matches())
-    for batch, step in fetch_batches(deliveries, band_number(F.to_date("fetched_at"), starts)):
+    for batch, step in FetchBatches(deliveries, band_number(F.to_date("fetched_at"), starts)):
         traffic.refresh(batch, step)
     return traffic.read()

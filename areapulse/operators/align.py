@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areapulse.functions.columns import named
 from areapulse.operators.reshape import union_by_name
 from areapulse.operators.series import forward_fill, row_position, series_window
 
@@ -22,7 +23,7 @@ def join_by_position(
     A short right series leaves nulls and a long one is cut. Null keys match each other.
     Both sides are stacked and shuffled once by series; numbering and pairing then stay in place.
     """
-    own = [name for name in left.columns if name not in keys]
+    own = [named(name) for name in left.columns if name not in keys]
     stacked = union_by_name(
         [
             left.select(*keys, F.col(left_order).alias("_left_order"), F.struct(*own).alias("_left")),
@@ -43,9 +44,9 @@ def join_by_position(
 def refresh_column(
     stored: DataFrame, fresh: DataFrame, keys: Sequence[str], stored_order: str, fresh_order: str, column: str
 ) -> DataFrame:
-    """Replace one column of a stored table with fresh values, by position. All other columns stay as they are."""
+    """Replace or append one column of a stored table with fresh values, by position. All others stay as they are."""
     refreshed = join_by_position(stored.drop(column), fresh, keys, stored_order, fresh_order, [column])
-    return refreshed.select(stored.columns)
+    return refreshed.select([named(name) for name in dict.fromkeys([*stored.columns, column])])
 
 
 def year_overlay(

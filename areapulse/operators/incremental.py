@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.operators.align import join_null_safe
@@ -11,10 +11,17 @@ from areapulse.session import materialize, stage
 DAYS_PER_RUN_UP_ROW = 3
 
 
+def within_span(batch: DataFrame, column: str) -> Column:
+    """Whether a column lies between its least and greatest value in a batch, as literals that a scan can skip by."""
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(least), F.lit(greatest))
+
+
 class ChangedTails:
     """Each changed series from its earliest changed day onwards.
 
     Recomputing windows of ``window_rows`` rows there also needs a run-up of the rows just before it.
+    The first of the ``keys`` must not be null.
     """
 
     def __init__(self, changes: DataFrame, keys: Sequence[str], day: str, window_rows: int):
@@ -26,19 +33,23 @@ class ChangedTails:
     def with_run_up(self, stored: DataFrame) -> DataFrame:
         """The stored rows of the tails and of their run-ups.
 
-        The days just before a tail nearly always hold its run-up. A series with a long gap there gets all its history.
+        The days just before a tail nearly always hold its run-up, so a table sorted by day is read only from there.
+        Earlier days are scanned only if some series is new or has a long gap, and that series gets all its history.
         """
-        is_near = self._day >= F.date_sub("_start", DAYS_PER_RUN_UP_ROW * self._run_up_rows)
-        near = materialize(join_null_safe(stored, self._starts, self._keys).where(is_near))
+        margin, earliest = DAYS_PER_RUN_UP_ROW * self._run_up_rows, self._starts.agg(F.min("_start")).first()[0]
+        recent = stored.where(self._day >= F.date_sub(F.lit(earliest), margin))
+        is_near = self._day >= F.date_sub("_start", margin)
+        near = materialize(join_null_safe(recent, self._starts, self._keys).where(is_near))
         run_up_days = F.count_distinct(F.when(self._day < F.col("_start"), self._day))
-        short = (
+        short = stage(
             near.unionByName(self._starts, allowMissingColumns=True)
             .groupBy(*self._keys, "_start")
             .agg(run_up_days.alias("_days"))
             .where(F.col("_days") < self._run_up_rows)
+            .drop("_days")
         )
-        far = join_null_safe(stored, stage(short.drop("_days")), self._keys).where(~is_near)
-        return near.unionByName(far).drop("_start")
+        candidates = stored.where(within_span(short, self._keys[0]))
+        return near.unionByName(join_null_safe(candidates, short, self._keys).where(~is_near)).drop("_start")
 
     def without_run_up(self, rows: DataFrame) -> DataFrame:
         """Drop the run-ups again, whose own windows were computed without the rows before them."""

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.dates import quarter_label
@@ -10,7 +10,7 @@ from areapulse.operators.series import pct_change, rolling_sum, skip_rows
 from areapulse.plans.regions import QUARTERS_PER_YEAR, REGION, by_region, regional_means, since_quarter
 from areapulse.run import Run
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.releases import read_consents
+from areapulse.sources.releases import read_consents, typed_series
 
 # The codes of the series that count consents in a region, and the label of each building type.
 COUNT_CODES = r"\ABLDQ\.SF[0-9]{2}[12]000A1A\z"
@@ -44,10 +44,14 @@ GROWTH = Sheet(
 SHEETS = (ANNUAL, GROWTH)
 
 
+def is_count() -> Column:
+    """Whether a series counts consents, rather than giving their value."""
+    return F.col("series_reference").rlike(COUNT_CODES)
+
+
 def quarterly_consents(series: DataFrame) -> DataFrame:
     """The number of consents of each building type, per region and quarter."""
-    counts = series.where(F.col("series_reference").rlike(COUNT_CODES))
-    return regional_means(counts, "series_title_1", "series_title_2", BUILDING_TYPES)
+    return regional_means(series.where(is_count()), "series_title_1", "series_title_2", BUILDING_TYPES)
 
 
 def annual_consents(series: DataFrame, first_read: date = FIRST_READ) -> DataFrame:
@@ -63,7 +67,7 @@ def annual_consents(series: DataFrame, first_read: date = FIRST_READ) -> DataFra
 
 def publish(run: Run) -> None:
     """Publish both sheets from one pass over the series."""
-    run.publish_all(annual_consents(read_consents(run.spark, run.input_dir)), *SHEETS)
+    run.publish_all(annual_consents(typed_series(run.source("consent_series"))), *SHEETS)
 
 
 def consents_annual(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from areapulse.functions.columns import evaluate_once
 from areapulse.functions.dates import quarter_label
 from areapulse.run import Run
-from areapulse.session import materialize
+from areapulse.session import materialize, run_together
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.downloads import newest_files
 from areapulse.sources.workbooks import cell_date, sheet_range, sheet_rows
@@ -52,9 +52,10 @@ class KeyCharts:
         files = workbooks.where(F.col("book_kind") == "key_charts").drop("book_kind", "url")
         self._rows = materialize(sheet_rows(files, tabs))
 
-    def problems(self) -> DataFrame:
-        """The workbooks that are unreadable or lack a tab."""
-        return self._rows.where(F.col("problem").isNotNull()).select("file_id", "area_id", "sheet_name", "problem")
+    def problems(self, tab: str) -> DataFrame:
+        """The workbooks that are unreadable or lack this tab."""
+        concerned = F.col("problem").isNotNull() & (F.coalesce("sheet_name", F.lit(tab)) == tab)
+        return self._rows.where(concerned).select("file_id", "area_id", "sheet_name", "problem")
 
     def unemployment(self) -> DataFrame:
         """The rows that have both rates."""
@@ -92,10 +93,11 @@ _CONTENTS = {
 
 
 def publish(run: Run, sheets: Sequence[Sheet]) -> list[DataFrame]:
-    """Publish some of the three sheets, and quarantine the workbooks that could not serve them."""
+    """Publish some of the three sheets, and quarantine, per tab, the workbooks that could not serve them."""
     tabs, builders = zip(*(_CONTENTS[sheet.name] for sheet in sheets))
     charts = KeyCharts(run.source("workbook_files"), sorted(set(tabs)))
-    run.quarantine("key_charts", charts.problems())
+    findings = {f"key_charts_{tab.lower()}": charts.problems(tab) for tab in tabs}
+    run_together(run.spark, *(partial(run.quarantine, name, rows) for name, rows in findings.items()))
     return [run.publish(build(charts), sheet) for build, sheet in zip(builders, sheets)]
 
 

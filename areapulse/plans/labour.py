@@ -17,7 +17,7 @@ from areapulse.plans.regions import (
 )
 from areapulse.run import Run
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.releases import read_labour
+from areapulse.sources.releases import read_labour, typed_series
 
 # The series for both sexes, by the start of their codes, and the status label of each figure.
 CODES = ("HLFQ.S2C3", "HLFQ.S2D3", "HLFQ.S2E3", "HLFQ.S2Z3")
@@ -92,7 +92,7 @@ def labour_force(series: DataFrame, first_shown: date = FIRST_SHOWN) -> DataFram
 
 def publish(run: Run) -> None:
     """Publish all three sheets from one pass over the series."""
-    run.publish_all(labour_force(read_labour(run.spark, run.input_dir)), *SHEETS)
+    run.publish_all(labour_force(typed_series(run.source("labour_series"))), *SHEETS)
 
 
 def labour_force_levels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

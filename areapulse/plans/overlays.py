@@ -1,6 +1,7 @@
 """Road traffic and border arrivals of the current year, laid beside the last year before the pandemic."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 
@@ -19,8 +20,11 @@ VEHICLES = ("light", "heavy")
 
 
 def _sheet(name: str, workbook: str, slot: int, keys: Sequence[str], rows: str = "true") -> Sheet:
-    headings = {"obs_date": "Date"} | {f"y{year}": str(year) for year in (BASE_YEAR, CURRENT_YEAR)}
-    return Sheet(name, workbook, slot, keys, headings, formats={"A": "dd-mmm"}, order="obs_date", rows=rows)
+    return _for_year(Sheet(name, workbook, slot, keys, {}, {"A": "dd-mmm"}, order="obs_date", rows=rows), CURRENT_YEAR)
+
+
+def _for_year(sheet: Sheet, year: int) -> Sheet:
+    return replace(sheet, headings={"obs_date": "Date"} | {f"y{shown}": str(shown) for shown in (BASE_YEAR, year)})
 
 
 LIGHT_TRAFFIC = _sheet("light_traffic_overlay", "transport", 0, COUNTER, "vehicles = 'light'")
@@ -61,18 +65,25 @@ def publish_arrivals(run: Run) -> DataFrame:
     return run.publish(arrivals(run.source("observations")), ARRIVALS)
 
 
-def light_traffic_overlay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the smoothed light vehicle counts of 2022 beside 2019, for every area and counting site."""
+def light_traffic_overlay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """Publish a year's smoothed light vehicle counts beside those of 2019, for every area and counting site."""
     run = Run(spark, input_dir, output_dir)
-    return run.publish(traffic(run.source("observations"), ["light"]), LIGHT_TRAFFIC)
+    return run.publish(traffic(run.source("observations"), ["light"], year=year), _for_year(LIGHT_TRAFFIC, year))
 
 
-def heavy_traffic_overlay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the smoothed heavy vehicle counts of 2022 beside 2019, for every area and counting site."""
+def heavy_traffic_overlay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """Publish a year's smoothed heavy vehicle counts beside those of 2019, for every area and counting site."""
     run = Run(spark, input_dir, output_dir)
-    return run.publish(traffic(run.source("observations"), ["heavy"]), HEAVY_TRAFFIC)
+    return run.publish(traffic(run.source("observations"), ["heavy"], year=year), _for_year(HEAVY_TRAFFIC, year))
 
 
-def arrivals_overlay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the daily border arrivals of 2022 beside 2019, for every economy."""
-    return publish_arrivals(Run(spark, input_dir, output_dir))
+def arrivals_overlay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """Publish a year's daily border arrivals beside those of 2019, for every economy."""
+    run = Run(spark, input_dir, output_dir)
+    return run.publish(arrivals(run.source("observations"), year=year), _for_year(ARRIVALS, year))

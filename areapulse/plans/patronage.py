@@ -1,48 +1,71 @@
 """Public transport patronage, the one sheet that is its own input.
 
 Workbooks do not reach back to the base year, so the published sheet is the only record of it.
-Each run reads the sheet back and replaces just the current year's column.
+Each run reads the sheet back and replaces just one year's column.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.functions.dates import parse_iso_date
+from areapulse.functions.dates import date_from_label, parse_iso_date
 from areapulse.functions.numbers import parse_grouped_number
 from areapulse.operators.align import refresh_column
 from areapulse.operators.series import series_window
-from areapulse.plans.overlays import CURRENT_YEAR, smoothed_count
+from areapulse.plans.overlays import BASE_YEAR, CURRENT_YEAR, smoothed_count
 from areapulse.run import Run
 from areapulse.session import materialize, run_together
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.downloads import newest_files
-from areapulse.sources.links import linked_files
+from areapulse.sources.links import linked_file_ids
 from areapulse.sources.patronage import daily_boardings
+from areapulse.sources.tables import table_path
 
 # ``date_text`` keeps dates that were shown in an unreadable form. ``refreshed`` marks areas that had a workbook.
+# The years, and any other columns that the stored table has, follow the date.
 PATRONAGE = Sheet(
     "patronage_overlay",
     workbook="transport",
     slot=2,
     keys=["area_id", "row_no", "date_text", "refreshed"],
-    headings={"base_date": "Date", "y2019": "2019", "y2020": "2020", "y2021": "2021", "y2022": "2022"},
+    headings={"base_date": "Date"},
     formats={"A": "dd-mmm"},
     order="row_no",
     fresh_rows="refreshed",
 )
 SHEETS = (PATRONAGE,)
 
+_YEAR_COLUMN = re.compile("y[0-9]{4}")
+
 
 def typed_history(displayed: DataFrame) -> DataFrame:
-    """Turn a patronage table that was saved as display text into the sheet's columns."""
-    return displayed.withColumns(
-        {
-            "base_date": parse_iso_date("date_text"),
-            "y2019": parse_grouped_number("y2019"),
-            "y2022": parse_grouped_number("y2022"),
-            "refreshed": F.lit(False),
-        }
-    )
+    """Type a patronage table that was saved as display text. Only the two charted years become numbers."""
+    charted = [name for name in (f"y{BASE_YEAR}", f"y{CURRENT_YEAR}") if name in displayed.columns]
+    added = {"base_date": parse_iso_date("date_text"), "refreshed": F.lit(False)}
+    return displayed.withColumns(added | {name: parse_grouped_number(name) for name in charted})
+
+
+def for_charts(history: DataFrame) -> DataFrame:
+    """The sheet with all years as numbers, and with days that were shown as ``05-Mar`` placed in the base year."""
+    day_and_month = F.regexp_replace(F.trim("date_text"), r"\A([0-9]{1,2})-([A-Za-z]{3})\z", "$2-$1")
+    days = {"base_date": F.coalesce("base_date", date_from_label(day_and_month, F.lit(BASE_YEAR)))}
+    years = {name: _as_number(history, name) for name in history.columns if _YEAR_COLUMN.fullmatch(name)}
+    return _sheet_for(history).lay_out(history.withColumns(days | years))
+
+
+def _sheet_for(history: DataFrame) -> Sheet:
+    """The sheet with all of a table's columns after the date, whatever they are called."""
+    others = [name for name in history.columns if name not in PATRONAGE.columns]
+    headings = {name: name[1:] if _YEAR_COLUMN.fullmatch(name) else name for name in others}
+    return replace(PATRONAGE, headings={**PATRONAGE.headings, **headings})
+
+
+def _as_number(history: DataFrame, column: str) -> Column:
+    kind = dict(history.dtypes).get(column)
+    return parse_grouped_number(column) if kind == "string" else (F.col(column) if kind else F.lit(None)).cast("double")
 
 
 def _newest_workbooks(boardings: DataFrame) -> DataFrame:
@@ -68,29 +91,46 @@ def refresh_history(history: DataFrame, smoothed: DataFrame, year: int = CURRENT
     refreshed = refresh_column(
         history.join(covered, "area_id", "left_semi"), fresh, ["area_id"], "row_no", "row_pos", column
     )
-    kept = history.join(covered, "area_id", "left_anti")
+    kept = history.join(covered, "area_id", "left_anti").withColumn(column, _as_number(history, column))
     return refreshed.withColumn("refreshed", F.lit(True)).unionByName(kept.withColumn("refreshed", F.lit(False)))
 
 
+def start_history(run: Run, displayed: DataFrame) -> None:
+    """Fill the sheet from a table that was saved as display text."""
+    history = typed_history(displayed)
+    run.slot(PATRONAGE).replace(_sheet_for(history).lay_out(history))
+
+
 def published_history(run: Run) -> DataFrame:
-    """The sheet as last published. The very first run starts it from the ``published_patronage`` table."""
-    slot = run.slot(PATRONAGE)
-    if not slot.exists():
-        slot.replace(PATRONAGE.lay_out(typed_history(run.source("published_patronage"))))
-    return slot.read()
-
-
-def publish(run: Run) -> DataFrame:
-    """Refresh the sheet from the workbooks that a landing page links to, and quarantine the unreadable ones."""
-    linked = linked_files(run.source("workbook_files"), run.source("landing_pages"))
-    history, boardings = run_together(
-        run.spark, lambda: published_history(run), lambda: materialize(smoothed_year(daily_boardings(linked)))
-    )
+    """The sheet as last published. The very first run starts it from all columns of ``published_patronage``."""
+    if not run.slot(PATRONAGE).exists():
+        start_history(run, run.spark.read.parquet(table_path(run.input_dir, "published_patronage")))
+    return run.slot(PATRONAGE).read()
+
+
+def publish(run: Run, year: int = CURRENT_YEAR) -> DataFrame:
+    """Refresh a year of the sheet from the workbooks that a landing page links to, and quarantine unreadable ones."""
+    workbooks = run.source("workbook_files")
+    linked = linked_file_ids(workbooks, run.source("landing_pages"))
+    smoothed = smoothed_year(daily_boardings(workbooks), year).join(linked, "file_id", "left_semi")
+    history, boardings = run_together(run.spark, partial(published_history, run), partial(materialize, smoothed))
     unreadable = boardings.where(F.col("problem").isNotNull()).select("file_id", "area_id", "problem")
     run.quarantine("patronage_workbooks", unreadable)
-    return run.publish(refresh_history(history, boardings), PATRONAGE)
+    refreshed = refresh_history(history, boardings, year)
+    return run.publish(refreshed, _sheet_for(refreshed))
+
+
+def patronage_overlay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """Refresh or add one year's column of each area's published patronage table, and return the refreshed areas."""
+    return publish(Run(spark, input_dir, output_dir), year).where(PATRONAGE.fresh_rows).drop("date_text", "refreshed")
 
 
-def patronage_overlay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the 2022 column of each area's published patronage table, and return the refreshed areas."""
-    return publish(Run(spark, input_dir, output_dir)).where(PATRONAGE.fresh_rows).drop("date_text", "refreshed")
+def patronage_year_rollover(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """Carry the patronage table into a new year: finish the column of the year before, then add the new one."""
+    run = Run(spark, input_dir, output_dir)
+    publish(run, year - 1)
+    return publish(run, year).drop("date_text", "refreshed")

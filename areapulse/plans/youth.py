@@ -10,7 +10,7 @@ from areapulse.functions.numbers import from_points
 from areapulse.plans.regions import REGION, beside_total, code_starts_with, regional_means, since_quarter
 from areapulse.run import Run
 from areapulse.sinks.workbooks import Sheet
-from areapulse.sources.releases import read_labour
+from areapulse.sources.releases import read_labour, typed_series
 
 # The start of the series codes, the last digit that gives the age group, and each group's label.
 CODE = "HLFQ.S8CJ"
@@ -68,7 +68,7 @@ def rates_by_age(series: DataFrame, first_shown: date = FIRST_SHOWN) -> DataFram
 
 def publish(run: Run) -> None:
     """Publish both sheets."""
-    series = read_labour(run.spark, run.input_dir)
+    series = typed_series(run.source("labour_series"))
     run.publish(rates_by_location(series), BY_LOCATION)
     run.publish(rates_by_age(series), BY_AGE)
 

@@ -1,11 +1,13 @@
 """One run of a job: where it reads its sources and how it lays out its output folder."""
 
-from functools import partial
+import threading
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from areapulse.session import fresh_folder, materialize, run_together
-from areapulse.sinks.tables import Step, StoredTable
+from areapulse.sinks.tables import Step, StoredTable, Transform
 from areapulse.sinks.workbooks import Sheet, Workbook
 from areapulse.sources.tables import read_table
 
@@ -21,9 +23,22 @@ class Run:
         self.input_dir = str(input_dir)
         self.output_dir = str(output_dir or fresh_folder(spark))
         self.step = step
+        self._prepared: dict[str, Callable[[], DataFrame]] = {}
 
     def source(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.input_dir, name)
+        """A source table, after any preparation that this run has for it."""
+        return self._reader(name)()
+
+    def prepare(self, name: str, transform: Transform) -> None:
+        """Pass a source through ``transform`` from now on. It runs once, when some thread first needs the source."""
+        before, lock = self._reader(name), threading.Lock()
+        transformed = cache(lambda: transform(before()))
+
+        def read() -> DataFrame:
+            with lock:
+                return transformed()
+
+        self._prepared[name] = read
 
     def table(self, name: str, kind: str = "tables") -> StoredTable:
         """A stored table among the output's ``tables``, ``reports``, ``quarantine``, ``exports`` or ``models``."""
@@ -52,3 +67,6 @@ class Run:
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Store the rows that this run could not use. They are few and scattered, so they are gathered into files."""
         self.table(name, "quarantine").replace(rows.hint("rebalance"), self.step)
+
+    def _reader(self, name: str) -> Callable[[], DataFrame]:
+        return self._prepared.get(name) or partial(read_table, self.spark, self.input_dir, name)

@@ -76,14 +76,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, from which Spark learns the true size.
 
     That lets it choose a join before shuffling the other side. Loops need it too: a checkpoint keeps the size
     estimate of its plan, which every further join multiplies.
     """
     folder = fresh_folder(frame.sparkSession)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

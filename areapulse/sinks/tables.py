@@ -20,8 +20,8 @@ from areapulse.operators.reshape import latest
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Picking keys out of a table smaller than this takes longer than working through all of it.
-WORTH_NARROWING_BYTES = 2 << 20
+# The column that tells which batch an upserted row came in. Its metadata names the table's keys.
+_BATCH = "written_after"
 
 
 class Step(NamedTuple):
@@ -61,8 +61,15 @@ class StoredTable:
         """The folders that now make up the table, oldest first. Any others beside them are superseded."""
         return [f"{self.path}/{name}" for name in self._current().folders]
 
-    def read(self, partition: str | None = None, skip: int = 0) -> DataFrame:
-        """The table's rows, optionally of one partition (``column=value``) or without its first ``skip`` folders."""
+    def read(self, partition: str | None = None) -> DataFrame:
+        """The table's rows, optionally of one partition (``column=value``). Rows replaced by an upsert are left out."""
+        rows = self.stored_rows(partition)
+        if _BATCH not in rows.columns:
+            return rows
+        return latest(rows, rows.schema[_BATCH].metadata["keys"], [_BATCH]).to(rows.drop(_BATCH).schema)
+
+    def stored_rows(self, partition: str | None = None, skip: int = 0) -> DataFrame:
+        """The rows as they lie in the table's folders, without the first ``skip`` of those."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -101,8 +108,8 @@ class StoredTable:
     def rewrite(self, transform: Transform, skip: int = 0) -> None:
         """Rewrite all but the first ``skip`` folders as one, keeping the record of steps."""
         base = self._current()
-        rows = transform(self.read(skip=skip))
-        self._write(base, rows.write.parquet, rows.schema, base.folders[:skip], base.steps)
+        stored = self.stored_rows(skip=skip)
+        self._write(base, transform(stored).write.parquet, stored.schema, base.folders[:skip], base.steps)
 
     def _current(self) -> _Version:
         newest = ClusterPath(self.spark, f"{self.path}/versions/*.json").last_match()
@@ -132,11 +139,15 @@ class MergedTable:
     A batch is stored beside the earlier ones and combined with them on reading. When there are ``max_folders``,
     the newest are combined for good. An older folder joins in only once those after it have outgrown it, so a row is
     rewritten about once for each doubling of the table.
+
+    Files are sorted by ``sort_by``, so that a scan with literal bounds on those columns skips most of them.
+    That works for dates and numbers, but not for timestamps without a zone.
     """
 
-    def __init__(self, table: StoredTable, combine: Transform, max_folders: int = 16):
+    def __init__(self, table: StoredTable, combine: Transform, sort_by: Sequence[str] = (), max_folders: int = 16):
         self.table = table
         self._combine = combine
+        self._sort_by = sort_by
         self._max_folders = max_folders
 
     def merge(self, rows: DataFrame, step: Step | None = None) -> None:
@@ -145,45 +156,55 @@ class MergedTable:
             return
         folders = self.table.folders()
         if len(folders) >= self._max_folders:
-            sizes = self._sizes(folders)
+            sizes = [ClusterPath(self.table.spark, folder).size() for folder in folders]
             outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
-            self.table.rewrite(self._combine, skip=next(outgrown, len(folders) - 2))
-        self.table.append(rows, step)
+            self.compact(skip=next(outgrown, len(folders) - 2))
+        self.table.append(self._sorted(rows), step)
 
     def last_batch(self) -> DataFrame:
         """The rows of the most recent merge, which need not be computed again."""
-        return self.table.read(skip=len(self.table.folders()) - 1)
+        return self.table.stored_rows(skip=len(self.table.folders()) - 1)
 
-    def compact(self) -> None:
-        """Leave the table as a single folder with one row per key, for readers that use plain Parquet."""
-        self.table.rewrite(self._combine)
+    def compact(self, skip: int = 0) -> None:
+        """Combine all but the first ``skip`` folders into one. Combining all leaves plain Parquet for other readers."""
+        self.table.rewrite(lambda rows: self._sorted(self._combine(rows)), skip)
 
     def read(self, at_least: Transform | None = None) -> DataFrame:
         """One row per key.
 
         ``at_least`` picks, from the stored rows, all rows of the keys that the caller needs, so that only those are
-        combined. A small table is returned whole regardless.
+        combined.
         """
-        rows, folders = self.table.read(), self.table.folders()
-        if at_least and sum(self._sizes(folders)) >= WORTH_NARROWING_BYTES:
-            rows = at_least(rows)
-        return self._combine(rows) if len(folders) > 1 else rows
+        rows = at_least(self.table.stored_rows()) if at_least else self.table.stored_rows()
+        return self._combine(rows) if len(self.table.folders()) > 1 else rows
 
-    def _sizes(self, folders: Sequence[str]) -> list[int]:
-        return [ClusterPath(self.table.spark, folder).size() for folder in folders]
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
 
 
 class UpsertedTable:
     """A merged table in which the rows of a later batch replace those with the same keys from an earlier one."""
 
-    def __init__(self, table: StoredTable, keys: Sequence[str]):
+    def __init__(self, table: StoredTable, keys: Sequence[str], sort_by: Sequence[str] = ()):
         self.table = table
-        self._merged = MergedTable(table, partial(latest, keys=keys, order=["written_after"]))
+        self._keys = list(keys)
+        self._merged = MergedTable(table, partial(latest, keys=keys, order=[_BATCH]), sort_by)
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert or replace rows, which hold each key at most once."""
-        self._merged.merge(rows.withColumn("written_after", F.lit(self.table.version()).cast("bigint")), step)
+        self._merged.merge(self._stamped(rows), step)
+
+    def replace(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Start the table again from these rows, whatever it held before."""
+        self.table.replace(self._stamped(rows), step)
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the most recent upsert."""
+        return self._merged.last_batch().drop(_BATCH)
 
     def read(self, at_least: Transform | None = None) -> DataFrame:
         """One row per key, as in ``MergedTable.read``."""
-        return self._merged.read(at_least).drop("written_after")
+        return self._merged.read(at_least).drop(_BATCH)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.lit(self.table.version()).cast("bigint").alias(_BATCH, metadata={"keys": self._keys}))

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areapulse.functions.columns import named
 from areapulse.session import run_together
 from areapulse.sinks.formats import format_columns, with_metadata
 from areapulse.sinks.tables import Step, StoredTable
@@ -40,7 +41,7 @@ class Sheet:
 
     def lay_out(self, frame: DataFrame) -> DataFrame:
         """Cut this sheet's rows and columns from a frame and attach its headings and formats."""
-        table = frame.where(self.rows).select(self.columns)
+        table = frame.where(self.rows).select(*map(named, self.columns))
         headed = with_metadata(table, {name: {"heading": heading} for name, heading in self.headings.items()})
         return format_columns(headed, self.formats, self.keys)
 

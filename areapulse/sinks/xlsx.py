@@ -1,7 +1,7 @@
 """Exports as XLSX files, one per key, each written by the task that holds the key's rows."""
 
 import io
-import uuid
+import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
@@ -11,12 +11,11 @@ from urllib.parse import quote
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField
 
-from areapulse.files import ClusterPath
+from areapulse.files import ClusterPath, TaskFolder
 from areapulse.functions.columns import named
 from areapulse.functions.dates import SERIAL_EPOCH
 from areapulse.operators.reshape import union_by_name
@@ -31,6 +30,8 @@ _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _FIRST_CUSTOM_FORMAT = 164
 
 _TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
+# Characters that XML forbids or would alter are written as a code, and so is an underscore that looks like one.
+_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
 class Tab(NamedTuple):
@@ -67,10 +68,9 @@ def export_workbooks(tabs: Sequence[Tab], key: str, target: StoredTable) -> str:
     )
 
     def write(folder: str) -> None:
-        destination = ClusterPath(target.spark, folder)
-        destination.make_folder()
-        uri = destination.uri()
-        written = in_order.mapInArrow(lambda batches: _write_books(batches, uri, headers, patterns), "book string")
+        files = TaskFolder(target.spark, folder)
+        ClusterPath(target.spark, folder).make_folder()
+        written = in_order.mapInArrow(lambda batches: _write_books(batches, files, headers, patterns), "book string")
         written.write.format("noop").mode("append").save()
 
     return target.replace_files(write).folders()[0]
@@ -89,19 +89,15 @@ def _cell_xml(field: StructField, patterns: Sequence[str]) -> Column:
 
 
 def _write_books(
-    batches: Iterable[pa.RecordBatch], folder_uri: str, headers: Mapping[str, str], patterns: Sequence[str]
+    batches: Iterable[pa.RecordBatch], files: TaskFolder, headers: Mapping[str, str], patterns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Write a partition's workbooks. Each takes its name only when complete, so a retried task does no harm."""
-    system, folder = fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    """Write a partition's workbooks."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for book, book_rows in groupby(rows, key=itemgetter(0)):
         tabs = [[header] if header else [] for header in headers.values()]
         for _, tab, cells in book_rows:
-            tabs[tab].append(cells)
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as stream:
-            stream.write(_package(dict(zip(headers, tabs)), patterns))
-        system.move(draft, f"{folder}/{quote(book, safe='')}.xlsx")
+            tabs[tab].append(_NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", cells))
+        files.write(f"{quote(book, safe='')}.xlsx", _package(dict(zip(headers, tabs)), patterns))
         yield pa.record_batch({"book": [book]})
 
 

@@ -1,11 +1,16 @@
-"""Headed CSV files that lie in a folder and share one header. Spark splits them, so they may have any size."""
+"""Headed CSV files that lie in a folder. Spark splits them, so they may have any size."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.files import ClusterPath, list_files
 from areapulse.functions.columns import named
+from areapulse.operators.reshape import union_by_name
 
 
 def read_csv_strings(
@@ -14,9 +19,17 @@ def read_csv_strings(
     """Read every column as text, so that a period like ``2020.10`` is not mistaken for the number 2020.1.
 
     Empty fields and the ``missing`` markers are null, and a trailing comma is ignored. Set ``line_breaks`` if quoted
-    fields may span lines; each file is then read by one task. A file with a different header fails the read.
+    fields may span lines; each file is then read by one task. Files may order their columns differently, and a column
+    that a file lacks is null.
     """
-    text = spark.read.csv(path, header=True, encoding=encoding, escape='"', multiLine=line_breaks, enforceSchema=False)
+    by_header = defaultdict(list)
+    for file in map(unquote, list_files(spark, str(path)).inputFiles()):
+        by_header[ClusterPath(spark, file).first_line()].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    by_header.pop(b"", None)
+    if not by_header:
+        raise FileNotFoundError(f"{path} holds no CSV file with a header")
+    options = {"header": True, "encoding": encoding, "escape": '"', "multiLine": line_breaks}
+    text = union_by_name([spark.read.csv(files, **options) for files in by_header.values()])
     return text.select([F.when(~named(name).isin(*missing), named(name)).alias(name) for name in text.columns])
 
 
@@ -25,4 +38,9 @@ def read_csv_typed(
 ) -> DataFrame:
     """Read with a parser, such as ``to_number``, for each named column. Other columns pass through as text."""
     text = read_csv_strings(spark, path, **options)
-    return text.withColumns({name: parse(named(name)) for name, parse in parsers.items()})
+    return text.withColumns({name: parse(field_text(text, name)) for name, parse in parsers.items()})
+
+
+def field_text(records: DataFrame, header: str) -> Column:
+    """The field under a header, which is null if no file has it."""
+    return named(header) if header in records.columns else F.lit(None).cast("string")

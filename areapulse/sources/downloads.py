@@ -6,6 +6,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from xml.etree.ElementTree import ParseError
+from xml.parsers.expat import ExpatError
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     ParseError,
+    ExpatError,
     EOFError,
     LookupError,
     OSError,

@@ -1,5 +1,7 @@
 """Raw responses of the paged JSON feed: which pages count, whether a pull is whole, and the records in it."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,30 +9,32 @@ from areapulse.functions.columns import evaluate_once
 from areapulse.functions.dates import parse_day
 from areapulse.functions.numbers import to_number
 from areapulse.operators.reshape import latest
-from areapulse.operators.skew import join_shared
-from areapulse.session import materialize
+from areapulse.operators.skew import broadcast_if_small, join_shared
+from areapulse.session import materialize, stage
 from areapulse.sources.observations import SERIES_DAY
 from areapulse.sources.tables import read_table
 
 # Records stay text within the page, and their fields are read as text, so that one bad value spoils nothing else.
-PAGE_SCHEMA = "struct<value: array<string>, `@odata.nextLink`: string>"
+PAGE_FIELDS = "value: array<string>, `@odata.nextLink`: string"
 RECORD_SCHEMA = """
     ResourceID string, Geo string, Label1 string, Label2 string, Measure string, Period string, Value string,
     Status string"""
 STATUS_SCHEMA = "Code string, Revision string"
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SUMMARY = ("pull_id", "request_url", "page_id", "fetched_at", "is_good", "page")
 
 
 def parsed_page() -> Column:
     """A response's page, null unless the request succeeded and the whole body is one JSON object.
 
-    Spark's parser ignores whatever follows the first object. Nesting the body ahead of a last field makes it read on,
-    and that field is set only if it got there.
+    Spark's parser ignores whatever follows the first value. So the body is put in an array ahead of a random seal,
+    which it cannot forge, and the seal must come second. A bare ``NaN`` or ``Infinity`` is not JSON, and spoils a page.
     """
-    nested = F.concat(F.lit('{"page":'), F.when(F.col("http_status") == 200, F.col("body")), F.lit(',"end":true}'))
-    outer = F.from_json(nested, f"page {PAGE_SCHEMA}, end boolean", _STRICT_JSON)
-    return F.get(F.filter(F.array(outer), lambda parsed: parsed["end"]), 0)["page"]
+    seal = uuid.uuid4().hex
+    sealed = F.concat(F.lit("["), F.when(F.col("http_status") == 200, F.col("body")), F.lit(f',{{"seal":"{seal}"}}]'))
+    both = F.from_json(sealed, f"array<struct<{PAGE_FIELDS}, seal: string>>", _STRICT_JSON)
+    return F.transform(F.array(both), lambda pair: F.when(F.get(pair, 1)["seal"] == seal, F.get(pair, 0)))[0]
 
 
 def is_first_page() -> Column:
@@ -38,7 +42,12 @@ def is_first_page() -> Column:
 
 
 def summarize_responses(responses: DataFrame) -> DataFrame:
-    """Replace each response's body by the little that decides a pull's state.
+    """Replace each response's body by the little that decides a pull's state."""
+    return _judged(responses).select(*_SUMMARY)
+
+
+def _judged(responses: DataFrame) -> DataFrame:
+    """Add the ``parsed`` body, whether it ``is_good``, and a summary of the ``page``.
 
     ``page`` is set if the response could count: it is good, and is not a later page of a ``$top`` query, which
     asks for one page only.
@@ -51,13 +60,8 @@ def summarize_responses(responses: DataFrame) -> DataFrame:
         F.when(~one_page_only, F.col("parsed.`@odata.nextLink`")).alias("link"),
         F.size("parsed.value").alias("record_count"),
     )
-    return responses.withColumn("parsed", evaluate_once(parsed_page())).select(
-        "pull_id",
-        "request_url",
-        "page_id",
-        "fetched_at",
-        is_good.alias("is_good"),
-        F.when(is_good & (is_first_page() | ~one_page_only), page).alias("page"),
+    return responses.withColumn("parsed", evaluate_once(parsed_page())).withColumns(
+        {"is_good": is_good, "page": F.when(is_good & (is_first_page() | ~one_page_only), page)}
     )
 
 
@@ -97,11 +101,16 @@ def pull_states(requests: DataFrame, *totals: Column) -> DataFrame:
 
 
 class Pulls:
-    """The pulls in a table of responses, judged once so that only whole ones are used."""
+    """The pulls in a table of responses, judged once so that only whole ones are used.
+
+    Each body is parsed once, where it is read. Only its typed records and its summary are kept.
+    """
 
     def __init__(self, responses: DataFrame):
         self._responses = responses
-        self._requests = materialize(summarize_requests(summarize_responses(responses)))
+        self._entries = stage(page_entries(responses))
+        summaries = self._entries.where(F.col("request_url").isNotNull())
+        self._requests = materialize(summarize_requests(summaries))
         self.states = materialize(pull_states(self._requests))
 
     def incomplete(self) -> DataFrame:
@@ -109,38 +118,35 @@ class Pulls:
         return self.states.where(F.col("pull_state") != "complete")
 
     def unusable_responses(self) -> DataFrame:
-        """The responses of incomplete pulls, each with its pull's state."""
+        """One copy of each response of an incomplete pull, with its pull's state."""
         pulls = self.incomplete().select("pull_id", "pull_state")
         pages = join_shared(self._responses.select("pull_id", "page_id").distinct(), pulls, ["pull_id"], "page_id")
-        return self._bodies().join(pages.drop("pull_id"), "page_id")
+        wanted = broadcast_if_small(stage(pages.drop("pull_id")))
+        return self._responses.join(wanted, "page_id").dropDuplicates(["page_id"])
 
     def records(self) -> DataFrame:
         """The typed records of the counted pages of complete pulls, numbered from 1 within their page."""
         complete = self.states.where(F.col("pull_state") == "complete").select("pull_id")
-        counted = self._requests.where(F.col("page").isNotNull()).select("pull_id", "page.page_id")
-        usable = join_shared(counted, complete, ["pull_id"], "page_id")
-        return page_records(self._bodies().join(usable, "page_id", "left_semi"))
-
-    def _bodies(self) -> DataFrame:
-        """One copy of each response. Bodies move by page and never by pull, since one pull may be very large."""
-        return self._responses.dropDuplicates(["page_id"])
+        counted = self._requests.where(F.col("page").isNotNull()).select("pull_id", "page.copy_no")
+        usable = join_shared(counted, complete, ["pull_id"], "copy_no")
+        records = self._entries.where(F.col("record_no").isNotNull()).drop("request_url", "page")
+        return records.join(stage(usable), "copy_no", "left_semi").drop("copy_no")
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``value`` array, as a nested ``record`` of text fields."""
-    details = ["page_id", "pull_id", "economy_id", "fetched_at"]
-    with_status = F.col("fields").withField("Status", F.col("status"))
-    return (
-        pages.select(*details, F.posexplode(parsed_page()["value"]).alias("index", "text"))
-        .withColumn("fields", evaluate_once(F.from_json("text", RECORD_SCHEMA)))
-        .withColumn("status", evaluate_once(F.from_json("fields.Status", STATUS_SCHEMA)))
-        .select(*details, (F.col("index") + 1).alias("record_no"), with_status.alias("record"))
-    )
+    elements = pages.select("page_id", F.posexplode(parsed_page()["value"]).alias("index", "text"))
+    return _with_record(elements).select("page_id", "record_no", "record")
+
 
+def page_entries(responses: DataFrame) -> DataFrame:
+    """One typed row per element of each response's ``value`` array, or one without a ``record_no`` if there is none.
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One typed row per element of each page's ``value`` array."""
-    return page_elements(pages).select(
+    A response's first row also has its ``request_url`` and ``page`` summary. ``copy_no`` tells its copies apart.
+    """
+    numbered = _judged(responses).withColumn("copy_no", F.monotonically_increasing_id())
+    is_first_row = F.coalesce("index", F.lit(0)) == 0
+    return _with_record(numbered.select("*", F.posexplode_outer("parsed.value").alias("index", "text"))).select(
         "page_id",
         "record_no",
         "pull_id",
@@ -156,14 +162,25 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.col("record.Status.Code").alias("status_code"),
         F.col("record.Status.Revision").try_cast("int").alias("status_revision"),
         "fetched_at",
+        "copy_no",
+        F.when(is_first_row, F.col("request_url")).alias("request_url"),
+        F.when(is_first_row, F.col("page").withField("copy_no", F.col("copy_no"))).alias("page"),
+    )
+
+
+def _with_record(elements: DataFrame) -> DataFrame:
+    return (
+        elements.withColumn("fields", evaluate_once(F.from_json("text", RECORD_SCHEMA)))
+        .withColumn("status", evaluate_once(F.from_json("fields.Status", STATUS_SCHEMA)))
+        .withColumns({"record_no": F.col("index") + 1, "record": F.col("fields").withField("Status", F.col("status"))})
     )
 
 
 def current_records(records: DataFrame) -> DataFrame:
-    """The last pulled value of each series and day, with the time at which it was fetched."""
+    """The last pulled value of each series and day, with when it was fetched and where it stood."""
     order = ["fetched_at", "page_id", "record_no"]
     with_day = records.where(F.col("obs_date").isNotNull()).select(*SERIES_DAY, "obs_value", *order)
-    return latest(with_day, SERIES_DAY, order).drop("page_id", "record_no")
+    return latest(with_day, SERIES_DAY, order)
 
 
 def audit_pulls(responses: DataFrame) -> DataFrame:

@@ -83,10 +83,14 @@ def find_links(pages: DataFrame, patterns: Mapping[str, str] = RELEASE_LINKS) ->
     )
 
 
-def linked_files(files: DataFrame, pages: DataFrame, *also_on: str) -> DataFrame:
-    """Keep the files whose ``url`` some page offers as a release link, leaving out drafts and stray downloads."""
+def linked_file_ids(files: DataFrame, pages: DataFrame, *also_on: str) -> DataFrame:
+    """The ids of the files whose ``url`` some page offers as a release link, unlike drafts and stray downloads.
+
+    Apply them to what is left after decoding, so that no file's content goes through a shuffle.
+    """
     offered = find_links(pages).select(F.col("link_url").alias("url"), *also_on).distinct()
-    return join_shared(files, offered, ["url", *also_on], "file_id")
+    addresses = files.select("file_id", "url", *also_on)
+    return join_shared(addresses, offered, ["url", *also_on], "file_id").select("file_id")
 
 
 def release_links(spark: SparkSession, input_dir: str) -> DataFrame:

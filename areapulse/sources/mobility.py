@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.dates import parse_iso_date, parse_month_first_date
 from areapulse.functions.numbers import to_number
-from areapulse.sources.csv_files import read_csv_typed
+from areapulse.sources.csv_files import field_text, read_csv_typed
 from areapulse.sources.csv_text import csv_columns
 from areapulse.sources.tables import read_table
 
@@ -34,16 +34,14 @@ def read_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "mobility_reports")
 
 
-def area_rows(reports: DataFrame) -> DataFrame:
-    """The dated reports about a whole area, as opposed to a district, a metro zone or an economy."""
-    return reports.where(
-        F.col("sub_region_1").isNotNull() & F.col("sub_region_2").isNull() & F.col("report_date").isNotNull()
-    )
+def is_about_area() -> Column:
+    """Whether a report is about a whole area, as opposed to a district, a metro zone or an economy."""
+    return F.col("sub_region_1").isNotNull() & F.col("sub_region_2").isNull()
 
 
-def undated_reports(reports: DataFrame) -> DataFrame:
-    """The reports that have no date, with their ``problem``."""
-    return reports.where(F.col("report_date").isNull()).withColumn("problem", F.lit(INVALID_DATE))
+def area_rows(reports: DataFrame) -> DataFrame:
+    """The dated reports about a whole area."""
+    return reports.where(is_about_area() & F.col("report_date").isNotNull())
 
 
 def area_days(reports: DataFrame, measures: Sequence[str] = MEASURES, also_by: Sequence[str] = ()) -> DataFrame:
@@ -64,9 +62,9 @@ def _parse_report_date(text: Column) -> Column:
 _PARSERS = {"census_fips_code": to_number, "report_date": _parse_report_date} | dict.fromkeys(MEASURES, to_number)
 
 
-def parse_reports(downloads: DataFrame) -> DataFrame:
+def parse_reports(downloads: DataFrame, *file_details: str) -> DataFrame:
     """The typed records of every downloaded mobility file. Those without a real date have a ``problem``."""
-    files = downloads.where(F.col("file_kind") == "mobility").select("file_id", "economy_id", "body")
+    files = downloads.where(F.col("file_kind") == "mobility").select("file_id", "economy_id", *file_details, "body")
     return (
         csv_columns(files, {name: FILE_HEADERS.get(name, name) for name in (*TEXT_COLUMNS, *_PARSERS)})
         .where(F.col("record_no").isNotNull())
@@ -74,6 +72,7 @@ def parse_reports(downloads: DataFrame) -> DataFrame:
             "file_id",
             "record_no",
             "economy_id",
+            *file_details,
             *TEXT_COLUMNS,
             *(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()),
             F.col("report_date").alias("date_text"),
@@ -87,3 +86,13 @@ def read_report_files(spark: SparkSession, path: str, **options) -> DataFrame:
     parsers = {FILE_HEADERS.get(name, name): parse for name, parse in _PARSERS.items()}
     names = {header: name for name, header in FILE_HEADERS.items()}
     return read_csv_typed(spark, path, parsers, **options).withColumnsRenamed(names)
+
+
+def report_records(text: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The place, date and some measures of CSV records that name their ``economy_id``, with the date as written."""
+    return text.select(
+        field_text(text, "economy_id").try_cast("bigint").alias("economy_id"),
+        *(field_text(text, name).alias(name) for name in ("sub_region_1", "sub_region_2")),
+        *(_PARSERS[name](field_text(text, FILE_HEADERS[name])).alias(name) for name in ("report_date", *measures)),
+        field_text(text, FILE_HEADERS["report_date"]).alias("date_text"),
+    )

@@ -1,7 +1,7 @@
 """The statistics feed: its series, the extracts that dashboards use, and which delivery of a day counts."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from areapulse.sources.tables import read_table
 
 SERIES = ("economy_id", "resource_id", "geo", "label1", "label2", "measure_name")
 SERIES_DAY = (*SERIES, "obs_date")
+INVALID_DAY = "invalid day"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,11 @@ EXTRACTS = {
 ALL_CARGO = "Total All Cargo"
 
 
+def has_labels_of(*extracts: str) -> Column:
+    """Whether a raw delivery belongs to one of the named extracts, whatever its day. This test reaches the scan."""
+    return any_of(replace(EXTRACTS[name], since=None).matches() for name in extracts)
+
+
 def read_observations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every stored delivery."""
     return read_table(spark, input_dir, "observations")
@@ -74,16 +80,17 @@ def tag_extracts(rows: DataFrame, matches: Mapping[str, Column], tag: str) -> Da
 
 def undated(observations: DataFrame) -> DataFrame:
     """The deliveries that ``dated`` leaves out, with their ``problem``."""
-    return observations.where(parse_day("period_text").isNull()).withColumn("problem", F.lit("invalid day"))
+    return observations.where(parse_day("period_text").isNull()).withColumn("problem", F.lit(INVALID_DAY))
 
 
 def delivery_order() -> Column:
     """One number that sorts deliveries by ``fetched_at``, then ``obs_id``.
 
     Aggregating by a struct of the two would make Spark sort all rows; a decimal lets it use a hash table.
+    It leaves room below all 64-bit ids for those that are given to pulled records.
     """
     microseconds = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', fetched_at)")
-    return microseconds.cast("decimal(18, 0)") * F.expr(str(2**64)) + F.col("obs_id")
+    return microseconds.cast("decimal(18, 0)") * F.expr(str(2**65)) + F.col("obs_id")
 
 
 def latest_deliveries(deliveries: DataFrame, keys: Sequence[str] = SERIES_DAY, *also: Column) -> DataFrame:
@@ -108,6 +115,22 @@ def current(observations: DataFrame, extract: Extract = WHOLE_FEED, series: Sequ
     return latest_deliveries(dated(observations, extract), [*series, "obs_date"])
 
 
+def condensed(observations: DataFrame, *also_by: str) -> DataFrame:
+    """The feed without its superseded deliveries, in one pass that also keeps every undated one.
+
+    The result has the feed's columns and ``obs_date``. With ``also_by``, each value of those columns is reduced alone.
+    """
+    is_undated = F.col("obs_date").isNull()
+    apart = {"undated_id": F.when(is_undated, F.col("obs_id")), "period_text": F.when(is_undated, F.col("period_text"))}
+    keys = [*SERIES_DAY, *also_by, *apart]
+    return (
+        latest_deliveries(with_day(observations).withColumns(apart), keys, F.count_if(is_undated).alias("copies"))
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
+        .withColumn("period_text", F.coalesce(F.col("obs_date").cast("string"), "period_text"))
+        .select(*observations.columns, "obs_date")
+    )
+
+
 def current_values(observations: DataFrame, extract: Extract = WHOLE_FEED, series: Sequence[str] = SERIES) -> DataFrame:
     """The current observations that have a value."""
     return current(observations, extract, series).where(F.col("obs_value").isNotNull())

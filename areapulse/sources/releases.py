@@ -15,6 +15,7 @@ from areapulse.sources.links import RELEASE_LINKS
 from areapulse.sources.tables import read_table
 
 CODED_SERIES = ("economy_id", "series_reference")
+SERIES_QUARTER = (*CODED_SERIES, "quarter")
 INVALID_PERIOD = "invalid period"
 
 
@@ -67,11 +68,6 @@ def read_consents(spark: SparkSession, input_dir: str) -> DataFrame:
     return typed_series(read_table(spark, input_dir, "consent_series"))
 
 
-def invalid_periods(series: DataFrame) -> DataFrame:
-    """The stored rows whose period cannot be read, with their ``problem``."""
-    return series.where(parse_year_month("period_text").isNull()).withColumn("problem", F.lit(INVALID_PERIOD))
-
-
 def quarterly_means(typed: DataFrame, *also_by: str) -> DataFrame:
     """The ``mean_value`` of each coded series and quarter, null if none of its rows holds a number."""
     usable = typed.dropna(subset=["series_reference", "quarter"])

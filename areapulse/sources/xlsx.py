@@ -6,8 +6,10 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 MISSING_SHEET = "missing sheet"
 ROW_COLUMNS = """
@@ -36,11 +38,13 @@ def decode_workbook(content: bytes, sheets: Sequence[str] | None = None) -> Iter
         date_styles = _date_styles(_part(book, "xl/styles.xml"))
         tabs = _tabs(book)
         for sheet_no, (name, member) in enumerate(tabs):
-            # Sheets that are not wanted are parsed too, so that all readers agree on which files are damaged.
-            sheet = ElementTree.fromstring(book.read(member))
-            if sheets is None or name in sheets:
-                rows.append((sheet_no, name, 0, [], None))
-                rows.extend((sheet_no, name, *row, None) for row in _filled_rows(sheet, strings, date_styles))
+            with book.open(member) as sheet:
+                if sheets is None or name in sheets:
+                    rows.append((sheet_no, name, 0, [], None))
+                    rows.extend((sheet_no, name, *row, None) for row in _filled_rows(sheet, strings, date_styles))
+                else:
+                    # Other sheets are only checked, so that all readers agree on which files are damaged.
+                    expat.ParserCreate(namespace_separator="}").ParseFile(sheet)
     yield rows + [(None, name, 0, [], MISSING_SHEET) for name in sheets or () if name not in dict(tabs)]
 
 
@@ -78,12 +82,14 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, style in cell_styles if shows_date.get(int(style.get("numFmtId", 0)))}
 
 
-def _filled_rows(sheet: Element, strings: Sequence[str], date_styles: set[str]) -> Iterator[tuple[int, list[tuple]]]:
+def _filled_rows(sheet: BinaryIO, strings: Sequence[str], date_styles: set[str]) -> Iterator[tuple[int, list[tuple]]]:
     """Each row's number and its cells that hold a number or text. A cell without an address follows the one before."""
-    namespace = sheet.tag[: sheet.tag.find("}") + 1]
-    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
     row_no = 0
-    for row in sheet.iter(f"{namespace}row"):
+    for _, row in ElementTree.iterparse(sheet):
+        if row.tag != "row" and not row.tag.endswith("}row"):
+            continue
+        namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
         row_no = int(row.get("r", row_no + 1))
         column_no, cells = 0, []
         for cell in row:
@@ -100,5 +106,6 @@ def _filled_rows(sheet: Element, strings: Sequence[str], date_styles: set[str])
                 text = "".join(map(_text, cell.findall(inline_tag)))
             if text:
                 cells.append((column_no, None, text, False))
+        row.clear()
         if cells:
             yield row_no, cells

@@ -1,22 +1,29 @@
-"""Dashboard tables kept live.
+"""Dashboard tables kept live in their workbook slots.
 
-Both count rows, so a late row changes the rows after it. Each keeps its inputs reduced to one row per series and day,
-and a batch applies the ordinary plan to just the series that it touched.
+All of them count rows, so a late row changes the rows after it. Each keeps its inputs reduced to one row per series and
+day, and a batch applies the ordinary plan to just the part of each series that it can affect.
 """
 
+from datetime import date
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.functions.columns import any_of
+from areapulse.jobs.traffic_refresh import SmoothedTraffic
+from areapulse.operators.align import join_null_safe, year_overlay
 from areapulse.operators.incremental import ChangedTails
-from areapulse.operators.reshape import sum_by
+from areapulse.operators.reshape import sum_by, union_by_name
 from areapulse.operators.skew import join_shared
 from areapulse.plans.benefits import RECIPIENTS, combine_benefits
 from areapulse.plans.mobility import TREND, TREND_MEASURES, TREND_ROWS, smooth_days
+from areapulse.plans.overlays import BASE_YEAR, COUNTER, CURRENT_YEAR, TRAFFIC_SHEETS, VEHICLES
 from areapulse.run import Run
-from areapulse.session import materialize
-from areapulse.sinks.tables import Step
+from areapulse.session import materialize, stage
+from areapulse.sinks.tables import Step, Transform
 from areapulse.sources.mobility import PLACE, PLACE_DAY, area_rows, with_area_id
-from areapulse.sources.observations import EXTRACTS, dated, latest_deliveries
+from areapulse.sources.observations import EXTRACTS, current, dated, has_labels_of, latest_deliveries, tag_extracts
 from areapulse.streaming.live_table import LiveTable
 
 
@@ -25,12 +32,9 @@ class MobilityTrend(LiveTable):
 
     name = "mobility_trend"
     source = "mobility_reports"
-    arrival_column = "report_date"
 
-    def __init__(self, run: Run):
-        super().__init__(run)
-        self._days = self.merged_table("days", lambda days: sum_by(days, PLACE_DAY))
-        self._trend = self.upserted_table("published", ["area_id", "report_date"])
+    def open_state(self) -> None:
+        self._days = self.merged_table("days", lambda days: sum_by(days, PLACE_DAY), ["report_date"])
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return area_rows(rows)
@@ -38,13 +42,19 @@ class MobilityTrend(LiveTable):
     def apply(self, batch: DataFrame, step: Step) -> None:
         counts = (F.col(name).isNotNull().cast("bigint").alias(f"{name}_count") for name in TREND_MEASURES)
         self._days.merge(sum_by(batch.select(*PLACE_DAY, *TREND_MEASURES, *counts), PLACE_DAY), step)
-        tails = ChangedTails(self._days.last_batch(), PLACE, "report_date", TREND_ROWS)
-        means = {name: F.try_divide(name, f"{name}_count") for name in TREND_MEASURES}
-        smoothed = tails.without_run_up(smooth_days(self._days.read(at_least=tails.with_run_up).withColumns(means)))
-        self._trend.upsert(TREND.lay_out(with_area_id(smoothed, self.run.source("areas"))), step)
+        of_areas = partial(with_area_id, areas=self.run.source("areas"))
+        self.publish(TREND, step, lambda: of_areas(self._changed_tails()), lambda: of_areas(self._smoothed()))
 
     def read(self) -> DataFrame:
-        return TREND.lay_out(self._trend.read())
+        return self.run.slot(TREND).read()
+
+    def _changed_tails(self) -> DataFrame:
+        tails = ChangedTails(self._days.last_batch(), PLACE, "report_date", TREND_ROWS)
+        return tails.without_run_up(self._smoothed(tails.with_run_up))
+
+    def _smoothed(self, at_least: Transform | None = None) -> DataFrame:
+        means = {name: F.try_divide(name, f"{name}_count") for name in TREND_MEASURES}
+        return smooth_days(self._days.read(at_least).withColumns(means))
 
 
 class BenefitRecipients(LiveTable):
@@ -57,40 +67,99 @@ class BenefitRecipients(LiveTable):
     name = "benefit_recipients"
     source = "observations"
 
-    def __init__(self, run: Run):
-        super().__init__(run)
-        self._counts = self.merged_table("counts", self._keep_current)
-        self._recipients = self.upserted_table("published", ["area_id", "obs_date"])
+    def open_state(self) -> None:
+        self._counts = self.merged_table("counts", self._keep_current, ["is_relief", "obs_date"])
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(EXTRACTS["jobseekers"].matches() | EXTRACTS["relief"].matches())
+        return rows.where(has_labels_of("jobseekers", "relief"))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         is_relief = EXTRACTS["relief"].matches()
         deliveries = dated(batch).withColumns({"is_relief": is_relief, "geo": F.when(~is_relief, F.col("geo"))})
         self._counts.merge(self._keep_current(deliveries), step)
-        counts = materialize(self._counts.read(at_least=self._affected))
-        jobseekers, relief = counts.where("NOT is_relief"), counts.where("is_relief")
-        recipients = combine_benefits(jobseekers, relief, self.run.source("areas"))
-        self._recipients.upsert(RECIPIENTS.lay_out(recipients), step)
+        self.publish(RECIPIENTS, step, partial(self._recipients, self._affected), self._recipients)
 
     def read(self) -> DataFrame:
-        return RECIPIENTS.lay_out(self._recipients.read())
+        return self.run.slot(RECIPIENTS).read()
+
+    def _recipients(self, at_least: Transform | None = None) -> DataFrame:
+        counts = materialize(self._counts.read(at_least))
+        return combine_benefits(counts.where("NOT is_relief"), counts.where("is_relief"), self.run.source("areas"))
 
     def _affected(self, stored: DataFrame) -> DataFrame:
-        touched = self._counts.last_batch().groupBy("economy_id").agg(F.min("obs_date").alias("first_touched"))
-        return join_shared(stored, touched, ["economy_id"], "geo").where("is_relief OR obs_date >= first_touched")
+        batch = self._counts.last_batch()
+        recent = stored.where(F.col("is_relief") | (F.col("obs_date") >= batch.agg(F.min("obs_date")).first()[0]))
+        touched = batch.groupBy("economy_id").agg(F.min("obs_date").alias("first_touched"))
+        return join_shared(recent, touched, ["economy_id"], "geo").where("is_relief OR obs_date >= first_touched")
 
     @staticmethod
     def _keep_current(deliveries: DataFrame) -> DataFrame:
         return latest_deliveries(deliveries, ["economy_id", "is_relief", "geo", "obs_date"])
 
 
-def stream_mobility_trend(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+class TrafficOverlays(LiveTable):
+    """The light and heavy traffic overlays, from each counter's smoothed counts.
+
+    A batch first corrects the means that it enters. Counters with a changed day in either shown year are then paired
+    again, and their rows written from the first pair that holds such a day, since a new day shifts all later ones.
+    """
+
+    name = "traffic_overlays"
+    source = "observations"
+    _SERIES = (*COUNTER, "vehicles")
+    _DAY_COLUMNS = {BASE_YEAR: "obs_date", CURRENT_YEAR: f"day_{CURRENT_YEAR}"}
+
+    def open_state(self) -> None:
+        self._traffic = SmoothedTraffic(self.stored_table("smoothed"), self._SERIES)
+
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return tag_extracts(rows, {kind: EXTRACTS[f"{kind}_traffic"].matches() for kind in VEHICLES}, "vehicles")
+
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        self._traffic.refresh(stage(current(batch, series=self._SERIES)), step)
+        changed = cache(lambda: materialize(self._changed_pairs()))
+        whole = cache(lambda: materialize(self._pairs(self._shown_days)))
+        for sheet in TRAFFIC_SHEETS:
+            self.publish(sheet, step, changed, whole)
+
+    def read(self) -> DataFrame:
+        labels = (F.lit(EXTRACTS[f"{kind}_traffic"].label1).alias("label1") for kind in VEHICLES)
+        tables = (self.run.slot(sheet).read() for sheet in TRAFFIC_SHEETS)
+        return union_by_name([table.select(label, "*") for label, table in zip(labels, tables)])
+
+    def _changed_pairs(self) -> DataFrame:
+        day = F.col("obs_date")
+        firsts = (F.min(F.when(F.year(day) == year, day)).alias(f"first_{year}") for year in self._DAY_COLUMNS)
+        touched = stage(self._shown_days(self._traffic.days.last_batch()).groupBy(*self._SERIES).agg(*firsts))
+        pairs = self._pairs(lambda days: join_null_safe(self._shown_days(days), touched, self._SERIES, "left_semi"))
+        is_affected = any_of(F.col(name) >= F.col(f"first_{year}") for year, name in self._DAY_COLUMNS.items())
+        return join_null_safe(pairs, touched, self._SERIES).where(is_affected)
+
+    def _pairs(self, at_least: Transform) -> DataFrame:
+        days = self._traffic.days.read(lambda stored: at_least(stored).repartition(*self._SERIES))
+        return year_overlay(days, self._SERIES, "obs_date", "smoothed", BASE_YEAR, [CURRENT_YEAR])
+
+    def _shown_days(self, days: DataFrame) -> DataFrame:
+        spans = ((date(year, 1, 1), date(year, 12, 31)) for year in self._DAY_COLUMNS)
+        return days.where(any_of(F.col("obs_date").between(*span) for span in spans))
+
+
+def stream_mobility_trend(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
     """Keep each area's seven-day mobility trend up to date as daily reports arrive late, twice or restated."""
-    return MobilityTrend(Run(spark, input_dir, output_dir)).backfill()
+    return MobilityTrend(Run(spark, input_dir, output_dir), source_dir).catch_up()
 
 
-def stream_benefit_recipients(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_benefit_recipients(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
     """Join jobseeker and relief deliveries as they stream in, keeping each area's benefit table current."""
-    return BenefitRecipients(Run(spark, input_dir, output_dir)).backfill()
+    return BenefitRecipients(Run(spark, input_dir, output_dir), source_dir).catch_up()
+
+
+def stream_traffic_overlay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
+    """Keep the light and heavy traffic overlays current as deliveries stream in, however late."""
+    return TrafficOverlays(Run(spark, input_dir, output_dir), source_dir).catch_up()

@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.columns import evaluate_once
-from areapulse.jobs.merges import current_table
+from areapulse.operators.incremental import within_span
 from areapulse.operators.reshape import sum_by
 from areapulse.operators.skew import join_shared
 from areapulse.run import Run
-from areapulse.session import materialize, run_together, stage
+from areapulse.session import materialize, run_together
 from areapulse.sinks.tables import Step
 from areapulse.sources.feed_pages import pull_states, summarize_requests, summarize_responses
-from areapulse.sources.observations import SERIES_DAY, current, dated, delivery_order, undated, with_day
+from areapulse.sources.observations import (
+    SERIES_DAY,
+    current,
+    dated,
+    delivery_order,
+    latest_deliveries,
+    undated,
+    with_day,
+)
 from areapulse.streaming.live_table import LiveTable
 
 OLD_AFTER_DAYS = 60
@@ -25,32 +33,35 @@ class CurrentObservations(LiveTable):
     name = "current_observations"
     source = "observations"
 
+    def open_state(self) -> None:
+        self._current = self.merged_table("current", latest_deliveries, ["obs_date"])
+
     def apply(self, batch: DataFrame, step: Step) -> None:
         quarantine = self.run.table("streamed_observations", "quarantine")
+        set_aside = quarantine.append if step.number else quarantine.replace
         run_together(
             self.run.spark,
-            lambda: current_table(self.run).merge(current(batch), step),
-            lambda: quarantine.append(undated(batch).hint("rebalance"), step),
+            lambda: self._current.merge(current(batch), step),
+            lambda: set_aside(undated(batch).hint("rebalance"), step),
         )
 
     def read(self) -> DataFrame:
-        return current_table(self.run).read()
+        return self._current.read()
 
 
 class DeliveryCounts(LiveTable):
     """Weekly counts of deliveries, in which a delivery counts once however often it comes.
 
-    Copies share their fetch time, so a batch looks for them only among the deliveries of its own span of time.
+    Copies share their fetch time, so a batch looks for them only among the deliveries of its own span of days.
     """
 
     name = "delivery_counts"
     source = "observations"
     _WEEK = ("economy_id", "resource_id", "week_start")
 
-    def __init__(self, run: Run):
-        super().__init__(run)
-        # Batches never overlap here, so combining only sorts, which lets a scan skip other spans of time.
-        self._seen = self.merged_table("seen", lambda deliveries: deliveries.sortWithinPartitions("fetched_at"))
+    def open_state(self) -> None:
+        # Batches never overlap here, so there is nothing to combine.
+        self._seen = self.merged_table("seen", lambda deliveries: deliveries, ["fetched_on"])
         self._counts = self.merged_table("counts", lambda counts: sum_by(counts, self._WEEK))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
@@ -59,14 +70,12 @@ class DeliveryCounts(LiveTable):
             "invalid_days": F.col("obs_date").isNull(),
             "old_days": F.datediff("fetched_at", "obs_date") > OLD_AFTER_DAYS,
         }
-        flagged = with_day(batch).withColumns(flags)
-        new = flagged.select("obs_id", "economy_id", "resource_id", "fetched_at", *flags).distinct()
+        flagged = with_day(batch).withColumns(flags | {"fetched_on": F.to_date("fetched_at")})
+        new = flagged.select("obs_id", "economy_id", "resource_id", "fetched_on", *flags).distinct()
         if self._seen.table.exists():
-            first, last = (batch.select(end("fetched_at")).scalar() for end in (F.min, F.max))
-            seen = self._seen.table.read().where(F.col("fetched_at").between(first, last))
-            new = new.join(seen, "obs_id", "left_anti")
+            new = new.join(self._seen.read().where(within_span(flagged, "fetched_on")), "obs_id", "left_anti")
         self._seen.merge(new, step)
-        weeks = self._seen.last_batch().withColumn("week_start", F.trunc("fetched_at", "week")).groupBy(*self._WEEK)
+        weeks = self._seen.last_batch().withColumn("week_start", F.trunc("fetched_on", "week")).groupBy(*self._WEEK)
         counts = weeks.agg(F.count("*").alias("delivery_count"), *(F.count_if(name).alias(name) for name in flags))
         self._counts.merge(counts, step)
 
@@ -77,16 +86,15 @@ class DeliveryCounts(LiveTable):
 class RevisionAlerts(LiveTable):
     """The observations whose latest value is far from the first that was delivered.
 
-    Only an observation that has had two different values can open or close an alert. A batch finds those by a hash
-    of the key and judges just them again; a collision merely adds an observation to be judged.
+    Only an observation that has had two different values can open or close an alert. A batch reads the span of days
+    that it delivers, and picks its own observations by a hash of the key; a collision merely adds one to be judged.
     """
 
     name = "revision_alerts"
     source = "observations"
 
-    def __init__(self, run: Run):
-        super().__init__(run)
-        self._ends = self.merged_table("ends", self._outermost)
+    def open_state(self) -> None:
+        self._ends = self.merged_table("ends", self._outermost, ["obs_date"])
         self._alerts = self.upserted_table("alerts", SERIES_DAY)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
@@ -98,7 +106,7 @@ class RevisionAlerts(LiveTable):
             .withColumns({"last_order": F.col("first_order"), "revised_at": F.col("fetched_at")})
         )
         self._ends.merge(self._outermost(deliveries), step)
-        ends = self._ends.read(at_least=self._touched_and_varied).where(F.col("lowest") < F.col("highest"))
+        ends = self._ends.read(at_least=self._touched).where(F.col("lowest") < F.col("highest"))
         is_open = ALERT_DIVISOR * F.abs(F.col("latest_value") - F.col("initial_value")) > F.abs("initial_value")
         alerts = ends.select(*SERIES_DAY, "initial_value", "latest_value", "revised_at", is_open.alias("is_open"))
         self._alerts.upsert(alerts, step)
@@ -106,14 +114,9 @@ class RevisionAlerts(LiveTable):
     def read(self) -> DataFrame:
         return self._alerts.read().where("is_open").drop("is_open")
 
-    def _touched_and_varied(self, stored: DataFrame) -> DataFrame:
-        varied = (
-            stored.join(self._ends.last_batch(), "key_hash", "left_semi")
-            .groupBy("key_hash")
-            .agg((F.min("lowest") < F.max("highest")).alias("has_varied"))
-            .where("has_varied")
-        )
-        return stored.join(stage(varied), "key_hash", "left_semi")
+    def _touched(self, stored: DataFrame) -> DataFrame:
+        batch = self._ends.last_batch()
+        return stored.where(within_span(batch, "obs_date")).join(batch, "key_hash", "left_semi")
 
     @staticmethod
     def _outermost(rows: DataFrame) -> DataFrame:
@@ -133,9 +136,8 @@ class PullStates(LiveTable):
     name = "pull_states"
     source = "feed_pages"
 
-    def __init__(self, run: Run):
-        super().__init__(run)
-        self._requests = self.merged_table("requests", summarize_requests)
+    def open_state(self) -> None:
+        self._requests = self.merged_table("requests", summarize_requests, ["pull_id"])
         self._states = self.upserted_table("states", ["pull_id"])
 
     def apply(self, batch: DataFrame, step: Step) -> None:
@@ -146,25 +148,34 @@ class PullStates(LiveTable):
         return self._states.read()
 
     def _of_touched_pulls(self, stored: DataFrame) -> DataFrame:
-        touched = self._requests.last_batch().select("pull_id").distinct()
-        return join_shared(stored, touched, ["pull_id"], "request_url")
+        touched = self._requests.last_batch().select("pull_id")
+        nearby = stored.where(within_span(touched, "pull_id"))
+        return join_shared(nearby, touched.distinct(), ["pull_id"], "request_url")
 
 
-def stream_feed_current(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_current(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
     """Keep the current value of every observation as feed deliveries stream in."""
-    return CurrentObservations(Run(spark, input_dir, output_dir)).backfill()
+    return CurrentObservations(Run(spark, input_dir, output_dir), source_dir).catch_up()
 
 
-def stream_delivery_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_delivery_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
     """Monitor the feed by week: how many deliveries came, and how many were empty, undated or for old days."""
-    return DeliveryCounts(Run(spark, input_dir, output_dir)).backfill()
+    return DeliveryCounts(Run(spark, input_dir, output_dir), source_dir).catch_up()
 
 
-def stream_revision_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_revision_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
     """Keep a live list of the observations that were revised by more than five percent since first delivered."""
-    return RevisionAlerts(Run(spark, input_dir, output_dir)).backfill()
+    return RevisionAlerts(Run(spark, input_dir, output_dir), source_dir).catch_up()
 
 
-def stream_feed_pulls(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_pulls(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
     """Watch feed pages land and keep every pull's state, so that complete pulls can be used at once."""
-    return PullStates(Run(spark, input_dir, output_dir)).backfill()
+    return PullStates(Run(spark, input_dir, output_dir), source_dir).catch_up()

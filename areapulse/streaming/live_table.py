@@ -1,44 +1,51 @@
-"""What all live tables share: an inbox, saved progress, and batches that take effect exactly once."""
+"""What all live tables share: a source that is followed in place, saved progress, and batches that count once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from areapulse.files import ClusterPath
-from areapulse.functions.numbers import band_number
+from areapulse.files import ClusterPath, list_files
 from areapulse.run import Run
 from areapulse.sinks.tables import MergedTable, Step, StoredTable, Transform, UpsertedTable
-from areapulse.sources.tables import SCHEMAS, finite_values
+from areapulse.sinks.workbooks import Sheet
+from areapulse.sources.tables import SCHEMAS, finite_values, table_path
 
-INSTALMENTS = 3
 BATCH_BYTES_PER_CORE = 256 << 20
 # By default Spark ignores a file that is a week older than the newest one, as a moved or restored file may be.
 MAX_FILE_AGE = "36500d"
 
 
 class LiveTable(ABC):
-    """A result that is updated from Parquet files, with the schema of ``source``, as they land in ``inbox``.
+    """A result that follows the Parquet files of the run's ``source`` table, or those in ``source_dir``, as they land.
 
     Spark repeats a batch that was interrupted. Every stored table records the last batch it took in,
     so a repeat completes the remaining writes and doubles nothing.
+
+    A stream notices only new files. So if one has been rewritten or removed since this table was last opened,
+    a new generation of it starts from nothing, and the result again equals that of the whole source.
     """
 
     name: str
     source: str
-    arrival_column = "fetched_at"
 
-    def __init__(self, run: Run):
+    def __init__(self, run: Run, source_dir: str | None = None, batch_bytes: int | None = None):
         self.run = run
-        self.folder = f"{run.output_dir}/live/{self.name}"
-        self.inbox = f"{self.folder}/inbox"
+        self._source_path = str(source_dir or table_path(run.input_dir, self.source)).rstrip("/")
+        self._batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * run.spark.sparkContext.defaultParallelism
+        self._generation = f"{self.name}/generation-{self._count_generations()}"
+        self.open_state()
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         """The source rows that can affect this table. Others are dropped at the scan."""
         return rows
 
+    @abstractmethod
+    def open_state(self) -> None:
+        """Name the tables in which this one keeps its state."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, step: Step) -> None:
         """Store the effect of one batch of relevant rows, which may be late, repeated and in any order."""
@@ -48,59 +55,57 @@ class LiveTable(ABC):
         """The result as it now stands."""
 
     def start(self, **trigger) -> StreamingQuery:
-        """Follow the inbox from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
-        spark = self.run.spark
-        ClusterPath(spark, self.inbox).make_folder()
+        """Follow the source from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
+        # Spark streams a table that is a single file only if its path is a pattern.
+        pattern = f"{self._source_path[:-1]}[{self._source_path[-1]}]"
         stream = (
-            spark.readStream.schema(SCHEMAS[self.source])
-            .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+            self.run.spark.readStream.schema(SCHEMAS[self.source])
+            .option("maxBytesPerTrigger", self._batch_bytes)
             .option("maxFileAge", MAX_FILE_AGE)
-            .parquet(self.inbox, recursiveFileLookup=True)
+            .parquet(self._source_path if ClusterPath(self.run.spark, self._source_path).is_folder() else pattern)
         )
         return (
             self.relevant(finite_values(stream))
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Step(self.name, number)))
+            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Step(self._generation, number)))
             .trigger(**trigger)
-            .start(checkpointLocation=f"{self.folder}/progress")
+            .start(checkpointLocation=self.stored_table("progress").path)
         )
 
-    def catch_up(self) -> None:
-        """Take in everything that has landed, then stop."""
+    def catch_up(self) -> DataFrame:
+        """Take in everything that has landed, in as many batches as it needs, then stop and return the result."""
         self.start(availableNow=True).awaitTermination()
+        return self.read()
 
-    def backfill(self, instalments: int = INSTALMENTS) -> DataFrame:
-        """Replay the run's stored source table through the inbox, and return the result.
+    def publish(
+        self, sheet: Sheet, step: Step, changed: Callable[[], DataFrame], whole: Callable[[], DataFrame]
+    ) -> None:
+        """Bring a workbook slot up to date with a batch, by writing only the ``changed`` rows.
 
-        Rows land unchanged, in instalments from the oldest, and the stream stops and restarts between them.
-        An output folder is backfilled once: calling again only finishes an interrupted backfill and catches up.
+        A slot that lacks the batch before, as at the start or after a batch job replaced it, is written ``whole``.
         """
-        spark = self.run.spark
-        staged = self._stored("backfill").replace_files(lambda folder: self._cut(folder, instalments), step=Step("cut"))
-        ClusterPath(spark, self.inbox).make_folder()
-        for number in range(instalments):
-            waiting = ClusterPath(spark, f"{staged.folders()[0]}/instalment={number}")
-            if waiting.exists():
-                waiting.move_to(f"{self.inbox}/backfill-{number}")
-            self.catch_up()
-        return self.read()
+        slot = UpsertedTable(self.run.slot(sheet), [*sheet.keys, sheet.order])
+        if slot.table.has(step):
+            return
+        if step.number and slot.table.has(Step(step.name, step.number - 1)):
+            slot.upsert(sheet.lay_out(changed()), step)
+        else:
+            slot.replace(sheet.lay_out(whole()), step)
 
-    def merged_table(self, name: str, combine: Transform) -> MergedTable:
+    def merged_table(self, name: str, combine: Transform, sort_by: Sequence[str] = ()) -> MergedTable:
         """A table of this stream whose batches are reduced to one row per key by ``combine``."""
-        return MergedTable(self._stored(name), combine)
+        return MergedTable(self.stored_table(name), combine, sort_by)
 
     def upserted_table(self, name: str, keys: Sequence[str]) -> UpsertedTable:
         """A table of this stream in which a batch's rows replace earlier ones of the same key."""
-        return UpsertedTable(self._stored(name), keys)
-
-    def _stored(self, name: str) -> StoredTable:
-        return StoredTable(self.run.spark, f"{self.folder}/{name}")
-
-    def _cut(self, folder: str, instalments: int) -> None:
-        """Write the source table as instalments of about equal size. One with nothing to cut by is written whole."""
-        rows = self.relevant(self.run.source(self.source))
-        time = F.unix_seconds(F.col(self.arrival_column).cast("timestamp"))
-        shares = [number / instalments for number in range(instalments)]
-        if starts := rows.select(F.percentile_approx(time, shares, 100)).first()[0]:
-            rows.withColumn("instalment", band_number(time, starts[1:])).write.partitionBy("instalment").parquet(folder)
-        else:
-            rows.write.parquet(f"{folder}/instalment=0")
+        return UpsertedTable(self.stored_table(name), keys)
+
+    def stored_table(self, name: str) -> StoredTable:
+        return self.run.table(f"{self._generation}/{name}", "live")
+
+    def _count_generations(self) -> int:
+        known, generations = (self.run.table(f"{self.name}/{name}", "live") for name in ("files", "generations"))
+        files = list_files(self.run.spark, self._source_path).select(F.xxhash64("*").alias("file"))
+        if known.exists() and not known.read().join(files, "file", "left_anti").isEmpty():
+            generations.replace_files(lambda folder: None)
+        known.replace(files.hint("rebalance"))
+        return generations.version()

@@ -14,6 +14,12 @@ from tests.support.jumble import write_jumble
 from tests.support.roughen import write_rough_copy
 
 
+def samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {size}/", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -30,13 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The sample tables of one economy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables of eight economies."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,12 +64,6 @@ def inputs(tmp_path: Path) -> Callable[..., str]:
     return lambda **tables: write_inputs(tmp_path / f"input-{next(numbers)}", **tables)
 
 
-@pytest.fixture
-def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes incremental jobs pick out the keys they need, as they would from large stored tables."""
-    monkeypatch.setattr("areapulse.sinks.tables.WORTH_NARROWING_BYTES", 0)
-
-
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes session settings for one test."""

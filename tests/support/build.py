@@ -33,10 +33,11 @@ def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
-    folder.mkdir(exist_ok=True)
+def write_inputs(folder: Path, as_folders: Sequence[str] = (), **tables: Sequence[Mapping]) -> str:
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        file = folder / (f"{name}.parquet/part-0.parquet" if name in as_folders else f"{name}.parquet")
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, tables.get(name, [])), file)
     return str(folder)
 
 

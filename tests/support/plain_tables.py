@@ -50,7 +50,7 @@ def expected_table(name: str, input_dir: str) -> list[dict]:
         "unemployment_rate": _unemployment,
         "confidence_history": lambda folder: _confidence(folder, date(2000, 1, 1)),
         "confidence_recent": lambda folder: _confidence(folder, date(2021, 1, 1)),
-        "patronage_overlay": _patronage,
+        "patronage_overlay": patronage_rows,
         "card_spending": _card_spending,
     }
     return list(builders[name](input_dir))
@@ -84,17 +84,17 @@ def _confidence(input_dir: str, since: date) -> Iterator[dict]:
             yield start | {"consumer_index": consumer, "business_confidence": business}
 
 
-def _patronage(input_dir: str) -> Iterator[dict]:
+def patronage_rows(input_dir: str, year: int = 2022) -> Iterator[dict]:
     offered = {link["link_url"] for link in plain.links(input_dir)} - {None}
     stored = grouped(plain.table_rows(input_dir, "published_patronage"), itemgetter("area_id"))
     linked = (day for day in plain.patronage_days(input_dir) if day["url"] in offered)
     for area_id, days in of_newest_file(linked, "area_id").items():
         counts = [None] * 6 + [day["boardings"] for day in days]
-        weeks = (counts[n : n + 7] for n, day in enumerate(days) if day["business_date"].year == 2022)
+        weeks = (counts[n : n + 7] for n, day in enumerate(days) if day["business_date"].year == year)
         means = (None if None in week else float(round(sum(week) / 7)) for week in weeks)
         for row in sorted(stored[area_id], key=itemgetter("row_no")):
             base = plain.number((row["y2019"] or "").replace(",", ""))
-            yield row | {"base_date": plain.iso_date(row["date_text"]), "y2019": base, "y2022": next(means, None)}
+            yield row | {"base_date": plain.iso_date(row["date_text"]), "y2019": base, f"y{year}": next(means, None)}
 
 
 def _card_spending(input_dir: str) -> Iterator[dict]:

@@ -9,11 +9,11 @@ import pytest
 
 from areapulse import cli
 from areapulse.jobs.dashboards import DAILY, WEEKLY, Section, run_dashboard
-from areapulse.plans import consents, key_charts, labour, patronage, spending
+from areapulse.plans import consents, key_charts, labour, mobility, patronage, spending
 from areapulse.run import Run
 from areapulse.sinks.formats import pattern_of
 from areapulse.sources.tables import SchemaMismatch
-from tests.support.build import area, days_from, hour, sheet_xml, workbook
+from tests.support.build import area, arrow_table, days_from, hour, report, sheet_xml, workbook
 from tests.support.compare import assert_has_records, assert_same_rows, rows_of
 from tests.support.plain_readers import iso_date
 from tests.support.plain_tables import expected_table
@@ -49,8 +49,8 @@ LAYOUT = {
     },
 }
 QUARANTINED = {
-    "weekly_dashboard_job": ["labour_series", "consent_series", "observations", "key_charts"],
-    "daily_dashboard_job": ["observations", "mobility_reports", "csv_downloads", "key_charts"],
+    "weekly_dashboard_job": ["labour_series", "consent_series", "observations", "key_charts_unemployment"],
+    "daily_dashboard_job": ["observations", "mobility_reports", "csv_downloads", "key_charts_confidence"],
 }
 
 
@@ -78,7 +78,7 @@ def test_a_restart_does_only_what_is_left(spark, tiny_dir, sample_dir, tmp_path)
         return len(list(tmp_path.glob(f"workbooks/{book}/*/versions/*.json")))
 
     sections = [Section(labour.SHEETS, labour.publish), Section(consents.SHEETS, consents.publish)]
-    dashboard = replace(WEEKLY, sections=sections, unusable_rows={})
+    dashboard = replace(WEEKLY, sections=sections, screens={})
     construction = Run(spark, tiny_dir, tmp_path).workbook("construction")
     construction.publish([spark.range(3)], [0])
     with pytest.raises(RuntimeError, match="stopped"):
@@ -94,9 +94,26 @@ def test_a_restart_does_only_what_is_left(spark, tiny_dir, sample_dir, tmp_path)
     assert (versions("labour"), versions("construction")) == (6, 5)
 
 
+def test_a_part_file_rewritten_at_the_same_size_is_published(spark, inputs, tmp_path):
+    folder, sizes = inputs(areas=[area()], as_folders=["mobility_reports"]), set()
+    part = Path(folder, "mobility_reports.parquet", "part-0.parquet")
+    trend, failing = Section(mobility.SHEETS, mobility.publish), Section(spending.SHEETS, lambda run: 1 / 0)
+
+    def run_with(value, *sections):
+        reports = [report(day, workplaces=value) for day in days_from(iso_date("2021-01-01"), 10)]
+        pq.write_table(arrow_table("mobility_reports", reports), part)
+        sizes.add(part.stat().st_size)
+        return run_dashboard(replace(DAILY, sections=sections), spark, folder, tmp_path / "output").first().abs_sum
+
+    assert run_with(10.0, trend) == pytest.approx(0.4)
+    with pytest.raises(ZeroDivisionError):
+        run_with(30.0, trend, failing)
+    assert run_with(20.0, trend) == pytest.approx(0.8) and len(sizes) == 1
+
+
 def test_a_restart_also_writes_the_report_that_was_interrupted(spark, inputs, tmp_path, monkeypatch):
     folder = inputs(areas=[area()])
-    dashboard = replace(DAILY, sections=[Section(spending.SHEETS, spending.publish)], unusable_rows={})
+    dashboard = replace(DAILY, sections=[Section(spending.SHEETS, spending.publish)], screens={})
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Run, "report", lambda *arguments: 1 / 0)
         run_dashboard(dashboard, spark, folder, tmp_path)
@@ -145,7 +162,8 @@ def test_a_damaged_workbook_is_passed_over_but_one_without_the_tab_is_not(spark,
     folder = inputs(workbook_files=files)
     published = key_charts.unemployment_rate(spark, folder, tmp_path)
     assert_same_rows(published, [(1, 5, "2022 Q3", 0.04, 0.05), (1, 8, "2021 Q1", 0.0, 0.0)])
-    problems = Run(spark, folder, tmp_path).table("key_charts", "quarantine").read()
+    key_charts.confidence_recent(spark, folder, tmp_path)
+    problems = Run(spark, folder, tmp_path).table("key_charts_unemployment", "quarantine").read()
     assert_same_rows(problems.select("file_id", "problem"), [(1, "unreadable file"), (3, "missing sheet")])
 
 

@@ -50,6 +50,12 @@ def test_a_good_body_is_exactly_one_object_with_a_value_array(spark, inputs):
         '{"value": []} trailing',
         '{"value": []}{"value": []}',
         '{"value": []}}',
+        '{"value":[{}]},"x":1',
+        '{"value":[{}]},"end":true} junk',
+        '{"value":[{}]}] junk',
+        '{"value":[{}]},{"seal":"guessed"}',
+        '{"value":[{"Value":+INF}]}',
+        '{"value":[{"Value":NaN}]}',
         '{"value": [],}',
         "{'value': []}",
         '[{"value": []}]',

@@ -140,7 +140,6 @@ def test_merging_the_same_pulls_again_changes_no_value(spark, tiny_dir, tmp_path
     assert_same_rows(again.drop("change_kind", "old_value"), merged.drop("change_kind", "old_value"))
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_a_traffic_refresh_writes_only_the_rows_that_change_and_runs_once(spark, inputs, tmp_path):
     days = days_from(date(2022, 6, 1), 40)
     july, august, september = datetime(2022, 7, 31, 23), datetime(2022, 8, 1), datetime(2022, 9, 1)
@@ -261,11 +260,21 @@ def test_an_area_gets_its_own_rows_of_every_dashboard_table(spark, tiny_dir):
             table = expected_table(sheet.name, tiny_dir)
             if rows := [row for row in table if all(row[name] == own[name] for name in row.keys() & own.keys())]:
                 total = sum(abs(value) for row in rows for value in row.values() if isinstance(value, float))
+                as_text = (row.get(year) or "" for row in rows for year in ("y2020", "y2021"))
+                total += sum(abs(plain.number(text.replace(",", "")) or 0) for text in as_text)
                 expected.append((sheet.workbook, each["area_id"], sheet.slot, sheet.name, len(rows), total))
     assert len({row[3] for row in expected}) == 23
     assert_same_rows(spreadsheets.dashboard_workbooks_export(spark, tiny_dir), expected)
 
 
+def test_an_export_that_cannot_be_read_back_is_an_error(spark, inputs, tmp_path, monkeypatch):
+    # Made up for the test: a file that is no workbook.
+    (tmp_path / "7.xlsx").write_text("damaged")
+    monkeypatch.setattr(spreadsheets, "export_workbooks", lambda *arguments: str(tmp_path))
+    with pytest.raises(OSError, match="area 7 cannot be read back"):
+        spreadsheets.area_workbook_export(spark, inputs())
+
+
 def test_the_scorecard_takes_each_figure_from_its_own_table(spark, rough_dir):
     def regional(table, column):
         return {

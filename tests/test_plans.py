@@ -8,10 +8,11 @@ import pytest
 
 from areapulse.analysis.feed_series import series_rolling_mean, series_year_overlay
 from areapulse.analysis.traffic import traffic_outliers, traffic_weekday_recovery
+from areapulse.jobs.exports import cut_extracts
 from areapulse.jobs.history import feed_as_of_snapshot
 from areapulse.plans import benefits, consents, employment, labour, mobility, overlays, spending, trade, youth
 from areapulse.run import Run
-from areapulse.sources.feed_pages import page_records
+from areapulse.sources.feed_pages import page_entries
 from areapulse.sources.links import find_links
 from areapulse.sources.mobility import parse_reports
 from areapulse.sources.observations import current
@@ -28,8 +29,9 @@ PLANS = {
     "traffic": lambda run: overlays.traffic(run.source("observations")),
     "arrivals": lambda run: overlays.arrivals(run.source("observations")),
     "spending": lambda run: spending.spending(spending.current_lines(run.source("csv_downloads")), run.source("areas")),
+    "extracts": lambda run: cut_extracts(run.source("observations")),
     "links": lambda run: find_links(run.source("landing_pages")),
-    "pages": lambda run: page_records(run.source("feed_pages")),
+    "pages": lambda run: page_entries(run.source("feed_pages")),
     "reports": lambda run: parse_reports(run.source("csv_downloads")),
 }
 
@@ -59,6 +61,7 @@ def test_plans_stay_in_the_jvm_and_never_gather_or_cross_their_rows(run, name):
         ("traffic", "EqualTo(label1,Light vehicles)", "measure_name"),
         ("trade", "EqualTo(measure_name,Free on board value)", "metro_name"),
         ("arrivals", "EqualTo(label1,Total)", "label2"),
+        ("extracts", "EqualTo(resource_id,CPBEN7)", "metro_name"),
         ("mobility", "IsNull(sub_region_2)", "parks"),
     ],
 )

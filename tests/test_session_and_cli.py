@@ -1,5 +1,6 @@
 """The shared folder, side-by-side actions, the command line, and what holds for every job."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -67,6 +68,7 @@ def test_the_command_line_stores_the_result_of_a_query(spark, tiny_dir, tmp_path
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_sources_give_an_empty_result(request, spark, inputs, name):
     empty_dir = inputs()
+    Path(empty_dir, "mobility_reports.csv").write_text("economy_id,date\n")
 
     def check(name):
         assert len(rows_of(JOBS[name](spark, empty_dir))) == SUMMARY_ROWS.get(name, 0)

@@ -3,10 +3,12 @@
 import zipfile
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from areapulse.files import TaskFolder
 from areapulse.operators.reshape import sum_by
 from areapulse.sinks.formats import format_columns, headings, pattern_of, rendered
 from areapulse.sinks.tables import MergedTable, Step, StoredTable, UpsertedTable
@@ -49,7 +51,6 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert_same_rows(table.read(), [(0,)])
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_merged_batches_are_compacted_without_rewriting_a_large_first_folder(spark, tmp_path):
     merged = MergedTable(StoredTable(spark, tmp_path), lambda rows: sum_by(rows, ["id"]), max_folders=3)
     for number, size in enumerate([50_000, 1, 2, 3, 3]):
@@ -67,6 +68,7 @@ def test_later_steps_replace_earlier_rows(spark, tmp_path):
     for number, rows in enumerate([[("a", 1), (None, 2), ("b", 3)], [(None, None), ("a", 4), ("c", 5)]]):
         table.upsert(spark.createDataFrame(rows, "key string, v int"), Step("batch", number))
     assert_same_rows(table.read(), [("a", 4), (None, None), ("b", 3), ("c", 5)])
+    assert_same_rows(StoredTable(spark, tmp_path).read(), table.read())
 
 
 def test_slots_are_replaced_and_cleared_one_by_one(spark, tmp_path):
@@ -100,7 +102,7 @@ def test_exported_workbooks_hold_their_rows_exactly_and_a_rerun_replaces_them(sp
     sheet = Sheet("t", "w", 0, ["id"], {"day": "Day", "note": "A & B", "v": "Value"}, {"A": "dd-mmm", "C": "$#,###"})
     rows = [
         ("x/1", date(2021, 3, 8), None, 0.1 + 0.2),
-        ("x/1", date(2021, 3, 7), " <é> & ", None),
+        ("x/1", date(2021, 3, 7), " <é> & \x0b\r_x0041_", None),
         ("y", date.max, "", 1.0),
     ]
     table = sheet.lay_out(spark.createDataFrame(rows, "id string, day date, note string, v double"))
@@ -118,7 +120,17 @@ def test_exported_workbooks_hold_their_rows_exactly_and_a_rerun_replaces_them(sp
         (1, 2): "A & B",
         (1, 3): "Value",
         (2, 1): date(2021, 3, 7),
-        (2, 2): " <é> & ",
+        (2, 2): " <é> & \x0b\r_x0041_",
         (3, 1): date(2021, 3, 8),
         (3, 3): 0.1 + 0.2,
     }
+
+
+def test_tasks_get_the_sessions_storage_settings_or_an_early_refusal(spark, monkeypatch):
+    connections = []
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", lambda **options: connections.append(options) or Mock())
+    spark._jsc.hadoopConfiguration().set("fs.s3a.bucket.made-up.endpoint", "storage.example")
+    TaskFolder(spark, "s3a://made-up/exports").open("1.xlsx")
+    assert connections[0]["endpoint_override"] == "storage.example"
+    with pytest.raises(ValueError, match="abfs"):
+        TaskFolder(spark, "abfs://container/exports")

@@ -10,10 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from areapulse.jobs.merges_sql import FEED_CURRENT_UPSERT_SQL
 from areapulse.plans.benefits_sql import BENEFIT_RECIPIENTS_SQL
+from areapulse.plans.mobility import mobility_trend
 from areapulse.plans.mobility_sql import MOBILITY_TREND_SQL
 from areapulse.run import Run
+from areapulse.sinks.formats import pattern_of
 from areapulse.sinks.tables import MergedTable
-from areapulse.streaming.dashboard import BenefitRecipients, MobilityTrend, stream_mobility_trend
+from areapulse.streaming.dashboard import BenefitRecipients, MobilityTrend, TrafficOverlays, stream_mobility_trend
+from areapulse.streaming.dashboard_sql import STREAM_TRAFFIC_OVERLAY_SQL
 from areapulse.streaming.feed import CurrentObservations, DeliveryCounts, PullStates, RevisionAlerts
 from areapulse.streaming.feed_sql import STREAM_DELIVERY_COUNTS_SQL, STREAM_FEED_PULLS_SQL, STREAM_REVISION_ALERTS_SQL
 from tests.support.build import area, arrow_table, days_from, delivery, hour, report, response
@@ -63,9 +66,20 @@ BENEFITS = [
         delivery(200, WEEKS[5], None, resource_id="CPBEN7", geo="South metro"),
     ],
 ]
+# Late days shift the pairs of either year, and a revision of late 2021 enters the means of 2022.
+COUNTED = days_from(date(2018, 12, 25), 20) + days_from(date(2021, 12, 25), 18)
+COUNTERS = [{}, {"geo": None}, {"label1": "Heavy vehicles"}]
+TRAFFIC = [
+    [
+        delivery(100 * number + n, day, 70.0 * n, **counter)
+        for number, counter in enumerate(COUNTERS)
+        for n, day in enumerate(COUNTED)
+        if n not in (10, 30)
+    ],
+    [delivery(900 + n, COUNTED[n], value, **each) for each, n, value in zip(COUNTERS, (10, 30, 25), (7.0, None, 0.0))],
+]
 
 
-@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize(
     ("kind", "batches", "sql"),
     [
@@ -75,12 +89,13 @@ BENEFITS = [
         (PullStates, PAGES, STREAM_FEED_PULLS_SQL),
         (MobilityTrend, REPORTS, MOBILITY_TREND_SQL),
         (BenefitRecipients, BENEFITS, BENEFIT_RECIPIENTS_SQL),
+        (TrafficOverlays, TRAFFIC, STREAM_TRAFFIC_OVERLAY_SQL),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
 def test_the_table_is_right_after_each_batch_despite_a_crash(spark, inputs, tmp_path, monkeypatch, kind, batches, sql):
     areas = [area(1, "North"), area(2, "South")]
-    run = Run(spark, inputs(areas=areas), tmp_path)
+    run, inbox = Run(spark, inputs(areas=areas), tmp_path), tmp_path / "inbox"
     merge = MergedTable.merge
 
     def merge_and_crash(*arguments):
@@ -88,28 +103,43 @@ def test_the_table_is_right_after_each_batch_despite_a_crash(spark, inputs, tmp_
         raise RuntimeError("crashed after the first write")
 
     def land(number):
-        inbox = Path(kind(run).inbox)
-        inbox.mkdir(parents=True, exist_ok=True)
+        inbox.mkdir(exist_ok=True)
         pq.write_table(arrow_table(kind.source, batches[number]), inbox / f"{number}.parquet")
 
     land(0)
-    kind(run).catch_up()
-    assert_matches_sql(kind(run).read(), sql, inputs(areas=areas, **{kind.source: batches[0]}))
+    assert_matches_sql(kind(run, inbox).catch_up(), sql, inputs(areas=areas, **{kind.source: batches[0]}))
 
     land(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
         patch.setattr(MergedTable, "merge", merge_and_crash)
-        kind(run).catch_up()
-    kind(run).catch_up()
-    assert_matches_sql(kind(run).read(), sql, inputs(areas=areas, **{kind.source: batches[0] + batches[1]}))
+        kind(run, inbox).catch_up()
+    kind(run, inbox).catch_up()
+    assert_matches_sql(kind(run, inbox).read(), sql, inputs(areas=areas, **{kind.source: batches[0] + batches[1]}))
+
+
+def test_the_slot_follows_a_source_that_gains_files_however_old(spark, inputs, tmp_path):
+    folder, landed = inputs(areas=[area()], mobility_reports=REPORTS[0], as_folders=["mobility_reports"]), []
+    slot = Run(spark, folder, tmp_path).workbook("mobility").slot(0)
+
+    def land_and_check(row):
+        landed.append(row)
+        late = Path(folder, "mobility_reports.parquet", f"late-{len(landed)}.parquet")
+        pq.write_table(arrow_table("mobility_reports", [row]), late)
+        os.utime(late, (datetime(2001, 1, 1).timestamp(),) * 2)
+        stream_mobility_trend(spark, folder, tmp_path)
+        everything = inputs(areas=[area()], mobility_reports=REPORTS[0] + landed)
+        assert_matches_sql(slot.read(), MOBILITY_TREND_SQL, everything)
+        assert pattern_of(slot.read().schema["workplaces"]) == "0%"
+
+    stream_mobility_trend(spark, folder, tmp_path)
+    land_and_check(REPORTS[1][1])
+    assert [spark.read.parquet(each).count() for each in slot.folders()] == [16, 2]
+    mobility_trend(spark, inputs(), tmp_path)
+    land_and_check(REPORTS[1][2])
 
 
-def test_a_second_backfill_takes_in_only_what_has_landed_since_however_old_the_file(spark, inputs, tmp_path):
-    folder = inputs(areas=[area()], mobility_reports=REPORTS[0])
+def test_a_rewritten_source_file_starts_the_stream_again(spark, inputs, tmp_path):
+    folder = inputs(areas=[area()], mobility_reports=REPORTS[0][:10])
     stream_mobility_trend(spark, folder, tmp_path)
-    inbox = MobilityTrend(Run(spark, folder, tmp_path)).inbox
-    pq.write_table(arrow_table("mobility_reports", REPORTS[1]), Path(inbox, "late.parquet"))
-    years_ago = datetime(2001, 1, 1).timestamp()
-    os.utime(Path(inbox, "late.parquet"), (years_ago, years_ago))
-    everything = inputs(areas=[area()], mobility_reports=REPORTS[0] + REPORTS[1])
-    assert_matches_sql(stream_mobility_trend(spark, folder, tmp_path), MOBILITY_TREND_SQL, everything)
+    pq.write_table(arrow_table("mobility_reports", REPORTS[0][5:]), Path(folder, "mobility_reports.parquet"))
+    assert_matches_sql(stream_mobility_trend(spark, folder, tmp_path), MOBILITY_TREND_SQL, folder)
