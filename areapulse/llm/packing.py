@@ -66,16 +66,21 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -
 
 
 def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """Group the indices of ``sizes`` into near-equal windows, adding windows until none exceeds the capacity."""
+    """Group the indices of ``sizes`` into near-equal windows, adding windows until none exceeds the capacity.
+
+    Differencing starts from the fewest windows that could do. The items of those that overflow need more windows than
+    they had, and are differenced again over that many. Windows that fit are left as they are, nearly full.
+    """
     if max(sizes, default=0) > capacity:
         raise ValueError(f"an item of {max(sizes)} cannot fit a capacity of {capacity}")
-    n_windows = max(math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
-    while True:
-        windows = difference(sizes, n_windows)
-        excess = sum(max(load - capacity, 0) for load, _ in windows)
-        if not excess:
-            return [members for _, members in windows]
-        n_windows += max(math.ceil(excess / capacity), n_windows // 1000)
+    fitting, unplaced = [], list(range(len(sizes)))
+    while unplaced:
+        own = [sizes[index] for index in unplaced]
+        n_windows = max(math.ceil(sum(own) / capacity), sum(2 * size > capacity for size in own))
+        windows = [(load, [unplaced[member] for member in members]) for load, members in difference(own, n_windows)]
+        fitting += [members for load, members in windows if load <= capacity]
+        unplaced = [index for load, members in windows if load > capacity for index in members]
+    return fitting
 
 
 def difference(sizes: Sequence[int], n_windows: int) -> list[tuple[int, list[int]]]:

@@ -144,7 +144,7 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark):
         assert (piece.offset, piece.length) == (len(sequences[piece.sequence_id]), len(piece.ids) // 4)
         sequences[piece.sequence_id] += unpacked(piece.ids)
     assert max(map(len, sequences.values())) <= 256
-    assert sum(map(len, sequences.values())) > 0.95 * 256 * len(sequences)
+    assert sum(map(len, sequences.values())) > 0.97 * 256 * len(sequences)
     assert {row.sequence_id: unpacked(row.ids) for row in padded_sequences(packed, 9, 256).collect()} == {
         key: ids if len(ids).bit_count() == 1 else ids + [9] * (256 - len(ids)) for key, ids in sequences.items()
     }
