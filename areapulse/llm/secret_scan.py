@@ -4,6 +4,7 @@ Every version of every file is addressed by the SHA-256 of its text, and every r
 ledger records what each rule version found in each blob. A later scan reads only new content, or runs only new rules.
 """
 
+import codecs
 import hashlib
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -109,15 +110,23 @@ def redacted(text: Column, findings: Column, mask: str = "*") -> Column:
 
     Positions and lengths stay as they were, and the cost is linear however many findings overlap.
     """
-    hidden = F.flatten(F.transform(findings, lambda finding: F.sequence(finding["start"], finding["end"] - 1)))
-
-    def masked(characters: Column) -> Column:
-        shown = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.size(characters) - 1), hidden)
-        kept = F.transform(shown, lambda at: F.struct(at.alias("at"), F.get(characters, at.cast("int")).alias("is")))
-        covers = F.transform(F.array_distinct(hidden), lambda at: F.struct(at.alias("at"), F.lit(mask).alias("is")))
-        return F.array_join(F.sort_array(F.concat(kept, covers))["is"], "")
-
-    return F.when(F.size(findings) > 0, F.transform(F.array(F.split(text, "")), masked)[0]).otherwise(text)
+    # UTF-32 can be cut at any character without counting up to it. Each piece is given a byte order mark of its own.
+    encoded = F.encode(F.make_valid_utf8(text), "UTF-32").alias("bytes")
+    starts = F.array_append(F.sort_array(findings["start"]), F.length(text)).alias("starts")
+    ends = F.array_prepend(F.sort_array(findings["end"]), 0).alias("ends")
+
+    def masked(parts: Column) -> Column:
+        def piece(start: Column, number: Column) -> Column:
+            """What no finding covers before the nth start, and then what is newly covered up to the nth end."""
+            covered, end = F.get(parts["ends"], number), F.get(parts["ends"], number + 1)
+            shown = F.substr(parts["bytes"], 4 * covered + 1, 4 * F.greatest(start - covered, F.lit(0)))
+            cover = F.repeat(F.lit(mask), F.coalesce(end - F.greatest(start, covered), F.lit(0)))
+            return F.concat(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), shown), "UTF-32"), cover)
+
+        return F.array_join(F.transform(parts["starts"], piece), "")
+
+    computed_once = F.array(F.struct(encoded, starts, ends))
+    return F.when(F.size(findings) > 0, F.transform(computed_once, masked)[0]).otherwise(text)
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:

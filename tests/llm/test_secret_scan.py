@@ -15,6 +15,7 @@ TEXTS = [
     "PassWord':  'abcdefgh' api_key=1234567 APIKEY:12345678",
     "token=secret: abcdefghijk, to\u212aen=abcdefghijk, secret\t= abcdefghijk",
     f"{HEX}g{HEX}{HEX}",
+    f"\ufeff{HEX}\ufeff secret=X{HEX}Y{ACCESS}z {ACCESS}{HEX}",
     "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY----- ghp_" + "x" * 36,
     "https://user:madeup@example.org eyJmadeupxx.eyJmadeupxx.madeupmadeupmadeup",
     f"{HEX} " * 20_000,
