@@ -15,7 +15,7 @@ from areapulse.llm.frames import text_or_empty
 SAMPLES = 64
 SAMPLE_DIGITS = 4
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"\S+"
 _QUANTILE_BITS = 16
 # An absent term is given so small a weight that its values exceed this one, which no real term's do.
 _NO_TERM = 1e9

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from areapulse.functions.columns import any_of
 from areapulse.llm.frames import annotate, staged, text_or_empty, write_table
 from areapulse.sinks.tables import StoredTable
 
@@ -24,12 +25,14 @@ class Rule(NamedTuple):
     """A Java regular expression whose ``group`` is the secret, and must end where the match does.
 
     Matches are taken leftmost first without overlap. Those with a secret under ``min_length`` are then dropped.
+    If every match must hold one of some ``markers``, naming them spares other texts the expression.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    markers: tuple[str, ...] = ("",)
 
     @property
     def version(self) -> int:
@@ -39,17 +42,17 @@ class Rule(NamedTuple):
 # Assigned passwords, cloud access key ids and long hexadecimal strings.
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", _ASSIGNMENT, group=2, min_length=8),
-    Rule("access", "AKIA[A-Z0-9]{12,}"),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=8, markers=(":", "=")),
+    Rule("access", "AKIA[A-Z0-9]{12,}", markers=("AKIA",)),
     Rule("hex", "[0-9a-f]{32,}"),
 )
 # Further credentials that have a published format.
-_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+_PRIVATE_KEY = r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]++-----END \1-----"
 FORMAT_RULES = (
-    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}[A-Za-z0-9+/=\s]++-----END {_KEY_LABEL}"),
-    Rule("github_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    Rule("url_password", r"://[^\s/:@]++:([^\s/@*]++)(?=@)", group=1, min_length=4),
+    Rule("private_key", _PRIVATE_KEY, markers=("-----BEGIN",)),
+    Rule("github_token", "gh[pousr]_[A-Za-z0-9]{36,}", markers=("_",)),
+    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}", markers=(".eyJ",)),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@*]++)(?=@)", group=1, min_length=4, markers=("://",)),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -158,5 +161,6 @@ def _steps(rule: Rule) -> Column:
         advance, length = F.length(part["gap"]) + F.length(part["match"]), F.length(part["secret"])
         return F.struct(advance.alias("advance"), F.when(length >= rule.min_length, length).alias("length"))
 
-    steps = F.when(F.col("text").rlike(rule.pattern), F.transform(parts, step)).otherwise(F.array())
+    is_marked = any_of(F.col("text").contains(marker) for marker in rule.markers)
+    steps = F.when(is_marked & F.col("text").rlike(rule.pattern), F.transform(parts, step)).otherwise(F.array())
     return F.when(F.array_contains("pending", rule.version), steps)
