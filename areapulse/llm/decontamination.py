@@ -15,7 +15,9 @@ from areapulse.llm.frames import annotate, keyed_texts, row_keys, staged, text_o
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-BLOCK_WINDOWS = 250_000
+BLOCK_BYTES = 64 << 20
+# What a word takes up in a broadcast window besides its own bytes.
+_WORD_OVERHEAD_BYTES = 24
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -27,7 +29,7 @@ def mark_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     max_mismatches: int = 0,
-    block_windows: int = BLOCK_WINDOWS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Mark the documents whose ``text`` holds ``window`` consecutive words of a benchmark item (``item_id``, ``text``).
 
@@ -35,8 +37,8 @@ def mark_contamination(
     Up to ``max_mismatches`` words may be replaced, as far as one shingle of the window is sure to stay whole.
 
     Adds ``n_words``, ``n_hit`` (the words inside any occurrence), their ascending positions ``hit_words``, the sorted
-    ``item_ids`` that occur, as text, and ``contaminated``. The benchmark is broadcast in blocks of about
-    ``block_windows`` windows, each of which scans the corpus twice, so the words of the corpus are never shuffled.
+    ``item_ids`` that occur, as text, and ``contaminated``. The benchmark is measured and broadcast in blocks of about
+    ``block_bytes``, each of which scans the corpus twice, so the words of the corpus are never shuffled.
 
     A null text has no words. An item without an id still marks words, but is not listed. Repeated items count once.
     Documents are judged by their text alone, whether ids are null or repeated, and either table may be empty.
@@ -44,8 +46,9 @@ def mark_contamination(
     """
     items = staged(_item_windows(benchmark, window))
     windows, texts = items.select("wanted").distinct(), keyed_texts(docs)
-    n_windows, widths = windows.agg(F.count("*"), F.collect_set(_shingle_width())).first()
-    blocks = max(math.ceil(n_windows / block_windows), 1)
+    window_bytes = F.octet_length(F.array_join("wanted", "")) + _WORD_OVERHEAD_BYTES * window
+    total_bytes, widths = windows.agg(F.sum(window_bytes), F.collect_set(_shingle_width())).first()
+    blocks = math.ceil((total_bytes or 1) * (max_mismatches * SHINGLE_WORDS + 1) / block_bytes)
     parts = (windows.where(F.pmod(F.xxhash64("wanted"), F.lit(blocks)) == block) for block in range(blocks))
     found = (staged(_occurrences(texts, part, sorted(widths) or [1], window, max_mismatches)) for part in parts)
     occurrences = reduce(DataFrame.union, found)

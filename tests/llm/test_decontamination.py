@@ -50,7 +50,7 @@ def test_every_occurrence_is_found(spark):
 @pytest.mark.parametrize("mismatches", [0, 1])
 def test_frequent_words_and_several_blocks(spark, mismatches):
     items, docs = [(n, prose(n, 5 + n, 3)) for n in range(9)], [(n, prose(-n, 80, 3)) for n in range(60)]
-    result = marked(spark, docs, items, window=8, max_mismatches=mismatches, block_windows=15)
+    result = marked(spark, docs, items, window=8, max_mismatches=mismatches, block_bytes=3000 * (3 * mismatches + 1))
     assert outcome(result) == bag(brute_force(docs, items, 8, mismatches))
 
 
