@@ -4,6 +4,7 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from areapulse.llm.tokenizer import ID_TYPE, TOKENIZER_PORTION_BYTES, Encoder
 
 CAPACITY = 2048
 POOL_PIECES = 8192
+MIN_FILL = 0.96
 
 
 class _Piece(NamedTuple):
@@ -27,6 +29,12 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def cut(self, share: float) -> list["_Piece"]:
+        at = math.ceil(self.length * share)
+        first = self._replace(length=at, ids=self.ids[: at * ID_TYPE.itemsize])
+        second = self._replace(start=self.start + at, length=self.length - at, ids=self.ids[len(first.ids) :])
+        return [first, second] if second.length else [self]
+
 
 _PLACED = pa.schema(
     (name, pa.binary() if name == "ids" else pa.int64()) for name in ("sequence_id", "offset", *_Piece._fields)
@@ -34,13 +42,18 @@ _PLACED = pa.schema(
 
 
 def pack_documents(
-    docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES
+    docs: DataFrame,
+    encoder: Encoder,
+    capacity: int = CAPACITY,
+    min_fill: float = MIN_FILL,
+    pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
     """Tokenize the ``text`` of all documents and place every id in one sequence of at most ``capacity`` tokens.
 
-    A document is cut only where it exceeds the capacity. Its full pieces are sequences by themselves. The remaining
+    A document is cut where it exceeds the capacity, and its full pieces are sequences by themselves. The remaining
     pieces are pooled, ``pool_pieces`` at a time, and balanced over as few windows as differencing can fit them in.
-    That happens in the task that reads them, so nothing is shuffled, and neighbours follow the input's partitioning.
+    Only where windows stay under ``min_fill`` of the capacity, and one could be saved, are their pieces cut further.
+    All that happens in the task that reads them, so nothing is shuffled, and neighbours follow the input's partitions.
 
     Returns a row per piece: ``sequence_id`` (unique, not consecutive), ``offset`` in that sequence, ``doc_id``,
     ``start`` in the document, ``length``, ``doc_tokens``, and ``ids`` as little-endian unsigned 32-bit integers.
@@ -50,7 +63,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _windows(_pieces(batches, encoder, capacity), capacity, pool_pieces)
+        windows = _windows(_pieces(batches, encoder, capacity), capacity, min_fill, pool_pieces)
         return batches_of(_placed(windows, first_id=TaskContext.get().partitionId() << 32), _PLACED)
 
     return keyed_texts(docs).select("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PLACED))
@@ -70,16 +83,19 @@ def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
 
     Differencing starts from the fewest windows that could do. The items of those that overflow need more windows than
     they had, and are differenced again over that many. Windows that fit are left as they are, nearly full.
+    If hardly any fit, the count rises faster, which keeps the number of passes small.
     """
     if max(sizes, default=0) > capacity:
         raise ValueError(f"an item of {max(sizes)} cannot fit a capacity of {capacity}")
-    fitting, unplaced = [], list(range(len(sizes)))
+    fitting, unplaced, spare = [], list(range(len(sizes))), 0.0
     while unplaced:
         own = [sizes[index] for index in unplaced]
-        n_windows = max(math.ceil(sum(own) / capacity), sum(2 * size > capacity for size in own))
+        n_windows = max(math.ceil(sum(own) / capacity * (1 + spare)), sum(2 * size > capacity for size in own))
         windows = [(load, [unplaced[member] for member in members]) for load, members in difference(own, n_windows)]
         fitting += [members for load, members in windows if load <= capacity]
         unplaced = [index for load, members in windows if load > capacity for index in members]
+        if len(unplaced) > 0.9 * len(own):
+            spare = 2 * spare or 0.005
     return fitting
 
 
@@ -116,11 +132,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, capacity: int)
                 yield _Piece(doc_id, start - low, len(cut), high - low, cut.tobytes())
 
 
-def _windows(pieces: Iterable[_Piece], capacity: int, pool_pieces: int) -> Iterator[list[_Piece]]:
-    def balanced(pool: list[_Piece]) -> Iterator[list[_Piece]]:
-        windows = fit_windows([piece.length for piece in pool], capacity)
-        return ([pool[index] for index in members] for members in windows)
-
+def _windows(pieces: Iterable[_Piece], capacity: int, min_fill: float, pool_pieces: int) -> Iterator[list[_Piece]]:
     pool = []
     for piece in pieces:
         if piece.length == capacity:
@@ -128,9 +140,31 @@ def _windows(pieces: Iterable[_Piece], capacity: int, pool_pieces: int) -> Itera
             continue
         pool.append(piece)
         if len(pool) == pool_pieces:
-            yield from balanced(pool)
+            yield from _balanced(pool, capacity, min_fill)
             pool = []
-    yield from balanced(pool)
+    yield from _balanced(pool, capacity, min_fill)
+
+
+def _balanced(pool: list[_Piece], capacity: int, min_fill: float) -> Iterator[list[_Piece]]:
+    """The windows of a pool. Those that stay too empty are pooled again, each with its longest piece cut in two.
+
+    Every such cut is made at another share of its piece, because differencing needs varied lengths to work with.
+    """
+    while pool:
+        loose, room = [], 0
+        for members in fit_windows([piece.length for piece in pool], capacity):
+            window = sorted((pool[index] for index in members), key=attrgetter("length"), reverse=True)
+            load = sum(piece.length for piece in window)
+            if load >= min_fill * capacity:
+                yield window
+            else:
+                loose.append(window)
+                room += capacity - load
+        if room < capacity:
+            yield from loose
+            return
+        shares = (number / (len(loose) + 1) for number in count(1))
+        pool = [piece for (longest, *others), share in zip(loose, shares) for piece in (*longest.cut(share), *others)]
 
 
 def _placed(windows: Iterable[list[_Piece]], first_id: int) -> Iterator[tuple]:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from areapulse.llm.packing import difference, fit_windows, pack_documents, padded_sequences
+from areapulse.llm.packing import MIN_FILL, difference, fit_windows, pack_documents, padded_sequences
 from areapulse.llm.token_shards import write_token_shards
 from areapulse.llm.tokenizer import Encoder, tokenizer_file
 from areapulse.llm.wavelet import WaveletShard, encode_shard
@@ -128,11 +128,12 @@ def test_windows_are_added_until_all_fit():
     assert sorted(load for load, _ in difference([8, 7, 6, 5, 4], 2)) == [14, 16]
     assert [len(fit_windows([8, 7, 6, 5, 4], capacity)) for capacity in (16, 15)] == [2, 3]
     assert fit_windows([], 10) == []
+    assert max(map(len, fit_windows([513] * 20_000, 2048))) == 3
 
 
 def test_every_id_lies_in_one_piece_with_little_padding(spark):
     docs, path = odd_docs(3000) + [(n, prose(n, n % 83)) for n in range(900)], tokenizer_file(FILES[1])
-    packed = pack_documents(docs_frame(spark, docs), Encoder(spark, path, 1), capacity=256, pool_pieces=200)
+    packed = pack_documents(docs_frame(spark, docs), Encoder(spark, path, 1), 256, min_fill=0, pool_pieces=200)
     pieces = packed.orderBy("offset").collect()
     assert bag((row.doc_id, row.start, row.doc_tokens, unpacked(row.ids)) for row in pieces) == bag(
         (doc_id, start, len(ids), ids[start : start + 256])
@@ -148,3 +149,16 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark):
     assert {row.sequence_id: unpacked(row.ids) for row in padded_sequences(packed, 9, 256).collect()} == {
         key: ids if len(ids).bit_count() == 1 else ids + [9] * (256 - len(ids)) for key, ids in sequences.items()
     }
+
+
+@pytest.mark.parametrize("words", [44, 70, 100])
+def test_documents_of_one_awkward_length_are_cut_further(spark, words):
+    docs, path = [(n, prose(n, words, vocabulary=10)) for n in range(150)], tokenizer_file(FILES[1])
+    pieces = pack_documents(docs_frame(spark, docs, 1), Encoder(spark, path, 1), 256).orderBy("start").collect()
+    rebuilt, loads = defaultdict(list), Counter()
+    for piece in pieces:
+        assert piece.start == len(rebuilt[piece.doc_id])
+        rebuilt[piece.doc_id] += unpacked(piece.ids)
+        loads[piece.sequence_id] += piece.length
+    assert rebuilt == dict(enumerate(library_ids(path, [text for _, text in docs], 1)))
+    assert max(loads.values()) <= 256 and loads.total() > MIN_FILL * 256 * (len(loads) - 1)
