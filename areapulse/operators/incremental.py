@@ -11,10 +11,18 @@ from areapulse.session import materialize, stage
 DAYS_PER_RUN_UP_ROW = 3
 
 
+def span_of(batch: DataFrame, column: str) -> list[Column]:
+    """The least and greatest value of a column in a batch, as literals that a scan can skip rows by.
+
+    They are passed as text, because PySpark cannot make a literal of a date before the year 1000.
+    """
+    ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return [F.lit(end).cast(batch.schema[column].dataType) for end in ends]
+
+
 def within_span(batch: DataFrame, column: str) -> Column:
-    """Whether a column lies between its least and greatest value in a batch, as literals that a scan can skip by."""
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(least), F.lit(greatest))
+    """Whether a column lies within the span of its values in a batch."""
+    return F.col(column).between(*span_of(batch, column))
 
 
 class ChangedTails:
@@ -36,8 +44,8 @@ class ChangedTails:
         The days just before a tail nearly always hold its run-up, so a table sorted by day is read only from there.
         Earlier days are scanned only if some series is new or has a long gap, and that series gets all its history.
         """
-        margin, earliest = DAYS_PER_RUN_UP_ROW * self._run_up_rows, self._starts.agg(F.min("_start")).first()[0]
-        recent = stored.where(self._day >= F.date_sub(F.lit(earliest), margin))
+        margin, earliest = DAYS_PER_RUN_UP_ROW * self._run_up_rows, span_of(self._starts, "_start")[0]
+        recent = stored.where(self._day >= F.date_sub(earliest, margin))
         is_near = self._day >= F.date_sub("_start", margin)
         near = materialize(join_null_safe(recent, self._starts, self._keys).where(is_near))
         run_up_days = F.count_distinct(F.when(self._day < F.col("_start"), self._day))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from areapulse.functions.columns import any_of
 from areapulse.jobs.traffic_refresh import SmoothedTraffic
 from areapulse.operators.align import join_null_safe, year_overlay
-from areapulse.operators.incremental import ChangedTails
+from areapulse.operators.incremental import ChangedTails, span_of
 from areapulse.operators.reshape import sum_by, union_by_name
 from areapulse.operators.skew import join_shared
 from areapulse.plans.benefits import RECIPIENTS, combine_benefits
@@ -88,7 +88,7 @@ class BenefitRecipients(LiveTable):
 
     def _affected(self, stored: DataFrame) -> DataFrame:
         batch = self._counts.last_batch()
-        recent = stored.where(F.col("is_relief") | (F.col("obs_date") >= batch.agg(F.min("obs_date")).first()[0]))
+        recent = stored.where(F.col("is_relief") | (F.col("obs_date") >= span_of(batch, "obs_date")[0]))
         touched = batch.groupBy("economy_id").agg(F.min("obs_date").alias("first_touched"))
         return join_shared(recent, touched, ["economy_id"], "geo").where("is_relief OR obs_date >= first_touched")
 
