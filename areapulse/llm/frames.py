@@ -13,7 +13,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def write_table(frame: DataFrame, folder: str) -> None:
     """Write a Parquet table, and have Spark free the shuffle files behind it at once, as they may hold a corpus."""
-    with _setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with _releasing_shuffles(frame.sparkSession):
         frame.write.parquet(folder, compression="zstd")
 
 
@@ -83,10 +83,13 @@ def spare_name(frame: DataFrame, stem: str) -> str:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for a while. Only the thread that found it off turns it off again."""
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
