@@ -19,8 +19,10 @@ BLOCK_BYTES = 64 << 20
 # What a word takes up in a broadcast window besides its own bytes.
 _WORD_OVERHEAD_BYTES = 24
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. The separators are listed one by one,
+# because Java looks single characters up in a table but tests ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
