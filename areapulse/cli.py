@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,16 @@ Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("analysis", "jobs", "models", "plans", "recipes", "sources", "streaming")
 
+
+def _bands(text: str) -> dict[int, float]:
+    return {int(start): float(value) for start, value in (band.split("=") for band in text.split(","))}
+
+
 _JOB_OPTIONS = {
     "run_id": (str, "dashboard and refresh jobs: repeat an id to do only what that run left undone"),
-    "year": (int, "overlay and patronage jobs: the year to publish"),
+    "year": (int, "daily, overlay and patronage jobs: the year to publish"),
+    "since": (date.fromisoformat, "jobs for one quarterly, trade or mobility table: the day that it starts from"),
+    "shares": (_bands, "benefit_recipients: relief shares by their first week, such as 0=0.395,9=0.43"),
     "csv_path": (str, "mobility_file_job: the CSV file, or a folder of them"),
     "source_dir": (str, "stream jobs: a folder of Parquet files to follow instead of the source table"),
 }

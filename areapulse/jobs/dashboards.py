@@ -121,30 +121,30 @@ WEEKLY = Dashboard(
         "observations": feed_screen("exports", "imports", "jobseekers", "relief"),
     },
 )
-DAILY = Dashboard(
-    name="daily",
-    sources=[
-        "workbook_files",
-        "mobility_reports",
-        "observations",
-        "landing_pages",
-        "published_patronage",
-        "csv_downloads",
-        "areas",
-    ],
-    sections=[
-        Section(patronage.SHEETS, patronage.publish),
-        _key_charts_section(key_charts.CONFIDENCE_RECENT),
-        Section(spending.SHEETS, _publish_spending),
-        Section(overlays.TRAFFIC_SHEETS, overlays.publish_traffic),
-        Section([overlays.ARRIVALS], overlays.publish_arrivals),
-        Section(mobility.SHEETS, mobility.publish),
-    ],
-    screens={
-        "observations": feed_screen("light_traffic", "heavy_traffic", "arrivals"),
-        "mobility_reports": REPORTS_SCREEN,
-    },
-)
+
+
+def daily_dashboard(year: int = overlays.CURRENT_YEAR) -> Dashboard:
+    """The daily dashboard, whose overlays show the given year."""
+    downloads = ["workbook_files", "landing_pages", "csv_downloads"]
+    return Dashboard(
+        name=f"daily_{year}",
+        sources=["mobility_reports", "observations", "published_patronage", "areas", *downloads],
+        sections=[
+            Section(patronage.SHEETS, partial(patronage.publish, year=year)),
+            _key_charts_section(key_charts.CONFIDENCE_RECENT),
+            Section(spending.SHEETS, _publish_spending),
+            Section(overlays.TRAFFIC_SHEETS, partial(overlays.publish_traffic, year=year)),
+            Section([overlays.ARRIVALS], partial(overlays.publish_arrivals, year=year)),
+            Section(mobility.SHEETS, mobility.publish),
+        ],
+        screens={
+            "observations": feed_screen("light_traffic", "heavy_traffic", "arrivals"),
+            "mobility_reports": REPORTS_SCREEN,
+        },
+    )
+
+
+DAILY = daily_dashboard()
 
 
 def run_dashboard(
@@ -249,7 +249,11 @@ def weekly_dashboard_job(
 
 
 def daily_dashboard_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    year: int = overlays.CURRENT_YEAR,
 ) -> DataFrame:
     """Publish the seven confidence, mobility, transport, arrival and spending tables for every area."""
-    return run_dashboard(DAILY, spark, input_dir, output_dir, run_id)
+    return run_dashboard(daily_dashboard(year), spark, input_dir, output_dir, run_id)

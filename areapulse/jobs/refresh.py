@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.columns import all_of
 from areapulse.functions.dates import parse_year_month
-from areapulse.jobs.dashboards import DAILY, WEEKLY, Dashboard, feed_screen, publish_dashboard, published_cells
+from areapulse.jobs.dashboards import (
+    DAILY,
+    WEEKLY,
+    Dashboard,
+    daily_dashboard,
+    feed_screen,
+    publish_dashboard,
+    published_cells,
+)
 from areapulse.jobs.merges import accumulated, downloaded_reports, newest_by
 from areapulse.jobs.releases import linked_records
 from areapulse.operators.reshape import union_by_name
-from areapulse.plans import key_charts, patronage, spending
+from areapulse.plans import key_charts, overlays, patronage, spending
 from areapulse.run import Run
 from areapulse.session import run_together
 from areapulse.sources.downloads import EDITION_ORDER
@@ -80,53 +88,55 @@ def _store(run: Run, source: str, merged: DataFrame) -> DataFrame:
     return run.table(f"refreshed_{source}").replace(merged, run.step).read()
 
 
-WEEKLY_REFRESH = replace(
-    WEEKLY,
-    name="weekly_refresh",
-    sources=[*WEEKLY.sources, "landing_pages", "release_archives", "feed_pages"],
-    merges={
-        "labour_series": partial(merge_archives, source="labour_series", release=LABOUR_RELEASE),
-        "consent_series": partial(merge_archives, source="consent_series", release=CONSENTS_RELEASE),
-        "observations": merge_pulls,
-    },
-)
-DAILY_REFRESH = replace(
-    DAILY,
-    name="daily_refresh",
-    sources=[*DAILY.sources, "feed_pages"],
-    merges={"observations": merge_pulls, "mobility_reports": merge_report_files},
-)
+# For each stored source: the function that merges downloads into it, and the tables that hold those downloads.
+_MERGES = {
+    "labour_series": partial(merge_archives, source="labour_series", release=LABOUR_RELEASE),
+    "consent_series": partial(merge_archives, source="consent_series", release=CONSENTS_RELEASE),
+    "observations": merge_pulls,
+    "mobility_reports": merge_report_files,
+}
+_DOWNLOADS = {
+    "labour_series": ["landing_pages", "release_archives"],
+    "consent_series": ["landing_pages", "release_archives"],
+    "observations": ["feed_pages"],
+    "mobility_reports": ["csv_downloads"],
+}
+
+
+def with_downloads(dashboard: Dashboard) -> Dashboard:
+    """The same dashboard, published from sources into which the downloads have been merged."""
+    merges = {name: _MERGES[name] for name in dashboard.sources if name in _MERGES}
+    sources = sorted({*dashboard.sources, *(table for name in merges for table in _DOWNLOADS[name])})
+    return replace(dashboard, name=f"{dashboard.name}_refresh", sources=sources, merges=merges)
+
 
 # The sections of both runs that read a stored source, and so can be changed by a merge.
 _FROM_FILES = (key_charts.UNEMPLOYMENT, key_charts.CONFIDENCE_RECENT, patronage.PATRONAGE, spending.SPENDING)
-_MERGES = {**WEEKLY_REFRESH.merges, **DAILY_REFRESH.merges}
-_OLD_EDITION = Dashboard(
-    name="old_edition",
+_COMPARED = Dashboard(
+    name="compared",
     sources=[*_MERGES, "areas"],
     sections=[section for section in (*WEEKLY.sections, *DAILY.sections) if section.sheets[0] not in _FROM_FILES],
     screens={**WEEKLY.screens, **DAILY.screens, "observations": feed_screen(*EXTRACTS)},
 )
-_NEW_EDITION = replace(
-    _OLD_EDITION,
-    name="new_edition",
-    sources=[*_OLD_EDITION.sources, "landing_pages", "release_archives", "feed_pages", "csv_downloads"],
-    merges=_MERGES,
-)
 
 
 def weekly_refresh_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Merge linked releases and complete pulls, publish the 16 weekly tables, and return their cells."""
-    run = publish_dashboard(WEEKLY_REFRESH, spark, input_dir, output_dir, run_id)
+    run = publish_dashboard(with_downloads(WEEKLY), spark, input_dir, output_dir, run_id)
     return published_cells(run, WEEKLY.sheets).drop("geo", "label2")
 
 
 def daily_refresh_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    year: int = overlays.CURRENT_YEAR,
 ) -> DataFrame:
     """Merge complete pulls and mobility files, publish the seven daily tables, and return their cells."""
-    run = publish_dashboard(DAILY_REFRESH, spark, input_dir, output_dir, run_id)
+    run = publish_dashboard(with_downloads(daily_dashboard(year)), spark, input_dir, output_dir, run_id)
     return published_cells(run, DAILY.sheets).drop("region_name")
 
 
@@ -157,8 +167,8 @@ def dashboard_change_report(spark: SparkSession, input_dir: str, output_dir: str
             trial.table(source, "downloads").replace(run.table(source, "downloads").read())
     editions = run_together(
         spark,
-        partial(publish_dashboard, _OLD_EDITION, spark, input_dir),
-        partial(publish_dashboard, _NEW_EDITION, spark, input_dir, trial.output_dir),
+        partial(publish_dashboard, _COMPARED, spark, input_dir),
+        partial(publish_dashboard, with_downloads(_COMPARED), spark, input_dir, trial.output_dir),
     )
-    changes = changed_cells(*(published_cells(edition, _OLD_EDITION.sheets) for edition in editions))
+    changes = changed_cells(*(published_cells(edition, _COMPARED.sheets) for edition in editions))
     return run.table("dashboard_changes", "reports").replace(changes).read()

@@ -79,11 +79,13 @@ def benefits(observations: DataFrame, areas: DataFrame, shares: Mapping[int, flo
     return combine_benefits(current_jobseekers(observations), current_relief(observations), areas, shares)
 
 
-def publish(run: Run) -> DataFrame:
+def publish(run: Run, shares: Mapping[int, float] = RELIEF_SHARES) -> DataFrame:
     """Publish the sheet."""
-    return run.publish(benefits(run.source("observations"), run.source("areas")), RECIPIENTS)
+    return run.publish(benefits(run.source("observations"), run.source("areas"), shares), RECIPIENTS)
 
 
-def benefit_recipients(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def benefit_recipients(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, shares: Mapping[int, float] = RELIEF_SHARES
+) -> DataFrame:
     """Publish the weekly jobseekers of each area plus its share of the economy's relief payment recipients."""
-    return publish(Run(spark, input_dir, output_dir))
+    return publish(Run(spark, input_dir, output_dir), shares)

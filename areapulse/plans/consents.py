@@ -70,11 +70,15 @@ def publish(run: Run) -> None:
     run.publish_all(annual_consents(typed_series(run.source("consent_series"))), *SHEETS)
 
 
-def consents_annual(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def consents_annual(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_READ
+) -> DataFrame:
     """Publish the residential and other building consents of every region over the trailing four quarters."""
-    return Run(spark, input_dir, output_dir).publish(annual_consents(read_consents(spark, input_dir)), ANNUAL)
+    return Run(spark, input_dir, output_dir).publish(annual_consents(read_consents(spark, input_dir), since), ANNUAL)
 
 
-def consents_growth(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def consents_growth(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_READ
+) -> DataFrame:
     """Publish the year-on-year growth of every region's annual building consents."""
-    return Run(spark, input_dir, output_dir).publish(annual_consents(read_consents(spark, input_dir)), GROWTH)
+    return Run(spark, input_dir, output_dir).publish(annual_consents(read_consents(spark, input_dir), since), GROWTH)

@@ -95,16 +95,22 @@ def publish(run: Run) -> None:
     run.publish_all(labour_force(typed_series(run.source("labour_series"))), *SHEETS)
 
 
-def labour_force_levels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def labour_force_levels(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_SHOWN
+) -> DataFrame:
     """Publish the quarterly labour force, people outside it and working-age population of every region."""
-    return Run(spark, input_dir, output_dir).publish(labour_force(read_labour(spark, input_dir)), LEVELS)
+    return Run(spark, input_dir, output_dir).publish(labour_force(read_labour(spark, input_dir), since), LEVELS)
 
 
-def participation_rate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def participation_rate(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_SHOWN
+) -> DataFrame:
     """Publish the quarterly labour force participation rate of every region."""
-    return Run(spark, input_dir, output_dir).publish(labour_force(read_labour(spark, input_dir)), PARTICIPATION)
+    return Run(spark, input_dir, output_dir).publish(labour_force(read_labour(spark, input_dir), since), PARTICIPATION)
 
 
-def labour_force_growth(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def labour_force_growth(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_SHOWN
+) -> DataFrame:
     """Publish the year-on-year growth of every region's labour force, as a rate and in people."""
-    return Run(spark, input_dir, output_dir).publish(labour_force(read_labour(spark, input_dir)), GROWTH)
+    return Run(spark, input_dir, output_dir).publish(labour_force(read_labour(spark, input_dir), since), GROWTH)

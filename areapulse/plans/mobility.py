@@ -44,11 +44,13 @@ def trend(reports: DataFrame, areas: DataFrame, first_shown: date = FIRST_SHOWN)
     return with_area_id(smooth_days(area_days(reports, TREND_MEASURES), first_shown), areas)
 
 
-def publish(run: Run) -> DataFrame:
+def publish(run: Run, since: date = FIRST_SHOWN) -> DataFrame:
     """Publish the sheet."""
-    return run.publish(trend(run.source("mobility_reports"), run.source("areas")), TREND)
+    return run.publish(trend(run.source("mobility_reports"), run.source("areas"), since), TREND)
 
 
-def mobility_trend(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the seven-day trend of visits to shops, workplaces and homes in each area since 2021."""
-    return publish(Run(spark, input_dir, output_dir))
+def mobility_trend(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_SHOWN
+) -> DataFrame:
+    """Publish the seven-day trend of visits to shops, workplaces and homes in each area, by default since 2021."""
+    return publish(Run(spark, input_dir, output_dir), since)

@@ -55,14 +55,15 @@ def arrivals(observations: DataFrame, base_year: int = BASE_YEAR, year: int = CU
     return year_overlay(counts, ["economy_id"], "obs_date", "obs_value", base_year, [year])
 
 
-def publish_traffic(run: Run) -> None:
+def publish_traffic(run: Run, year: int = CURRENT_YEAR) -> None:
     """Publish both traffic sheets from one pass over the observations."""
-    run.publish_all(traffic(run.source("observations")), *TRAFFIC_SHEETS)
+    sheets = (_for_year(sheet, year) for sheet in TRAFFIC_SHEETS)
+    run.publish_all(traffic(run.source("observations"), year=year), *sheets)
 
 
-def publish_arrivals(run: Run) -> DataFrame:
+def publish_arrivals(run: Run, year: int = CURRENT_YEAR) -> DataFrame:
     """Publish the arrivals sheet."""
-    return run.publish(arrivals(run.source("observations")), ARRIVALS)
+    return run.publish(arrivals(run.source("observations"), year=year), _for_year(ARRIVALS, year))
 
 
 def light_traffic_overlay(
@@ -85,5 +86,4 @@ def arrivals_overlay(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """Publish a year's daily border arrivals beside those of 2019, for every economy."""
-    run = Run(spark, input_dir, output_dir)
-    return run.publish(arrivals(run.source("observations"), year=year), _for_year(ARRIVALS, year))
+    return publish_arrivals(Run(spark, input_dir, output_dir), year)

@@ -107,9 +107,9 @@ def annual_trade(
     )
 
 
-def stored_trade(run: Run, directions: Sequence[str] = DIRECTIONS) -> DataFrame:
+def stored_trade(run: Run, directions: Sequence[str] = DIRECTIONS, since: date = FIRST_TRADE_MONTH) -> DataFrame:
     """``annual_trade`` of a run's stored observations."""
-    return annual_trade(current(run.source("observations"), CARGO), run.source("areas"), directions)
+    return annual_trade(current(run.source("observations"), CARGO), run.source("areas"), directions, since)
 
 
 def publish(run: Run) -> None:
@@ -117,25 +117,33 @@ def publish(run: Run) -> None:
     run.publish_all(stored_trade(run), *SHEETS)
 
 
-def exports_annual(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def exports_annual(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_TRADE_MONTH
+) -> DataFrame:
     """Publish trailing twelve-month exports through each area's ports and all others, once a quarter."""
     run = Run(spark, input_dir, output_dir)
-    return run.publish(stored_trade(run, ["exports"]), EXPORTS_ANNUAL)
+    return run.publish(stored_trade(run, ["exports"], since), EXPORTS_ANNUAL)
 
 
-def exports_growth(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def exports_growth(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_TRADE_MONTH
+) -> DataFrame:
     """Publish the year-on-year growth of annual exports through each area's ports and all others."""
     run = Run(spark, input_dir, output_dir)
-    return run.publish(stored_trade(run, ["exports"]), EXPORTS_GROWTH)
+    return run.publish(stored_trade(run, ["exports"], since), EXPORTS_GROWTH)
 
 
-def imports_annual(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def imports_annual(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_TRADE_MONTH
+) -> DataFrame:
     """Publish trailing twelve-month imports through each area's ports and all others, once a quarter."""
     run = Run(spark, input_dir, output_dir)
-    return run.publish(stored_trade(run, ["imports"]), IMPORTS_ANNUAL)
+    return run.publish(stored_trade(run, ["imports"], since), IMPORTS_ANNUAL)
 
 
-def imports_growth(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def imports_growth(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_TRADE_MONTH
+) -> DataFrame:
     """Publish the year-on-year growth of annual imports through each area's ports and all others."""
     run = Run(spark, input_dir, output_dir)
-    return run.publish(stored_trade(run, ["imports"]), IMPORTS_GROWTH)
+    return run.publish(stored_trade(run, ["imports"], since), IMPORTS_GROWTH)

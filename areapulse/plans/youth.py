@@ -73,11 +73,16 @@ def publish(run: Run) -> None:
     run.publish(rates_by_age(series), BY_AGE)
 
 
-def neet_by_location(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def neet_by_location(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_SHOWN
+) -> DataFrame:
     """Publish each region's rate of youth not in employment, education or training beside its economy's."""
-    return Run(spark, input_dir, output_dir).publish(rates_by_location(read_labour(spark, input_dir)), BY_LOCATION)
+    rates = rates_by_location(read_labour(spark, input_dir), since)
+    return Run(spark, input_dir, output_dir).publish(rates, BY_LOCATION)
 
 
-def neet_by_age(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def neet_by_age(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = FIRST_SHOWN
+) -> DataFrame:
     """Publish every region's rate of youth not in employment, education or training by age group."""
-    return Run(spark, input_dir, output_dir).publish(rates_by_age(read_labour(spark, input_dir)), BY_AGE)
+    return Run(spark, input_dir, output_dir).publish(rates_by_age(read_labour(spark, input_dir), since), BY_AGE)

@@ -1,5 +1,6 @@
 """The shared folder, side-by-side actions, the command line, and what holds for every job."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ import pytest
 from areapulse import cli
 from areapulse.run import Run
 from areapulse.session import SHARED_FOLDER_SETTING, run_together, shared_folder, size_shuffles
+from tests.support.build import area, delivery, report
 from tests.support.compare import rows_of
 from tests.support.parallel import check_alongside
 
@@ -65,6 +67,25 @@ def test_the_command_line_stores_the_result_of_a_query(spark, tiny_dir, tmp_path
         cli.main(["run", "feed_pull_audit", "--input", tiny_dir, "--output", str(tmp_path), "--run-id", "x"])
 
 
+def test_the_command_line_reaches_years_start_dates_and_bands(spark, inputs, tmp_path):
+    arrivals = {"label1": "Total", "measure_name": "Border crossings - arrivals"}
+    deliveries = [
+        delivery(1, "2019-01-01", 5.0, **arrivals),
+        delivery(2, "2023-01-01", 7.0, **arrivals),
+        delivery(3, "2023-01-01", 10.0, resource_id="CPBEN7", geo="North metro"),
+        delivery(4, "2023-01-01", 80.0, resource_id="CPINC5", label1="Total number of recipients of CIRP"),
+    ]
+    folder = inputs(areas=[area()], observations=deliveries, mobility_reports=[report(date(2020, 6, 1))])
+    cases = [
+        (["daily_dashboard_job", "--year", "2023"], ("arrivals", 0), "y2023", 7.0),
+        (["mobility_trend", "--since", "2020-01-01"], ("mobility", 0), "report_date", date(2020, 6, 1)),
+        (["benefit_recipients", "--shares", "0=0.25,3=0.5"], ("employment", 3), "relief_recipients", 20.0),
+    ]
+    for arguments, (book, slot), column, expected in cases:
+        assert cli.main(["run", *arguments, "--input", folder, "--output", str(tmp_path)]) == 0
+        assert rows_of(Run(spark, folder, tmp_path).workbook(book).read(slot).select(column)) == [(expected,)]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_sources_give_an_empty_result(request, spark, inputs, name):
     empty_dir = inputs()
