@@ -11,18 +11,21 @@ from areapulse.llm.frames import staged, summarize
 
 EDGES = "node bigint, root bigint"
 EDGE_BATCH = pa.schema([("node", pa.int64()), ("root", pa.int64())])
-MAX_NODES_HELD = 1_000_000
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """From pairs of non-null ids, every ``node`` that is not the least of its component, with that least as ``root``.
 
     Each pass replaces the edges of a task by stars, which never adds any, and then points every edge at its root's
     root. So the passes grow with the logarithm of the longest path, and no task needs to hold a whole component.
+    Tasks are filled up to ``edges_per_task``, since the more one holds, the more it finishes in a pass.
     """
-    edges = edges.toDF("node", "root")
+    edges = staged(edges.toDF("node", "root"))
+    tasks = edges.count() // edges_per_task + 1
     while True:
-        forest = staged(edges.hint("rebalance", "node").sortWithinPartitions("node").mapInArrow(_stars, EDGES))
+        dealt = edges.hint("rebalance", "node").coalesce(tasks).sortWithinPartitions("node")
+        forest = staged(dealt.mapInArrow(_stars, EDGES))
         if _is_flat(forest):
             return forest
         parents = summarize(forest, "node", F.min("root")).toDF("root", "above")
@@ -55,7 +58,7 @@ def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for node, root in zip(batch["node"].to_numpy().tolist(), batch["root"].to_numpy().tolist()):
             sets.union(node, root)
-        if len(sets.parents) >= MAX_NODES_HELD:
+        if len(sets.parents) >= EDGES_PER_TASK:
             yield from batches_of(sets.stars(), EDGE_BATCH)
             sets = UnionFind()
     yield from batches_of(sets.stars(), EDGE_BATCH)

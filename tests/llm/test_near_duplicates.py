@@ -75,7 +75,7 @@ def test_components_span_partitions(spark, settings):
     path = random.Random(3).sample(range(150), 150)
     edges = [*zip(path, path[1:]), *((2000, n) for n in range(1000, 1500)), (5000, 5000)]
     label = least_reachable({node for edge in edges for node in edge}, edges)
-    found = connected_components(small_frame(spark, edges, EDGES)).collect()
+    found = connected_components(small_frame(spark, edges, EDGES), edges_per_task=80).collect()
     assert bag(found) == bag((node, root) for node, root in label.items() if node != root)
 
 
