@@ -112,7 +112,9 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
         F.bit_xor("lineup").alias("lineup"),
     ).withColumn("probe_weight", F.least("strong_weight", "outside_weight"))
     placed = members.join(buckets.where("probe_weight > 0"), "bucket")
-    rows, columns = (F.ceil(F.col(weight) / tile_shingles) for weight in ("probe_weight", "whole_weight"))
+    # Where the probes are few, columns can be narrower without copying more probes than there are members.
+    column_weight = F.least(F.greatest("probe_weight", F.lit(tile_shingles // 16)), F.lit(tile_shingles))
+    rows, columns = F.ceil(F.col("probe_weight") / tile_shingles), F.ceil(F.col("whole_weight") / column_weight)
     is_probe = F.expr("IF(strong_weight = probe_weight, strong, `group` <> heaviest)")
 
     def cell(row: Column, column: Column, probe: bool) -> Column:
