@@ -1,11 +1,15 @@
-"""Chats with tool use as ordered, validated, canonical JSON events, in Spark SQL functions alone."""
+"""Chats with tool use as ordered, validated, canonical JSON events, in Spark SQL functions alone.
+
+Linking and ordering work on an outline of identifiers. Texts and arguments are joined to it only at the end, so they
+are shuffled at most once, and never stored in between.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areapulse.llm.frames import staged, summarize
+from areapulse.llm.frames import annotate, staged, summarize
 from areapulse.llm.tool_schemas import named_failures, parsed_json, violations
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -13,7 +17,11 @@ MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls {
 TOOL_ROLE = "tool"
 
 _LAST_TURN = (1 << 63) - 1
+_KINDS = ["message", "call", "result"]
 _MESSAGE, _CALL, _RESULT = range(3)
+# What identifies a logged row. Among its events, calls have their index and the row itself comes before them.
+_ROW = ("conv_id", "turn", "message")
+_ROW_ITSELF = -1
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -33,56 +41,49 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     and null conversation ids form one conversation. Null roles and texts become JSON nulls. Other columns are ignored,
     and no rows give no events. No task holds a whole conversation, so one may be of any length.
     """
-    content = ["role", "text", "tool_calls", "tool_call_id"]
-    distinct = messages.select("conv_id", "turn", *content).distinct()
-    logged = distinct.withColumn("message", F.xxhash64(F.to_json(F.struct(*content))))
-    is_result = F.col("role").eqNullSafe(TOOL_ROLE)
-    calls = staged(_calls(logged, tools))
-    results = logged.where(is_result).withColumn("link", _link(F.col("tool_call_id")))
-    links = staged(_links(calls, results)).hint("shuffle_hash")
-
-    said = logged.where(~is_result).select(
-        *_event("message", _place(_MESSAGE), F.lit(None), named_failures({}), content=F.col("text"), role=F.col("role"))
-    )
-    return _numbered(staged(said.union(_call_events(calls, links)).union(_result_events(results, links))))
+    logged = _logged(messages)
+    outline = staged(_outline(logged))
+    links = staged(_links(outline)).hint("shuffle_hash")
+    notes = staged(_row_notes(_numbered(staged(_linked(outline, links))), _blocked(outline, links)))
+
+    def findings(note: Column) -> dict[str, Column]:
+        return {"events": note["events"], "blocked": note["blocked"]}
+
+    has_repeats = not outline.where("copies > 1").isEmpty()
+    return _serialised(annotate(logged, notes, {name: F.col(name) for name in _ROW}, findings, has_repeats), tools)
+
+
+def _logged(messages: DataFrame) -> DataFrame:
+    """The rows with a hash of their content as ``message``. Spark's hash skips nulls, so they are flagged for it."""
+    parts = [F.col("role"), F.col("text"), F.to_json("tool_calls"), F.col("tool_call_id")]
+    digest = F.xxhash64(*parts, *map(F.isnull, parts)).alias("message")
+    return messages.select("conv_id", "turn", digest, "role", "text", "tool_calls", "tool_call_id")
+
+
+def _needs(depends_on: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(depends_on, F.array()))))
 
 
 def _link(call_id: Column) -> Column:
-    return F.struct("conv_id", call_id.alias("id"))
+    return F.struct("conv_id", call_id.alias("id")).alias("link")
 
 
-def _place(kind: int, depth: Column | int = 0, index: Column | int = 0) -> Column:
+def _place() -> Column:
     """The key by which events are ordered. ``own`` tells apart several results of one call."""
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn")
-    steps = (F.lit(value).alias(name) for name, value in {"depth": depth, "kind": kind, "index": index}.items())
-    return F.struct(turn, "message", *steps, F.xxhash64("turn", "message").alias("own"))
+    own = F.when(F.col("kind") == _RESULT, F.struct(turn, "message")).alias("own")
+    return F.struct(turn, "message", "depth", "kind", "index", own)
 
 
-def _event(kind: str, place: Column, call_id: Column, problems: Column, **members: Column) -> list[Column]:
-    body = F.struct(*(members[name].alias(name) for name in sorted(members)))
-    return [
-        F.col("conv_id"),
-        place.alias("place"),
-        F.col("turn"),
-        F.lit(kind).alias("kind"),
-        call_id.cast("string").alias("call_id"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("json"),
-        F.sort_array(F.array_distinct(problems)).alias("problems"),
-    ]
-
-
-def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Each call with its place, the faults that it shows by itself, and what it needs from other messages.
+def _outline(logged: DataFrame) -> DataFrame:
+    """One row per event of each distinct logged row, without texts or arguments.
 
     A call's depth is the longest chain of calls that it waits for within its message. As many passes as there are
     calls settle all depths below that number, which only calls on or behind a cycle reach.
     """
 
-    def needs(call: Column) -> Column:
-        return F.array_compact(F.coalesce(call["depends_on"], F.array()))
-
-    def parents(call: Column) -> Column:
-        return F.array_remove(F.transform(needs(call), lambda name: F.array_position("ids", name).cast("int")), 0)
+    def parents(needs: Column) -> Column:
+        return F.array_remove(F.transform(needs, lambda name: F.array_position("ids", name).cast("int")), 0)
 
     def deepened(depths: Column, _: Column) -> Column:
         def depth(own: Column) -> Column:
@@ -90,65 +91,70 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
         return F.transform("parents", depth)
 
-    calls = (
-        messages.where(F.size("tool_calls") > 0)
-        .withColumn("ids", F.col("tool_calls.id"))
-        .withColumn("parents", F.transform("tool_calls", parents))
-        .withColumn("depths", F.aggregate("parents", F.array_repeat(F.lit(0), F.size("parents")), deepened))
-        .select("*", F.posexplode("tool_calls").alias("index", "call"))
-        .withColumns({"depth": F.get("depths", F.col("index")), "arguments": parsed_json(F.col("call.arguments"))})
+    rows = logged.groupBy(
+        *_ROW,
+        F.col("role").eqNullSafe(TOOL_ROLE).alias("is_result"),
+        "tool_call_id",
+        F.coalesce("tool_calls.id", F.array()).alias("ids"),
+        F.col("tool_calls.name").alias("names"),
+        F.col("tool_calls.depends_on").alias("needs"),
+    ).agg(F.count("*").alias("copies"))
+    events = (
+        rows.withColumn("needs", F.transform("needs", _needs))
+        .withColumn("parents", F.transform("needs", parents))
+        .withColumn("depths", F.aggregate("parents", F.array_repeat(F.lit(0), F.size("ids")), deepened))
+        .withColumn("index", F.explode(F.sequence(F.lit(_ROW_ITSELF), F.size("ids") - 1)))
     )
-    name, arguments = F.col("call.name"), F.col("arguments")
-    of_tools = (F.when(name == tool, violations(arguments, schema)) for tool, schema in tools.items())
-    checks = {
-        "invalid_json": arguments.isNull(),
-        "missing_id": F.isnull("call.id"),
-        "cycle": F.col("depth") == F.size("ids"),
-    }
-    return calls.select(
-        "conv_id",
-        "turn",
-        _link(F.col("call.id")).alias("link"),
-        _place(_CALL, F.col("depth"), F.col("index")).alias("place"),
-        name,
-        F.to_json(F.coalesce(arguments, F.col("call.arguments").cast("variant"))).alias("arguments"),
-        F.sort_array(F.array_distinct(needs(F.col("call")))).alias("depends_on"),
-        F.array_except(needs(F.col("call")), "ids").alias("elsewhere"),
-        F.concat(named_failures(checks), F.coalesce(*of_tools, F.array(F.lit("unknown_tool")))).alias("faults"),
+    index, is_result = F.col("index"), F.col("is_result")
+    is_call, depth = index > _ROW_ITSELF, F.get("depths", index)
+    return events.select(
+        *_ROW,
+        "copies",
+        "index",
+        F.when(is_call, _CALL).when(is_result, _RESULT).otherwise(_MESSAGE).alias("kind"),
+        _link(F.when(is_call, F.get("ids", index)).when(is_result, F.col("tool_call_id"))),
+        F.get("names", index).alias("name"),
+        F.coalesce(depth, F.lit(0)).alias("depth"),
+        (depth == F.size("ids")).alias("cycle"),
+        F.array_except(F.get("needs", index), "ids").alias("elsewhere"),
     )
 
 
-def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+def _links(outline: DataFrame) -> DataFrame:
     """For each identifier of a conversation, the ``first`` call that bears it and the number of its results."""
-    ends = calls.select("link", F.struct("place", "name").alias("call")).union(results.select("link", F.lit(None)))
-    counted = F.count_if(F.isnull("call")).alias("n_results")
-    return summarize(ends.where("link.id IS NOT NULL"), "link", F.min("call").alias("first"), counted)
+    first = F.min(F.when(F.col("kind") == _CALL, F.struct(_place().alias("place"), "name"))).alias("first")
+    counted = F.count_if(F.col("kind") == _RESULT).alias("n_results")
+    return summarize(outline.where("link.id IS NOT NULL"), "link", first, counted)
 
 
-def _call_events(calls: DataFrame, links: DataFrame) -> DataFrame:
-    caller = F.struct("conv_id", "place").alias("caller")
-    needed = calls.select("conv_id", caller, F.explode("elsewhere").alias("id")).withColumn("link", _link(F.col("id")))
-    unmet = needed.join(links, "link", "left").where("first IS NULL OR first.place > caller.place")
-    blocked = unmet.select("caller", F.lit(True).alias("blocked")).distinct().hint("shuffle_hash")
-    linked = calls.join(links, "link", "left").withColumn("caller", caller).join(blocked, "caller", "left")
+def _linked(outline: DataFrame, links: DataFrame) -> DataFrame:
+    """Each event with its ``place`` and the ``problems`` of its link. A result gets the ``name`` of its call."""
+    identified = outline.where("link.id IS NOT NULL").join(links, "link")
+    events = identified.unionByName(outline.where("link.id IS NULL"), allowMissingColumns=True)
+    own, first, is_result = _place(), F.col("first.place"), F.col("kind") == _RESULT
+    after_call = first.withField("kind", F.lit(_RESULT)).withField("own", F.when(F.col("n_results") > 1, own["own"]))
     checks = {
-        "repeated_id": F.expr("first.place < place"),
-        "no_result": F.expr("n_results = 0"),
-        "several_results": F.expr("n_results > 1"),
-        "unmet_dependency": F.col("blocked"),
+        "cycle": F.col("cycle"),
+        "repeated_id": ~is_result & (first < own),
+        "no_call": is_result & first.isNull(),
+        "no_result": F.col("n_results") == 0,
+        "several_results": F.col("n_results") > 1,
     }
-    members = {"arguments": F.parse_json("arguments"), "depends_on": F.col("depends_on"), "name": F.col("name")}
-    problems, call_id = F.concat("faults", named_failures(checks)), F.col("link.id")
-    return linked.select(*_event("call", F.col("place"), call_id, problems, id=call_id, **members))
+    return events.select(
+        *_ROW,
+        "index",
+        "kind",
+        F.coalesce(F.when(is_result, after_call), own).alias("place"),
+        F.when(is_result, F.col("first.name")).alias("name"),
+        named_failures(checks).alias("problems"),
+    )
 
 
-def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
-    own, call_id = _place(_RESULT), F.col("tool_call_id")
-    after_call = F.col("first.place").withField("kind", F.lit(_RESULT)).withField("own", own["own"])
-    problems = named_failures({"no_call": F.isnull("first"), "several_results": F.expr("n_results > 1")})
-    members = {"content": F.col("text"), "name": F.col("first.name"), "role": F.col("role"), "tool_call_id": call_id}
-    event = _event("result", F.coalesce(after_call, own), call_id, problems, **members)
-    return results.join(links, "link", "left").select(*event)
+def _blocked(outline: DataFrame, links: DataFrame) -> DataFrame:
+    """The index of each call that needs one from another message which is absent or comes later."""
+    needed = outline.withColumn("id", F.explode("elsewhere")).withColumn("link", _link(F.col("id")))
+    unmet = needed.join(links, "link", "left").where(F.isnull("first") | (F.col("first.place") > _place()))
+    return unmet.select(*_ROW, F.col("index").alias("blocked"))
 
 
 def _numbered(events: DataFrame) -> DataFrame:
@@ -169,4 +175,55 @@ def _numbered(events: DataFrame) -> DataFrame:
     spans = spans.select("span", before(["span.conv_id"], "span.number").alias("earlier"))
     starts = cells.join(spans, "span").select("cell", (F.col("earlier") + before(["span"], "cell")).alias("start"))
     position = F.col("start") + F.row_number().over(Window.partitionBy("cell").orderBy("place")) - 1
-    return placed.join(starts, "cell").select("conv_id", position.alias("position"), *events.columns[2:])
+    return placed.join(starts, "cell").withColumn("position", position)
+
+
+def _row_notes(events: DataFrame, blocked: DataFrame) -> DataFrame:
+    """All that was found about each logged row: its ``events``, and which of its calls are ``blocked``."""
+    packed = events.select(*_ROW, F.struct("index", "kind", "position", "name", "problems").alias("event"))
+    both = packed.unionByName(blocked, allowMissingColumns=True)
+    return both.groupBy(*_ROW).agg(F.collect_list("event").alias("events"), F.collect_set("blocked").alias("blocked"))
+
+
+def _serialised(noted: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Spell out the events of each row, and hold the arguments of its calls against their schemas."""
+    index, kind, call, arguments = map(F.col, ("index", "kind", "call", "arguments"))
+    own_parts = {
+        "content": F.when(kind != _CALL, F.col("text")),
+        "call": F.get("tool_calls", index),
+        "blocked": F.array_contains("blocked", index),
+    }
+    events = noted.select("*", F.inline_outer("events")).withColumns(own_parts)
+    of_tools = (F.when(call["name"] == tool, violations(arguments, schema)) for tool, schema in tools.items())
+    checks = {"invalid_json": arguments.isNull(), "missing_id": call.id.isNull(), "unmet_dependency": F.col("blocked")}
+    faults = F.concat("problems", named_failures(checks), F.coalesce(*of_tools, F.array(F.lit("unknown_tool"))))
+    members = {
+        _MESSAGE: ["content", "role"],
+        _CALL: [
+            _canonical(arguments, call["arguments"]).alias("arguments"),
+            _needs(call["depends_on"]).alias("depends_on"),
+            "call.id",
+            "call.name",
+        ],
+        _RESULT: ["content", "name", "role", "tool_call_id"],
+    }
+    bodies = (F.when(kind == each, _json(*members[each])) for each in members)
+    return events.withColumn("arguments", parsed_json(call["arguments"])).select(
+        "conv_id",
+        "position",
+        "turn",
+        F.get(F.lit(_KINDS), kind).alias("kind"),
+        F.when(kind == _RESULT, F.col("tool_call_id")).otherwise(call["id"]).alias("call_id"),
+        F.coalesce(*bodies).alias("json"),
+        F.sort_array(F.array_distinct(F.when(kind == _CALL, faults).otherwise(F.col("problems")))).alias("problems"),
+    )
+
+
+def _json(*members: Column | str) -> Column:
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+
+
+def _canonical(parsed: Column, text: Column) -> Column:
+    """Arguments as they are written out, or their text if it is no JSON. Reading 1e2 a second time makes it 100."""
+    reread = F.when(text.rlike("[0-9][eE]"), F.try_parse_json(F.to_json(parsed))).otherwise(parsed)
+    return F.coalesce(reread, text.cast("variant"))

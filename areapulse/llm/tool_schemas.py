@@ -1,22 +1,24 @@
 """Checking JSON values against JSON Schemas with column expressions."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How a value of each JSON Schema type looks once Spark has written it as JSON.
+from areapulse.functions.columns import any_of
+
+# How Spark's name for the type of a variant begins, for each JSON Schema type.
 _TYPE_PATTERNS = {
-    "object": r"^\{",
-    "array": r"^\[",
-    "string": '^"',
-    "number": "^-?[0-9]",
-    "integer": r"^-?[0-9]+(\.0)?$",
-    "boolean": "^[tf]",
-    "null": "^n",
+    "object": "^OBJECT",
+    "array": "^ARRAY",
+    "string": "^STRING",
+    "number": "^(BIGINT|DECIMAL|DOUBLE)",
+    "boolean": "^BOOLEAN",
+    "null": "^VOID",
 }
-_CHECKED = {"type", "enum", "minimum", "maximum", "properties", "required", "additionalProperties", "items"}
+_OF_MEMBERS = {"properties", "required", "additionalProperties"}
+_CHECKED = {"type", "enum", "minimum", "maximum", "items", *_OF_MEMBERS}
 _DESCRIPTIVE = {"title", "description", "default", "examples", "$schema"}
 
 
@@ -37,36 +39,54 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     """
     if unknown := schema.keys() - _CHECKED - _DESCRIPTIVE:
         raise ValueError(f"the schema at {path} uses unsupported keywords: {', '.join(sorted(unknown))}")
-    text, fields = F.to_json(value), F.try_variant_get(value, "$", "map<string, variant>")
-    number = F.when(text.rlike(_TYPE_PATTERNS["number"]), text.try_cast("double"))
-    properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-    extra = F.map_filter(fields, lambda name, _: ~name.isin(*properties))
-
-    failed = {f"required:{path}.{name}": ~F.map_contains_key(fields, name) for name in schema.get("required", [])}
+    failed = {}
     if "type" in schema:
         allowed = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        failed[f"type:{path}"] = ~text.rlike("|".join(_TYPE_PATTERNS[name] for name in allowed))
+        failed[f"type:{path}"] = ~any_of(_has_type(value, name) for name in allowed)
     if "enum" in schema:
         choices = (F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"])
-        failed[f"enum:{path}"] = ~text.isin(*choices)
+        failed[f"enum:{path}"] = ~F.to_json(value).isin(*choices)
     if "minimum" in schema:
-        failed[f"minimum:{path}"] = number < schema["minimum"]
+        failed[f"minimum:{path}"] = _number(value) < schema["minimum"]
     if "maximum" in schema:
-        failed[f"maximum:{path}"] = number > schema["maximum"]
-    if others is False:
-        failed[f"additionalProperties:{path}"] = F.size(extra) > 0
-
-    def of_each(values: Column, rule: Mapping, where: str) -> Column:
-        return F.coalesce(F.flatten(F.transform(values, lambda each: violations(each, rule, where))), F.array())
+        failed[f"maximum:{path}"] = _number(value) > schema["maximum"]
 
-    nested = [violations(fields[name], rule, f"{path}.{name}") for name, rule in properties.items()]
+    found = [named_failures(failed)]
+    if schema.keys() & _OF_MEMBERS:
+        split_once = F.array(F.try_variant_get(value, "$", "map<string, variant>"))
+        found.append(_of_each(split_once, lambda members: _member_violations(members, schema, path)))
     if "items" in schema:
-        nested.append(of_each(F.try_variant_get(value, "$", "array<variant>"), schema["items"], f"{path}[]"))
-    if isinstance(others, Mapping):
-        nested.append(of_each(F.map_values(extra), others, f"{path}.*"))
-    return F.concat(named_failures(failed), *nested)
+        items = F.try_variant_get(value, "$", "array<variant>")
+        found.append(_of_each(items, lambda item: violations(item, schema["items"], f"{path}[]")))
+    return F.concat(*found)
 
 
 def named_failures(checks: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in checks.items())).cast("array<string>"))
+
+
+def _has_type(value: Column, name: str) -> Column:
+    if name == "integer":
+        return _has_type(value, "number") & (_number(value) % 1 == 0)
+    return F.schema_of_variant(value).rlike(_TYPE_PATTERNS[name])
+
+
+def _number(value: Column) -> Column:
+    return F.when(_has_type(value, "number"), F.try_variant_get(value, "$", "double"))
+
+
+def _of_each(values: Column, check: Callable[[Column], Column]) -> Column:
+    return F.coalesce(F.flatten(F.transform(values, check)), F.array())
+
+
+def _member_violations(members: Column, schema: Mapping, path: str) -> Column:
+    properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+    extra = F.map_values(F.map_filter(members, lambda name, _: ~name.isin(*properties)))
+    failed = {f"required:{path}.{name}": ~F.map_contains_key(members, name) for name in schema.get("required", [])}
+    if others is False:
+        failed[f"additionalProperties:{path}"] = F.size(extra) > 0
+    nested = [violations(members[name], rule, f"{path}.{name}") for name, rule in properties.items()]
+    if isinstance(others, Mapping):
+        nested.append(_of_each(extra, lambda member: violations(member, others, f"{path}.*")))
+    return F.concat(named_failures(failed), *nested)

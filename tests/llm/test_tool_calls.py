@@ -96,6 +96,23 @@ def test_long_and_odd_conversations_are_numbered_without_gaps(spark):
     assert [(row.position, row.turn) for row in events[5:]] == list(enumerate([*sorted(turns[:-2]), None, None]))
 
 
+def test_only_exact_repeats_of_a_row_are_dropped(spark):
+    alike = [say(1, "a", role=None), say(1, None, role="a"), say(1, "a", call("x", name=None))]
+    alike += [say(1, "a", call(None, name="x")), say(1, "a", call(None, name="x", arguments="[]"))]
+    events = linked(spark, alike + alike[:3] * 40).orderBy("position").collect()
+    assert sorted(row.kind for row in events) == ["call"] * 3 + ["message"] * 5
+    assert [row.position for row in events] == list(range(8))
+
+
+def test_numbers_have_one_spelling_and_retried_results_keep_their_order(spark):
+    rows = [say(1, "", call("a", arguments='{"n": 1e2, "m": [100.0, 100]}'), call("b", arguments='{"m": 1e999}'))]
+    events = linked(spark, rows + [result(turn, "a") for turn in range(9, 1, -1)]).orderBy("position").collect()
+    assert events[1].json.startswith('{"arguments":{"m":[100,100],"n":100}')
+    assert events[1].problems == ["several_results"]
+    assert json.loads(events[2].json)["id"] == "b"
+    assert [row.turn for row in events[3:]] == list(range(2, 10))
+
+
 def test_no_messages_give_no_events(spark):
     assert linked(spark, []).isEmpty()
 
@@ -107,6 +124,8 @@ def test_schema_violations(spark):
         '{"city": 5, "days": 7.5, "unit": "K"}': ["type:$.city", "type:$.days", "maximum:$.days", "enum:$.unit"],
         '{"city": "", "x": 1}': ["additionalProperties:$"],
         '{"city": "", "stops": [null, {"a": 1}]}': ["type:$.stops[]", "type:$.stops[].*"],
+        '{"city": "", "days": 1e20}': ["maximum:$.days"],
+        '{"city": "", "days": true}': ["type:$.days"],
         "[]": ["type:$"],
         "null": ["type:$"],
     }
