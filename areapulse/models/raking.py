@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.dates import quarter_label
 from areapulse.functions.numbers import from_thousands, subtotal
-from areapulse.operators.skew import broadcast_if_small, split_by_group_size
+from areapulse.operators.skew import broadcast_if_small, join_shared, split_by_group_size
 from areapulse.plans.regions import ALL_REGIONS, REGION, code_starts_with, regional_means
 from areapulse.session import materialize, stage
 from areapulse.sources.releases import read_labour
@@ -37,7 +37,7 @@ def regional_figures(series: DataFrame) -> DataFrame:
     people = materialize(means.withColumns({name: from_thousands(name) for name in CODES}))
     is_total = F.col("region_name") == ALL_REGIONS
     totals = people.where(is_total).select(*TABLE, *FIGURES).toDF(*TABLE, *TOTALS)
-    return people.where(~is_total).dropna().join(totals.dropna(), list(TABLE))
+    return join_shared(people.where(~is_total).dropna(), totals.dropna(), TABLE, "region_name")
 
 
 def rake(figures: DataFrame, max_regions: int = MAX_REGIONS_PER_TASK) -> DataFrame:

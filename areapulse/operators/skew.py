@@ -32,11 +32,12 @@ def join_shared(
     input size, where such a join reads little and writes much, and it skips a side that was just aggregated.
 
     Pass ``group_sizes``, with the ``on`` columns and a ``count``, if it is at hand; otherwise members are counted.
+    It may leave out a column that the size does not depend on, such as the period.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"copied rows would show in a {how} join")
-    group = F.xxhash64(*on)
     sizes = members.withColumn("count", F.lit(1)) if group_sizes is None else group_sizes
+    group = F.xxhash64(*(name for name in on if name in sizes.columns))
     large_groups = (
         sizes.groupBy(group.alias("_group"))
         .agg(F.least(F.ceil(F.sum("count") / members_per_split), F.lit(MAX_SPLITS)).alias("_splits"))

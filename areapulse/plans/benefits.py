@@ -59,9 +59,10 @@ def combine_benefits(
     jobseekers: DataFrame, relief: DataFrame, areas: DataFrame, shares: Mapping[int, float] = RELIEF_SHARES
 ) -> DataFrame:
     """One row per area and jobseeker day, from current counts. Relief is blank, not zero, outside the scheme."""
+    own, shared = area_jobseekers(jobseekers, areas), apportion_relief(relief, shares)
+    sizes = areas.select("economy_id", F.lit(1).alias("count"))
     return (
-        area_jobseekers(jobseekers, areas)
-        .join(apportion_relief(relief, shares), ["economy_id", "obs_date"], "left")
+        join_shared(own, shared, ["economy_id", "obs_date"], "area_id", "left", sizes)
         .fillna({"jobseekers": 0.0})
         .select(
             "area_id",

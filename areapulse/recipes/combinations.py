@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from areapulse.functions.numbers import row_total
 from areapulse.operators.align import join_by_position, refresh_column, year_overlay
 from areapulse.operators.reshape import pivot_mean, transpose_matrix, union_by_name
+from areapulse.operators.skew import join_shared
 from areapulse.plans import employment
 from areapulse.plans.benefits import current_jobseekers, current_relief
 from areapulse.plans.consents import BUILDING_TYPES, quarterly_consents
@@ -28,7 +29,8 @@ def jobseekers_beside_relief(spark: SparkSession, input_dir: str) -> DataFrame:
     observations = read_observations(spark, input_dir)
     keys = ["economy_id", "obs_date"]
     jobseekers = current_jobseekers(observations).select(*keys, "geo", F.col("obs_value").alias("jobseekers"))
-    return jobseekers.join(current_relief(observations).select(*keys, F.col("obs_value").alias("relief")), keys, "left")
+    relief = current_relief(observations).select(*keys, F.col("obs_value").alias("relief"))
+    return join_shared(jobseekers, relief, keys, "geo", "left")
 
 
 def paired_arrival_days(spark: SparkSession, input_dir: str) -> DataFrame:

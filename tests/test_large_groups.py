@@ -37,6 +37,15 @@ def test_a_large_group_is_joined_in_several_tasks(spark, as_on_a_cluster, how):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_sizes_without_the_period_split_every_period(spark, as_on_a_cluster):
+    members = spark.range(900).selectExpr("id", "IF(id < 800, 0, id % 9) AS g", "id % 2 AS day")
+    shared = spark.range(4).selectExpr("id DIV 2 AS g", "id % 2 AS day", "id AS n")
+    joined = join_shared(members, shared, ["g", "day"], "id", "left", members.groupBy("g").count(), 10)
+    assert_same_rows(joined, members.join(shared, ["g", "day"], "left"))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_groups_are_split_whole(spark):
     frame = spark.range(9000).withColumn("g", F.when(F.col("id") < 3000, -1).otherwise(F.col("id") % 100))
     small, large = split_by_group_size(frame, ["g"], max_rows=1000)
