@@ -4,13 +4,16 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
 
 MAX_RECORD_BYTES = 256 << 20
 _MAX_HEADER_BYTES = 16 << 20
+_HELD_MEMBER_BYTES = 8 << 20
 _BUFFER_BYTES = 1 << 20
 _STEP_BYTES = 4 << 10
 _GZIP_WINDOW = 31
@@ -20,6 +23,7 @@ _MEMBER = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
 _ANY_START = re.compile(_VERSION_LINE.pattern + b"|" + _MEMBER)
+_MEMBER_START = re.compile(_MEMBER)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
@@ -43,7 +47,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A failed check."""
+    """A failed check, with any records ``rescued`` from the ``length`` bytes that were read before it failed."""
+
+    def __init__(self, problem: str, rescued: Iterable[Record] = (), length: int = 0):
+        super().__init__(problem)
+        self.rescued, self.length = rescued, length
 
 
 def sha1_label(content: bytes) -> str:
@@ -62,16 +70,19 @@ def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> It
     """The records of a plain or gzipped archive, and the gaps between them. Together they cover every byte.
 
     After a failed check, reading goes on at the next gzip member or version line from which a valid record follows.
-    A record or member that unpacks to over ``max_record_bytes`` is reported as a gap.
+    A record of over ``max_record_bytes`` is reported as a gap.
+
+    A member may hold many records, as when a whole archive was gzipped at once, and may be of any size. If such a
+    member is damaged it is reported as a gap, but the records in it that their block digests vouch for are kept.
     """
     return _salvage(_Source(file), _ANY_START, max_record_bytes)
 
 
 class _Source:
-    """A file read at any offset through one buffer."""
+    """A file, or its first ``size`` bytes, read at any offset through one buffer."""
 
-    def __init__(self, file: pa.NativeFile):
-        self._file, self.size = file, file.size()
+    def __init__(self, file: pa.NativeFile, size: int | None = None):
+        self.file, self.size = file, size or file.size()
         self._start, self._buffer = 0, b""
 
     def read(self, offset: int, length: int) -> bytes:
@@ -80,53 +91,120 @@ class _Source:
             return b""
         if offset < self._start or stop > self._start + len(self._buffer):
             wanted = min(max(length, _BUFFER_BYTES), self.size - offset)
-            self._start, self._buffer = offset, self._file.read_at(wanted, offset)
+            self._start, self._buffer = offset, self.file.read_at(wanted, offset)
         return self._buffer[offset - self._start : stop - self._start]
 
+    def leave(self, offset: int) -> None:
+        """Note that nothing before this offset will be read again."""
+
     def find(self, starts: re.Pattern, offset: int) -> int:
         """The next offset at which a record may start, or else the end of the file."""
         while offset < self.size:
+            self.leave(offset)
             if found := starts.search(self.read(offset, _STEP_BYTES + _VERSION_BYTES)):
                 return offset + found.start()
             offset += _STEP_BYTES
         return self.size
 
 
+class _Unpacked(_Source):
+    """The content of a gzip member, taken from ``chunks`` as it is read and held only until it is left."""
+
+    def __init__(self, chunks: Iterator[bytes], size: int):
+        self._chunks, self.size = chunks, size
+        self._start, self._buffer = 0, bytearray()
+
+    def read(self, offset: int, length: int) -> bytes:
+        stop = min(offset + length, self.size)
+        while self._start + len(self._buffer) < stop:
+            self._buffer += next(self._chunks)
+        return bytes(self._buffer[offset - self._start : stop - self._start])
+
+    def leave(self, offset: int) -> None:
+        del self._buffer[: offset - self._start]
+        self._start = offset
+
+
 def _salvage(source: _Source, starts: re.Pattern, limit: int) -> Iterator[Record | Gap]:
-    offset, gap = 0, None
+    offset, gap, rescued_until = 0, None, 0
     while offset < source.size:
-        is_member = starts is _ANY_START and source.read(offset, len(_MEMBER)) == _MEMBER
+        source.leave(offset)
         try:
-            entries = _read_member(source, offset, limit) if is_member else [_read_record(source, offset, limit)]
+            if starts is _ANY_START and source.read(offset, len(_MEMBER)) == _MEMBER:
+                length, entries = _read_member(source, offset, limit)
+            elif offset < rescued_until:
+                raise _Damage("record was stored uncompressed in a member that has been read")
+            else:
+                record = _read_record(source, offset, limit)
+                length, entries = record.length, [record]
         except _Damage as damage:
-            gap = gap or Gap(offset, 0, str(damage))
+            yield from damage.rescued
+            gap, rescued_until = gap or Gap(offset, 0, str(damage)), max(rescued_until, offset + damage.length)
             offset = source.find(starts, offset + 1)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from entries
-        offset, gap = offset + entries[0].length, None
+        offset, gap = offset + length, None
     if gap:
         yield gap._replace(length=source.size - gap.offset)
 
 
-def _read_member(source: _Source, offset: int, limit: int) -> list[Record | Gap]:
-    inflater, content, end = zlib.decompressobj(_GZIP_WINDOW), bytearray(), offset
+def _inflate(source: _Source, offset: int) -> Iterator[tuple[bytes, int]]:
+    """The content of a gzip member in chunks, each with the offset up to which the file has been used."""
+    inflater = zlib.decompressobj(_GZIP_WINDOW)
     while not inflater.eof:
-        packed = source.read(end, _STEP_BYTES)
+        packed = source.read(offset, _STEP_BYTES)
         if not packed:
             raise _Damage("gzip member is cut short")
         try:
-            content += inflater.decompress(packed)
+            chunk = inflater.decompress(packed)
         except zlib.error as error:
             raise _Damage("gzip member is corrupt") from error
-        if len(content) > limit:
-            raise _Damage("gzip member is too large")
-        end += len(packed) - len(inflater.unused_data)
-    entries = list(_salvage(_Source(pa.BufferReader(content)), _VERSION_LINE, limit))
-    if not any(isinstance(entry, Record) for entry in entries):
-        raise _Damage(entries[0].problem if entries else "gzip member is empty")
-    return [entry._replace(offset=offset, length=end - offset) for entry in entries]
+        offset += len(packed) - len(inflater.unused_data)
+        yield chunk, offset
+
+
+def _read_member(source: _Source, offset: int, limit: int) -> tuple[int, Iterator[Record | Gap]]:
+    """The length and entries of a gzip member. It is checked first, and unpacked again if it was too large to hold."""
+    held, size, end, problem = [], 0, offset, None
+    try:
+        for chunk, end in _inflate(source, offset):
+            size += len(chunk)
+            if size <= _HELD_MEMBER_BYTES:
+                held.append(chunk)
+    except _Damage as damage:
+        problem = str(damage)
+    if problem and (following := _first_whole_member(source, offset + 1, end)):
+        return _read_member(_Source(source.file, following), offset, limit)
+    chunks = iter(held) if size <= _HELD_MEMBER_BYTES else (chunk for chunk, _ in _inflate(source, offset))
+    inside = _salvage(_Unpacked(chunks, size), _VERSION_LINE, limit)
+    entries = (entry._replace(offset=offset, length=end - offset) for entry in inside)
+    if problem:
+        entries = filter(_has_checked_block, entries)
+    first = list(islice(entries, 2))
+    if problem:
+        # Where a lone record's block is whole, the damage may well lie in its header, which no digest covers.
+        raise _Damage(problem, chain(first, entries), end - offset) if len(first) > 1 else _Damage(problem)
+    if not any(isinstance(entry, Record) for entry in first):
+        raise _Damage(first[0].problem if first else "gzip member is empty")
+    return end - offset, chain(first, entries)
+
+
+def _first_whole_member(source: _Source, offset: int, stop: int) -> int | None:
+    """Where an undamaged member starts within some bytes. One that was cut short reads on into those after it."""
+    stretch = _Source(source.file, stop)
+    while offset < stop and (offset := stretch.find(_MEMBER_START, offset)) < stop:
+        try:
+            deque(_inflate(source, offset), maxlen=0)
+            return offset
+        except _Damage:
+            offset += 1
+    return None
+
+
+def _has_checked_block(entry: Record | Gap) -> bool:
+    return isinstance(entry, Record) and entry.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS
 
 
 def _read_record(source: _Source, offset: int, limit: int) -> Record:
@@ -134,10 +212,10 @@ def _read_record(source: _Source, offset: int, limit: int) -> Record:
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("content length is not a number")
     length = int(fields["content-length"])
-    if source.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
-        raise _Damage("record does not end where its length says")
     if length > limit:
         raise _Damage("record is too large")
+    if source.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("record does not end where its length says")
     block = source.read(block_start, length)
     _check_digest(fields.get("warc-block-digest", ""), block, "block")
     is_http = fields.get("content-type", "").startswith("application/http")

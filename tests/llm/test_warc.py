@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -92,10 +93,52 @@ def test_only_the_damaged_record_is_lost(compress, damage):
 def test_a_member_of_many_records_is_salvaged_inside():
     content = gzip.compress(record(0, False) + record(1, False)[:500] + record(2, False))
     assert numbers(read(content)) == [0, 2]
-    assert read(content, max_record_bytes=100) == [Gap(0, len(content), "gzip member is too large")]
+    assert read(content, max_record_bytes=100) == [Gap(0, len(content), "record is too large")]
     assert read(b"") == []
 
 
+def test_an_archive_gzipped_at_once_is_read_in_little_memory():
+    content = gzip.compress((record(0, False) + record(1, False)) * 4000 + b"junk" * 5_000_000 + record(2, False), 1)
+    tracemalloc.start()
+    try:
+        kinds = [type(entry) for entry in salvage(pa.BufferReader(content), max_record_bytes=10_000)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == [Record] * 8000 + [Gap, Record]
+    assert peak < 20 << 20
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_whole_records_are_rescued_from_a_damaged_member_once(level):
+    member = gzip.compress(b"".join(record(number, False) for number in range(40)), level)
+    cut = member[: len(member) // 2]
+    entries = read(cut + record(99, True))
+    *rescued, later = numbers(entries)
+    assert rescued == list(range(len(rescued))) and 17 <= len(rescued) <= 20 and later == 99
+    assert [entry[:2] for entry in entries if isinstance(entry, Gap)] == [(0, len(cut))]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_random_damage_never_repeats_a_record_or_costs_another_member(level):
+    generator, records = random.Random(level), [record(number, False) for number in range(16)]
+    later = b"".join(gzip.compress(each, level) for each in records[12:])
+    for trial in range(200):
+        member = bytearray(gzip.compress(b"".join(records[:12]), level))
+        at = generator.randrange(10, len(member))
+        member[at:] = b"" if trial % 2 else bytes([member[at] ^ 0x55]) + member[at + 1 :]
+        payloads = [entry.payload for entry in read(member + later) if isinstance(entry, Record)]
+        assert len(payloads) == len(set(payloads))
+        assert all(payload in each for payload, each in zip(payloads[-4:], records[12:], strict=True))
+
+
+def test_records_without_a_digest_are_not_rescued():
+    unproven = b"".join(record(number, False).replace(b"WARC-Block-Digest", b"Note") for number in range(40))
+    member = gzip.compress(unproven)
+    assert numbers(read(member)) == list(range(40))
+    assert read(member[:-100]) == [Gap(0, len(member) - 100, "gzip member is cut short")]
+
+
 def test_foreign_archives_are_found_and_their_gaps_logged(spark, tmp_path):
     folder = tmp_path / "my crawl"
     (folder / "day 1").mkdir(parents=True)
