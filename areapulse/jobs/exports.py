@@ -13,7 +13,7 @@ from areapulse.plans import benefits, key_charts, labour, mobility, trade
 from areapulse.run import Run
 from areapulse.session import materialize, run_together
 from areapulse.sinks.csv_files import export_csv
-from areapulse.sinks.formats import headings, pattern_of, rendered
+from areapulse.sinks.formats import headings, patterns_in, rendered
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.observations import EXTRACTS, SERIES, SERIES_DAY, current, has_labels_of, undated
 from areapulse.sources.releases import read_labour
@@ -52,7 +52,7 @@ def export_display_text(run: Run, sheet: Sheet, frame: DataFrame) -> DataFrame:
     text = materialize(rendered(table.withColumn("row_pos", row_position(series_window(["area_id"], sheet.order)))))
     in_order = text.sortWithinPartitions("area_id", "row_pos").drop("row_pos")
     export_csv(in_order.toDF(*headings(table)), run.table(sheet.name, "exports"))
-    formatted = [field.name for field in table.schema if pattern_of(field)]
+    formatted = [field.name for field in table.schema if patterns_in(field)]
     cells = text.withColumn("table_name", F.lit(sheet.name))
     return cells.unpivot(["table_name", "area_id", "row_pos"], formatted, "column_name", "shown")
 

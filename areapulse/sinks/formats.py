@@ -1,34 +1,52 @@
 """Display formats and headings, kept in column metadata so that stored values stay unrounded."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from areapulse.functions.columns import named
 from areapulse.functions.display import display_text, format_type
 from areapulse.sources.xlsx import column_number
 
+# The rows of a spreadsheet tab, of which the first holds the headings.
+MAX_TAB_ROWS = 1 << 20
 
-def format_columns(frame: DataFrame, formats: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
-    """Attach a display pattern to each column range, such as ``{"A": "dd-mmm", "B:D": "0.0%"}``.
+_RANGE = re.compile(r"([A-Z]+)([1-9][0-9]*)?(?::([A-Z]+)([1-9][0-9]*)?)?")
 
-    Letters count the columns that a reader sees, which are all but the ``keys``.
-    Any part of a range that lies beyond the table is ignored.
+
+def format_columns(
+    frame: DataFrame, formats: Mapping[str, str], keys: Sequence[str] = (), order: str | None = None
+) -> DataFrame:
+    """Attach a display pattern to each range, such as ``{"A": "dd-mmm", "B:D": "0.0%", "C2:D5": "0%"}``.
+
+    Letters count the columns that a reader sees, which are all but the ``keys``. Numbers count the rows of each key
+    by ``order``, with the headings as row 1. Where ranges overlap the later one counts, and any part of a range that
+    lies beyond the table is ignored.
     """
     shown = [name for name in frame.columns if name not in keys]
-    attached = {}
-    for column_range, pattern in formats.items():
-        ends = re.fullmatch(r"([A-Z]+)(?::([A-Z]+))?", column_range)
+    attached = {field.name: dict(field.metadata) for field in frame.schema}
+    for cells, pattern in formats.items():
+        ends = _RANGE.fullmatch(cells)
         if ends is None:
-            raise ValueError(f"not a column range: {column_range!r}")
-        covered = shown[column_number(ends[1]) - 1 : column_number(ends[2] or ends[1])]
-        attached |= dict.fromkeys(covered, {"format_type": format_type(pattern), "format_pattern": pattern})
+            raise ValueError(f"not a column range or a range of cells: {cells!r}")
+        left, top, right, bottom = ends.groups() if ends[3] else ends.groups()[:2] * 2
+        if (top or bottom) and order is None:
+            raise ValueError(f"{cells!r} is not a column range, so the order of the rows must be given")
+        whole = {"format_type": format_type(pattern), "format_pattern": pattern}
+        for metadata in map(attached.get, shown[column_number(left) - 1 : column_number(right)]):
+            if top or bottom:
+                part = whole | {"top": int(top or 1), "bottom": int(bottom or MAX_TAB_ROWS)}
+                metadata["cell_formats"] = [*metadata.get("cell_formats", []), part]
+                metadata["rows_by"] = [*(key for key in keys if key != order), order]
+            else:
+                metadata |= whole | ({"cell_formats": []} if "cell_formats" in metadata else {})
     return with_metadata(frame, attached)
 
 
-def with_metadata(frame: DataFrame, added: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def with_metadata(frame: DataFrame, added: Mapping[str, Mapping[str, object]]) -> DataFrame:
     """Add entries to the metadata of the named columns."""
     fields = [
         StructField(field.name, field.dataType, metadata={**field.metadata, **added.get(field.name, {})})
@@ -47,11 +65,32 @@ def heading_of(field: StructField) -> str | None:
     return field.metadata.get("heading")
 
 
+def patterns_in(field: StructField) -> set[str]:
+    """All display patterns of a column and of its cells."""
+    return {pattern_of(field), *(part["format_pattern"] for part in field.metadata.get("cell_formats", []))} - {None}
+
+
+def by_pattern(field: StructField, show: Callable[[str | None], Column], rows_by: Sequence[str] = ()) -> Column:
+    """What ``show`` makes of the pattern that holds for each cell of a column, or of None where there is none.
+
+    ``rows_by`` names the keys and then the order that number the rows, if not those that the formats came with.
+    """
+    shown = show(pattern_of(field))
+    for part in field.metadata.get("cell_formats", []):
+        *keys, order = map(named, rows_by or field.metadata["rows_by"])
+        row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) + 1
+        shown = F.when(row_no.between(part["top"], part["bottom"]), show(part["format_pattern"])).otherwise(shown)
+    return shown
+
+
 def rendered(frame: DataFrame) -> DataFrame:
     """Replace every column that has a display pattern by its text."""
-    return frame.withColumns(
-        {field.name: display_text(named(field.name), pattern_of(field)) for field in frame.schema if pattern_of(field)}
-    )
+
+    def text(field: StructField) -> Column:
+        value = named(field.name)
+        return by_pattern(field, lambda pattern: display_text(value, pattern) if pattern else value.cast("string"))
+
+    return frame.withColumns({field.name: text(field) for field in frame.schema if patterns_in(field)})
 
 
 def headings(frame: DataFrame) -> list[str]:

@@ -19,7 +19,7 @@ class Sheet:
     Attributes:
         keys: The columns that identify a row without being shown.
         headings: The heading of each shown column, in order.
-        formats: Display patterns by range of shown columns, such as ``B:D``.
+        formats: Display patterns by range of shown columns or cells, such as ``B:D`` or ``B2:C5``.
         order: The column that puts one place's rows in order.
         rows: A SQL condition that picks this sheet's rows from a larger frame.
         fresh_rows: A SQL condition that tells the last run's rows from history that it only carried over.
@@ -43,7 +43,7 @@ class Sheet:
         """Cut this sheet's rows and columns from a frame and attach its headings and formats."""
         table = frame.where(self.rows).select(*map(named, self.columns))
         headed = with_metadata(table, {name: {"heading": heading} for name, heading in self.headings.items()})
-        return format_columns(headed, self.formats, self.keys)
+        return format_columns(headed, self.formats, self.keys, self.order)
 
 
 class Workbook:

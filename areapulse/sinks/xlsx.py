@@ -4,6 +4,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from areapulse.files import ClusterPath, TaskFolder
 from areapulse.functions.columns import named
 from areapulse.functions.dates import SERIAL_EPOCH
 from areapulse.operators.reshape import union_by_name
-from areapulse.sinks.formats import heading_of, pattern_of
+from areapulse.sinks.formats import MAX_TAB_ROWS, by_pattern, heading_of, patterns_in
 from areapulse.sinks.tables import StoredTable
 
 # Namespaces, content types and the first free number-format id, all fixed by the Office Open XML standard.
@@ -46,16 +47,20 @@ class Tab(NamedTuple):
         return [] if self.table is None else list(filter(heading_of, self.table.schema))
 
 
-def export_workbooks(tabs: Sequence[Tab], key: str, target: StoredTable) -> str:
-    """Replace an export with one ``<key>.xlsx`` per key, holding that key's rows, and return the new folder."""
-    patterns = sorted({pattern_of(field) for tab in tabs for field in tab.fields} - {None})
+def export_workbooks(tabs: Sequence[Tab], key: str, target: StoredTable, max_rows: int = MAX_TAB_ROWS) -> str:
+    """Replace an export with one ``<key>.xlsx`` per key, holding that key's rows, and return the new folder.
+
+    A tab of more than ``max_rows`` is an error, as no spreadsheet program could open it. That also bounds what a task
+    holds in memory.
+    """
+    patterns = sorted({pattern for tab in tabs for field in tab.fields for pattern in patterns_in(field)})
     headers = {tab.name: "".join(_TEXT_CELL % escape(heading_of(field)) for field in tab.fields) for tab in tabs}
     filled = {number: tab for number, tab in enumerate(tabs) if tab.table is not None}
     rows = [
         tab.table.select(
             F.col(key).cast("string").alias("book"),
             F.lit(number).alias("tab"),
-            F.concat(*(_cell_xml(field, patterns) for field in tab.fields)).alias("cells"),
+            F.concat(*(_cell_xml(field, patterns, [key, tab.order]) for field in tab.fields)).alias("cells"),
             F.col(tab.order).alias(f"order_{number}"),
         )
         for number, tab in filled.items()
@@ -70,18 +75,19 @@ def export_workbooks(tabs: Sequence[Tab], key: str, target: StoredTable) -> str:
     def write(folder: str) -> None:
         files = TaskFolder(target.spark, folder)
         ClusterPath(target.spark, folder).make_folder()
-        written = in_order.mapInArrow(lambda batches: _write_books(batches, files, headers, patterns), "book string")
+        write_books = partial(_write_books, files=files, headers=headers, patterns=patterns, max_rows=max_rows)
+        written = in_order.mapInArrow(write_books, "book string")
         written.write.format("noop").mode("append").save()
 
     return target.replace_files(write).folders()[0]
 
 
-def _cell_xml(field: StructField, patterns: Sequence[str]) -> Column:
+def _cell_xml(field: StructField, patterns: Sequence[str], rows_by: Sequence[str]) -> Column:
     value = named(field.name)
     if isinstance(field.dataType, (NumericType, DateType)):
         number = F.datediff(value, F.lit(SERIAL_EPOCH)) if isinstance(field.dataType, DateType) else value
-        style = patterns.index(pattern_of(field)) + 1 if pattern_of(field) else 0
-        cell = F.concat(F.lit(f'<c s="{style}"><v>'), number.cast("string"), F.lit("</v></c>"))
+        opening = by_pattern(field, lambda pattern: F.lit(f'<c s="{[None, *patterns].index(pattern)}"><v>'), rows_by)
+        cell = F.concat(opening, number.cast("string"), F.lit("</v></c>"))
     else:
         text = F.replace(F.replace(value.cast("string"), F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
         cell = F.format_string(_TEXT_CELL, F.replace(text, F.lit(">"), F.lit("&gt;")))
@@ -89,13 +95,19 @@ def _cell_xml(field: StructField, patterns: Sequence[str]) -> Column:
 
 
 def _write_books(
-    batches: Iterable[pa.RecordBatch], files: TaskFolder, headers: Mapping[str, str], patterns: Sequence[str]
+    batches: Iterable[pa.RecordBatch],
+    files: TaskFolder,
+    headers: Mapping[str, str],
+    patterns: Sequence[str],
+    max_rows: int,
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition's workbooks."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for book, book_rows in groupby(rows, key=itemgetter(0)):
         tabs = [[header] if header else [] for header in headers.values()]
         for _, tab, cells in book_rows:
+            if len(tabs[tab]) == max_rows:
+                raise ValueError(f"tab {list(headers)[tab]} of workbook {book} has more than {max_rows} rows")
             tabs[tab].append(_NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", cells))
         files.write(f"{quote(book, safe='')}.xlsx", _package(dict(zip(headers, tabs)), patterns))
         yield pa.record_batch({"book": [book]})

@@ -1,11 +1,13 @@
 """Stored tables, workbooks and exports."""
 
+import re
 import zipfile
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from areapulse.files import TaskFolder
@@ -98,6 +100,33 @@ def test_formats_go_by_shown_column_and_leave_values_alone(spark):
         format_columns(frame, {"B2": "0%"})
 
 
+def test_cell_ranges_count_each_readers_rows_from_the_headings(spark, tmp_path):
+    formats = {"A:B": "0%", "B3": "0.0%", "A4:Z": "0.00", "A1": "#,##0"}
+    sheet = Sheet("t", "w", 0, ["id", "n"], {"a": "First", "b": "Second"}, formats, order="n")
+    rows = [(key, n, 0.5, 0.25) for key, count in (("x", 4), ("y", 2)) for n in reversed(range(count))]
+    frame = spark.createDataFrame(rows, "id string, n int, a double, b double")
+    table = StoredTable(spark, str(tmp_path / "slot")).replace(sheet.lay_out(frame)).read()
+    shown = [("50%", "25%"), ("50%", "25.0%"), ("0.50", "0.25"), ("0.50", "0.25")]
+    assert_same_rows(rendered(table), [(key, n, *shown[n]) for key, n, _, _ in rows])
+    plain = format_columns(table, {"A:B": "0%"}, sheet.keys)
+    assert_same_rows(rendered(plain), [(key, n, *shown[0]) for key, n, _, _ in rows])
+
+    folder = export_workbooks([Tab("t", table, "n")], "id", StoredTable(spark, str(tmp_path / "export")))
+    with zipfile.ZipFile(f"{folder}/x.xlsx") as book:
+        codes = [None, *re.findall('formatCode="(.*?)"', book.read("xl/styles.xml").decode())]
+        styles = re.findall(r'<c s="(\d+)"', book.read("xl/worksheets/sheet1.xml").decode())
+    assert [codes[int(style)] for style in styles] == ["0%", "0%", "0%", "0.0%", *["0.00"] * 4]
+
+
+def test_a_tab_that_no_spreadsheet_could_hold_is_refused(spark, tmp_path):
+    table = Sheet("t", "w", 0, ["key"], {"id": "Id"}, {}).lay_out(spark.range(3).selectExpr("'x' AS key", "id"))
+    target = StoredTable(spark, str(tmp_path))
+    with pytest.raises(PythonException, match="more than 3 rows"):
+        export_workbooks([Tab("t", table, "id")], "key", target, max_rows=3)
+    assert not target.exists()
+    assert export_workbooks([Tab("t", table, "id")], "key", target, max_rows=4)
+
+
 def test_exported_workbooks_hold_their_rows_exactly_and_a_rerun_replaces_them(spark, tmp_path):
     sheet = Sheet("t", "w", 0, ["id"], {"day": "Day", "note": "A & B", "v": "Value"}, {"A": "dd-mmm", "C": "$#,###"})
     rows = [
