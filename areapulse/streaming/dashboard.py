@@ -18,10 +18,10 @@ from areapulse.operators.reshape import sum_by, union_by_name
 from areapulse.operators.skew import join_shared
 from areapulse.plans.benefits import RECIPIENTS, combine_benefits
 from areapulse.plans.mobility import TREND, TREND_MEASURES, TREND_ROWS, smooth_days
-from areapulse.plans.overlays import BASE_YEAR, COUNTER, CURRENT_YEAR, TRAFFIC_SHEETS, VEHICLES
+from areapulse.plans.overlays import ARRIVALS, BASE_YEAR, COUNTER, CURRENT_YEAR, TRAFFIC_SHEETS, VEHICLES
 from areapulse.run import Run
 from areapulse.session import materialize, stage
-from areapulse.sinks.tables import Step, Transform
+from areapulse.sinks.tables import MergedTable, Step, Transform, UpsertedTable
 from areapulse.sources.mobility import PLACE, PLACE_DAY, area_rows, with_area_id
 from areapulse.sources.observations import EXTRACTS, current, dated, has_labels_of, latest_deliveries, tag_extracts
 from areapulse.streaming.live_table import LiveTable
@@ -97,20 +97,46 @@ class BenefitRecipients(LiveTable):
         return latest_deliveries(deliveries, ["economy_id", "is_relief", "geo", "obs_date"])
 
 
-class TrafficOverlays(LiveTable):
-    """The light and heavy traffic overlays, from each counter's smoothed counts.
+class _YearOverlay(LiveTable):
+    """The current year beside the base year, from a table of ``_days`` that holds a ``_VALUE`` for each ``_SERIES``.
 
-    A batch first corrects the means that it enters. Counters with a changed day in either shown year are then paired
-    again, and their rows written from the first pair that holds such a day, since a new day shifts all later ones.
+    Series with a changed day in either shown year are paired again, and their rows written from the first pair that
+    holds such a day, since a new day shifts all later ones.
     """
 
-    name = "traffic_overlays"
     source = "observations"
-    _SERIES = (*COUNTER, "vehicles")
     _DAY_COLUMNS = {BASE_YEAR: "obs_date", CURRENT_YEAR: f"day_{CURRENT_YEAR}"}
+    _SERIES: tuple[str, ...]
+    _VALUE: str
+    _days: MergedTable | UpsertedTable
+
+    def _changed_pairs(self) -> DataFrame:
+        day = F.col("obs_date")
+        firsts = (F.min(F.when(F.year(day) == year, day)).alias(f"first_{year}") for year in self._DAY_COLUMNS)
+        touched = stage(self._shown_days(self._days.last_batch()).groupBy(*self._SERIES).agg(*firsts))
+        pairs = self._pairs(lambda days: join_null_safe(self._shown_days(days), touched, self._SERIES, "left_semi"))
+        is_affected = any_of(F.col(name) >= F.col(f"first_{year}") for year, name in self._DAY_COLUMNS.items())
+        return join_null_safe(pairs, touched, self._SERIES).where(is_affected)
+
+    def _pairs(self, at_least: Transform) -> DataFrame:
+        days = self._days.read(lambda stored: at_least(stored).repartition(*self._SERIES))
+        return year_overlay(days, self._SERIES, "obs_date", self._VALUE, BASE_YEAR, [CURRENT_YEAR])
+
+    def _shown_days(self, days: DataFrame) -> DataFrame:
+        spans = ((date(year, 1, 1), date(year, 12, 31)) for year in self._DAY_COLUMNS)
+        return days.where(any_of(F.col("obs_date").between(*span) for span in spans))
+
+
+class TrafficOverlays(_YearOverlay):
+    """The light and heavy traffic overlays. A batch first corrects the smoothed counts that it enters."""
+
+    name = "traffic_overlays"
+    _SERIES = (*COUNTER, "vehicles")
+    _VALUE = "smoothed"
 
     def open_state(self) -> None:
         self._traffic = SmoothedTraffic(self.stored_table("smoothed"), self._SERIES)
+        self._days = self._traffic.days
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return tag_extracts(rows, {kind: EXTRACTS[f"{kind}_traffic"].matches() for kind in VEHICLES}, "vehicles")
@@ -127,21 +153,27 @@ class TrafficOverlays(LiveTable):
         tables = (self.run.slot(sheet).read() for sheet in TRAFFIC_SHEETS)
         return union_by_name([table.select(label, "*") for label, table in zip(labels, tables)])
 
-    def _changed_pairs(self) -> DataFrame:
-        day = F.col("obs_date")
-        firsts = (F.min(F.when(F.year(day) == year, day)).alias(f"first_{year}") for year in self._DAY_COLUMNS)
-        touched = stage(self._shown_days(self._traffic.days.last_batch()).groupBy(*self._SERIES).agg(*firsts))
-        pairs = self._pairs(lambda days: join_null_safe(self._shown_days(days), touched, self._SERIES, "left_semi"))
-        is_affected = any_of(F.col(name) >= F.col(f"first_{year}") for year, name in self._DAY_COLUMNS.items())
-        return join_null_safe(pairs, touched, self._SERIES).where(is_affected)
 
-    def _pairs(self, at_least: Transform) -> DataFrame:
-        days = self._traffic.days.read(lambda stored: at_least(stored).repartition(*self._SERIES))
-        return year_overlay(days, self._SERIES, "obs_date", "smoothed", BASE_YEAR, [CURRENT_YEAR])
+class ArrivalsOverlay(_YearOverlay):
+    """Each economy's border arrivals, from the current count of each day in the two shown years."""
 
-    def _shown_days(self, days: DataFrame) -> DataFrame:
-        spans = ((date(year, 1, 1), date(year, 12, 31)) for year in self._DAY_COLUMNS)
-        return days.where(any_of(F.col("obs_date").between(*span) for span in spans))
+    name = "arrivals_overlay"
+    _SERIES = ("economy_id",)
+    _VALUE = "obs_value"
+
+    def open_state(self) -> None:
+        keep_current = partial(latest_deliveries, keys=[*self._SERIES, "obs_date"])
+        self._days = self.merged_table("days", keep_current, ["obs_date"])
+
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(has_labels_of("arrivals"))
+
+    def apply(self, batch: DataFrame, step: Step) -> None:
+        self._days.merge(self._shown_days(current(batch, EXTRACTS["arrivals"], self._SERIES)), step)
+        self.publish(ARRIVALS, step, self._changed_pairs, partial(self._pairs, self._shown_days))
+
+    def read(self) -> DataFrame:
+        return self.run.slot(ARRIVALS).read()
 
 
 def stream_mobility_trend(
@@ -163,3 +195,10 @@ def stream_traffic_overlay(
 ) -> DataFrame:
     """Keep the light and heavy traffic overlays current as deliveries stream in, however late."""
     return TrafficOverlays(Run(spark, input_dir, output_dir), source_dir).catch_up()
+
+
+def stream_arrivals_overlay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
+    """Keep the overlay of border arrivals current as deliveries stream in, however late."""
+    return ArrivalsOverlay(Run(spark, input_dir, output_dir), source_dir).catch_up()

@@ -12,10 +12,17 @@ from areapulse.jobs.merges_sql import FEED_CURRENT_UPSERT_SQL
 from areapulse.plans.benefits_sql import BENEFIT_RECIPIENTS_SQL
 from areapulse.plans.mobility import mobility_trend
 from areapulse.plans.mobility_sql import MOBILITY_TREND_SQL
+from areapulse.plans.overlays_sql import ARRIVALS_OVERLAY_SQL
 from areapulse.run import Run
 from areapulse.sinks.formats import pattern_of
 from areapulse.sinks.tables import MergedTable
-from areapulse.streaming.dashboard import BenefitRecipients, MobilityTrend, TrafficOverlays, stream_mobility_trend
+from areapulse.streaming.dashboard import (
+    ArrivalsOverlay,
+    BenefitRecipients,
+    MobilityTrend,
+    TrafficOverlays,
+    stream_mobility_trend,
+)
 from areapulse.streaming.dashboard_sql import STREAM_TRAFFIC_OVERLAY_SQL
 from areapulse.streaming.feed import CurrentObservations, DeliveryCounts, PullStates, RevisionAlerts
 from areapulse.streaming.feed_sql import STREAM_DELIVERY_COUNTS_SQL, STREAM_FEED_PULLS_SQL, STREAM_REVISION_ALERTS_SQL
@@ -78,6 +85,12 @@ TRAFFIC = [
     ],
     [delivery(900 + n, COUNTED[n], value, **each) for each, n, value in zip(COUNTERS, (10, 30, 25), (7.0, None, 0.0))],
 ]
+# A late day shifts the pairs of the current year, and one count is withdrawn.
+BORDER = {"resource_id": "BRDX2", "label1": "Total", "measure_name": "Border crossings - arrivals"}
+CROSSINGS = [
+    [delivery(n, day, 5.0 * n, **BORDER) for n, day in enumerate(COUNTED) if n != 30],
+    [delivery(900, COUNTED[30], 1.0, **BORDER), delivery(901, COUNTED[15], None, **BORDER)],
+]
 
 
 @pytest.mark.parametrize(
@@ -90,6 +103,7 @@ TRAFFIC = [
         (MobilityTrend, REPORTS, MOBILITY_TREND_SQL),
         (BenefitRecipients, BENEFITS, BENEFIT_RECIPIENTS_SQL),
         (TrafficOverlays, TRAFFIC, STREAM_TRAFFIC_OVERLAY_SQL),
+        (ArrivalsOverlay, CROSSINGS, ARRIVALS_OVERLAY_SQL),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
