@@ -11,7 +11,7 @@ from areapulse.llm.frames import text_or_empty
 from areapulse.llm.language import identify_languages, learn_profiles
 from areapulse.llm.near_duplicates import group_near_duplicates
 from areapulse.llm.packing import pack_documents
-from areapulse.llm.secret_scan import BASE_RULES, BlobLedger
+from areapulse.llm.secret_scan import BASE_RULES, FORMAT_RULES, BlobLedger
 from areapulse.llm.substrings import remove_repeats
 from areapulse.llm.token_shards import write_token_shards
 from areapulse.llm.tokenizer import Encoder, tokenizer_file
@@ -70,7 +70,10 @@ def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, input_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Where each document holds secrets. Pass the same ``ledger_dir`` again to scan only what has changed."""
+    """Where each document holds secrets. Pass the same ``ledger_dir`` again to scan only what has changed.
+
+    The span of a base rule is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -79,7 +82,8 @@ def secret_report(spark: SparkSession, input_dir: str, ledger_dir: str | None =
         return F.array_join(F.transform(findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    scanned = BlobLedger(spark, ledger_dir or fresh_folder(spark)).scan(_texts(spark, input_dir))
+    rules = [*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    scanned = BlobLedger(spark, ledger_dir or fresh_folder(spark)).scan(_texts(spark, input_dir), rules=rules)
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),

@@ -1,9 +1,11 @@
 """The secret ledger against Python's own regular expressions. All credentials here are made up for the test."""
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
 
+from areapulse.llm.queries import secret_report
 from areapulse.llm.secret_scan import BASE_RULES, RULES, BlobLedger, Rule, redacted
 from areapulse.session import small_frame
 from tests.llm.corpus import bag, docs_frame, keeps_clashes, odd_docs, runs_no_python
@@ -70,3 +72,12 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert BlobLedger(spark, str(tmp_path)).scan(docs_frame(spark, [])).isEmpty()
+
+
+def test_the_report_spans_a_whole_assignment_and_judges_its_value(spark, tmp_path):
+    docs_frame(spark, list(enumerate(TEXTS[:3]))).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = ["assign:4:45,hex:13:45,access:51:67", "assign:0:21,assign:39:54", ""]
+    counts = [(1, 1, 1), (2, 0, 0), (0, 0, 0)]
+    assert sorted(map(tuple, secret_report(spark, str(tmp_path)).collect())) == [
+        (doc_id, *counts[doc_id], hashlib.sha256(each.encode()).hexdigest(), each) for doc_id, each in enumerate(spans)
+    ]
