@@ -3,28 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.functions.columns import evaluate_once
 from areapulse.operators.incremental import within_span
 from areapulse.operators.reshape import sum_by
-from areapulse.operators.skew import join_shared
+from areapulse.operators.skew import by_series, join_shared
 from areapulse.run import Run
 from areapulse.session import materialize, run_together
 from areapulse.sinks.tables import Step
 from areapulse.sources.feed_pages import pull_states, summarize_requests, summarize_responses
-from areapulse.sources.observations import (
-    SERIES_DAY,
-    current,
-    dated,
-    delivery_order,
-    latest_deliveries,
-    undated,
-    with_day,
-)
+from areapulse.sources.observations import SERIES, SERIES_DAY, current, dated, latest_deliveries, undated, with_day
 from areapulse.streaming.live_table import LiveTable
 
 OLD_AFTER_DAYS = 60
 # An alert opens at a revision of more than one twentieth of the first value.
 ALERT_DIVISOR = 20
+# The hashes of up to this many observations are sent to every executor.
+MAX_PICKED_OBSERVATIONS = 1_000_000
 
 
 class CurrentObservations(LiveTable):
@@ -86,48 +79,53 @@ class DeliveryCounts(LiveTable):
 class RevisionAlerts(LiveTable):
     """The observations whose latest value is far from the first that was delivered.
 
-    Only an observation that has had two different values can open or close an alert. A batch reads the span of days
-    that it delivers, and picks its own observations by a hash of the key; a collision merely adds one to be judged.
+    Only an observation that has had two deliveries can open or close an alert. A batch reads the span of days that it
+    delivers. A small one picks its own observations by a hash of the key; a collision merely adds one to be judged.
+    A large one judges the whole span, since picking from it would cost a further shuffle of the same rows.
     """
 
     name = "revision_alerts"
     source = "observations"
+    state_layout = "-deliveries"
 
     def open_state(self) -> None:
-        self._ends = self.merged_table("ends", self._outermost, ["obs_date"])
+        self._ends = self.merged_table("ends", lambda ends: by_series(ends, SERIES, self._outermost), ["obs_date"])
         self._alerts = self.upserted_table("alerts", SERIES_DAY)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        deliveries = (
-            dated(batch)
-            .where(F.col("obs_value").isNotNull())
-            .withColumn("first_order", evaluate_once(delivery_order()))
-            .withColumns(dict.fromkeys(["initial_value", "latest_value", "lowest", "highest"], F.col("obs_value")))
-            .withColumns({"last_order": F.col("first_order"), "revised_at": F.col("fetched_at")})
+        self._ends.merge(by_series(batch, SERIES, self._ends_of), step)
+        ends = self._ends.read(at_least=self._touched).where(F.col("last").isNotNull())
+        revisions = ends.select(
+            *SERIES_DAY,
+            F.col("first.obs_value").alias("initial_value"),
+            F.col("last.obs_value").alias("latest_value"),
+            F.col("last.fetched_at").alias("revised_at"),
         )
-        self._ends.merge(self._outermost(deliveries), step)
-        ends = self._ends.read(at_least=self._touched).where(F.col("lowest") < F.col("highest"))
         is_open = ALERT_DIVISOR * F.abs(F.col("latest_value") - F.col("initial_value")) > F.abs("initial_value")
-        alerts = ends.select(*SERIES_DAY, "initial_value", "latest_value", "revised_at", is_open.alias("is_open"))
-        self._alerts.upsert(alerts, step)
+        self._alerts.upsert(revisions.withColumn("is_open", is_open), step)
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("is_open").drop("is_open")
 
     def _touched(self, stored: DataFrame) -> DataFrame:
-        batch = self._ends.last_batch()
-        return stored.where(within_span(batch, "obs_date")).join(batch, "key_hash", "left_semi")
+        batch, key = self._ends.last_batch(), F.xxhash64(*SERIES_DAY)
+        nearby = stored.where(within_span(batch, "obs_date"))
+        if batch.count() > MAX_PICKED_OBSERVATIONS:
+            return nearby
+        return nearby.join(F.broadcast(batch.select(key.alias("touched"))), key == F.col("touched"), "left_semi")
+
+    def _ends_of(self, batch: DataFrame) -> DataFrame:
+        delivery = ["fetched_at", "obs_id", "obs_value"]
+        valued = dated(batch).dropna(subset=delivery)
+        return self._outermost(valued.withColumns(dict.fromkeys(["first", "last"], F.struct(*delivery))))
 
     @staticmethod
     def _outermost(rows: DataFrame) -> DataFrame:
-        """The first, last, lowest and highest value of each observation."""
+        """The ``first`` delivery of each observation, and its ``last`` if that is another."""
         ends = rows.groupBy(*SERIES_DAY).agg(
-            F.min_by("initial_value", "first_order").alias("initial_value"),
-            F.max_by("latest_value", "last_order").alias("latest_value"),
-            *(F.min(name).alias(name) for name in ("first_order", "lowest")),
-            *(F.max(name).alias(name) for name in ("last_order", "highest", "revised_at")),
+            F.min("first").alias("first"), F.max(F.coalesce("last", "first")).alias("last")
         )
-        return ends.withColumn("key_hash", F.xxhash64(*SERIES_DAY))
+        return ends.withColumn("last", F.when(F.col("last") != F.col("first"), F.col("last")))
 
 
 class PullStates(LiveTable):

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from areapulse.files import ClusterPath, list_files
 from areapulse.run import Run
+from areapulse.session import size_tasks
 from areapulse.sinks.tables import MergedTable, Step, StoredTable, Transform, UpsertedTable
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.tables import SCHEMAS, finite_values, table_path
@@ -26,16 +27,18 @@ class LiveTable(ABC):
 
     A stream notices only new files. So if one has been rewritten or removed since this table was last opened,
     a new generation of it starts from nothing, and the result again equals that of the whole source.
+    So does a table whose ``state_layout`` differs from the one that its progress was saved under.
     """
 
     name: str
     source: str
+    state_layout = ""
 
     def __init__(self, run: Run, source_dir: str | None = None, batch_bytes: int | None = None):
         self.run = run
         self._source_path = str(source_dir or table_path(run.input_dir, self.source)).rstrip("/")
         self._batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * run.spark.sparkContext.defaultParallelism
-        self._generation = f"{self.name}/generation-{self._count_generations()}"
+        self._generation = f"{self.name}/generation-{self._count_generations()}{self.state_layout}"
         self.open_state()
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -56,13 +59,15 @@ class LiveTable(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Follow the source from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
+        source = ClusterPath(self.run.spark, self._source_path)
+        size_tasks(self.run.spark, source.size())
         # Spark streams a table that is a single file only if its path is a pattern.
         pattern = f"{self._source_path[:-1]}[{self._source_path[-1]}]"
         stream = (
             self.run.spark.readStream.schema(SCHEMAS[self.source])
             .option("maxBytesPerTrigger", self._batch_bytes)
             .option("maxFileAge", MAX_FILE_AGE)
-            .parquet(self._source_path if ClusterPath(self.run.spark, self._source_path).is_folder() else pattern)
+            .parquet(self._source_path if source.is_folder() else pattern)
         )
         return (
             self.relevant(finite_values(stream))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 class Execution(NamedTuple):
     plan: str
     scanned_rows: int
+    shuffled_rows: int
 
     def reads(self, path: str) -> bool:
         return any(path in location for location in re.findall(r"Scan parquet.*\n.*\n.*\nLocation: .*", self.plan))
@@ -28,10 +29,15 @@ def executions_of(spark: SparkSession, action: Callable[[], object]) -> list[Exe
 
     def execution(number: int) -> Execution:
         values = dict(re.findall(r"(\d+) -> ([\d,]+)$", store.executionMetrics(number).mkString("\n"), re.MULTILINE))
-        scans = [node for node in as_java(store.planGraph(number).allNodes()) if node.name().startswith("Scan parquet")]
-        counters = [each for scan in scans for each in as_java(scan.metrics()) if "output rows" in each.name()]
-        rows = sum(int(values.get(str(each.accumulatorId()), "0").replace(",", "")) for each in counters)
-        return Execution(store.execution(number).get().physicalPlanDescription(), rows)
+        nodes = [(node.name(), node) for node in as_java(store.planGraph(number).allNodes())]
+
+        def total(kind: str, metric: str) -> int:
+            metrics = (each for name, node in nodes if name.startswith(kind) for each in as_java(node.metrics()))
+            counters = (each for each in metrics if metric in each.name())
+            return sum(int(values.get(str(each.accumulatorId()), "0").replace(",", "")) for each in counters)
+
+        plan = store.execution(number).get().physicalPlanDescription()
+        return Execution(plan, total("Scan parquet", "output rows"), total("Exchange", "shuffle records written"))
 
     before = last_id()
     action()
