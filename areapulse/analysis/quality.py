@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areapulse.functions.columns import any_of, evaluate_once
 from areapulse.functions.dates import parse_day, parse_year_month
 from areapulse.functions.numbers import to_number
 from areapulse.operators.reshape import union_by_name
-from areapulse.operators.skew import join_shared
+from areapulse.operators.skew import by_series, join_shared
 from areapulse.run import Run
 from areapulse.session import run_together, stage
 from areapulse.sources.mobility import MEASURES
@@ -45,6 +45,42 @@ def source_rules() -> dict[str, Rules]:
 
 def offending_rows(table: DataFrame, rules: Rules) -> DataFrame:
     """Each distinct faulty row, with its ``period``, its number of ``copies`` and a flag for each reason."""
+    flags = {
+        "repeated": F.col("copies") > 1,
+        "bad_period": F.col("period").isNull(),
+        "missing_value": _lacks_value(rules),
+        "conflicting": F.col("conflicting").isNotNull(),
+    }
+    return (
+        by_series(table, rules.series, partial(_judged_in_place, rules=rules), partial(_judged_by_join, rules=rules))
+        .withColumns(flags)
+        .where(any_of(map(F.col, REASONS)))
+        .select(*table.columns, "period", "copies", *REASONS)
+    )
+
+
+def _lacks_value(rules: Rules) -> Column:
+    return any_of(map(F.isnull, [rules.value, *rules.also_required]))
+
+
+def _judged_in_place(table: DataFrame, rules: Rules) -> DataFrame:
+    """The distinct rows that may be faulty, with ``period``, ``copies``, and ``conflicting`` as true or null."""
+    # Leading with a hash spares the sort most comparisons of labels.
+    key = Window.partitionBy("_hash", *rules.series, "period")
+    differs = F.min("_value").over(key) < F.max("_value").over(key)
+    return (
+        table.withColumn("period", evaluate_once(rules.period))
+        .withColumns({"_value": rules.value, "_hash": F.xxhash64(*rules.series, "period")})
+        .withColumns({"_differs": differs, "_rows": F.count("*").over(key)})
+        .where((F.col("_rows") > 1) | F.col("period").isNull() | _lacks_value(rules))
+        .withColumn("conflicting", F.when(F.col("_differs") & F.col("period").isNotNull(), True))
+        .groupBy(*table.columns, "period", "conflicting")
+        .agg(F.count("*").alias("copies"))
+    )
+
+
+def _judged_by_join(table: DataFrame, rules: Rules) -> DataFrame:
+    """Like ``_judged_in_place``, for series in which one period may have too many rows for a task."""
     key = F.struct(*rules.series, "period")
     conflicts = stage(
         table.withColumn("period", evaluate_once(rules.period))
@@ -60,18 +96,8 @@ def offending_rows(table: DataFrame, rules: Rules) -> DataFrame:
         .withColumn("period", evaluate_once(rules.period))
         .withColumn("_key", key)
     )
-    flags = {
-        "repeated": F.col("copies") > 1,
-        "bad_period": F.col("period").isNull(),
-        "missing_value": any_of(map(F.isnull, [rules.value, *rules.also_required])),
-        "conflicting": F.col("conflicting").isNotNull(),
-    }
-    return (
-        join_shared(distinct, conflicts, ["_key"], F.struct(table.columns), "left", group_sizes=conflicts)
-        .withColumns(flags)
-        .where(any_of(map(F.col, REASONS)))
-        .select(*table.columns, "period", "copies", *REASONS)
-    )
+    joined = join_shared(distinct, conflicts, ["_key"], F.struct(table.columns), "left", group_sizes=conflicts)
+    return joined.select(*table.columns, "period", "conflicting", "copies")
 
 
 def count_faults(table: DataFrame, offending: DataFrame, rules: Rules) -> DataFrame:

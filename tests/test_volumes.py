@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from areapulse.analysis.quality_sql import SOURCE_QUALITY_REPORT_SQL
 from areapulse.cli import find_jobs
 from areapulse.operators.skew import by_series
 from areapulse.streaming.feed_sql import STREAM_REVISION_ALERTS_SQL
@@ -36,6 +37,10 @@ def shuffled_rows(spark, action):
     return sum(each.shuffled_rows for each in executions_of(spark, action))
 
 
+def shuffled_for_right_result(spark, job, sql, folder):
+    return shuffled_rows(spark, lambda: assert_matches_sql(JOBS[job](spark, folder), sql, folder))
+
+
 def streamed(spark, job, folder, tmp_path, feed):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -60,3 +65,8 @@ def test_alerts_shuffle_a_batch_once_and_their_state_once(spark, inputs, tmp_pat
         assert_matches_sql(alerts, STREAM_REVISION_ALERTS_SQL, folder)
 
     assert 0 < shuffled_rows(spark, check) < 2 * len(FEED)
+
+
+def test_the_quality_report_shuffles_ordinary_series_once(spark, inputs):
+    folder = inputs(observations=FEED)
+    assert shuffled_for_right_result(spark, "source_quality_report", SOURCE_QUALITY_REPORT_SQL, folder) < 2 * len(FEED)
