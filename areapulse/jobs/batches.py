@@ -19,7 +19,9 @@ class FetchBatches:
     """
 
     def __init__(self, deliveries: DataFrame, period: Column):
-        self._periods = stage(condensed(deliveries.withColumn("period", period), "period"), partition_by="period")
+        # Condensing looks at its input more than once, so it gets a copy.
+        scanned = stage(deliveries).withColumn("period", period)
+        self._periods = stage(condensed(scanned, "period"), partition_by="period")
 
     def __iter__(self) -> Iterator[tuple[DataFrame, Step]]:
         dated = self._periods.where(F.col("obs_date").isNotNull())

@@ -178,29 +178,35 @@ def publish_dashboard(
     return run
 
 
+def published_rows(run: Run, sheet: Sheet) -> DataFrame:
+    """The rows of a sheet as read back, without the history that its last run only carried over."""
+    return run.slot(sheet).read().where(sheet.fresh_rows)
+
+
 def published_cells(run: Run, sheets: Sequence[Sheet]) -> DataFrame:
-    """Every numeric cell of some sheets as read back, null or not.
+    """Every numeric cell of some sheets as read back, null or not."""
+    return union_by_name([sheet_cells(sheet, published_rows(run, sheet)) for sheet in sheets])
+
+
+def sheet_cells(sheet: Sheet, rows: DataFrame, *carried: str) -> DataFrame:
+    """Every numeric cell of some rows of a sheet, with the ``carried`` columns of its row.
 
     A cell is known by its table, its area or economy (``owner_id``), whichever ``PLACE_LABELS`` the table has, the
     period or position of its row as text (``row_key``), and its column.
     """
-
-    def cells(sheet: Sheet) -> DataFrame:
-        rows = run.slot(sheet).read().where(sheet.fresh_rows)
-        numbers = (
-            F.struct(F.lit(name).alias("column_name"), named(name).alias("cell_value"))
-            for name, kind in rows.dtypes
-            if kind == "double"
-        )
-        return rows.select(
-            F.lit(sheet.name).alias("table_name"),
-            F.col(sheet.keys[0]).alias("owner_id"),
-            *((F.col(name) if name in sheet.keys else F.lit(None)).cast("string").alias(name) for name in PLACE_LABELS),
-            F.col(sheet.order).cast("string").alias("row_key"),
-            F.inline(F.array(*numbers)),
-        )
-
-    return union_by_name([cells(sheet) for sheet in sheets])
+    numbers = (
+        F.struct(F.lit(name).alias("column_name"), named(name).alias("cell_value"))
+        for name, kind in rows.dtypes
+        if kind == "double"
+    )
+    return rows.select(
+        F.lit(sheet.name).alias("table_name"),
+        F.col(sheet.keys[0]).alias("owner_id"),
+        *((F.col(name) if name in sheet.keys else F.lit(None)).cast("string").alias(name) for name in PLACE_LABELS),
+        F.col(sheet.order).cast("string").alias("row_key"),
+        F.inline(F.array(*numbers)),
+        *carried,
+    )
 
 
 def summarize(run: Run, sheets: Sequence[Sheet]) -> DataFrame:

@@ -20,6 +20,8 @@ from areapulse.jobs.dashboards import (
     feed_screen,
     publish_dashboard,
     published_cells,
+    published_rows,
+    sheet_cells,
 )
 from areapulse.jobs.merges import accumulated, downloaded_reports, newest_by
 from areapulse.jobs.releases import linked_records
@@ -27,6 +29,7 @@ from areapulse.operators.reshape import union_by_name
 from areapulse.plans import key_charts, overlays, patronage, spending
 from areapulse.run import Run
 from areapulse.session import run_together
+from areapulse.sinks.workbooks import Sheet
 from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.feed_pages import Pulls, current_records
 from areapulse.sources.mobility import PLACE_DAY, area_rows, is_about_area
@@ -140,18 +143,23 @@ def daily_refresh_job(
     return published_cells(run, DAILY.sheets).drop("region_name")
 
 
-def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The cells that are ``added``, ``withdrawn`` or ``revised`` from one edition to another. Null labels match."""
-    editions = {"old_value": old, "new_value": new}
+def changed_cells(sheet: Sheet, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The cells that are ``added``, ``withdrawn`` or ``revised`` from one edition of a sheet to another.
+
+    Null labels match. The editions meet as whole rows, a place at a time, and are only then taken apart into cells.
+    """
+    editions = ("old_value", "new_value")
     before, after = map(F.col, editions)
     change_kind = (
         F.when(before.isNull(), "added")
         .when(after.isNull(), "withdrawn")
         .when(F.abs(after - before) > CHANGE_TOLERANCE * F.greatest(F.lit(1.0), F.abs(before)), "revised")
     )
-    address = old.drop("cell_value").columns
-    filled = [cells.dropna(subset="cell_value").toDF(*address, name) for name, cells in editions.items()]
-    paired = union_by_name(filled).groupBy(*address).agg(*(F.max(name).alias(name) for name in editions))
+    rows = union_by_name([old, new], ordinal="edition").repartition(*sheet.keys)
+    filled = sheet_cells(sheet, rows, "edition").dropna(subset="cell_value")
+    address = filled.drop("cell_value", "edition").columns
+    values = (F.when(F.col("edition") == number, F.col("cell_value")) for number in range(len(editions)))
+    paired = filled.groupBy(*address).agg(*(F.max(value).alias(name) for name, value in zip(editions, values)))
     return paired.select(*address, change_kind.alias("change_kind"), *editions).dropna(subset="change_kind")
 
 
@@ -170,5 +178,5 @@ def dashboard_change_report(spark: SparkSession, input_dir: str, output_dir: str
         partial(publish_dashboard, _COMPARED, spark, input_dir),
         partial(publish_dashboard, with_downloads(_COMPARED), spark, input_dir, trial.output_dir),
     )
-    changes = changed_cells(*(published_cells(edition, _COMPARED.sheets) for edition in editions))
-    return run.table("dashboard_changes", "reports").replace(changes).read()
+    changes = [changed_cells(sheet, *(published_rows(each, sheet) for each in editions)) for sheet in _COMPARED.sheets]
+    return run.table("dashboard_changes", "reports").replace(union_by_name(changes)).read()

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from areapulse.analysis.quality_sql import SOURCE_QUALITY_REPORT_SQL
 from areapulse.cli import find_jobs
+from areapulse.jobs.refresh import changed_cells
 from areapulse.operators.skew import by_series
+from areapulse.plans.overlays import LIGHT_TRAFFIC
+from areapulse.session import small_frame
 from areapulse.streaming.feed_sql import STREAM_REVISION_ALERTS_SQL
 from tests.support.build import arrow_table, days_from, delivery, hour
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -70,3 +73,18 @@ def test_alerts_shuffle_a_batch_once_and_their_state_once(spark, inputs, tmp_pat
 def test_the_quality_report_shuffles_ordinary_series_once(spark, inputs):
     folder = inputs(observations=FEED)
     assert shuffled_for_right_result(spark, "source_quality_report", SOURCE_QUALITY_REPORT_SQL, folder) < 2 * len(FEED)
+
+
+def test_editions_are_shuffled_as_rows_and_not_as_cells(spark):
+    columns = "economy_id bigint, geo string, label2 string, obs_date date, y2019 double, y2022 double"
+    same = [(1, "North", None, day, 1.0, 2.0) for day in DAYS[2:]]
+    old = small_frame(spark, [*same, (1, None, None, DAYS[0], 1.0, 2.0)], columns)
+    new = small_frame(spark, [*same, (1, None, None, DAYS[0], None, 3.0), (1, None, None, DAYS[1], 4.0, None)], columns)
+    changes = changed_cells(LIGHT_TRAFFIC, old, new)
+    place = (LIGHT_TRAFFIC.name, 1, None, None, None)
+    expected = [
+        (*place, "2022-03-01", "y2019", "withdrawn", 1.0, None),
+        (*place, "2022-03-01", "y2022", "revised", 2.0, 3.0),
+        (*place, "2022-03-02", "y2019", "added", None, 4.0),
+    ]
+    assert shuffled_rows(spark, lambda: assert_same_rows(changes, expected)) == 2 * len(same) + 3
