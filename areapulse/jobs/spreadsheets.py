@@ -12,7 +12,7 @@ from areapulse.operators.skew import join_shared
 from areapulse.plans import patronage, trade
 from areapulse.plans.regions import regions_as_areas
 from areapulse.run import Run
-from areapulse.session import materialize, run_together, stage
+from areapulse.session import full_width, materialize, run_together, stage
 from areapulse.sinks.workbooks import Sheet
 from areapulse.sinks.xlsx import Tab, export_workbooks
 from areapulse.sources.downloads import landed_files
@@ -42,7 +42,8 @@ def export_for_areas(run: Run, workbook: str, tables: Sequence[tuple[Sheet, Data
 
     area_id = F.regexp_extract("url", r"(-?[0-9]+)\.xlsx\z", 1).cast("bigint")
     files = landed_files(run.spark, folder, "*.xlsx").select(area_id.alias("area_id"), "file_bytes")
-    rows = stage(sheet_rows(files))
+    # Spark would start a task, with its own Python call and output file, for every few of these small files.
+    rows = stage(sheet_rows(files.coalesce(full_width(run.spark))))
     if faulty := rows.where(F.col("problem").isNotNull()).first():
         raise OSError(f"the {workbook} workbook of area {faulty.area_id} cannot be read back: {faulty.problem}")
     return rows.where(F.col("row_no") > 1)

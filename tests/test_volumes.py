@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from areapulse.analysis.quality_sql import SOURCE_QUALITY_REPORT_SQL
 from areapulse.cli import find_jobs
 from areapulse.jobs.refresh import changed_cells
+from areapulse.jobs.spreadsheets import export_for_areas
 from areapulse.operators.skew import by_series
-from areapulse.plans.overlays import LIGHT_TRAFFIC
-from areapulse.session import small_frame
+from areapulse.plans.overlays import ARRIVALS, LIGHT_TRAFFIC
+from areapulse.run import Run
+from areapulse.session import full_width, small_frame
 from areapulse.streaming.feed_sql import STREAM_REVISION_ALERTS_SQL
-from tests.support.build import arrow_table, days_from, delivery, hour
+from tests.support.build import area, arrow_table, days_from, delivery, hour
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.executions import executions_of
 
@@ -88,3 +90,13 @@ def test_editions_are_shuffled_as_rows_and_not_as_cells(spark):
         (*place, "2022-03-02", "y2019", "added", None, 4.0),
     ]
     assert shuffled_rows(spark, lambda: assert_same_rows(changes, expected)) == 2 * len(same) + 3
+
+
+def test_many_small_workbooks_are_read_back_by_few_tasks(spark, inputs, settings):
+    settings("spark.sql.files.openCostInBytes", "128m")
+    count = 3 * full_width(spark)
+    run = Run(spark, inputs(areas=[area(n, f"Area {n}") for n in range(count)]))
+    table = small_frame(spark, [(1, DAYS[0], 1.0, 2.0)], "economy_id bigint, obs_date date, y2019 double, y2022 double")
+    rows = export_for_areas(run, "arrivals", [(ARRIVALS, ARRIVALS.lay_out(table))])
+    assert_same_rows(rows.select("area_id"), [(n,) for n in range(count)])
+    assert len(rows.inputFiles()) <= full_width(spark)
