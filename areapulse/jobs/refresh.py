@@ -26,6 +26,7 @@ from areapulse.jobs.dashboards import (
 from areapulse.jobs.merges import accumulated, downloaded_reports, newest_by
 from areapulse.jobs.releases import linked_records
 from areapulse.operators.reshape import union_by_name
+from areapulse.operators.skew import by_series
 from areapulse.plans import key_charts, overlays, patronage, spending
 from areapulse.run import Run
 from areapulse.session import run_together
@@ -78,9 +79,13 @@ def merge_pulls(run: Run, stored: DataFrame) -> DataFrame:
 
 
 def _replace_from_files(run: Run, source: str, stored: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each key all its records from the newest file of any run so far, in place of its stored rows."""
+    """Give each key all its records from the newest file of any run so far, in place of its stored rows.
+
+    The first two ``keys`` name a series.
+    """
     contents = [name for name in stored.columns if name in records.columns and name not in keys]
-    editions = records.groupBy(*keys, *EDITION_ORDER).agg(F.collect_list(F.struct(*contents)).alias("rows"))
+    rows = F.collect_list(F.struct(*contents)).alias("rows")
+    editions = by_series(records, keys[:2], lambda part: part.groupBy(*keys, *EDITION_ORDER).agg(rows))
     winners = accumulated(run, source, editions, newest_by(keys))
     has_key = all_of(F.col(name).isNotNull() for name in keys)
     kept = stored.where(has_key).join(winners, list(keys), "left_anti")

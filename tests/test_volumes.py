@@ -1,5 +1,6 @@
 """How often jobs move the rows of the feed, and how many of them one task gets. The feed is made up for the test."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from areapulse.operators.skew import by_series
 from areapulse.plans.overlays import ARRIVALS, LIGHT_TRAFFIC
 from areapulse.run import Run
 from areapulse.session import full_width, small_frame
+from areapulse.sources.observations import condensed, read_observations
 from areapulse.streaming.feed_sql import STREAM_REVISION_ALERTS_SQL
 from tests.support.build import area, arrow_table, days_from, delivery, hour
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -29,6 +31,7 @@ LATER = [
     *[delivery(7000, "soon", None, geo="Site 2")] * 2,
 ]
 FEED = FIRST + LATER
+EVEN_FEED = FIRST + LATER[600:]
 
 
 @pytest.fixture(autouse=True)
@@ -46,6 +49,12 @@ def shuffled_for_right_result(spark, job, sql, folder):
     return shuffled_rows(spark, lambda: assert_matches_sql(JOBS[job](spark, folder), sql, folder))
 
 
+def scatters_series(spark, action):
+    """Whether any shuffle deals the labelled days of one series to different partitions."""
+    plans = "".join(each.plan for each in executions_of(spark, action))
+    return bool(re.search(r"hashpartitioning\([^)]*measure_name#\d+, obs_date#", plans))
+
+
 def streamed(spark, job, folder, tmp_path, feed):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -100,3 +109,13 @@ def test_many_small_workbooks_are_read_back_by_few_tasks(spark, inputs, settings
     rows = export_for_areas(run, "arrivals", [(ARRIVALS, ARRIVALS.lay_out(table))])
     assert_same_rows(rows.select("area_id"), [(n,) for n in range(count)])
     assert len(rows.inputFiles()) <= full_width(spark)
+
+
+def test_condensing_the_feed_keeps_series_together(spark, inputs):
+    def check(rows, winners):
+        kept = condensed(read_observations(spark, inputs(observations=rows))).toArrow()["obs_id"].to_pylist()
+        assert len(kept) == len(FIRST) + 2
+        assert sorted(n for n in kept if n >= len(FIRST)) == [*winners, 6000, 6005, 6006, 6199, 7000, 7000]
+
+    assert not scatters_series(spark, lambda: check(EVEN_FEED, []))
+    check(FEED, [5599])
