@@ -16,7 +16,7 @@ from areapulse.sinks.tables import MergedTable, Transform
 from areapulse.sources.downloads import EDITION_ORDER
 from areapulse.sources.feed_pages import Pulls, current_records
 from areapulse.sources.mobility import PLACE_DAY, area_days, parse_reports, with_area_id
-from areapulse.sources.observations import SERIES_DAY, current, latest_deliveries
+from areapulse.sources.observations import SERIES_DAY, current, latest_of_batches
 from areapulse.sources.releases import (
     CODED_SERIES,
     CONSENTS_RELEASE,
@@ -34,7 +34,7 @@ REVISION_TOLERANCE = 1e-6
 
 def current_table(run: Run) -> MergedTable:
     """The stored current observations. The later delivery always wins, so batches may come in any order or overlap."""
-    return MergedTable(run.table("current_observations"), latest_deliveries)
+    return MergedTable(run.table("current_observations"), latest_of_batches)
 
 
 def feed_current_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from areapulse.analysis.quality_sql import SOURCE_QUALITY_REPORT_SQL
 from areapulse.cli import find_jobs
+from areapulse.jobs.merges_sql import FEED_CURRENT_UPSERT_SQL
 from areapulse.jobs.refresh import changed_cells
 from areapulse.jobs.spreadsheets import export_for_areas
 from areapulse.operators.skew import by_series
@@ -119,3 +120,12 @@ def test_condensing_the_feed_keeps_series_together(spark, inputs):
 
     assert not scatters_series(spark, lambda: check(EVEN_FEED, []))
     check(FEED, [5599])
+
+
+def test_the_upsert_keeps_series_together(spark, inputs):
+    folder = inputs(observations=EVEN_FEED)
+
+    def check():
+        assert_matches_sql(JOBS["feed_current_upsert"](spark, folder), FEED_CURRENT_UPSERT_SQL, folder)
+
+    assert not scatters_series(spark, check)
