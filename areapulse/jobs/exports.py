@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from areapulse.functions.columns import any_of
 from areapulse.operators.reshape import union_by_name
 from areapulse.operators.series import row_position, series_window
+from areapulse.operators.skew import by_series
 from areapulse.plans import benefits, key_charts, labour, mobility, trade
 from areapulse.run import Run
-from areapulse.session import materialize, run_together
+from areapulse.session import materialize, run_together, stage
 from areapulse.sinks.csv_files import export_csv
 from areapulse.sinks.formats import headings, patterns_in, rendered
 from areapulse.sinks.workbooks import Sheet
@@ -22,14 +23,18 @@ from areapulse.sources.releases import read_labour
 def cut_extracts(observations: DataFrame) -> DataFrame:
     """The current observations once for each extract that they belong to, numbered by day within their series."""
     matches = {name: extract.matches() for name, extract in EXTRACTS.items()}
-    return (
-        current(observations.where(has_labels_of(*EXTRACTS)))
-        .where(any_of(matches.values()))
-        .withColumn("extract_name", F.explode(F.array(*(F.when(match, name) for name, match in matches.items()))))
-        .where(F.col("extract_name").isNotNull())
-        .withColumn("row_pos", row_position(series_window(["extract_name", *SERIES], "obs_date")))
-        .drop("fetched_at")
-    )
+
+    def cut(deliveries: DataFrame) -> DataFrame:
+        return (
+            current(deliveries)
+            .where(any_of(matches.values()))
+            .withColumn("extract_name", F.explode(F.array(*(F.when(match, name) for name, match in matches.items()))))
+            .where(F.col("extract_name").isNotNull())
+            .withColumn("row_pos", row_position(series_window(["extract_name", *SERIES], "obs_date")))
+            .drop("fetched_at")
+        )
+
+    return by_series(observations.where(has_labels_of(*EXTRACTS)), SERIES, cut)
 
 
 def feed_extracts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +43,7 @@ def feed_extracts(spark: SparkSession, input_dir: str, output_dir: str | None =
     observations = run.source("observations")
     extracts, _ = run_together(
         spark,
-        lambda: materialize(cut_extracts(observations)),
+        lambda: stage(cut_extracts(observations)),
         lambda: run.quarantine("observations", undated(observations)),
     )
     in_order = extracts.sortWithinPartitions("extract_name", *SERIES_DAY)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from areapulse.analysis.quality_sql import SOURCE_QUALITY_REPORT_SQL
 from areapulse.cli import find_jobs
+from areapulse.jobs.exports_sql import FEED_EXTRACTS_SQL
 from areapulse.jobs.merges_sql import FEED_CURRENT_UPSERT_SQL
 from areapulse.jobs.refresh import changed_cells
 from areapulse.jobs.spreadsheets import export_for_areas
@@ -129,3 +130,8 @@ def test_the_upsert_keeps_series_together(spark, inputs):
         assert_matches_sql(JOBS["feed_current_upsert"](spark, folder), FEED_CURRENT_UPSERT_SQL, folder)
 
     assert not scatters_series(spark, check)
+
+
+def test_extracts_shuffle_ordinary_series_once(spark, inputs):
+    folder = inputs(observations=FEED)
+    assert shuffled_for_right_result(spark, "feed_extracts", FEED_EXTRACTS_SQL, folder) < len(FEED)
