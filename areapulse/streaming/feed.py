@@ -10,7 +10,7 @@ from areapulse.run import Run
 from areapulse.session import materialize, run_together
 from areapulse.sinks.tables import Step
 from areapulse.sources.feed_pages import pull_states, summarize_requests, summarize_responses
-from areapulse.sources.observations import SERIES, SERIES_DAY, current, dated, latest_deliveries, undated, with_day
+from areapulse.sources.observations import SERIES, SERIES_DAY, current, dated, latest_of_batches, undated, with_day
 from areapulse.streaming.live_table import LiveTable
 
 OLD_AFTER_DAYS = 60
@@ -27,14 +27,14 @@ class CurrentObservations(LiveTable):
     source = "observations"
 
     def open_state(self) -> None:
-        self._current = self.merged_table("current", latest_deliveries, ["obs_date"])
+        self._current = self.merged_table("current", latest_of_batches, ["obs_date"])
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         quarantine = self.run.table("streamed_observations", "quarantine")
         set_aside = quarantine.append if step.number else quarantine.replace
         run_together(
             self.run.spark,
-            lambda: self._current.merge(current(batch), step),
+            lambda: self._current.merge(by_series(batch, SERIES, current), step),
             lambda: set_aside(undated(batch).hint("rebalance"), step),
         )
 

@@ -135,3 +135,13 @@ def test_the_upsert_keeps_series_together(spark, inputs):
 def test_extracts_shuffle_ordinary_series_once(spark, inputs):
     folder = inputs(observations=FEED)
     assert shuffled_for_right_result(spark, "feed_extracts", FEED_EXTRACTS_SQL, folder) < len(FEED)
+
+
+def test_the_stream_of_current_values_keeps_series_together(spark, inputs, tmp_path):
+    folder = inputs(observations=EVEN_FEED)
+
+    def check():
+        values = streamed(spark, "stream_feed_current", folder, tmp_path, EVEN_FEED)
+        assert_matches_sql(values, FEED_CURRENT_UPSERT_SQL, folder)
+
+    assert not scatters_series(spark, check)
