@@ -145,3 +145,19 @@ def test_the_stream_of_current_values_keeps_series_together(spark, inputs, tmp_p
         assert_matches_sql(values, FEED_CURRENT_UPSERT_SQL, folder)
 
     assert not scatters_series(spark, check)
+
+
+def test_a_larger_feed_gets_more_tasks_instead_of_larger_ones(spark, inputs, monkeypatch):
+    monkeypatch.setattr("areapulse.session.STORED_BYTES_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+
+    def tasks(rows):
+        feed = read_observations(session, inputs(observations=rows))
+        shuffle = executions_of(session, feed.groupBy("obs_id").count().toArrow)[-1].plan
+        return feed.rdd.getNumPartitions(), int(re.search(r"hashpartitioning\(obs_id#\w+, (\d+)\)", shuffle)[1])
+
+    for few, many in zip(tasks(FIRST[:200]), tasks(FEED)):
+        assert many > 2 * few
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
