@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areapulse.operators.series import series_window
+from areapulse.operators.skew import by_series
 from areapulse.sources.observations import (
     SERIES,
     SERIES_DAY,
@@ -56,19 +57,19 @@ def series_gap_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def freshness(observations: DataFrame) -> DataFrame:
     """Each series' deliveries and latest value, and how far that lies behind the feed's most recent fetch."""
+    today = observations.select(F.max("fetched_at").cast("date")).scalar()
+    return by_series(observations, SERIES, _latest_figures).withColumn("days_behind", F.datediff(today, "last_day"))
+
+
+def _latest_figures(observations: DataFrame) -> DataFrame:
     deliveries = with_day(observations).drop("period_text").distinct()
     days = latest_deliveries(deliveries, SERIES_DAY, F.count("*").alias("deliveries"))
     valued_day = F.when(F.col("obs_value").isNotNull(), F.col("obs_date"))
-    today = observations.select(F.max("fetched_at").cast("date")).scalar()
-    return (
-        days.groupBy(*SERIES)
-        .agg(
-            F.sum("deliveries").alias("delivery_count"),
-            F.max("fetched_at").alias("last_fetched_at"),
-            F.max(valued_day).alias("last_day"),
-            F.max_by("obs_value", valued_day).alias("latest_value"),
-        )
-        .withColumn("days_behind", F.datediff(today, "last_day"))
+    return days.groupBy(*SERIES).agg(
+        F.sum("deliveries").alias("delivery_count"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(valued_day).alias("last_day"),
+        F.max_by("obs_value", valued_day).alias("latest_value"),
     )
 
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from areapulse.analysis.feed_health_sql import SERIES_FRESHNESS_SQL
 from areapulse.analysis.quality_sql import SOURCE_QUALITY_REPORT_SQL
 from areapulse.cli import find_jobs
 from areapulse.jobs.exports_sql import FEED_EXTRACTS_SQL
@@ -161,3 +162,8 @@ def test_a_larger_feed_gets_more_tasks_instead_of_larger_ones(spark, inputs, mon
     for few, many in zip(tasks(FIRST[:200]), tasks(FEED)):
         assert many > 2 * few
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
+
+
+def test_freshness_shuffles_ordinary_series_once(spark, inputs):
+    folder = inputs(observations=FEED)
+    assert shuffled_for_right_result(spark, "series_freshness", SERIES_FRESHNESS_SQL, folder) < 1.4 * len(FEED)
