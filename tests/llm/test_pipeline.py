@@ -79,7 +79,7 @@ def test_the_text_reports(spark, folder):
     passages = by_id(queries.repeated_passage_report(spark, folder))
     assert [passages[n] for n in (2, 5, 6)] == [(190, 190, sha256("")), (2, 0, sha256("12 34")), (0, 0, sha256(""))]
     assert by_id(queries.contamination_report(spark, folder))[3] == (72, 12, 2, sha256("10,9"), True)
-    assert by_id(queries.secret_report(spark, folder))[4] == (1, 0, 0, sha256("assign:14:25"), "assign:14:25")
+    assert by_id(queries.secret_report(spark, folder))[4] == (1, 0, 0, sha256("assign:2:25"), "assign:2:25")
     assert by_id(queries.near_duplicate_report(spark, folder))[2] == (186, 1, False)
 
 
