@@ -60,9 +60,12 @@ class Screen:
     is_unusable: Callable[[], Column]
     problem: str
 
-    def apply(self, run: Run, name: str, source: DataFrame) -> DataFrame:
+    def apply(self, run: Run, name: str, source: DataFrame, copy: bool = True) -> DataFrame:
+        """The wanted rows. A table that the run itself has just stored needs no ``copy``, and is read where it lies."""
         judged = source.withColumn("problem", evaluate_once(F.when(self.is_unusable(), self.problem)))
-        kept = stage(judged.where(self.is_wanted() | F.col("problem").isNotNull()))
+        kept = judged.where(self.is_wanted() | F.col("problem").isNotNull())
+        if copy:
+            kept = stage(kept)
         run.quarantine(name, kept.where(F.col("problem").isNotNull()))
         return kept.where(F.col("problem").isNull()).drop("problem")
 
@@ -172,7 +175,7 @@ def publish_dashboard(
     for name, merge in dashboard.merges.items():
         run.prepare(name, partial(merge, run))
     for name, screen in dashboard.screens.items():
-        run.prepare(name, partial(screen.apply, run, name))
+        run.prepare(name, partial(screen.apply, run, name, copy=name not in dashboard.merges))
     run_together(spark, *(partial(_publish_section, run, section) for section in dashboard.sections))
     finished_runs.replace_files(lambda folder: None, step=run.step)
     return run

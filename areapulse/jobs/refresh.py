@@ -25,6 +25,7 @@ from areapulse.jobs.dashboards import (
 )
 from areapulse.jobs.merges import accumulated, downloaded_reports, newest_by
 from areapulse.jobs.releases import linked_records
+from areapulse.operators.incremental import within_span
 from areapulse.operators.reshape import union_by_name
 from areapulse.operators.skew import by_series
 from areapulse.plans import key_charts, overlays, patronage, spending
@@ -67,7 +68,7 @@ def merge_pulls(run: Run, stored: DataFrame) -> DataFrame:
     records = pulls.records()
     pulled, *_ = run_together(
         run.spark,
-        lambda: accumulated(run, "observations", records, current_records),
+        lambda: accumulated(run, "observations", records, partial(by_series, series=SERIES, transform=current_records)),
         lambda: run.report("incomplete_pulls", pulls.incomplete()),
         lambda: run.quarantine("pulled_records", undated(records.where(F.col("obs_date").isNull()))),
     )
@@ -81,15 +82,17 @@ def merge_pulls(run: Run, stored: DataFrame) -> DataFrame:
 def _replace_from_files(run: Run, source: str, stored: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each key all its records from the newest file of any run so far, in place of its stored rows.
 
-    The first two ``keys`` name a series.
+    The first two ``keys`` name a series and the third its period. Stored rows from before or after all downloaded
+    periods cannot be replaced, and are not shuffled.
     """
     contents = [name for name in stored.columns if name in records.columns and name not in keys]
     rows = F.collect_list(F.struct(*contents)).alias("rows")
     editions = by_series(records, keys[:2], lambda part: part.groupBy(*keys, *EDITION_ORDER).agg(rows))
     winners = accumulated(run, source, editions, newest_by(keys))
     has_key = all_of(F.col(name).isNotNull() for name in keys)
-    kept = stored.where(has_key).join(winners, list(keys), "left_anti")
-    return union_by_name([stored.where(~has_key), kept, winners.select(*keys, F.inline("rows"))])
+    is_contested = F.coalesce(has_key & within_span(winners, keys[2]), F.lit(False))
+    kept = stored.where(is_contested).join(winners, list(keys), "left_anti")
+    return union_by_name([stored.where(~is_contested), kept, winners.select(*keys, F.inline("rows"))])
 
 
 def _store(run: Run, source: str, merged: DataFrame) -> DataFrame:

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from areapulse.analysis.feed_health_sql import SERIES_FRESHNESS_SQL
 from areapulse.analysis.quality_sql import SOURCE_QUALITY_REPORT_SQL
 from areapulse.cli import find_jobs
+from areapulse.jobs.dashboards import Dashboard, Section, feed_screen, publish_dashboard
 from areapulse.jobs.exports_sql import FEED_EXTRACTS_SQL
 from areapulse.jobs.merges_sql import FEED_CURRENT_UPSERT_SQL
-from areapulse.jobs.refresh import changed_cells
+from areapulse.jobs.refresh import changed_cells, merge_report_files
 from areapulse.jobs.spreadsheets import export_for_areas
 from areapulse.operators.skew import by_series
-from areapulse.plans.overlays import ARRIVALS, LIGHT_TRAFFIC
+from areapulse.plans.overlays import ARRIVALS, LIGHT_TRAFFIC, TRAFFIC_SHEETS, publish_traffic
 from areapulse.run import Run
 from areapulse.session import full_width, small_frame
+from areapulse.sources.mobility import FILE_HEADERS, TEXT_COLUMNS
 from areapulse.sources.observations import condensed, read_observations
 from areapulse.streaming.feed_sql import STREAM_REVISION_ALERTS_SQL
-from tests.support.build import area, arrow_table, days_from, delivery, hour
+from tests.support.build import area, arrow_table, days_from, delivery, hour, report
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.executions import executions_of
 
@@ -167,3 +169,31 @@ def test_a_larger_feed_gets_more_tasks_instead_of_larger_ones(spark, inputs, mon
 def test_freshness_shuffles_ordinary_series_once(spark, inputs):
     folder = inputs(observations=FEED)
     assert shuffled_for_right_result(spark, "series_freshness", SERIES_FRESHNESS_SQL, folder) < 1.4 * len(FEED)
+
+
+def test_stored_days_outside_the_downloaded_ones_are_not_shuffled(spark, inputs):
+    fields = dict.fromkeys([*TEXT_COLUMNS, "census_fips_code", *FILE_HEADERS.values()], "")
+    fields |= {"sub_region_1": "North", FILE_HEADERS["parks"]: "2"}
+    lines = [fields, *((fields | {"date": str(DAYS[n])}).values() for n in (100, 102))]
+    file = {"file_id": 1, "economy_id": 1, "file_kind": "mobility", "fetched_at": hour(0)}
+    downloads = [file | {"body": "\n".join(map(",".join, lines))}]
+    stored = [report(day, sub_region_1="North", parks=1.0) for day in (None, *DAYS)]
+    run = Run(spark, inputs(mobility_reports=stored, csv_downloads=downloads))
+
+    def check():
+        merged = merge_report_files(run, run.source("mobility_reports"))
+        expected = [(day, 2.0 if day in (DAYS[100], DAYS[102]) else 1.0) for day in (None, *DAYS)]
+        assert_same_rows(merged.select("report_date", "parks"), expected)
+
+    assert shuffled_rows(spark, check) < len(DAYS) / 4
+
+
+def test_a_merged_source_is_screened_without_another_copy(spark, inputs, monkeypatch):
+    monkeypatch.setattr("areapulse.jobs.dashboards.stage", lambda rows: pytest.fail("the source was copied"))
+    merges = {"observations": lambda run, rows: run.table("merged").replace(rows).read()}
+    screens = {"observations": feed_screen("light_traffic")}
+    dashboard = Dashboard("traffic", ["observations"], [Section(TRAFFIC_SHEETS, publish_traffic)], screens, merges)
+    unwanted = delivery(8000, DAYS[0], 1.0, label1="Bicycles")
+    run = publish_dashboard(dashboard, spark, inputs(observations=[*FEED, unwanted]))
+    assert run.source("observations").count() == len(FEED) - 2
+    assert_same_rows(run.table("observations", "quarantine").read().select("obs_id"), [(7000,), (7000,)])
