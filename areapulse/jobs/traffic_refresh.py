@@ -14,7 +14,7 @@ from areapulse.operators.series import series_window
 from areapulse.plans.overlays import SMOOTHING_ROWS, smoothed_count
 from areapulse.run import Run
 from areapulse.sinks.tables import Step, StoredTable, UpsertedTable
-from areapulse.sources.observations import SERIES, TRAFFIC, latest_deliveries
+from areapulse.sources.observations import SERIES, TRAFFIC, latest_in_series
 
 # The first build takes what was fetched before the first of these days, and each one starts a refresh.
 REFRESH_STARTS = (date(2022, 8, 1), date(2022, 9, 1))
@@ -42,8 +42,8 @@ class SmoothedTraffic:
         tails = ChangedTails(new, self._series, "obs_date", SMOOTHING_ROWS)
         before = {"old_id": F.col("obs_id"), "old_mean": F.col("smoothed")}
         stored = self.days.read(at_least=tails.with_run_up).withColumns(before)
-        remembered = [F.max(name).alias(name) for name in before]
-        merged = latest_deliveries(union_by_name([stored, new]).repartition(*self._series), self._keys, *remembered)
+        # A stored row outranks a new copy of itself, which therefore is no change.
+        merged = latest_in_series(union_by_name([stored, new]), self._series, tie_break=["old_id"])
         unchanged = F.col("obs_id").eqNullSafe(F.col("old_id")) & F.col("smoothed").eqNullSafe(F.col("old_mean"))
         return tails.without_run_up(self._smooth(merged).where(~unchanged)).drop(*before)
 

@@ -15,6 +15,7 @@ from areapulse.jobs.exports_sql import FEED_EXTRACTS_SQL
 from areapulse.jobs.merges_sql import FEED_CURRENT_UPSERT_SQL
 from areapulse.jobs.refresh import changed_cells, merge_report_files
 from areapulse.jobs.spreadsheets import export_for_areas
+from areapulse.jobs.traffic_refresh_sql import TRAFFIC_INCREMENTAL_REFRESH_SQL
 from areapulse.operators.skew import by_series
 from areapulse.plans.overlays import ARRIVALS, LIGHT_TRAFFIC, TRAFFIC_SHEETS, publish_traffic
 from areapulse.run import Run
@@ -197,3 +198,14 @@ def test_a_merged_source_is_screened_without_another_copy(spark, inputs, monkeyp
     run = publish_dashboard(dashboard, spark, inputs(observations=[*FEED, unwanted]))
     assert run.source("observations").count() == len(FEED) - 2
     assert_same_rows(run.table("observations", "quarantine").read().select("obs_id"), [(7000,), (7000,)])
+
+
+def test_a_traffic_refresh_holds_no_hash_table_of_its_deliveries(spark, inputs):
+    def check(rows):
+        folder = inputs(observations=rows)
+        table = JOBS["traffic_incremental_refresh"](spark, folder, starts=[date(2023, 1, 1)])
+        assert_matches_sql(table, TRAFFIC_INCREMENTAL_REFRESH_SQL, folder)
+
+    plans = "".join(each.plan for each in executions_of(spark, lambda: check(EVEN_FEED)))
+    assert not re.findall(r"max_by\(obs_value#\d+, _order#", plans)
+    check(FEED)
