@@ -23,7 +23,15 @@ from areapulse.run import Run
 from areapulse.session import materialize, stage
 from areapulse.sinks.tables import MergedTable, Step, Transform, UpsertedTable
 from areapulse.sources.mobility import PLACE, PLACE_DAY, area_rows, with_area_id
-from areapulse.sources.observations import EXTRACTS, current, dated, has_labels_of, latest_deliveries, tag_extracts
+from areapulse.sources.observations import (
+    EXTRACTS,
+    current,
+    current_series,
+    dated,
+    has_labels_of,
+    latest_deliveries,
+    tag_extracts,
+)
 from areapulse.streaming.live_table import LiveTable
 
 
@@ -142,7 +150,7 @@ class TrafficOverlays(_YearOverlay):
         return tag_extracts(rows, {kind: EXTRACTS[f"{kind}_traffic"].matches() for kind in VEHICLES}, "vehicles")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        self._traffic.refresh(stage(current(batch, series=self._SERIES)), step)
+        self._traffic.refresh(stage(current_series(batch, series=self._SERIES)), step)
         changed = cache(lambda: materialize(self._changed_pairs()))
         whole = cache(lambda: materialize(self._pairs(self._shown_days)))
         for sheet in TRAFFIC_SHEETS:

@@ -22,6 +22,7 @@ from areapulse.run import Run
 from areapulse.session import full_width, small_frame
 from areapulse.sources.mobility import FILE_HEADERS, TEXT_COLUMNS
 from areapulse.sources.observations import condensed, read_observations
+from areapulse.streaming.dashboard_sql import STREAM_TRAFFIC_OVERLAY_SQL
 from areapulse.streaming.feed_sql import STREAM_REVISION_ALERTS_SQL
 from tests.support.build import area, arrow_table, days_from, delivery, hour, report
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -209,3 +210,20 @@ def test_a_traffic_refresh_holds_no_hash_table_of_its_deliveries(spark, inputs):
     plans = "".join(each.plan for each in executions_of(spark, lambda: check(EVEN_FEED)))
     assert not re.findall(r"max_by\(obs_value#\d+, _order#", plans)
     check(FEED)
+
+
+def test_the_traffic_stream_scatters_only_a_large_counter(spark, inputs, tmp_path_factory):
+    base_year = [delivery(9000 + n, day, 50.0, geo=None) for n, day in enumerate(days_from(date(2019, 3, 1), 20))]
+
+    def scatters(rows):
+        folder = inputs(observations=rows)
+
+        def check():
+            overlay = streamed(spark, "stream_traffic_overlay", folder, tmp_path_factory.mktemp("stream"), rows)
+            assert_matches_sql(overlay, STREAM_TRAFFIC_OVERLAY_SQL, folder)
+
+        plans = "".join(each.plan for each in executions_of(spark, check))
+        return bool(re.search(r"hashpartitioning\([^)]*vehicles#\d+, obs_date#", plans))
+
+    assert not scatters(EVEN_FEED + base_year)
+    assert scatters(FEED + base_year)
